@@ -1,0 +1,56 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._gateway = spark.sparkContext._gateway
+        self._api = self._gateway.jvm.org.apache.hadoop.fs
+        self._new_path = self._api.Path
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._files = self._new_path(self.path).getFileSystem(self._settings)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports the paths of files."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
+    def find(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, sorted."""
+        start = len(self.qualified()) + 1
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return sorted(match.getPath().toString()[start:] for match in matches)
+
+    def create_marker(self, name: str) -> None:
+        """Create an empty file, and fail if it exists."""
+        self._files.create(self._child(name), False).close()
+
+    @contextmanager
+    def staging_area(self) -> Iterator[str]:
+        """The name of a new hidden subfolder for unfinished files, which is removed afterwards."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a finished file its final name in one step, in place of an earlier one."""
+        source, target = self._child(staged), self._child(name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            options = self._gateway.new_array(self._api.Options.Rename, 1)
+            options[0] = self._api.Options.Rename.OVERWRITE
+            context = self._api.FileContext.getFileContext(self._files.getUri(), self._settings)
+            context.rename(source, target, options)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(f"{self.path}/{name}")
