@@ -15,24 +15,18 @@ COMPUTED = "Variable"
 _DELIMITER = "||"
 
 
-def split_parameters(parameters: Column) -> dict[str, Column]:
-    """The ``param``, ``answer`` and ``roster_level`` of ``variable||answer||roster ids``.
-
-    The outermost delimiters count, so an answer may hold pipes itself.
-    """
-    param = F.substring_index(parameters, _DELIMITER, 1)
-    rest = F.when(
-        parameters.contains(_DELIMITER),
-        F.substr(parameters, F.length(param) + (len(_DELIMITER) + 1)),
-    )
-    has_roster = rest.contains(_DELIMITER)
-    roster = F.substring_index(rest, _DELIMITER, -1)
-    before_roster = F.left(rest, F.length(rest) - F.length(roster) - len(_DELIMITER))
-    return {
-        "param": param,
-        "answer": F.when(has_roster, before_roster).otherwise(rest),
-        "roster_level": F.when(has_roster, roster).otherwise(""),
-    }
+def split_off_variable(parameters: Column) -> tuple[Column, Column]:
+    """The text before and after the first ``||`` of ``variable||answer||roster ids``."""
+    variable = F.substring_index(parameters, _DELIMITER, 1)
+    rest = F.substr(parameters, F.instr(parameters, _DELIMITER) + len(_DELIMITER))
+    return variable, F.when(parameters.contains(_DELIMITER), rest)
+
+
+def split_off_roster(rest: Column) -> tuple[Column, Column]:
+    """The text before and after the last ``||``, so that an answer may hold pipes itself."""
+    has_roster, roster = rest.contains(_DELIMITER), F.substring_index(rest, _DELIMITER, -1)
+    answer = F.left(rest, F.length(rest) - F.length(roster) - len(_DELIMITER))
+    return F.when(has_roster, answer).otherwise(rest), F.when(has_roster, roster).otherwise("")
 
 
 def is_alteration(earlier: Column, later: Column, node_type: Column, yes_no_view: Column) -> Column:

@@ -50,9 +50,14 @@ def percent_of(count: Column, percent: Column | int) -> Column:
 
 
 def repeatable_sum(number: Column, decimals: int = 18) -> Column:
-    """Aggregate: a sum in fixed point, which is the same to the last bit in any row order."""
-    return F.sum(number.cast(f"decimal(38, {decimals})")).cast("double")
+    """Aggregate: a sum in fixed point, which is the same to the last digit in any row order."""
+    return F.sum(number.cast(f"decimal(38, {decimals})"))
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """The quotient as a double, also of decimals; null when the denominator is 0."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
 def _significant_whole_part(numeral: Column) -> Column:
-    return F.ltrim(F.substring_index(numeral, ".", 1), F.lit("-0"))
+    return F.btrim(F.substring_index(numeral, ".", 1), F.lit("-0"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
 from fieldaudit.sources import archives, exports, pieces
-from fieldaudit.sources.microdata import long_answers
 from fieldaudit.sources.paradata import prepare_events
 from fieldaudit.sources.prepared import LOADED, REJECTS, PreparedStore, PreparedTables
 from fieldaudit.sources.questionnaire import flatten_documents, question_lookup, with_options
@@ -71,7 +70,7 @@ def load_versions(
         nodes = staging.checkpoint(with_options(flatten_documents(pieces.documents(usable)), categories))
         questions = question_lookup(nodes)
         events = pieces.events(usable).distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        answers = long_answers(pieces.single_cells(usable), pieces.cell_families(usable), questions)
+        answers = pieces.answers(usable, questions)
         store.replace_versions(load, statuses, PreparedTables(nodes, prepare_events(events, questions), answers))
 
     def store_rejects() -> None:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.operators import staging
+from fieldaudit.operators import groups, staging
 from fieldaudit.operators.histogram import Histogram
-from fieldaudit.operators.thresholds import contamination_threshold, exact_share
+from fieldaudit.operators.thresholds import contamination_threshold, exact_share, with_threshold
 
 
 def tail_scores(histogram: Histogram) -> DataFrame:
@@ -17,11 +17,6 @@ def tail_scores(histogram: Histogram) -> DataFrame:
     return histogram.cumulative().select(*histogram.by, "value", "weight", score.alias("score"))
 
 
-def by_score(histogram: Histogram, scored: DataFrame) -> Histogram:
-    """The histogram of the scores of a histogram's bins."""
-    return histogram.with_bins(scored.withColumnsRenamed({"value": "scored_value", "score": "value"}))
-
-
 def normal_ranges(histogram: Histogram, scored: DataFrame, levels: Sequence[float]) -> DataFrame:
     """Per group and ``contamination``: the ``threshold`` and the lowest and highest normal value.
 
@@ -36,8 +31,8 @@ def normal_ranges(histogram: Histogram, scored: DataFrame, levels: Sequence[floa
             for level in levels
         )
     )
-    per_level = by_score(histogram, scored).summary(_levels=thresholds)
-    per_level = per_level.select(*histogram.by, F.inline("_levels"))
+    scores = histogram.with_bins(scored.withColumn("value", F.col("score")))
+    per_level = scores.summary(_levels=thresholds).select(*histogram.by, F.inline("_levels"))
     return (
         staging.attach(scored, per_level, histogram.by)
         .where(F.col("score") <= F.col("threshold"))
@@ -56,7 +51,7 @@ def tail_flags(value: Column) -> dict[str, Column]:
 
 def ecod_scores(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add each row's ``ecod_score`` within its group."""
-    return _with_scores(df, value, by, tail_scores(Histogram.of(df, value, by)))
+    return _onto_rows(df, value, by, tail_scores(Histogram.of(df, value, by)))
 
 
 def ecod_outliers(
@@ -64,16 +59,13 @@ def ecod_outliers(
 ) -> DataFrame:
     """Add ``ecod_score``, ``is_outlier`` and on which side it lies: ``is_lower``, ``is_upper``."""
     histogram = Histogram.of(df, value, by)
-    scored = staging.checkpoint(tail_scores(histogram))
-    ranges = normal_ranges(histogram, scored, [contamination]).drop("contamination", "threshold")
-    return (
-        staging.attach(_with_scores(df, value, by, scored), ranges, by)
-        .withColumns(tail_flags(F.col(value)))
-        .withColumn("is_outlier", F.col("is_lower") | F.col("is_upper"))
-        .drop("lowest_normal", "highest_normal")
-    )
+    bins = with_threshold(tail_scores(histogram), "score", histogram.by, exact_share(contamination), "weight")
+    is_outlier = F.col("score") > F.col("threshold")
+    normal = F.when(~is_outlier, F.col("value"))
+    bins = groups.with_aggregates(bins, histogram.by, lowest_normal=F.min(normal), highest_normal=F.max(normal))
+    return _onto_rows(df, value, by, bins, is_outlier=is_outlier, **tail_flags(F.col("value")))
 
 
-def _with_scores(df: DataFrame, value: str, by: Sequence[str], scored: DataFrame) -> DataFrame:
-    scores = scored.select(*by, F.col("value").alias(value), F.col("score").alias("ecod_score"))
-    return staging.attach(df, scores, [*by, value])
+def _onto_rows(df: DataFrame, value: str, by: Sequence[str], bins: DataFrame, **flags: Column) -> DataFrame:
+    columns = staging.named(**{value: F.col("value")}, ecod_score=F.col("score"), **flags)
+    return staging.attach(df, bins.select(*by, *columns), [*by, value])

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions.numbers import magnitude, shifted_positive
-from fieldaudit.operators import staging
-from fieldaudit.operators.histogram import Histogram, quantile
+from fieldaudit.operators import groups, staging
+from fieldaudit.operators.histogram import with_quantiles
 from fieldaudit.operators.thresholds import exact_share
 
 
 def iqr_outliers(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Add ``lower_fence`` and ``upper_fence``, and ``is_lower`` and ``is_upper`` beyond them."""
-    fences = Histogram.of(df, value, by).summary(**_fences(reach))
-    return _flag_beyond(staging.attach(df, fences, by), value, "lower_fence", "upper_fence")
+    fenced = _with_fences(df, F.col(value), by, reach, lower="lower_fence", upper="upper_fence")
+    return _flag_beyond(fenced, value, "lower_fence", "upper_fence")
 
 
 def two_pass_iqr_outliers(
@@ -25,28 +25,24 @@ def two_pass_iqr_outliers(
     High outliers widen the first fences and so hide low ones. ``is_two_pass_outlier`` marks the
     values beyond any of the three fences.
     """
-    histogram = Histogram.of(df, value, by)
-    first = staging.lookup(histogram.summary(**_fences(reach)))
-    inliers = histogram.with_bins(histogram.bins.join(first, list(by))).where(
-        F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
-    )
-    second = inliers.summary(second_lower_fence=_fences(reach)["lower_fence"])
-    fenced = staging.attach(df.join(first, list(by), "left"), second, by)
+    is_beyond = F.col("is_lower") | F.col("is_upper")
+    inlier = F.when(~is_beyond, F.col(value))
+    fenced = _with_fences(iqr_outliers(df, value, by, reach), inlier, by, reach, lower="second_lower_fence")
     is_below_second = _holds(F.col(value) < F.col("second_lower_fence"))
-    return _flag_beyond(fenced, value, "lower_fence", "upper_fence").withColumn(
-        "is_two_pass_outlier", F.col("is_lower") | F.col("is_upper") | is_below_second
-    )
+    return fenced.withColumn("is_two_pass_outlier", is_beyond | is_below_second)
 
 
 def zscore_outliers(
     df: DataFrame, value: str, by: Sequence[str], deviations: float = 2.5
 ) -> DataFrame:
     """Add limits so many sample deviations from the mean, and ``is_lower`` and ``is_upper``."""
+    statistics = {"_mean": F.avg(value), "_deviation": F.stddev_samp(value)}
     # The average of equal doubles can miss them by a bit, which would flag a constant group.
-    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
-    margin = F.stddev_samp(value) * deviations
-    limited = staging.attach_aggregates(df, by, lower_limit=mean - margin, upper_limit=mean + margin)
-    return _flag_beyond(limited, value, "lower_limit", "upper_limit")
+    mean = F.when(F.col("_deviation") == 0, F.col(value)).otherwise(F.col("_mean"))
+    margin = F.col("_deviation") * deviations
+    limits = {"lower_limit": mean - margin, "upper_limit": mean + margin}
+    limited = groups.with_aggregates(df, by, **statistics).withColumns(limits).drop(*statistics)
+    return _flag_beyond(limited, value, *limits)
 
 
 def magnitude_outliers(
@@ -56,26 +52,17 @@ def magnitude_outliers(
 
     Adds those two columns, ``is_far``, ``is_rare`` and ``is_outlier``.
     """
-    sized = (
-        staging.attach_aggregates(df, by, _minimum=F.min(value))
-        .withColumn("magnitude", magnitude(shifted_positive(F.col(value), F.col("_minimum"))))
-        .drop("_minimum")
-    )
-    # A double has only some hundred magnitudes, so these windows are small.
-    group = Window.partitionBy(*by)
-    commonest = F.max_by("magnitude", F.struct("count", -F.col("magnitude"))).over(group)
-    counts = sized.dropna(subset="magnitude").groupBy(*by, "magnitude").count()
-    verdicts = counts.select(
-        *by,
-        "magnitude",
-        F.greatest(commonest, F.lit(1)).alias("usual_magnitude"),
-        (F.col("count") <= F.sum("count").over(group) * exact_share(rare_share)).alias("is_rare"),
-    )
-    return (
-        staging.attach(sized, verdicts, [*by, "magnitude"])
-        .withColumn("is_far", F.abs(F.col("magnitude") - F.col("usual_magnitude")) > max_distance)
-        .withColumn("is_outlier", F.col("is_far") | F.col("is_rare"))
+    order, alike = F.col("magnitude"), F.col("_alike")
+    sized = groups.with_aggregates(df, by, _minimum=F.min(value), _rows=F.count(value)).withColumn(
+        "magnitude", magnitude(shifted_positive(F.col(value), F.col("_minimum")))
     )
+    counted = groups.with_aggregates(sized, groups.subgroups(by, "magnitude"), _alike=F.count(order))
+    counted = groups.with_aggregates(counted, by, _mode=F.mode(order, deterministic=True))
+    usual = F.greatest("_mode", F.lit(1))
+    is_far = F.abs(order - usual) > max_distance
+    is_rare = F.when(order.isNotNull(), alike <= F.col("_rows") * exact_share(rare_share))
+    verdicts = {"usual_magnitude": usual, "is_far": is_far, "is_rare": is_rare, "is_outlier": is_far | is_rare}
+    return counted.withColumns(verdicts).drop("_minimum", "_rows", "_alike", "_mode")
 
 
 def cap_durations(df: DataFrame, duration: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:
@@ -84,41 +71,31 @@ def cap_durations(df: DataFrame, duration: str, by: Sequence[str], reach: float
     ``is_extreme`` marks durations of an unusually high order of magnitude. The upper quartile fence
     of the others decides ``is_outlier``.
     """
-
-    def order_of(seconds: Column) -> Column:
-        return magnitude(seconds + 1)
-
-    histogram = Histogram.of(df, duration, by)
-    orders = Histogram.of(histogram.bins, order_of(F.col("value")), by, weight=F.sum("weight"))
-    usual = staging.lookup(orders.summary(_top_order=F.greatest(quantile(0.9), F.lit(1.0))))
-    ordinary = histogram.with_bins(histogram.bins.join(usual, list(by))).where(
-        order_of(F.col("value")) <= F.col("_top_order")
-    )
-    fences = ordinary.summary(_fence=_fences(reach)["upper_fence"])
-    caps = (
-        staging.attach(histogram.bins, fences, by)
-        .where(F.col("value") <= F.col("_fence"))
-        .groupBy(*by)
-        .agg(F.max("value").alias("_cap"))
+    seconds, order = F.col(duration), magnitude(F.col(duration) + 1)
+    extremes = with_quantiles(df, order, by, _usual=0.9).withColumn(
+        "is_extreme", (order > 1) & (order > F.col("_usual"))
     )
-    is_outlier = F.col(duration) > F.col("_cap")
+    fenced = _with_fences(extremes, F.when(~F.col("is_extreme"), seconds), by, reach, upper="_fence")
+    is_outlier = seconds > F.col("_fence")
+    capped = F.when(is_outlier, F.col("_cap")).otherwise(seconds)
     return (
-        staging.attach(df.join(usual, list(by), "left"), caps, by)
-        .withColumns(
-            {
-                "is_extreme": order_of(F.col(duration)) > F.col("_top_order"),
-                "is_outlier": is_outlier,
-                "capped_duration": F.when(is_outlier, F.col("_cap")).otherwise(F.col(duration)),
-            }
-        )
-        .drop("_top_order", "_cap")
+        groups.with_aggregates(fenced, by, _cap=F.max(F.when(~is_outlier, seconds)))
+        .withColumns({"is_outlier": is_outlier, "capped_duration": capped})
+        .drop("_usual", "_fence", "_cap")
     )
 
 
-def _fences(reach: float) -> dict[str, Column]:
-    first, third = quantile(0.25), quantile(0.75)
+def _with_fences(
+    df: DataFrame, value: Column, by: Sequence[str], reach: float, lower: str = "_lower", upper: str = "_upper"
+) -> DataFrame:
+    """Add the fences that are given a name."""
+    first, third = F.col("_first"), F.col("_third")
     margin = (third - first) * reach
-    return {"lower_fence": first - margin, "upper_fence": third + margin}
+    return (
+        with_quantiles(df, value, by, _first=0.25, _third=0.75)
+        .withColumns({lower: first - margin, upper: third + margin})
+        .drop("_first", "_third", "_lower", "_upper")
+    )
 
 
 def _flag_beyond(df: DataFrame, value: str, lower: str, upper: str) -> DataFrame:

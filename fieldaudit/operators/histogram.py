@@ -7,13 +7,13 @@ distinct values than one task can hold, which Spark's own ``percentile`` doesn't
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.operators import ordered, staging
+from fieldaudit.operators import groups, ordered, staging
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class Histogram:
     """One bin per group and ``value``, with the ``weight`` of the rows that have it."""
 
     bins: DataFrame
-    by: list[str]
+    by: Sequence[str]
     slices: int
 
     @classmethod
@@ -34,7 +34,8 @@ class Histogram:
         aggregates = staging.named(**{"weight": F.count(F.lit(1)), **per_bin})
         counts = df.where(value.isNotNull()).groupBy(*by, value.alias("value")).agg(*aggregates)
         bins, measured = staging.checkpoint_measured(counts)
-        return cls(bins, list(by), ordered.slices_needed(bins, by, measured["rows"]))
+        slices = ordered.slices_needed(bins, by, measured["rows"])
+        return cls(bins, groups.SmallGroups(by) if slices == 1 else list(by), slices)
 
     def with_bins(self, bins: DataFrame) -> Histogram:
         """A histogram derived from this one, with no more bins in any group."""
@@ -47,7 +48,7 @@ class Histogram:
     def gated(self, more_rows_than: Column | int, min_distinct: Column | int) -> Histogram:
         """Only the groups with enough rows and enough distinct values to be assessed."""
         sizes = {"_rows": F.sum("weight"), "_distinct": F.count("value")}
-        bins = ordered.with_aggregates(self.bins, self.by, self.slices > 1, **sizes)
+        bins = groups.with_aggregates(self.bins, self.by, **sizes)
         passes = (F.col("_rows") > more_rows_than) & (F.col("_distinct") >= min_distinct)
         return self.with_bins(bins.where(passes).drop(*sizes))
 
@@ -63,13 +64,32 @@ class Histogram:
         return self.cumulative().groupBy(*self.by).agg(*staging.named(**aggregates))
 
 
-def order_statistic(place: Column) -> Column:
+def order_statistic(place: Column, value: str = "value") -> Column:
     """Aggregate: the value at a 0-based place among the group's rows in ascending order."""
-    return F.min(F.when(F.col("at_most") > place, F.col("value")))
+    return F.min(F.when(F.col("at_most") > place, F.col(value)))
 
 
 def quantile(fraction: float) -> Column:
-    """Aggregate: the linearly interpolated quantile."""
+    """Aggregate: the linearly interpolated quantile, to the last bit as ``percentile`` gives it."""
     place = (F.col("total") - 1) * fraction
     below, above = order_statistic(F.floor(place)), order_statistic(F.ceil(place))
-    return below + (above - below) * F.max(place % 1)
+    between = F.max(F.ceil(place) - place) * below + F.max(place - F.floor(place)) * above
+    return F.when(below == above, below).otherwise(between)
+
+
+def group_quantiles(df: DataFrame, value: str | Column, by: Sequence[str], **fractions: float) -> DataFrame:
+    """One row per group with interpolated quantiles, as in ``median=0.5``."""
+    if groups.are_small(by):
+        return df.groupBy(*by).agg(*staging.named(**_percentiles(value, fractions)))
+    return Histogram.of(df, value, by).summary(**{name: quantile(f) for name, f in fractions.items()})
+
+
+def with_quantiles(df: DataFrame, value: str | Column, by: Sequence[str], **fractions: float) -> DataFrame:
+    """Give each row the :func:`group_quantiles` of its group."""
+    if groups.are_small(by):
+        return groups.with_aggregates(df, by, **_percentiles(value, fractions))
+    return staging.attach(df, group_quantiles(df, value, by, **fractions), by)
+
+
+def _percentiles(value: str | Column, fractions: Mapping[str, float]) -> dict[str, Column]:
+    return {name: F.percentile(value, fraction) for name, fraction in fractions.items()}

@@ -1,16 +1,19 @@
 """Exact nearest neighbours in the plane, and the two outlier factors that build on them.
 
 The input is always distinct places: ``by``, ``x``, ``y`` and the ``weight`` of the points there.
-Points at one place are each other's neighbours at distance 0, and all get the place's result.
+Points at one place are each other's neighbours at distance 0, and all get the place's result. A
+group's only point has null results.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from fieldaudit.operators import staging, tiles
 from fieldaudit.operators.arrow import matrix
@@ -22,85 +25,91 @@ _EPSILON = 1e-10
 _NEAREST = "array<struct<distance: double, x: double, y: double>>"
 
 
-def nearest_neighbours(places: DataFrame, by: Sequence[str], k: int = NEIGHBOURS) -> DataFrame:
-    """Each place's ``neighbours``: the k nearest other points, by distance, then x, then y.
-
-    A place first searches its own tile. Only when its k-th distance there reaches other tiles does
-    it visit those too.
-    """
-    place = [*by, *_AXES]
-    tiling = tiles.Tiling.of(places.select(*place, "weight"), by, _AXES, root=F.lit(0))
-    schema = places.select(*place).schema.add("nearest", DataType.fromDDL(_NEAREST))
-
-    def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        hosts = hosts.sort_by([(axis, "ascending") for axis in _AXES])
-        points = matrix(hosts, _AXES).repeat(hosts["weight"].to_numpy().clip(max=k + 1), axis=0)
-        nearest = _nearest_points(matrix(visitors, _AXES), points, min(k + 1, len(points)))
-        return visitors.select(place).append_column("nearest", nearest)
-
-    def search_own_tile(hosts: pa.Table) -> pa.Table:
-        return search(hosts, hosts).append_column("home", hosts["tile"])
-
-    at_home = staging.spread(tiling.places, [*by, "tile"]).groupBy(*by, "tile")
-    found = at_home.applyInArrow(search_own_tile, f"{schema.toDDL()}, home string")
-    if len(tiling.levels) > 1:
-        found = staging.checkpoint(found)
-        abroad = tiling.meet(_visits(found, tiling, k), search, schema)
-        merged = F.sort_array(F.flatten(F.collect_list("nearest")))
-        found = staging.union([found, abroad]).groupBy(*place).agg(merged.alias("nearest"))
-    # The nearest point of all is the place's own.
-    return found.select(*place, F.slice("nearest", 2, k).alias("neighbours"))
-
-
-def local_outlier_factor(places: DataFrame, by: Sequence[str], k: int = NEIGHBOURS) -> DataFrame:
-    """Each place's ``k_distance`` and ``score`` (LOF; Breunig et al., SIGMOD 2000).
-
-    The score is the neighbours' mean density over the place's own. A lone point has no row.
-    """
-    place = [*by, *_AXES]
-    near = staging.checkpoint(nearest_neighbours(places, by, k))
-    k_distances = near.select(*place, F.array_max("neighbours.distance").alias("_theirs"))
-    mean_reach = F.avg(F.greatest("distance", "_theirs"))
-    densities = staging.checkpoint(
-        _over_neighbours(
-            near, k_distances, by, _density=1 / (mean_reach + _EPSILON), k_distance=F.max("distance")
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """Places with their ``neighbours``: the k nearest other points, by distance, then x, then y."""
+
+    places: DataFrame
+    by: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, places: DataFrame, by: Sequence[str], k: int = NEIGHBOURS) -> Neighbourhoods:
+        """Search each place's own tile, and then the tiles that its k-th distance there reaches."""
+        place = [*by, *_AXES, "weight"]
+        tiling = tiles.Tiling.of(places.select(*place), by, _AXES, root=F.lit(0))
+        schema = tiling.places.withColumn("nearest", F.lit(None).cast(_NEAREST)).schema
+        copied = tiling.places.columns
+
+        def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+            hosts = hosts.sort_by([(axis, "ascending") for axis in _AXES])
+            points = matrix(hosts, _AXES).repeat(hosts["weight"].to_numpy().clip(max=k + 1), axis=0)
+            nearest = _nearest_points(matrix(visitors, _AXES), points, min(k + 1, len(points)))
+            return visitors.select(copied).append_column("nearest", nearest)
+
+        found = tiling.meet_at_home(search, schema)
+        if len(tiling.levels) > 1:
+            found = staging.checkpoint(found)
+            abroad = tiling.meet(_visits(found, tiling, k), search, schema)
+            merged = F.sort_array(F.flatten(F.collect_list("nearest")))
+            found = found.unionByName(abroad).groupBy(*place).agg(merged.alias("nearest"))
+        # The nearest point of all is the place's own.
+        near, counted = staging.checkpoint_measured(found.select(*place, F.slice("nearest", 2, k).alias("neighbours")))
+        return cls(near, by, counted["rows"])
+
+    def where(self, condition: Column) -> Neighbourhoods:
+        """Only the groups that meet a condition on their key."""
+        return replace(self, places=self.places.where(condition))
+
+    def local_outlier_factor(self) -> DataFrame:
+        """Each place's ``k_distance`` and ``score`` (LOF; Breunig et al., SIGMOD 2000).
+
+        The score is the neighbours' mean density over the place's own.
+        """
+        near = self.places.withColumn("k_distance", F.array_max("neighbours.distance"))
+        mean_reach = F.avg(F.greatest("_edge.distance", "_theirs"))
+        densities = staging.checkpoint(
+            self._per_place(near, near, "k_distance").agg((1 / (mean_reach + _EPSILON)).alias("_density"))
+        )
+        near = near.join(staging.hint_by_size(densities.drop("weight"), self.size), [*self.by, *_AXES])
+        return self._per_place(near, densities, "_density").agg(
+            F.max("k_distance").alias("k_distance"), (F.avg("_theirs") / F.max("_density")).alias("score")
+        )
+
+    def connectivity_factor(self) -> DataFrame:
+        """Each place's ``chain_distance`` and ``score`` (COF; Tang et al., PAKDD 2002).
+
+        The score is the place's chain distance over the mean of its neighbours'.
+        """
+        chain = F.arrow_udf(_chain_distances, "double")(*_AXES, "neighbours")
+        near = staging.checkpoint(self.places.withColumn("chain_distance", chain))
+        own = F.max("chain_distance")
+        return self._per_place(near, near, "chain_distance").agg(
+            own.alias("chain_distance"), ((own + _EPSILON) / (F.avg("_theirs") + _EPSILON)).alias("score")
         )
-    )
-    theirs = densities.select(*place, F.col("_density").alias("_theirs"))
-    return (
-        _over_neighbours(near, theirs, by, _around=F.avg("_theirs"))
-        .join(densities, place)
-        .select(*place, "k_distance", (F.col("_around") / F.col("_density")).alias("score"))
-    )
-
-
-def connectivity_factor(places: DataFrame, by: Sequence[str], k: int = NEIGHBOURS) -> DataFrame:
-    """Each place's ``chain_distance`` and ``score`` (COF; Tang et al., PAKDD 2002).
-
-    The score is the place's chain distance over the mean of its neighbours'. A lone point has no
-    row.
-    """
-    place = [*by, *_AXES]
-    chain = F.arrow_udf(_chain_distances, "double")(*_AXES, "neighbours")
-    near = staging.checkpoint(nearest_neighbours(places, by, k).withColumn("chain_distance", chain))
-    theirs = near.select(*place, F.col("chain_distance").alias("_theirs"))
-    own = F.max("chain_distance")
-    score = (own + _EPSILON) / (F.avg("_theirs") + _EPSILON)
-    return _over_neighbours(near, theirs, by, chain_distance=own, score=score)
+
+    def _per_place(self, near: DataFrame, values: DataFrame, column: str) -> GroupedData:
+        """Each place's neighbours as rows, with the ``_edge`` and the neighbour's value ``_theirs``.
+
+        In the plane a place is the neighbour of at most 6k others, so this join has no hot key.
+        """
+        theirs = values.selectExpr(*self.by, "x AS _x", "y AS _y", f"{column} AS _theirs")
+        edges = near.withColumn("_edge", F.explode_outer("neighbours")).selectExpr("*", "_edge.x AS _x", "_edge.y AS _y")
+        linked = edges.join(staging.hint_by_size(theirs, self.size), [*self.by, "_x", "_y"], "left")
+        return linked.groupBy(*self.by, *_AXES, "weight")
 
 
 def connectivity_scores(histogram: Histogram, k: int = NEIGHBOURS) -> DataFrame:
-    """The bins with the ``score`` of :func:`connectivity_factor`, as places on a line."""
-    bins = staging.checkpoint(histogram.bins.select(*histogram.by, "value", "weight"))
-    places = bins.withColumns({"x": F.col("value").cast("double"), "y": F.lit(0.0)})
-    scores = connectivity_factor(places, histogram.by, k)
-    return places.join(scores, [*histogram.by, *_AXES], "left").select(*bins.columns, "score")
+    """The bins with their connectivity factor as ``score``, taking values as places on a line."""
+    places = histogram.bins.withColumns({"x": F.col("value").cast("double"), "y": F.lit(0.0)})
+    scored = Neighbourhoods.of(places, histogram.by, k).connectivity_factor()
+    return scored.select(*histogram.by, F.col("x").alias("value"), "weight", "score")
 
 
 def _visits(found: DataFrame, tiling: tiles.Tiling, k: int) -> DataFrame:
     """The other tiles that each place reaches with the k-th distance from its own."""
     radius = F.coalesce(F.get("nearest", k)["distance"], F.lit(float("inf")))
-    visitors = found.withColumns({"radius": radius, "tile": F.lit("")}).drop("nearest")
+    visitors = found.withColumns({"radius": radius, "home": F.col("tile"), "tile": F.lit("")}).drop("nearest")
     columns = visitors.columns
     for level in tiling.levels:
         reachable = tiles.nearest_in_box(_AXES) <= F.col("radius")
@@ -108,23 +117,6 @@ def _visits(found: DataFrame, tiling: tiles.Tiling, k: int) -> DataFrame:
     return visitors.where(F.col("tile") != F.col("home"))
 
 
-def _over_neighbours(
-    near: DataFrame, theirs: DataFrame, by: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Aggregate, per place, the ``distance`` to each neighbour and a value of ``_theirs``.
-
-    In the plane a place is the neighbour of at most 6k others, so this join has no frequent key.
-    """
-    edges = near.withColumn("_edge", F.explode("neighbours")).withColumns(
-        {"distance": F.col("_edge.distance"), "_x": F.col("_edge.x"), "_y": F.col("_edge.y")}
-    )
-    return (
-        edges.join(staging.lookup(theirs.withColumnsRenamed({"x": "_x", "y": "_y"})), [*by, "_x", "_y"])
-        .groupBy(*by, *_AXES)
-        .agg(*staging.named(**aggregates))
-    )
-
-
 def _nearest_points(queries: np.ndarray, points: np.ndarray, count: int) -> pa.Array:
     """For each query its ``count`` nearest points. Ties go to the point that comes first."""
     points = np.asfortranarray(points)
@@ -160,7 +152,7 @@ def _chain_distances(x: pa.Array, y: pa.Array, neighbours: pa.Array) -> pa.Array
         # Complex numbers sort by x and then by y, which is how ties are settled.
         members = np.sort(others[starts[rows, None] + np.arange(k)], axis=1)
         result[rows] = _grow_chains(origins[rows], members)
-    return pa.array(result)
+    return pa.array(result, mask=sizes == 0)
 
 
 def _grow_chains(origins: np.ndarray, members: np.ndarray) -> np.ndarray:

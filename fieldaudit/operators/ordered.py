@@ -6,12 +6,12 @@ runs: the window then runs within the slices, and one row per slice carries the
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fieldaudit.operators import staging
+from fieldaudit.operators import groups, staging
 
 SLICE = "_slice"
 
@@ -46,12 +46,9 @@ def slice_by_number(df: DataFrame, number: str) -> DataFrame:
     return df.withColumn(SLICE, F.floor(F.col(number) / staging.bound(df, staging.ROWS_PER_TASK)))
 
 
-def with_aggregates(df: DataFrame, by: Sequence[str], is_large: bool, **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group: by a window if all groups are small, else by a join."""
-    if is_large:
-        return staging.attach_aggregates(df, by, **aggregates)
-    group = Window.partitionBy(*by)
-    return df.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+def groups_of(df: DataFrame, by: Sequence[str]) -> Sequence[str]:
+    """The groups of a frame that has been sliced if it needed to be."""
+    return by if SLICE in df.columns else groups.SmallGroups(by)
 
 
 def with_running_total(
@@ -79,32 +76,33 @@ def with_running_total(
 
 def with_rank(df: DataFrame, by: Sequence[str], order: Order, rank: str, size: str) -> DataFrame:
     """Number each group's rows from 1 in an order without ties, and add the group's size."""
-    df, measured = staging.checkpoint_measured(df)
-    df = slice_by_range(df, by, order, slices_needed(df, by, measured["rows"]))
+    if not groups.are_small(by):
+        df, measured = staging.checkpoint_measured(df)
+        df = slice_by_range(df, by, order, slices_needed(df, by, measured["rows"]))
     return with_running_total(df, by, order, F.lit(1), rank, size)
 
 
 def with_previous(
-    df: DataFrame, by: Sequence[str], order: str, value: Column, name: str, *, backwards: bool = False
+    df: DataFrame, by: Sequence[str], order: str, values: Mapping[str, Column], backwards: bool = False
 ) -> DataFrame:
-    """Add the nearest non-null value among the group's earlier rows (later ones, if backwards)."""
-    direction = F.desc if backwards else F.asc
+    """Add each value from the group's nearest earlier row that has it (later row, if backwards)."""
+    direction, final = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
 
-    def last_before(column: Column, partition: Sequence[str], along: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(direction(along))
-        return F.last(column, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    def before(partition: Sequence[str], along: str) -> WindowSpec:
+        in_order = Window.partitionBy(*partition).orderBy(direction(along))
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     if SLICE not in df.columns:
-        return df.withColumn(name, last_before(value, by, order))
+        earlier = before(by, order)
+        return df.withColumns({name: F.last(v, True).over(earlier) for name, v in values.items()})
 
     part = [*by, SLICE]
-    df = staging.stage_table(df.withColumn("_value", value), "slices")
-    final = F.min_by if backwards else F.max_by
-    place = F.when(F.col("_value").isNotNull(), F.col(order))
-    endings = df.groupBy(*part).agg(final("_value", place).alias("_ending"))
-    carried = endings.select(*part, last_before(F.col("_ending"), by, SLICE).alias("_carried"))
-    return (
-        staging.attach(df, carried.where(F.col("_carried").isNotNull()), part)
-        .withColumn(name, F.coalesce(last_before(F.col("_value"), part, order), "_carried"))
-        .drop("_value", "_carried")
+    df = staging.stage_table(df.withColumns(values), "slices")
+    endings = df.groupBy(*part).agg(
+        *(final(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in values)
     )
+    carried = F.struct(*(F.last(name, True).over(before(by, SLICE)).alias(name) for name in values))
+    nearest = {name: F.coalesce(F.last(name, True).over(before(part, order)), f"_carried.{name}") for name in values}
+    is_continued = F.count(SLICE).over(before(by, SLICE)) > 0
+    carries = endings.select(*part, F.when(is_continued, carried).alias("_carried")).dropna(subset="_carried")
+    return staging.attach(df, carries, part).withColumns(nearest).drop("_carried")

@@ -5,42 +5,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.operators import staging
-from fieldaudit.operators.histogram import Histogram, quantile
+from fieldaudit.operators import groups, staging
 from fieldaudit.operators.thresholds import exact_share
 
 DIGITS = range(1, 10)
 
 
-def choice_entropy(
-    df: DataFrame, choices: Column, by: Sequence[str], member: str, min_per_value: int
-) -> DataFrame:
-    """How evenly each member's choices are spread over the values that its group uses.
+def choice_counts(df: DataFrame, choices: Column, by: Sequence[str], member: str) -> DataFrame:
+    """Per member and ``choice``, from an array per row: ``n_elements``, and the ``n_items`` it leads."""
+    elements = df.select(*by, member, F.posexplode_outer(choices).alias("_place", "choice"))
+    return elements.groupBy(*by, member, "choice").agg(
+        F.count("choice").alias("n_elements"),
+        F.count_if(F.coalesce("_place", F.lit(0)) == 0).alias("n_items"),
+    )
+
 
-    ``choices`` is an array per row. The result has one row per member, with its ``n_items`` (rows)
-    and ``n_elements``, and the group's ``group_items`` and ``n_values``. ``entropy`` is the natural
-    entropy over log2 of ``n_values``, and null with under ``min_per_value`` elements per value.
+def choice_entropy(counts: DataFrame, by: Sequence[str], member: str, min_per_value: int) -> DataFrame:
+    """How evenly each member's :func:`choice_counts` spread over the values that its group uses.
+
+    One row per member, with its ``n_items`` and ``n_elements`` and the group's ``group_items`` and
+    ``n_values``. ``entropy`` is the natural entropy over log2 of ``n_values``, and null with fewer
+    than ``min_per_value`` elements per value.
     """
-    elements = df.select(*by, member, F.posexplode_outer(choices).alias("_place", "_value"))
-    counts = staging.checkpoint(
-        elements.groupBy(*by, member, "_value").agg(
-            F.count("_value").alias("_elements"),
-            F.count_if(F.coalesce("_place", F.lit(0)) == 0).alias("_items"),
+    # Each value is counted for just one of the members that use it, so the counts add up.
+    credited = groups.with_aggregates(counts, groups.subgroups(by, "choice"), _first=F.min(member))
+    is_credited = F.col("choice").isNotNull() & (F.col(member) == F.col("_first"))
+    members = (
+        groups.with_aggregates(credited, by, group_items=F.sum("n_items"), n_values=F.count_if(is_credited))
+        .groupBy(*by, member, "group_items", "n_values")
+        .agg(
+            F.sum("n_items").alias("n_items"),
+            F.sum("n_elements").alias("n_elements"),
+            F.count("choice").alias("_used"),
+            F.sum(F.col("n_elements") * F.log("n_elements")).alias("_mass"),
         )
     )
-    groups = counts.groupBy(*by).agg(
-        F.sum("_items").alias("group_items"), F.count_distinct("_value").alias("n_values")
-    )
-    members = counts.groupBy(*by, member).agg(
-        F.sum("_items").alias("n_items"),
-        F.sum("_elements").alias("n_elements"),
-        F.count("_value").alias("_used"),
-        F.sum(F.col("_elements") * F.log("_elements")).alias("_mass"),
-    )
     n, k = F.col("n_elements"), F.col("n_values")
     spread = F.when(F.col("_used") == 1, 0.0).otherwise((F.log(n) - F.col("_mass") / n) / F.log2(k))
     entropy = F.when((k > 0) & (n >= k * min_per_value), spread)
-    return staging.attach(members, groups, by).withColumn("entropy", entropy).drop("_used", "_mass")
+    return members.withColumn("entropy", entropy).drop("_used", "_mass")
 
 
 def digit_counts(df: DataFrame, digit: Column, by: Sequence[str]) -> DataFrame:
@@ -69,12 +72,8 @@ def digit_distances(counts: DataFrame, by: Sequence[str], min_digits: int = 50)
     The peers' counts are the group's less the member's own, so members are never paired. The
     Jensen-Shannon distance is null unless both sides have ``min_digits``.
     """
-    pooled = staging.attach_aggregates(
-        counts,
-        by,
-        _all_digits=F.sum("n_digits"),
-        _all_counts=F.array(*(F.sum(F.col("digit_counts")[i]) for i in range(len(DIGITS)))),
-    )
+    totals = {f"_all_{digit}": F.sum(F.col("digit_counts")[i]) for i, digit in enumerate(DIGITS)}
+    pooled = groups.with_aggregates(counts, by, _all_digits=F.sum("n_digits"), **totals)
     own_digits = F.col("n_digits")
     peer_digits = F.col("_all_digits") - own_digits
 
@@ -83,18 +82,10 @@ def digit_distances(counts: DataFrame, by: Sequence[str], min_digits: int = 50)
         from_p, from_q = (F.when(s > 0, s * F.log(2 * s / (p + q))).otherwise(0.0) for s in (p, q))
         return (from_p + from_q) / 2
 
-    terms = F.zip_with("digit_counts", "_all_counts", divergence)
+    terms = F.zip_with("digit_counts", F.array(*totals), divergence)
     distance = F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
     has_enough = F.least(own_digits, peer_digits) >= max(min_digits, 1)
-    return pooled.withColumn("js_distance", F.when(has_enough, distance)).drop(
-        "_all_digits", "_all_counts"
-    )
-
-
-def with_peer_median(df: DataFrame, statistic: Column, by: Sequence[str]) -> DataFrame:
-    """Add ``peer_median``, the median of the group's non-null statistics; null without any."""
-    df = staging.checkpoint(df)
-    return staging.attach(df, Histogram.of(df, statistic, by).summary(peer_median=quantile(0.5)), by)
+    return pooled.withColumn("js_distance", F.when(has_enough, distance)).drop("_all_digits", *totals)
 
 
 def clear_by_consensus(

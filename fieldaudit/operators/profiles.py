@@ -100,9 +100,8 @@ def sketch_tail_shares(df: DataFrame, value: str, by: Sequence[str]) -> DataFram
     """Add ``share_at_most`` and ``share_at_least``, to within 0.005, without sorting any group."""
     size = 2**_GRID_BITS - 1
     fractions = F.expr(f"array({', '.join(f'{(i + 0.5) / size}D' for i in range(size))})")
-    gridded = staging.attach_aggregates(
-        df, by, _grid=F.percentile_approx(value, fractions, _SKETCH_ACCURACY)
-    )
+    grids = df.groupBy(*by).agg(F.percentile_approx(value, fractions, _SKETCH_ACCURACY).alias("_grid"))
+    gridded = staging.attach(df, grids, by)
     # Two binary searches, unrolled: how many quantiles are at most the value, and how many below.
     number, at_most, below = F.col(value), F.col("_at_most"), F.col("_below")
     start = F.when(number.isNotNull(), 0)

@@ -16,41 +16,30 @@ from fieldaudit.operators import staging, tiles
 from fieldaudit.operators.arrow import matrix
 
 _AXES = ["x", "y", "z"]
+_AXES_AND_REACH = [*_AXES, "reach"]
 # Reaches that differ by this factor get separate tiles, so one wide reach can't inflate a box.
 _REACH_BAND = 16.0
 
 
 def count_within_reach(points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add the number of other points no farther than the two points' positive ``reach`` together."""
-    axes = [*_AXES, "reach"]
-    place = [*by, *axes]
+    place = [*by, *_AXES_AND_REACH]
     places = points.groupBy(*place).agg(F.count(F.lit(1)).alias("weight"))
-    tiling = tiles.Tiling.of(places, by, axes, root=F.floor(F.log(_REACH_BAND, "reach")))
+    tiling = tiles.Tiling.of(places, by, _AXES_AND_REACH, root=F.floor(F.log(_REACH_BAND, "reach")))
+    schema = places.schema
 
-    # A box that is in reach as a whole is settled by its weight, and the visit loses its tile.
-    is_settled = F.col("tile").isNull()
-    is_touched = tiles.nearest_in_box(_AXES) <= F.col("reach") + F.col("high_reach")
-    is_covered = tiles.farthest_in_box(_AXES) <= F.col("reach") + F.col("low_reach")
-    visits = tiling.places.select(*place, F.lit("").alias("tile"), F.lit(0).cast("bigint").alias(name))
-    for level in tiling.levels:
-        visits = (
-            tiling.step_down(visits, level)
-            .where(is_settled | is_touched)
-            .select(
-                *place,
-                F.when(~is_covered, F.col("tile")).alias("tile"),
-                F.when(is_covered, F.col("box_weight")).otherwise(F.col(name)).alias(name),
-            )
-        )
-
-    def count(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        counts = _weight_in_reach(matrix(visitors, axes), matrix(hosts, axes), hosts["weight"].to_numpy())
-        return visitors.select(place).append_column(name, pa.array(counts))
+    def weigh(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        queries, others = (matrix(table, _AXES_AND_REACH) for table in (visitors, hosts))
+        found = _weight_in_reach(queries, others, hosts["weight"].to_numpy())
+        return visitors.select(place).append_column("weight", pa.array(found))
 
-    settled = visits.where(is_settled).select(*place, name)
-    compared = tiling.meet(visits.where(~is_settled), count, settled.schema)
-    others = settled.unionByName(compared).groupBy(*place).agg((F.sum(name) - 1).alias(name))
-    return staging.attach(points, others, place)
+    found = tiling.meet_at_home(weigh, schema)
+    if tiling.levels:
+        visits = _visits(tiling)
+        compared = tiling.meet(visits.dropna(subset="tile"), weigh, schema)
+        found = staging.union([found, compared, visits.where(F.col("tile").isNull())])
+        found = found.groupBy(*place).agg(F.sum("weight").alias("weight"))
+    return staging.attach(points, found.select(*place, (F.col("weight") - 1).alias(name)), place)
 
 
 def has_neighbour_within(points: DataFrame, by: Sequence[str], radius: float, name: str) -> DataFrame:
@@ -83,6 +72,26 @@ def has_neighbour_within(points: DataFrame, by: Sequence[str], radius: float, na
     return staging.attach(cubed, marked, cube).fillna(False, name).drop("_cube")
 
 
+def _visits(tiling: tiles.Tiling) -> DataFrame:
+    """Each place's visits to other tiles. A box wholly in reach gives its ``weight`` and no tile."""
+    kept = [*tiling.by, *tiling.axes, "home"]
+    is_settled = F.col("tile").isNull()
+    is_touched = tiles.nearest_in_box(_AXES) <= F.col("reach") + F.col("high_reach")
+    is_covered = (tiles.farthest_in_box(_AXES) <= F.col("reach") + F.col("low_reach")) & ~tiles.holds_home()
+    visits = tiling.places.withColumns({"home": F.col("tile"), "tile": F.lit("")})
+    for level in tiling.levels:
+        visits = (
+            tiling.step_down(visits, level)
+            .where(is_settled | is_touched)
+            .select(
+                *kept,
+                F.when(~is_covered, F.col("tile")).alias("tile"),
+                F.coalesce("box_weight", "weight").alias("weight"),
+            )
+        )
+    return visits.where(~F.col("tile").eqNullSafe(F.col("home")))
+
+
 def _cell(side: float) -> Column:
     return F.array(*(F.floor(F.col(axis) / side) for axis in _AXES))
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions.numbers import place_in_range, shifted_positive
-from fieldaudit.operators import staging
-from fieldaudit.operators.histogram import Histogram, order_statistic, quantile
+from fieldaudit.operators import groups, staging
+from fieldaudit.operators.histogram import Histogram, order_statistic, with_quantiles
 
 # Box-Cox powers are searched from -5 to 5, on grids of 41 powers with these steps.
 _LARGEST_POWER = 5.0
@@ -34,12 +34,12 @@ def with_scales(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         "l1_share": _ratio(number, F.col("_mass")),
         "log_value": F.log(number),
     }
-    return staging.attach_aggregates(df, by, **statistics).withColumns(scales).drop(*statistics)
+    return groups.with_aggregates(df, by, **statistics).withColumns(scales).drop(*statistics)
 
 
 def rescale(df: DataFrame, value: str, by: Sequence[str], name: str, top: float = 100) -> DataFrame:
     """Add the value on a scale from 0 at the group's minimum to ``top`` at its maximum."""
-    ranged = staging.attach_aggregates(df, by, _low=F.min(value), _high=F.max(value))
+    ranged = groups.with_aggregates(df, by, _low=F.min(value), _high=F.max(value))
     place = place_in_range(F.col(value), F.col("_low"), F.col("_high"))
     return ranged.withColumn(name, place * top).drop("_low", "_high")
 
@@ -48,9 +48,8 @@ def cap_at_quantile(
     df: DataFrame, value: str, by: Sequence[str], name: str, fraction: float = 0.95
 ) -> DataFrame:
     """Add the value, lowered to its group's interpolated quantile where it lies above."""
-    caps = Histogram.of(df, value, by).summary(_cap=quantile(fraction))
     capped = F.when(F.col(value) > F.col("_cap"), F.col("_cap")).otherwise(F.col(value))
-    return staging.attach(df, caps, by).withColumn(name, capped).drop("_cap")
+    return with_quantiles(df, value, by, _cap=fraction).withColumn(name, capped).drop("_cap")
 
 
 def winsorize_adaptive(df: DataFrame, value: str, by: Sequence[str], percent: int = 5) -> DataFrame:

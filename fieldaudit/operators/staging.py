@@ -14,13 +14,15 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 # Session settings that bound what one task or one broadcast holds, with their defaults.
 ROWS_PER_TASK = "spark.fieldaudit.rowsPerTask"
+SMALL_TABLE_ROWS = "spark.fieldaudit.smallTableRows"
 BROADCAST_ROWS = "spark.fieldaudit.broadcastRows"
 PLACES_PER_TILE = "spark.fieldaudit.placesPerTile"
 ROWS_PER_REPORT = "spark.fieldaudit.rowsPerReport"
 _DEFAULT_BOUNDS = {
     ROWS_PER_TASK: 1_000_000,
+    SMALL_TABLE_ROWS: 200_000,
     BROADCAST_ROWS: 500_000,
-    PLACES_PER_TILE: 16_384,
+    PLACES_PER_TILE: 32_768,
     ROWS_PER_REPORT: 10_000_000,
 }
 
@@ -89,9 +91,12 @@ def attach(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.join(lookup(facts), list(by), "left")
 
 
-def attach_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Give every row aggregates of its group, without bringing the group's rows together."""
-    return attach(df, df.groupBy(*by).agg(*named(**aggregates)), by)
+def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two frames that both grow with the data.
+
+    Spark judges size by compressed files, and would broadcast millions of rows that compress well.
+    """
+    return left.join(right.hint("merge"), list(on), how)
 
 
 def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.operators import staging
+from fieldaudit.operators import groups, ordered, staging
 from fieldaudit.operators.histogram import Histogram, order_statistic
 from fieldaudit.operators.median_filter import largest_running_median
 from fieldaudit.settings import AUTO
@@ -20,9 +20,22 @@ def exact_share(share: float) -> Column:
     return F.lit(Decimal(str(share))).cast("decimal(13, 12)")
 
 
-def contamination_threshold(share: Column) -> Column:
+def contamination_threshold(share: Column, score: str = "value") -> Column:
     """Aggregate over a histogram of scores: the score that at most this share lies above."""
-    return order_statistic(F.floor((F.col("total") - 1) * (1 - share)))
+    return order_statistic(F.floor((F.col("total") - 1) * (1 - share)), score)
+
+
+def with_threshold(
+    df: DataFrame, score: str, by: Sequence[str], share: Column, weight: str | None = None
+) -> DataFrame:
+    """Add each group's :func:`contamination_threshold`. A row may stand for ``weight`` rows."""
+    rows = F.when(F.col(score).isNotNull(), F.col(weight) if weight else 1)
+    if not groups.are_small(by):
+        scores = Histogram.of(df, score, by, weight=F.sum(rows))
+        return staging.attach(df, scores.summary(threshold=contamination_threshold(share)), by)
+    counted = ordered.with_running_total(df, by, [score], rows, running="at_most", total="total")
+    threshold = contamination_threshold(share, score)
+    return groups.with_aggregates(counted, by, threshold=threshold).drop("at_most", "total")
 
 
 def exceeds(score: Column, threshold: Column, tolerance: Column | float = 0.0) -> Column:
@@ -44,10 +57,7 @@ def flag_scores(
     taken in ``order``.
     """
     if contamination == AUTO:
-        thresholds = largest_running_median(df, score, by, order)
+        df = staging.attach(df, largest_running_median(df, score, by, order), by)
     else:
-        threshold = contamination_threshold(exact_share(contamination))
-        thresholds = Histogram.of(df, score, by).summary(threshold=threshold)
-    return staging.attach(df, thresholds, by).withColumn(
-        "is_outlier", exceeds(F.col(score), F.col("threshold"), tolerance)
-    )
+        df = with_threshold(df, score, by, exact_share(contamination))
+    return df.withColumn("is_outlier", exceeds(F.col(score), F.col("threshold"), tolerance))

@@ -6,6 +6,8 @@ around the tiles form a shallow tree. A place walks down that tree with one equi
 dropping the boxes that it can't reach, and then meets each remaining tile inside a task.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +23,8 @@ from fieldaudit.operators import staging
 _FAN_OUT = 16
 _BLOCK_SIZE = 96
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -28,37 +32,44 @@ class Tiling:
 
     places: DataFrame
     levels: list[DataFrame]
-    by: list[str]
-    axes: list[str]
+    by: Sequence[str]
+    axes: Sequence[str]
 
     @classmethod
-    def of(cls, places: DataFrame, by: Sequence[str], axes: Sequence[str], root: Column) -> "Tiling":
-        """Tile distinct places that have a ``weight``. Places of different ``root`` stay apart."""
+    def of(cls, places: DataFrame, by: Sequence[str], axes: Sequence[str], root: Column) -> Tiling:
+        """Tile distinct places that have a ``weight``. Places of different ``root`` stay apart.
+
+        When the places are few, each group is a single tile and there are no levels.
+        """
         capacity = staging.bound(places, staging.PLACES_PER_TILE)
+        places, counted = staging.checkpoint_measured(places)
+        if counted["rows"] <= capacity:
+            return cls(places.withColumn("tile", F.lit("")), [], by, axes)
+
         places = places.withColumns({"parent": F.lit(""), "tile": root.cast("string")})
         extents = [F.min(a).alias(f"low_{a}") for a in axes] + [F.max(a).alias(f"high_{a}") for a in axes]
         levels = []
         while True:
-            places = staging.checkpoint(places)
             boxes = places.groupBy(*by, "parent", "tile").agg(
                 F.count(F.lit(1)).alias("size"), F.sum("weight").alias("box_weight"), *extents
             )
             boxes, measured = staging.checkpoint_measured(boxes, largest=F.max("size"))
             levels.append(staging.hint_by_size(boxes.drop("size"), measured["rows"]))
-            if (measured["largest"] or 0) <= capacity:
-                return cls(places.drop("parent"), levels, list(by), list(axes))
-            places = _split(places, boxes.where(F.col("size") > capacity), by, axes, capacity)
+            if measured["largest"] <= capacity:
+                return cls(places.drop("parent"), levels, by, axes)
+            crowded = boxes.where(F.col("size") > capacity)
+            places = staging.stage_table(_split(places, crowded, by, axes, capacity), "tiles")
+
+    def meet_at_home(self, kernel: Kernel, schema: StructType) -> DataFrame:
+        """Call ``kernel(places, places)`` for each tile."""
+        tile = [*self.by, "tile"]
+        return staging.spread(self.places, tile).groupBy(*tile).applyInArrow(lambda t: kernel(t, t), schema)
 
     def step_down(self, visitors: DataFrame, level: DataFrame) -> DataFrame:
         """Pair visitors with the boxes inside their ``tile``; the tree's root is the tile ``''``."""
         return visitors.withColumnRenamed("tile", "parent").join(level, [*self.by, "parent"], "left")
 
-    def meet(
-        self,
-        visitors: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-    ) -> DataFrame:
+    def meet(self, visitors: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
         """Call ``kernel(visitors, places)`` for each visited tile.
 
         A tile with more visitors than a task should hold is copied, and they are shared out.
@@ -76,6 +87,11 @@ class Tiling:
         return staging.cogroup(guests, hosts, part).applyInArrow(kernel, schema)
 
 
+def holds_home() -> Column:
+    """Whether a visitor's box is its ``home`` tile or lies above it. Tiles are named like paths."""
+    return F.expr("startswith(concat(home, '/'), concat(tile, '/'))")
+
+
 def nearest_in_box(axes: Sequence[str]) -> Column:
     """The distance from a visitor to the nearest corner, edge or inner point of its box."""
     return norm(*(F.expr(f"greatest(low_{a} - {a}, {a} - high_{a}, 0D)") for a in axes))

@@ -7,13 +7,14 @@ and each group's verdicts shrink to one small *rule* that is joined back to the
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.keys import INTERVIEW
-from fieldaudit.operators import ecod, inne, neighbours, staging, thresholds
+from fieldaudit.operators import ecod, groups, inne, neighbours, staging, thresholds
 from fieldaudit.operators.histogram import Histogram
 from fieldaudit.operators.median_filter import largest_running_median
 from fieldaudit.settings import AUTO, Settings
@@ -54,12 +55,21 @@ class Check:
     assessed_only: bool = False
     if_unobserved: float | None = 0.0
 
-    @property
-    def flags_by_score(self) -> dict[str, str]:
-        """The flag that each of the check's scores averages."""
+    def flags(self) -> dict[str, Column]:
+        """Per score, the flag of a source row that carries its rule; null where it doesn't count."""
+        value, rule = F.col(self.column), F.col(f"{self.feature}_rule")
+        is_lower, is_upper = value < rule["lowest_normal"], value > rule["highest_normal"]
+        score = f"s__{self.feature}"
         if self.two_sided:
-            return {f"s__{self.feature}_{side}": f"is_{side}" for side in ("lower", "upper")}
-        return {f"s__{self.feature}": "is_outlier"}
+            flags = {f"{score}_lower": is_lower, f"{score}_upper": is_upper}
+        elif self.lists_outliers:
+            flags = {score: F.array_contains(rule["outliers"], value)}
+        else:
+            flags = {score: is_lower | is_upper}
+        if self.assessed_only:
+            return flags
+        unassessed = F.when(value.isNotNull(), False)
+        return {name: F.coalesce(flag, unassessed) for name, flag in flags.items()}
 
 
 CHECKS = (
@@ -89,59 +99,42 @@ class CheckRun:
     def __init__(self, sources: Mapping[str, DataFrame], settings: Settings) -> None:
         self.settings = settings
         self.checks = [check for check in CHECKS if settings.uses(check.feature)]
-        self.observations = staging.union(
-            _observe(sources[source], [check for check in self.checks if check.source == source])
-            for source in sorted({check.source for check in self.checks})
-        )
+        self._sources = [
+            (sources[name], [check for check in self.checks if check.source == name])
+            for name in sorted({check.source for check in self.checks})
+        ]
+        self._observations = staging.union(_observe(*source) for source in self._sources)
 
     def verdicts(self) -> DataFrame:
         """Each assessed group's distinct values with their ``weight``, ``score`` and flag."""
-        histogram = Histogram.of(self.observations, "value", GROUP).gated(
+        histogram = Histogram.of(self._observations, "value", GROUP).gated(
             more_rows_than=self._each(lambda c: self.settings.min_items if c.per_question else 0),
             min_distinct=self._each(lambda c: c.min_distinct),
         )
-        scored = staging.checkpoint(
-            staging.union(
-                self._score(histogram.where(self._any(lambda c, d=detector: c.detector == d)), detector)
-                for detector in sorted({check.detector for check in self.checks})
-            )
-        )
-        tolerance = self._each(lambda c: thresholds.RATIO_TOLERANCE if c.detector == "cof" else 0.0)
-        is_outlier = thresholds.exceeds(F.col("score"), F.col("threshold"), tolerance)
-        judged = staging.attach(scored, self._thresholds(histogram, scored), GROUP)
-        return judged.withColumn("is_outlier", is_outlier)
-
-    def flags(self) -> DataFrame:
-        """The observations that count, with ``is_assessed`` and their three flags."""
-        value = F.col("value")
-        is_assessed = F.col("lowest_normal").isNotNull()
-        is_listed = F.coalesce(F.array_contains("outliers", value), F.lit(False))
-        is_outlier = F.when(self._any(lambda c: c.lists_outliers), is_listed).otherwise(
-            F.col("is_lower") | F.col("is_upper")
-        )
-        return (
-            staging.attach(self.observations, self._rules(), GROUP)
-            .where(is_assessed | ~self._any(lambda c: c.assessed_only))
-            .withColumns(ecod.tail_flags(value))
-            .withColumns({"is_assessed": is_assessed, "is_outlier": is_outlier})
-        )
+
+        def judge(detector: str) -> DataFrame:
+            checks = [check for check in self.checks if check.detector == detector]
+            bins = histogram.where(self._any(lambda c: c in checks))
+            tolerance = thresholds.RATIO_TOLERANCE if detector == "cof" else 0.0
+            is_outlier = thresholds.exceeds(F.col("score"), F.col("threshold"), tolerance)
+            judged = self._with_thresholds(self._score(bins, detector), histogram.by, checks)
+            return judged.withColumn("is_outlier", is_outlier)
+
+        steps = (partial(judge, detector) for detector in sorted({c.detector for c in self.checks}))
+        return staging.union(staging.in_parallel(histogram.bins.sparkSession, *steps))
 
     def add_scores(self, units: DataFrame, **counts: Column) -> DataFrame:
-        """Give each unit its interview's scores, and any further ``counts`` over its flags."""
-        shares = {
-            score: F.expr(f"avg(int({flag})) FILTER (WHERE feature = '{check.feature}')")
-            for check in self.checks
-            for score, flag in check.flags_by_score.items()
-        }
-        defaults = {
-            score: check.if_unobserved
-            for check in self.checks
-            for score in check.flags_by_score
-            if check.if_unobserved is not None
-        } | dict.fromkeys(counts, 0)
-        per_interview = self.flags().groupBy(*INTERVIEW).agg(*staging.named(**counts, **shares))
-        scored = units.join(per_interview, INTERVIEW, "left")
-        return scored.fillna(defaults) if defaults else scored
+        """Give each unit its interview's scores, and any further ``counts`` over the source rows.
+
+        Those rows have a flag under each score's name, and ``<feature>_assessed``.
+        """
+        rules = staging.lookup(self._rules())
+        flagged = staging.union(_flag(table, checks, rules) for table, checks in self._sources)
+        defaults = {score: check.if_unobserved for check in self.checks for score in check.flags()}
+        shares = {score: F.expr(f"avg(int({score}))") for score in defaults}
+        per_interview = flagged.groupBy(*INTERVIEW).agg(*staging.named(**counts, **shares))
+        filled = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults | dict.fromkeys(counts, 0)).items()}
+        return staging.join_large(units, per_interview, INTERVIEW, "left").withColumns(filled)
 
     def _score(self, histogram: Histogram, detector: str) -> DataFrame:
         if detector == "inne":
@@ -150,35 +143,48 @@ class CheckRun:
             return neighbours.connectivity_scores(histogram)
         return ecod.tail_scores(histogram)
 
-    def _thresholds(self, histogram: Histogram, scored: DataFrame) -> DataFrame:
-        levels = {check.feature: self.settings.contamination_of(check.feature) for check in self.checks}
+    def _with_thresholds(self, scored: DataFrame, by: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+        levels = {check.feature: self.settings.contamination_of(check.feature) for check in checks}
         automatic = [feature for feature, level in levels.items() if level == AUTO]
         shares = {f: thresholds.exact_share(level) for f, level in levels.items() if level != AUTO}
         is_automatic = F.col("feature").isin(automatic)
-        found = []
+        if automatic or not groups.are_small(by):
+            scored = staging.checkpoint(scored)
+        judged = []
         if shares:
-            threshold = thresholds.contamination_threshold(_by_feature(shares))
-            found.append(ecod.by_score(histogram, scored.where(~is_automatic)).summary(threshold=threshold))
+            preset = scored.where(~is_automatic)
+            judged.append(thresholds.with_threshold(preset, "score", by, _by_feature(shares), "weight"))
         if automatic:
-            rows = staging.attach(self.observations.where(is_automatic), scored, [*GROUP, "value"])
-            found.append(largest_running_median(rows, "score", GROUP, ROW_ORDER))
-        return staging.union(found)
+            rows = staging.attach(self._observations.where(is_automatic), scored, [*GROUP, "value"])
+            found = largest_running_median(rows, "score", GROUP, ROW_ORDER)
+            judged.append(staging.attach(scored.where(is_automatic), found, GROUP))
+        return staging.union(judged)
 
     def _rules(self) -> DataFrame:
-        """Per assessed group: its normal range and, where the check lists them, its outliers."""
+        """Per survey and question, a ``<feature>_rule``: the normal range and any listed outliers."""
         value, is_normal = F.col("value"), ~F.col("is_outlier")
         # More frequent values rank higher, and the lower one of two equally frequent values.
-        ranked = F.struct("weight", (-value).alias("lowness"), "value")
-        is_listed = ~is_normal & self._any(lambda c: c.lists_outliers)
-        rules = self.verdicts().groupBy(*GROUP).agg(
-            F.min(F.when(is_normal, value)).alias("lowest_normal"),
-            F.max(F.when(is_normal, value)).alias("highest_normal"),
-            F.max(F.when(is_normal, ranked)).alias("_commonest"),
-            F.collect_list(F.when(is_listed, ranked)).alias("outliers"),
+        ranked = F.when(self._any(lambda c: c.lists_outliers), F.struct("weight", (-value).alias("lowness"), "value"))
+        spares, commonest = self._any(lambda c: c.spares_common), F.col("_commonest")
+        standing = F.filter("outliers", lambda outlier: ~spares | (outlier < commonest))
+        rule = F.struct("lowest_normal", "highest_normal", standing["value"].alias("outliers"))
+        side_by_side = (
+            F.expr(f"first(rule) FILTER (WHERE feature = '{check.feature}') AS {check.feature}_rule")
+            for check in self.checks
+        )
+        return (
+            self.verdicts()
+            .groupBy(*GROUP)
+            .agg(
+                F.min(F.when(is_normal, value)).alias("lowest_normal"),
+                F.max(F.when(is_normal, value)).alias("highest_normal"),
+                F.max(F.when(is_normal, ranked)).alias("_commonest"),
+                F.collect_list(F.when(~is_normal, ranked)).alias("outliers"),
+            )
+            .withColumn("rule", rule)
+            .groupBy("survey_name", "question")
+            .agg(*side_by_side)
         )
-        spares = self._any(lambda c: c.spares_common)
-        standing = F.filter("outliers", lambda outlier: ~spares | (outlier < F.col("_commonest")))
-        return rules.withColumn("outliers", standing["value"]).drop("_commonest")
 
     def _any(self, holds: Callable[[Check], bool]) -> Column:
         """Whether the row belongs to a check for which this holds."""
@@ -193,6 +199,19 @@ def _by_feature(values: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("feature") == name, value) for name, value in values.items()))
 
 
+def _flag(table: DataFrame, checks: Sequence[Check], rules: DataFrame) -> DataFrame:
+    """The table's rows with the flags of their checks."""
+    for per_question in sorted({check.per_question for check in checks}):
+        names = [f"{check.feature}_rule" for check in checks if check.per_question == per_question]
+        table = table.withColumn("question", F.col("variable_name") if per_question else F.lit(""))
+        table = table.join(rules.select("survey_name", "question", *names), ["survey_name", "question"], "left")
+    columns = {}
+    for check in checks:
+        is_assessed = F.expr(f"{check.column} IS NOT NULL AND {check.feature}_rule IS NOT NULL")
+        columns |= {**check.flags(), f"{check.feature}_assessed": is_assessed}
+    return table.select(*INTERVIEW, *staging.named(**columns))
+
+
 def _observe(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check and table row that has a value for it."""
     order = [name if name in table.columns else f"'' AS {name}" for name in ROW_ORDER]

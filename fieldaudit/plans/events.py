@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldaudit.functions import clock
 from fieldaudit.functions.answers import is_alteration
 from fieldaudit.keys import INTERVIEW, ITEM
-from fieldaudit.operators import ordered, staging
+from fieldaudit.operators import groups, ordered
 from fieldaudit.settings import Consent
 from fieldaudit.sources.questionnaire import INTERVIEWER_SCOPE
 
@@ -35,28 +35,23 @@ def interviewing_events(events: DataFrame) -> DataFrame:
 
     What happens after that cut-off is correction on request, and says nothing about the interview.
     """
-    order = F.col("event_order")
-    is_large = ordered.has_large_group(events, ["interview__id"])
-    if is_large:
-        events = ordered.slice_by_number(staging.stage_table(events.distinct(), "events"), "event_order")
-        is_first_copy = F.lit(True)
-    else:
-        events = ordered.with_previous(events, INTERVIEW, "event_order", order, "_order_before")
-        is_first_copy = ~order.eqNullSafe(F.col("_order_before"))
-    cut_off = F.min(F.when(is_named(*CUT_OFF_EVENTS), order))
-    is_before_cut_off = F.col("_cut_off").isNull() | (order < F.col("_cut_off"))
+    if ordered.has_large_group(events, ["interview__id"]):
+        events = ordered.slice_by_number(events.distinct(), "event_order")
+    order, is_cut_off = F.col("event_order"), is_named(*CUT_OFF_EVENTS)
+    earlier = {"_order": order, "_cut_off": F.when(is_cut_off, order)}
+    is_first_copy = ~order.eqNullSafe(F.col("_order"))
+    is_before_cut_off = F.col("_cut_off").isNull() & ~is_cut_off
     return (
-        ordered.with_aggregates(events, INTERVIEW, is_large, _cut_off=cut_off)
+        ordered.with_previous(events, INTERVIEW, "event_order", earlier)
         .where(is_first_copy & is_before_cut_off & (F.col("role") == INTERVIEWER_ROLE))
-        .drop("_order_before", "_cut_off")
+        .drop(*earlier)
     )
 
 
 def consenting(events: DataFrame, consent: Consent) -> DataFrame:
     """The prepared events of the interviews in which any event records the consent."""
     agrees = (F.col("variable_name") == consent.variable) & (F.col("answer") == consent.answer)
-    is_large = ordered.SLICE in events.columns
-    marked = ordered.with_aggregates(events, INTERVIEW, is_large, _consents=F.bool_or(agrees))
+    marked = groups.with_aggregates(events, ordered.groups_of(events, INTERVIEW), _consents=F.bool_or(agrees))
     return marked.where("_consents").drop("_consents")
 
 
@@ -89,7 +84,7 @@ def is_clock_change() -> Column:
 def with_gaps(events: DataFrame) -> DataFrame:
     """Give each active event the ``gap`` since the one before. Other events don't split a gap."""
     time = F.when(is_active(), F.col("timestamp_local"))
-    timed = ordered.with_previous(events, INTERVIEW, "event_order", time, "_time_before")
+    timed = ordered.with_previous(events, INTERVIEW, "event_order", {"_time_before": time})
     return timed.withColumn("gap", time - F.col("_time_before")).drop("_time_before")
 
 
@@ -104,7 +99,7 @@ def with_revisions(events: DataFrame) -> DataFrame:
     following = F.col("_next_answer")
     altered = is_alteration(answer, following, F.col("node_type"), F.col("yes_no_view"))
     return (
-        ordered.with_previous(events, ITEM, "event_order", answer, "_next_answer", backwards=True)
+        ordered.with_previous(events, ITEM, "event_order", {"_next_answer": answer}, backwards=True)
         .withColumns(
             {
                 "is_last": is_answer() & following.isNull(),
@@ -124,7 +119,7 @@ def with_jumps(events: DataFrame, *remembered: str) -> DataFrame:
     """
     mark = F.when(F.col("is_last"), F.struct("question_sequence", *remembered))
     jump = F.col("question_sequence") - F.col("previous.question_sequence") - 1
-    linked = ordered.with_previous(events, INTERVIEW, "event_order", mark, "previous")
+    linked = ordered.with_previous(events, INTERVIEW, "event_order", {"previous": mark})
     return linked.withColumn("sequence_jump", F.when(F.col("is_last"), jump))
 
 

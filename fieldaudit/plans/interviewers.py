@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import answers
-from fieldaudit.functions.numbers import repeatable_sum
+from fieldaudit.functions.numbers import ratio, repeatable_sum
 from fieldaudit.keys import INTERVIEWER, QUESTION, SURVEY
-from fieldaudit.operators import peers, staging
+from fieldaudit.operators import groups, peers, staging
+from fieldaudit.operators.histogram import with_quantiles
 from fieldaudit.operators.pca import pca_scores
 from fieldaudit.operators.profiles import value_gates
 from fieldaudit.settings import Settings
@@ -31,20 +32,16 @@ _MIN_VALUES = 3
 
 def single_choice_flags(items: DataFrame, column: str, min_items: int = 100) -> DataFrame:
     """Per question and interviewer, the ``entropy`` of a column and whether it ``is_flagged``."""
-    entropies = peers.choice_entropy(
-        items.dropna(subset=column), F.array(column), QUESTION, "responsible", _SINGLE_ANSWERS_PER_VALUE
-    )
     is_assessed = (F.col("group_items") > min_items) & (F.col("n_values") >= _MIN_VALUES)
-    return _flag_low_entropy(entropies, is_assessed)
+    chosen = items.where(F.col(column).isNotNull())
+    return _flag_low_entropy(chosen, F.array(column), _SINGLE_ANSWERS_PER_VALUE, is_assessed)
 
 
 def multi_choice_flags(items: DataFrame, min_items: int = 100) -> DataFrame:
     """Per multi-select question and interviewer, the ``entropy`` of the ticks and ``is_flagged``."""
     ticked = items.where(F.col("node_type") == answers.MULTI_SELECT)
-    entropies = peers.choice_entropy(
-        ticked, F.col("value_list"), QUESTION, "responsible", _MULTI_ANSWERS_PER_VALUE
-    )
-    return _flag_low_entropy(entropies, F.col("group_items") >= min_items)
+    is_assessed = F.col("group_items") >= min_items
+    return _flag_low_entropy(ticked, F.col("value_list"), _MULTI_ANSWERS_PER_VALUE, is_assessed)
 
 
 def first_digit_flags(items: DataFrame, min_items: int = 100) -> DataFrame:
@@ -53,14 +50,15 @@ def first_digit_flags(items: DataFrame, min_items: int = 100) -> DataFrame:
     Only a question that spans several orders of magnitude ``is_assessed``: elsewhere the leading
     digit is the answer itself.
     """
-    numeric = items.dropna(subset="first_digit")
+    numeric = items.where(F.col("first_digit").isNotNull())
     gates = value_gates(numeric, "value_num", QUESTION, min_items).select(
         *QUESTION, (F.col("passes_frequency") & F.col("passes_magnitude")).alias("is_assessed")
     )
     counts = peers.digit_counts(numeric, F.col("first_digit"), [*QUESTION, "responsible"])
-    distances = staging.attach(peers.digit_distances(staging.checkpoint(counts), QUESTION), gates, QUESTION)
+    counts, questions = groups.sized(counts, QUESTION)
+    distances = staging.attach(peers.digit_distances(counts, questions), gates, QUESTION)
     distance = F.when(F.col("is_assessed"), F.col("js_distance"))
-    return peers.with_peer_median(distances, distance, QUESTION).withColumn(
+    return with_quantiles(distances, distance, questions, peer_median=0.5).withColumn(
         "is_flagged", distance > F.col("peer_median") * _HIGH_DISTANCE
     )
 
@@ -92,7 +90,7 @@ def for_all_interviewers(units: DataFrame, scores: Sequence[DataFrame]) -> DataF
     """The scores side by side for everyone who has a unit; 0 where nothing was counted."""
     interviewers = units.select(*INTERVIEWER).distinct()
     for score in scores:
-        interviewers = interviewers.join(score, INTERVIEWER, "left")
+        interviewers = staging.join_large(interviewers, score, INTERVIEWER, "left")
     return interviewers.fillna(0)
 
 
@@ -105,21 +103,23 @@ def interviewer_scores(items: DataFrame, units: DataFrame, settings: Settings) -
     patterns = list(filter(settings.uses, PATTERNS))
     steps = (partial(pattern_score, items, pattern, settings.min_items) for pattern in patterns)
     scores = [score.drop("n_counted") for score in staging.in_parallel(items.sparkSession, *steps)]
-    interviewers = staging.checkpoint(for_all_interviewers(units, scores))
+    interviewers, surveys = groups.sized(for_all_interviewers(units, scores), SURVEY)
 
     inputs = [f"s__{pattern}" for pattern in patterns if f"s__{pattern}" not in settings.excluded_scores]
-    summed = staging.attach_aggregates(
-        pca_scores(interviewers, inputs, SURVEY),
-        SURVEY,
+    summed = groups.with_aggregates(
+        pca_scores(interviewers, inputs, surveys),
+        surveys,
         _sum=repeatable_sum(F.col("pca_score")),
         _count=F.count(F.lit(1)),
     )
-    weight = F.coalesce(F.try_divide("pca_score", "_sum"), 1 / F.col("_count"))
+    weight = F.coalesce(ratio(F.col("pca_score"), F.col("_sum")), 1 / F.col("_count"))
     return summed.withColumn("responsible_score", weight).drop("_sum", "_count")
 
 
-def _flag_low_entropy(entropies: DataFrame, is_assessed: Column) -> DataFrame:
+def _flag_low_entropy(items: DataFrame, choices: Column, min_per_value: int, is_assessed: Column) -> DataFrame:
+    counts, questions = groups.sized(peers.choice_counts(items, choices, QUESTION, "responsible"), QUESTION)
+    entropies = peers.choice_entropy(counts, questions, "responsible", min_per_value)
     entropy = F.when(is_assessed, F.col("entropy"))
-    return peers.with_peer_median(entropies, entropy, QUESTION).withColumn(
+    return with_quantiles(entropies, entropy, questions, peer_median=0.5).withColumn(
         "is_flagged", entropy < F.col("peer_median") * _LOW_ENTROPY
     )

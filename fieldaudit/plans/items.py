@@ -74,7 +74,8 @@ def answer_removals(events: DataFrame) -> DataFrame:
 
 def item_table(long_answers: DataFrame, events: DataFrame) -> DataFrame:
     """The final answers that were set while interviewing, with by whom and at what hour."""
-    return long_answers.join(ev.last_answers(events).select(*ITEM, "responsible", "answer_hour"), ITEM)
+    last = ev.last_answers(events).select(*ITEM, "responsible", "answer_hour")
+    return staging.join_large(long_answers, last, ITEM)
 
 
 def with_content_features(items: DataFrame, questions: DataFrame) -> DataFrame:
@@ -113,6 +114,6 @@ def item_features(
         for table in (_BEHAVIOUR_COLUMNS, _CONTENT_COLUMNS)
     )
     activity = item_activity(trail, ["responsible", *behaviour]).dropna(subset="responsible")
-    return with_content_features(long_answers.join(activity, ITEM), questions).select(
+    return with_content_features(staging.join_large(long_answers, activity, ITEM), questions).select(
         *ITEM, "responsible", "node_type", "is_unanswered", "value_num", *behaviour, *content
     )

@@ -1,12 +1,19 @@
 """Check where interviews took place: at one spot, outside the survey's area, or off on their own."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import answers, geo
 from fieldaudit.keys import INTERVIEW, ITEM, SURVEY
-from fieldaudit.operators import neighbours, proximity, staging, thresholds
-from fieldaudit.operators.histogram import Histogram, quantile
+from fieldaudit.operators import groups, proximity, staging, thresholds
+from fieldaudit.operators.histogram import group_quantiles, with_quantiles
+from fieldaudit.operators.neighbours import Neighbourhoods
 
 # Two locations are one spot within this distance plus both their accuracies.
 SAME_SPOT_METRES = 10
@@ -17,40 +24,45 @@ AREA_REACH = 3.5
 LOF_FROM_POINTS = 10_000
 
 _AXES = ["x", "y", "z"]
-_PLACE = [*SURVEY, "x", "y"]
-_DETECTORS = {"cof": neighbours.connectivity_factor, "lof": neighbours.local_outlier_factor}
+_FACTORS = {"cof": Neighbourhoods.connectivity_factor, "lof": Neighbourhoods.local_outlier_factor}
 
 
-def points(items: DataFrame) -> DataFrame:
-    """The items that have both coordinates, with ``x``, ``y`` and ``z`` in kilometres."""
-    located = items.select(*ITEM, "latitude", "longitude", "accuracy").where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
-    return staging.checkpoint(located.withColumns(geo.cartesian(F.col("latitude"), F.col("longitude"))))
+class Points(NamedTuple):
+    """The items that have both coordinates, with ``x``, ``y`` and ``z``, and their surveys."""
 
+    rows: DataFrame
+    surveys: Sequence[str]
 
-def with_proximity(located: DataFrame) -> DataFrame:
+    @classmethod
+    def of(cls, items: DataFrame) -> Points:
+        """Pick the points out of the items."""
+        located = items.select(*ITEM, "latitude", "longitude", "accuracy").where(
+            F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        )
+        position = geo.cartesian(F.col("latitude"), F.col("longitude"))
+        return cls(*groups.sized(located.withColumns(position), SURVEY))
+
+
+def with_proximity(points: Points) -> DataFrame:
     """Add ``proximity_count``: the survey's other points that may be at the same spot."""
     reach = (SAME_SPOT_METRES / 2 + F.greatest("accuracy", F.lit(0.0))) / 1000
-    return proximity.count_within_reach(located.withColumn("reach", reach), SURVEY, "proximity_count")
+    return proximity.count_within_reach(points.rows.withColumn("reach", reach), SURVEY, "proximity_count")
 
 
-def with_too_close(located: DataFrame, metres: float = TOO_CLOSE_METRES) -> DataFrame:
+def with_too_close(points: Points, metres: float = TOO_CLOSE_METRES) -> DataFrame:
     """Add ``is_too_close``: whether another of the survey's points is nearer on the surface."""
-    return proximity.has_neighbour_within(located, SURVEY, geo.chord_km(metres / 1000), "is_too_close")
+    return proximity.has_neighbour_within(points.rows, SURVEY, geo.chord_km(metres / 1000), "is_too_close")
 
 
-def with_extremes(located: DataFrame) -> DataFrame:
+def with_extremes(points: Points) -> DataFrame:
     """Add ``is_extreme`` for points at (0, 0) (``is_zero``) and those far from the survey's centre.
 
     The centre is the median of each axis's distinct values, so a much repeated spot can't pull it.
     """
-    marked = located.withColumn("is_zero", (F.col("latitude") == 0) & (F.col("longitude") == 0))
+    marked = points.rows.withColumn("is_zero", (F.col("latitude") == 0) & (F.col("longitude") == 0))
     is_fix = ~F.col("is_zero")
-    coordinates = marked.where(is_fix).unpivot(SURVEY, _AXES, "axis", "coordinate")
-    medians = Histogram.of(coordinates, "coordinate", [*SURVEY, "axis"], weight=F.lit(1)).summary(
-        median=quantile(0.5)
-    )
+    coordinates = marked.where(is_fix).unpivot(SURVEY, _AXES, "axis", "coordinate").distinct()
+    medians = group_quantiles(coordinates, "coordinate", groups.subgroups(points.surveys, "axis"), median=0.5)
     centre = {f"_centre_{a}": F.max(F.when(F.col("axis") == a, F.col("median"))) for a in _AXES}
     distance = geo.norm(*(F.col(a) - F.col(f"_centre_{a}") for a in _AXES))
     measured = (
@@ -58,60 +70,50 @@ def with_extremes(located: DataFrame) -> DataFrame:
         .withColumn("distance_km", F.when(is_fix, distance))
         .drop(*centre)
     )
-    median, third = quantile(0.5), quantile(0.75)
-    limits = Histogram.of(measured, "distance_km", SURVEY).summary(
-        threshold_km=third + (third - median) * AREA_REACH
-    )
-    return staging.attach(measured, limits, SURVEY).withColumns(
-        {
-            "threshold_km": F.when(is_fix, F.col("threshold_km")),
-            "is_extreme": F.col("is_zero") | (F.col("distance_km") > F.col("threshold_km")),
-        }
+    limit = F.when(is_fix, F.col("_third") + (F.col("_third") - F.col("_median")) * AREA_REACH)
+    return (
+        with_quantiles(measured, "distance_km", points.surveys, _median=0.5, _third=0.75)
+        .withColumns({"threshold_km": limit, "is_extreme": ~is_fix | (F.col("distance_km") > limit)})
+        .drop("_median", "_third")
     )
 
 
-def with_outlier_factor(located: DataFrame, detector: str) -> DataFrame:
-    """Add the columns of the ``cof`` or ``lof`` detector, which measure on ``x`` and ``y`` alone."""
-    places = located.groupBy(*_PLACE).agg(F.count(F.lit(1)).alias("weight"))
-    return staging.attach(located, _DETECTORS[detector](places, SURVEY), _PLACE)
+def outlier_factors(points: Points, detector: str) -> DataFrame:
+    """The points that aren't extreme, scored by ``cof`` or ``lof`` on ``x`` and ``y`` alone."""
+    inside = staging.checkpoint(with_extremes(points).where(~F.col("is_extreme")))
+    scores = _FACTORS[detector](_neighbourhoods(inside, SURVEY))
+    return staging.attach(inside, scores, [*SURVEY, "x", "y"])
 
 
-def with_local_outliers(
-    extremes: DataFrame, contamination: float | str, lof_from: int = LOF_FROM_POINTS
-) -> DataFrame:
-    """Add ``detector``, ``local_score`` and ``is_outlier`` to the result of :func:`with_extremes`."""
-    inside = extremes.where(~F.col("is_extreme"))
-    choice = F.when(F.count(F.lit(1)) < lof_from, "cof").otherwise("lof")
-    surveys, used = staging.checkpoint_measured(
-        inside.groupBy(*SURVEY).agg(choice.alias("detector")),
-        **{name: F.bool_or(F.col("detector") == name) for name in _DETECTORS},
-    )
-    inside = inside.join(staging.hint_by_size(surveys, used["rows"]), SURVEY)
-    scored = staging.in_parallel(
-        extremes.sparkSession,
-        *(
-            lambda name=name: with_outlier_factor(inside.where(F.col("detector") == name), name)
-            for name in _DETECTORS
-            if used[name]
-        ),
-    )
-    outside = extremes.where("is_extreme").withColumns(
-        {"detector": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
+def with_local_outliers(points: Points, contamination: float | str, lof_from: int = LOF_FROM_POINTS) -> DataFrame:
+    """As :func:`with_extremes`, with ``detector``, ``local_score`` and ``is_outlier`` for the rest."""
+    is_inside, detector = ~F.col("is_extreme"), F.col("detector")
+    counted = groups.with_aggregates(with_extremes(points), points.surveys, _inside=F.count_if(is_inside))
+    choice = F.when(is_inside, F.when(F.col("_inside") < lof_from, "cof").otherwise("lof"))
+    rows, used = staging.checkpoint_measured(
+        counted.withColumn("detector", choice).drop("_inside"),
+        **{name: F.bool_or(detector == name) for name in _FACTORS},
     )
-    everywhere = staging.union([outside, *scored]).withColumnRenamed("score", "local_score")
+    names = [name for name in _FACTORS if used[name]]
+    if not names:
+        return rows.withColumns({"local_score": F.lit(None).cast("double"), "is_outlier": F.lit(False)})
+
+    near = _neighbourhoods(rows.where(is_inside), [*SURVEY, "detector"])
+    place = [*near.by, "x", "y"]
+    steps = (partial(_FACTORS[name], near.where(detector == name)) for name in names)
+    scores = staging.union(staging.in_parallel(rows.sparkSession, *steps))
+    scored = staging.attach(rows, scores.select(*place, F.col("score").alias("local_score")), place)
     order = ["interview__id", "variable_name", "roster_level"]
     return thresholds.flag_scores(
-        everywhere, "local_score", SURVEY, contamination, order, thresholds.RATIO_TOLERANCE
+        scored, "local_score", points.surveys, contamination, order, thresholds.RATIO_TOLERANCE
     )
 
 
 def location_scores(items: DataFrame, contamination: float | str) -> DataFrame:
     """The four location totals of each interview that has items."""
-    located = points(items)
+    points = Points.of(items)
     crowded, isolated = staging.in_parallel(
-        items.sparkSession,
-        lambda: with_proximity(located),
-        lambda: with_local_outliers(with_extremes(located), contamination),
+        items.sparkSession, partial(with_proximity, points), partial(with_local_outliers, points, contamination)
     )
     evidence = staging.union(
         [
@@ -131,4 +133,8 @@ def location_scores(items: DataFrame, contamination: float | str) -> DataFrame:
 def add_location_scores(units: DataFrame, scores: DataFrame) -> DataFrame:
     """Give each unit its :func:`location_scores`. Without items only ``s__gps`` is null."""
     totals = ["s__gps_proximity_counts", "s__gps_outlier", "s__gps_extreme_outlier"]
-    return units.join(scores, INTERVIEW, "left").fillna(0, totals)
+    return staging.join_large(units, scores, INTERVIEW, "left").fillna(0, totals)
+
+
+def _neighbourhoods(rows: DataFrame, by: Sequence[str]) -> Neighbourhoods:
+    return Neighbourhoods.of(rows.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).alias("weight")), by)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions.clock import period_start, span
-from fieldaudit.functions.numbers import repeatable_sum
+from fieldaudit.functions.numbers import ratio, repeatable_sum
 from fieldaudit.keys import INTERVIEWER, SURVEY, UNIT, VERSION
 from fieldaudit.operators import staging
 from fieldaudit.plans import events as ev
@@ -34,7 +34,7 @@ def risk_over_time(dated: DataFrame, staff: DataFrame) -> DataFrame:
     )
     return breakdowns.groupBy(*SURVEY, "group_kind", "group_name", "period_kind", "period_start").agg(
         F.sum("n_units").alias("n_units"),
-        (repeatable_sum(F.col("risk")) / F.sum("n_units")).alias("mean_risk"),
+        ratio(F.sum("risk"), F.sum("n_units")).alias("mean_risk"),
     )
 
 
@@ -46,7 +46,7 @@ def warning_effect(dated: DataFrame, staff: DataFrame) -> DataFrame:
     for side, is_on_side in {"before": is_before, "after": ~is_before}.items():
         risk = repeatable_sum(F.when(is_on_side, F.col("unit_risk_score")))
         measures[f"n_{side}"] = F.count_if(is_on_side)
-        measures[f"mean_risk_{side}"] = F.try_divide(risk, F.count_if(is_on_side))
+        measures[f"mean_risk_{side}"] = ratio(risk, F.count_if(is_on_side))
     return (
         dated.join(staging.lookup(warnings), "responsible")
         .groupBy(*INTERVIEWER, "warned_at")

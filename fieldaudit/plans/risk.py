@@ -6,6 +6,7 @@ before asking for the risk. Risks are relative: they only compare within one sur
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions.numbers import repeatable_sum
 from fieldaudit.keys import INTERVIEWER, SURVEY, UNIT
-from fieldaudit.operators import scaling, staging
+from fieldaudit.operators import groups, scaling, staging
 from fieldaudit.operators.forest import isolation_forest
 from fieldaudit.plans import locations
 from fieldaudit.plans.checks import CHECKS, CheckRun
 from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.interviewers import interviewer_scores
-from fieldaudit.plans.units import unit_table
 from fieldaudit.settings import Settings
 
 # Times are scored in steps of so many seconds, which keeps small differences out of the forest.
@@ -36,37 +36,34 @@ class Scores(NamedTuple):
     @classmethod
     def of(cls, work: Fieldwork) -> Scores:
         """Compute every score that the settings switch on."""
-        items = work.items
+        items, units = work.items, work.units
         return cls(
             *staging.in_parallel(
                 items.sparkSession,
                 lambda: unit_scores(work),
-                lambda: interviewer_scores(items, unit_table(work.trail), work.settings),
+                lambda: staging.lookup(interviewer_scores(items, units, work.settings)),
             )
         )
 
     def risk(self, settings: Settings) -> DataFrame:
         """Each unit's ``unit_risk_score``: its isolation risk, weighted by its interviewer."""
+        units, surveys = groups.sized(self.units, SURVEY)
         weights = self.interviewers.select(*INTERVIEWER, "responsible_score")
-        units = staging.attach(isolation_risk(self.units, settings), weights, INTERVIEWER)
+        units = isolation_risk(units, surveys, settings).join(weights, INTERVIEWER, "left")
         weight = F.col("responsible_score") if settings.weigh_by_interviewer else 1
         weighted = units.withColumn("_weighted", F.col("isolation_risk") * weight)
-        return scaling.rescale(weighted, "_weighted", SURVEY, "unit_risk_score").drop("_weighted")
+        return scaling.rescale(weighted, "_weighted", surveys, "unit_risk_score").drop("_weighted")
 
     def report(self) -> DataFrame:
         """Each unit with its own and its interviewer's scores, as doubles.
 
         A unit score that doesn't vary within a survey explains nothing, and is null there.
         """
-        names = score_names(self.units)
-        varies = _array([f"min({name}) < max({name})" for name in names], "boolean")
-        usable = staging.attach_aggregates(self.units, SURVEY, _varies=varies).selectExpr(
-            *UNIT,
-            "survey_version",
-            *(f"if(_varies[{i}], double({name}), NULL) AS {name}" for i, name in enumerate(names)),
-        )
+        usable = _varying_scores(*groups.sized(self.units, SURVEY), score_names(self.units))
         patterns = self.interviewers.select(*INTERVIEWER, *score_names(self.interviewers))
-        return staging.attach(usable, patterns, INTERVIEWER)
+        return usable.selectExpr(
+            *UNIT, "survey_version", *(f"_{name} AS {name}" for name in score_names(self.units))
+        ).join(patterns, INTERVIEWER, "left")
 
 
 def score_names(df: DataFrame) -> list[str]:
@@ -76,15 +73,15 @@ def score_names(df: DataFrame) -> list[str]:
 
 def unit_scores(work: Fieldwork) -> DataFrame:
     """Each unit with all the scores of its interview that the settings switch on."""
-    settings, items = work.settings, work.items
+    settings, items, units = work.settings, work.items, work.units
     if not settings.uses("gps"):
-        return staging.stage_table(behaviour_scores(work), "unit-scores")
+        return staging.checkpoint(behaviour_scores(work))
     scored, located = staging.in_parallel(
-        items.sparkSession,
-        lambda: behaviour_scores(work),
-        lambda: locations.location_scores(items, settings.contamination_of("gps")),
+        units.sparkSession,
+        lambda: staging.checkpoint(behaviour_scores(work)),
+        lambda: staging.checkpoint(locations.location_scores(items, settings.contamination_of("gps"))),
     )
-    return staging.stage_table(locations.add_location_scores(scored, located), "unit-scores")
+    return locations.add_location_scores(scored, located)
 
 
 def behaviour_scores(work: Fieldwork) -> DataFrame:
@@ -111,34 +108,31 @@ def behaviour_scores(work: Fieldwork) -> DataFrame:
     return CheckRun(sources, settings).add_scores(units)
 
 
-def isolation_risk(scores: DataFrame, settings: Settings) -> DataFrame:
+def isolation_risk(scores: DataFrame, surveys: Sequence[str], settings: Settings) -> DataFrame:
     """Add each unit's ``isolation_score``, and as ``isolation_risk`` capped and on a scale to 100.
 
     The cap at the 95th percentile keeps a few extreme units from squeezing all others towards 0.
     """
     names = [name for name in score_names(scores) if name not in settings.excluded_scores]
-
-    def centre(name: str) -> Column:
-        mean = repeatable_sum(F.col(name), decimals=12) / F.count(name)
-        return F.when(F.expr(f"min({name}) < max({name})"), mean)
-
+    totals = {f"_sum_{name}": repeatable_sum(F.col(name), decimals=12) for name in names}
+    totals |= {f"_count_{name}": F.count(name) for name in names}
     # A missing score counts as average, and a constant one as 0. The forest cuts each score
     # uniformly within its range, so scaling to unit variance as well would change nothing.
-    centres = F.array(*map(centre, names)).cast("array<double>")
-    inputs = {f"_{name}": F.expr(f"coalesce({name} - _centres[{i}], 0)") for i, name in enumerate(names)}
-    centred = staging.attach_aggregates(scores, SURVEY, _centres=centres).select(
-        *scores.columns, *staging.named(**inputs)
-    )
+    inputs = {f"_{n}": F.expr(f"coalesce(_{n} - try_divide(double(_sum_{n}), _count_{n}), 0)") for n in names}
+    centred = _varying_scores(scores, surveys, names, **totals).withColumns(inputs).drop(*totals)
     key = ["interview__id", "responsible"]
-    isolated = isolation_forest(centred, list(inputs), SURVEY, key, settings.seed)
+    isolated = isolation_forest(staging.checkpoint(centred), list(inputs), surveys, key, settings.seed)
     isolated = staging.checkpoint(isolated.drop(*inputs))
-    capped = scaling.cap_at_quantile(isolated, "isolation_score", SURVEY, "_capped")
-    return scaling.rescale(capped, "_capped", SURVEY, "isolation_risk").drop("_capped")
+    capped = scaling.cap_at_quantile(isolated, "isolation_score", surveys, "_capped")
+    return scaling.rescale(capped, "_capped", surveys, "isolation_risk").drop("_capped")
 
 
-def _steps(seconds: Column, step: int) -> Column:
-    return F.rint(seconds / step).cast("bigint")
+def _varying_scores(scores: DataFrame, surveys: Sequence[str], names: Sequence[str], **more: Column) -> DataFrame:
+    """Add each score as ``_<score>``, null in surveys where it's constant, and ``more`` aggregates."""
+    ranges = {f"_{end}_{name}": F.expr(f"{end}({name})") for name in names for end in ("min", "max")}
+    varying = {f"_{name}": F.expr(f"if(_min_{name} < _max_{name}, double({name}), NULL)") for name in names}
+    return groups.with_aggregates(scores, surveys, **ranges, **more).withColumns(varying).drop(*ranges)
 
 
-def _array(expressions: list[str], element_type: str) -> Column:
-    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")
+def _steps(seconds: Column, step: int) -> Column:
+    return F.rint(seconds / step).cast("bigint")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions import answers, clock
 from fieldaudit.keys import INTERVIEW, SURVEY, UNIT
-from fieldaudit.operators import ordered, staging
+from fieldaudit.operators import groups, ordered, staging
 from fieldaudit.plans import events as ev
 from fieldaudit.settings import Settings
 
@@ -53,19 +53,17 @@ def days_from_start(active: DataFrame) -> DataFrame:
     """Per interview, the fewest whole days between an active event and the survey's first answer."""
     time = F.col("timestamp_local")
     # The events of one date lie at most one day count apart, so its first and last stand for all.
-    dates = staging.checkpoint(
-        active.groupBy(*INTERVIEW, time.cast("date").alias("_date")).agg(
-            F.min(time).alias("_first"),
-            F.max(time).alias("_last"),
-            F.min(F.when(ev.is_named(ev.ANSWER_SET), time)).alias("_first_answer"),
-        )
+    dates = active.groupBy(*INTERVIEW, time.cast("date").alias("_date")).agg(
+        F.min(time).alias("_first"),
+        F.max(time).alias("_last"),
+        F.min(F.when(ev.is_named(ev.ANSWER_SET), time)).alias("_first_answer"),
     )
 
     def days(end: str) -> Column:
         return F.abs(F.floor(clock.seconds(F.col(end) - F.col("_start")) / _DAY_SECONDS))
 
     return (
-        staging.attach_aggregates(dates, SURVEY, _start=F.min("_first_answer"))
+        groups.with_aggregates(*groups.sized(dates, SURVEY), _start=F.min("_first_answer"))
         .groupBy(*INTERVIEW)
         .agg(F.min(F.least(days("_first"), days("_last"))).cast("int").alias("days_from_start"))
     )
@@ -101,12 +99,12 @@ def unit_features(trail: DataFrame, items: DataFrame, settings: Settings) -> Dat
     timing = interview_timing(active).select(
         *INTERVIEW, "started_local", "started_utc", *filter(settings.uses, _TIMING_FEATURES)
     )
-    units = unit_table(trail).join(timing, INTERVIEW, "left")
+    units = staging.join_large(unit_table(trail), timing, INTERVIEW, "left")
     if settings.uses("days_from_start"):
-        units = units.join(days_from_start(active), INTERVIEW, "left")
+        units = staging.join_large(units, days_from_start(active), INTERVIEW, "left")
     if counts := list(filter(settings.uses, _COUNT_FEATURES)):
         counted = answer_counts(items).select(*INTERVIEW, *counts)
-        units = units.join(counted, INTERVIEW, "left").fillna(0, counts)
+        units = staging.join_large(units, counted, INTERVIEW, "left").fillna(0, counts)
     return units
 
 

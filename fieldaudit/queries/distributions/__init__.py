@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldaudit.functions.answers import MULTI_SELECT, SINGLE_SELECT
 from fieldaudit.keys import QUESTION
-from fieldaudit.operators import profiles, scaling, staging
+from fieldaudit.operators import groups, profiles, scaling, staging
 from fieldaudit.plans import anomalies, interviewers
 from fieldaudit.queries import inputs
 from fieldaudit.queries.inputs import BY_ITEM
@@ -24,13 +25,13 @@ def approx_variable_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_answer_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """How much each interviewer's single-select answers vary, and who varies far too little."""
-    flags = interviewers.single_choice_flags(inputs.items(spark, folder), "option_code")
+    flags = interviewers.single_choice_flags(inputs.items(spark, folder, SINGLE_SELECT), "option_code")
     return flags.select(*_BY_INTERVIEWER, "n_items", "n_values", "entropy", "is_flagged")
 
 
 def multi_answer_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """How much each interviewer's multi-select ticks vary, and who varies far too little."""
-    flags = interviewers.multi_choice_flags(inputs.items(spark, folder))
+    flags = interviewers.multi_choice_flags(inputs.items(spark, folder, MULTI_SELECT))
     return flags.select(*_BY_INTERVIEWER, "n_elements", "n_values", "entropy", "is_flagged")
 
 
@@ -48,19 +49,20 @@ def digit_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaled_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric answer on five scales that make questions comparable."""
-    answers = scaling.with_scales(inputs.numeric_answers(spark, folder), _VALUE, QUESTION)
-    return scaling.cap_at_quantile(answers, _VALUE, QUESTION, "capped").select(
+    answers, questions = groups.sized(inputs.numeric_answers(spark, folder), QUESTION)
+    answers = scaling.with_scales(answers, _VALUE, questions)
+    return scaling.cap_at_quantile(answers, _VALUE, questions, "capped").select(
         *BY_ITEM, _VALUE, "standardized", "capped", "rescaled", "l1_share", "log_value"
     )
 
 
 def winsorize_adaptive(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric answer with its question's tails clipped, as far as that leaves variation."""
-    answers = scaling.winsorize_adaptive(inputs.numeric_answers(spark, folder), _VALUE, QUESTION)
+    answers = inputs.per_question(inputs.numeric_answers(spark, folder), scaling.winsorize_adaptive, _VALUE)
     return answers.select(*BY_ITEM, _VALUE, "limit_percent", "winsorized")
 
 
 def box_cox_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric answer after the power transform that best removes its question's skew."""
-    answers = scaling.box_cox(inputs.numeric_answers(spark, folder), _VALUE, QUESTION)
+    answers = inputs.per_question(inputs.numeric_answers(spark, folder), scaling.box_cox, _VALUE)
     return answers.select(*BY_ITEM, _VALUE, "shifted", "fitted_lambda", "transformed")

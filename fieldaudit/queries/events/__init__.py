@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions.clock import seconds
 from fieldaudit.keys import INTERVIEW, INTERVIEWER
-from fieldaudit.operators import staging
+from fieldaudit.operators import groups, staging
 from fieldaudit.plans import events as ev
 from fieldaudit.plans import items, units
 from fieldaudit.queries import inputs
@@ -87,7 +87,7 @@ def interview_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Each interview's working time, elapsed time, backward clock changes and day of fieldwork."""
     gaps = ev.active_gaps(inputs.events(spark, folder))
     gaps = staging.stage_table(gaps.select(*BY_EVENT, "event", "timestamp_utc", "timestamp_local", "gap"), "gaps")
-    timing = units.interview_timing(gaps).join(units.days_from_start(gaps), INTERVIEW)
+    timing = staging.join_large(units.interview_timing(gaps), units.days_from_start(gaps), INTERVIEW)
     return timing.select(*BY_INTERVIEW, "total_duration", "total_elapse", "time_changed", "days_from_start")
 
 
@@ -105,8 +105,8 @@ def translation_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_table(spark: SparkSession, folder: str) -> DataFrame:
     """The units to be scored, with the number of units that their interviewer has."""
-    listed = staging.checkpoint(units.unit_table(inputs.events(spark, folder)))
-    counted = staging.attach_aggregates(listed, INTERVIEWER, interviewer_units=F.count(F.lit(1)))
+    listed, interviewers = groups.sized(units.unit_table(inputs.events(spark, folder)), INTERVIEWER)
+    counted = groups.with_size(listed, interviewers, "interviewer_units")
     return counted.select(*BY_UNIT, "survey_version", "interviewer_units")
 
 

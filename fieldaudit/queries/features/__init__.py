@@ -47,8 +47,8 @@ def item_digits(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_choices(spark: SparkSession, folder: str) -> DataFrame:
     """The length of each text, the position of each chosen option and the share of ticked ones."""
-    is_wanted = F.col("node_type").isin(TEXT, SINGLE_SELECT, MULTI_SELECT)
-    return inputs.items(spark, folder).where(is_wanted).select(*BY_ITEM, "responsible", *_CHOICES)
+    choices = inputs.items(spark, folder, TEXT, SINGLE_SELECT, MULTI_SELECT)
+    return choices.select(*BY_ITEM, "responsible", *_CHOICES)
 
 
 def item_feature_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """What the named queries start from. Each opens only the raw tables that it needs."""
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldaudit.functions.answers import NUMERIC
-from fieldaudit.keys import ITEM
-from fieldaudit.operators import staging
+from fieldaudit.functions.answers import MULTI_SELECT, NUMERIC, SINGLE_SELECT
+from fieldaudit.keys import ITEM, QUESTION
+from fieldaudit.operators import groups, staging
 from fieldaudit.plans.events import interviewing_events
 from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.items import item_table, with_content_features
@@ -20,6 +23,16 @@ BY_EVENT = [*BY_INTERVIEW, "event_order"]
 BY_ITEM = [*BY_INTERVIEW, "variable_name", "roster_level"]
 BY_UNIT = [*BY_INTERVIEW, "responsible"]
 
+# The features that only items of one question type have.
+_NODE_TYPE = {
+    "answer_position": SINGLE_SELECT,
+    "answer_selected": MULTI_SELECT,
+    "first_decimal": NUMERIC,
+    "first_digit": NUMERIC,
+    "multi_option_question": MULTI_SELECT,
+    "single_question": SINGLE_SELECT,
+}
+
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared interviewing events."""
@@ -31,12 +44,18 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every numeric question's answers as ``value_num``, computed once for several passes."""
+    """Every numeric question's answers as ``value_num``."""
     raw = RawTables(spark, folder)
     wide, questions = staging.in_parallel(spark, lambda: raw.wide, lambda: raw.questions(shared_options=False))
     answers = microdata.type_single_cells(microdata.single_cells(wide), questions)
     numeric = answers.where((F.col("node_type") == NUMERIC) & F.col("value_num").isNotNull())
-    return staging.checkpoint(numeric.select(*ITEM, "value_num").distinct())
+    return numeric.select(*ITEM, "value_num").distinct()
+
+
+def per_question(rows: DataFrame, operator: Callable[..., DataFrame], value: str, *options: Any) -> DataFrame:
+    """Apply an operator that makes several passes to a value, within each question."""
+    rows, questions = groups.sized(rows, QUESTION)
+    return operator(rows, value, questions, *options)
 
 
 def fieldwork(spark: SparkSession, folder: str, settings: Settings = Settings()) -> Fieldwork:
@@ -44,15 +63,22 @@ def fieldwork(spark: SparkSession, folder: str, settings: Settings = Settings())
     return Fieldwork.from_raw(RawTables(spark, folder), settings)
 
 
-def items(spark: SparkSession, folder: str) -> DataFrame:
-    """The items with the features of their answers."""
-    work = fieldwork(spark, folder)
-    return with_content_features(item_table(work.answers, work.events), work.questions)
+def one_feature(spark: SparkSession, folder: str, feature: str) -> Fieldwork:
+    """The inputs of a run that scores one feature, with only the answers that can have it."""
+    node_types = [_NODE_TYPE[feature]] if feature in _NODE_TYPE else []
+    return Fieldwork.from_raw(RawTables(spark, folder), Settings([feature]), node_types)
+
+
+def items(spark: SparkSession, folder: str, *node_types: str) -> DataFrame:
+    """The items of these question types, or of all, with the features of their answers."""
+    work = Fieldwork.from_raw(RawTables(spark, folder), node_types=node_types)
+    relevant = work.events.where(F.col("node_type").isin(*node_types)) if node_types else work.events
+    return with_content_features(item_table(work.answers, relevant), work.questions)
 
 
 def numeric_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items that have a ``numeric_response``."""
-    return items(spark, folder).where(F.col("numeric_response").isNotNull())
+    return items(spark, folder, NUMERIC).where(F.col("numeric_response").isNotNull())
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:

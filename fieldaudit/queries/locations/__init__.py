@@ -1,13 +1,13 @@
 """Queries on the locations that interviewers recorded."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fieldaudit.functions.answers import GPS
 from fieldaudit.plans import locations
 from fieldaudit.plans.units import unit_table
 from fieldaudit.queries import inputs
 from fieldaudit.queries.inputs import BY_ITEM, BY_UNIT
-from fieldaudit.settings import DEFAULT_CONTAMINATION, Settings
+from fieldaudit.settings import DEFAULT_CONTAMINATION
 
 
 def gps_proximity(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,36 +29,30 @@ def gps_extreme_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def gps_lof(spark: SparkSession, folder: str) -> DataFrame:
     """How much sparser it is around each location in the area than around its neighbours."""
-    scored = _scored_in_area(spark, folder, "lof")
+    scored = locations.outlier_factors(_points(spark, folder), "lof")
     return scored.selectExpr(*BY_ITEM, "k_distance AS k_distance_km", "score AS lof_score")
 
 
 def gps_cof(spark: SparkSession, folder: str) -> DataFrame:
     """How much more loosely each location in the area is chained than its neighbours are."""
-    scored = _scored_in_area(spark, folder, "cof")
+    scored = locations.outlier_factors(_points(spark, folder), "cof")
     return scored.selectExpr(*BY_ITEM, "chain_distance AS chain_distance_km", "score AS cof_score")
 
 
 def gps_local_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """For each location, whether it lies away from the places where interviews cluster."""
-    extremes = locations.with_extremes(_points(spark, folder))
-    flagged = locations.with_local_outliers(extremes, DEFAULT_CONTAMINATION["gps"])
+    flagged = locations.with_local_outliers(_points(spark, folder), DEFAULT_CONTAMINATION["gps"])
     return flagged.select(*BY_ITEM, "detector", "local_score", "is_outlier")
 
 
 def score_gps(spark: SparkSession, folder: str) -> DataFrame:
     """Each unit's totals of the location checks."""
-    work = inputs.fieldwork(spark, folder, Settings(["gps"]))
+    work = inputs.one_feature(spark, folder, "gps")
     scores = locations.location_scores(work.items, work.settings.contamination_of("gps"))
     return locations.add_location_scores(unit_table(work.trail), scores).select(
         *BY_UNIT, "s__gps_proximity_counts", "s__gps_outlier", "s__gps_extreme_outlier", "s__gps"
     )
 
 
-def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return locations.points(inputs.items(spark, folder))
-
-
-def _scored_in_area(spark: SparkSession, folder: str, detector: str) -> DataFrame:
-    inside = locations.with_extremes(_points(spark, folder)).where(~F.col("is_extreme"))
-    return locations.with_outlier_factor(inside, detector)
+def _points(spark: SparkSession, folder: str) -> locations.Points:
+    return locations.Points.of(inputs.items(spark, folder, GPS))

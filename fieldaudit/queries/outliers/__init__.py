@@ -10,7 +10,7 @@ from fieldaudit.plans.checks import CheckRun
 from fieldaudit.queries import inputs
 from fieldaudit.queries.events import item_durations
 from fieldaudit.queries.inputs import BY_INTERVIEW, BY_ITEM
-from fieldaudit.settings import AUTO, Settings
+from fieldaudit.settings import AUTO
 
 _VALUE = "value_num"
 _DURATION = "answer_duration"
@@ -18,13 +18,13 @@ _DURATION = "answer_duration"
 
 def ecod_outliers(spark: SparkSession, folder: str, contamination: float = 0.1) -> DataFrame:
     """Numeric answers in the far tails of their question, and in which tail."""
-    flagged = ecod.ecod_outliers(inputs.numeric_answers(spark, folder), _VALUE, QUESTION, contamination)
+    flagged = inputs.per_question(inputs.numeric_answers(spark, folder), ecod.ecod_outliers, _VALUE, contamination)
     return flagged.select(*BY_ITEM, _VALUE, "ecod_score", "is_outlier", "is_lower", "is_upper")
 
 
 def auto_threshold_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric answers whose tail score lies above a threshold found from the scores themselves."""
-    scored = ecod.ecod_scores(inputs.numeric_answers(spark, folder), _VALUE, QUESTION)
+    scored = ecod.ecod_scores(staging.checkpoint(inputs.numeric_answers(spark, folder)), _VALUE, QUESTION)
     scaled = scaling.rescale(scored, "ecod_score", QUESTION, "scaled_score", top=1)
     flagged = thresholds.flag_scores(scaled, "scaled_score", QUESTION, AUTO, ["interview__id", "roster_level"])
     return flagged.select(*BY_ITEM, "scaled_score", "threshold", "is_outlier")
@@ -32,7 +32,7 @@ def auto_threshold_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric answers beyond the quartile fences, or below a second fence from the inliers."""
-    return fences.two_pass_iqr_outliers(inputs.numeric_answers(spark, folder), _VALUE, QUESTION).select(
+    return inputs.per_question(inputs.numeric_answers(spark, folder), fences.two_pass_iqr_outliers, _VALUE).select(
         *BY_ITEM,
         _VALUE,
         "lower_fence",
@@ -46,26 +46,26 @@ def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric answers more than 2.5 standard deviations from their question's mean."""
-    flagged = fences.zscore_outliers(inputs.numeric_answers(spark, folder), _VALUE, QUESTION)
+    flagged = inputs.per_question(inputs.numeric_answers(spark, folder), fences.zscore_outliers, _VALUE)
     limits = (F.bround(limit, 2).alias(limit) for limit in ("lower_limit", "upper_limit"))
     return flagged.select(*BY_ITEM, _VALUE, *limits, "is_lower", "is_upper")
 
 
 def magnitude_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric answers of a rare or far-off order of magnitude, such as those with extra zeros."""
-    flagged = fences.magnitude_outliers(inputs.numeric_answers(spark, folder), _VALUE, QUESTION)
+    flagged = inputs.per_question(inputs.numeric_answers(spark, folder), fences.magnitude_outliers, _VALUE)
     return flagged.select(*BY_ITEM, _VALUE, "magnitude", "usual_magnitude", "is_far", "is_rare", "is_outlier")
 
 
 def duration_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Answer durations with the implausibly long ones capped, so that idle time doesn't count."""
-    capped = fences.cap_durations(_durations(spark, folder), _DURATION, QUESTION)
+    capped = inputs.per_question(_durations(spark, folder), fences.cap_durations, _DURATION)
     return capped.select(*BY_ITEM, _DURATION, "is_extreme", "is_outlier", "capped_duration")
 
 
 def approx_duration_tails(spark: SparkSession, folder: str, tail: float = 0.05) -> DataFrame:
     """Unusually fast and slow answers, found from sketches instead of a ranking."""
-    return profiles.sketch_tail_shares(_durations(spark, folder), _DURATION, QUESTION).select(
+    return inputs.per_question(_durations(spark, folder), profiles.sketch_tail_shares, _DURATION).select(
         *BY_ITEM,
         _DURATION,
         "share_at_most",
@@ -99,7 +99,7 @@ def sequence_jump_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many answers and interviews the duration check would flag at each of eight levels."""
-    work = inputs.fieldwork(spark, folder, Settings([_DURATION]))
+    work = inputs.one_feature(spark, folder, _DURATION)
     return anomalies.contamination_sweep(work.items, _DURATION).select(
         *QUESTION,
         "contamination_percent",
@@ -113,11 +113,11 @@ def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _durations(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.checkpoint(item_durations(spark, folder).select(*BY_ITEM, _DURATION))
+    return item_durations(spark, folder).select(*BY_ITEM, _DURATION)
 
 
 def _verdicts(spark: SparkSession, folder: str, feature: str, score: str) -> DataFrame:
-    work = inputs.fieldwork(spark, folder, Settings([feature]))
+    work = inputs.one_feature(spark, folder, feature)
     return CheckRun({"items": work.item_features()}, work.settings).verdicts().select(
         "survey_name",
         F.col("question").alias("variable_name"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldaudit.jobs.refreshing import refresh_scores
 from fieldaudit.jobs.scoring import score_tables
+from fieldaudit.keys import SURVEY
+from fieldaudit.operators import groups
 from fieldaudit.plans.risk import Scores, isolation_risk, score_names, unit_scores
 from fieldaudit.queries import inputs
 from fieldaudit.queries.events import CONSENT
@@ -39,7 +41,8 @@ def unit_risk_score_auto_contamination(spark: SparkSession, folder: str, output:
 def unit_isolation_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every unit's risk from its interview's own scores, not weighted by its interviewer."""
     work = inputs.fieldwork(spark, folder)
-    return isolation_risk(unit_scores(work), work.settings).select(*BY_UNIT, "isolation_score", "isolation_risk")
+    risk = isolation_risk(*groups.sized(unit_scores(work), SURVEY), work.settings)
+    return risk.select(*BY_UNIT, "isolation_score", "isolation_risk")
 
 
 def feature_score_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

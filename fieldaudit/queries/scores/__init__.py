@@ -49,7 +49,7 @@ def score_first_decimal(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sequence_jump(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each interview's items that were reached by an unusual jump."""
-    counts = {"n_items": F.count(F.lit(1)), "n_assessed": F.count_if("is_assessed")}
+    counts = {"n_items": F.count("s__sequence_jump"), "n_assessed": F.count_if("sequence_jump_assessed")}
     return _item_check(spark, folder, "sequence_jump", **counts)
 
 
@@ -120,13 +120,13 @@ def interviewer_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _item_check(spark: SparkSession, folder: str, feature: str, **counts: Column) -> DataFrame:
-    work = inputs.fieldwork(spark, folder, Settings([feature]))
+    work = inputs.one_feature(spark, folder, feature)
     scored = CheckRun({"items": work.items}, work.settings).add_scores(unit_table(work.trail), **counts)
     return scored.select(*BY_UNIT, *counts, *risk.score_names(scored))
 
 
 def _pattern(spark: SparkSession, folder: str, pattern: str, counted: str) -> DataFrame:
-    work = inputs.fieldwork(spark, folder, Settings([pattern]))
+    work = inputs.one_feature(spark, folder, pattern)
     score = interviewers.pattern_score(work.items, pattern)
     scored = interviewers.for_all_interviewers(unit_table(work.trail), [score])
     return scored.withColumnRenamed("n_counted", counted)

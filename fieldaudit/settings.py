@@ -60,6 +60,10 @@ DEFAULT_CONTAMINATION = {
 }
 
 
+class SettingsError(ValueError):
+    """A setting is unknown or out of range."""
+
+
 class Consent(NamedTuple):
     """The question and the answer, as exact text, by which a respondent agrees to take part."""
 
@@ -96,7 +100,7 @@ class Settings:
         _require_known(self.contamination, DEFAULT_CONTAMINATION, "feature with a detector")
         for feature, level in self.contamination.items():
             if level != AUTO and not (isinstance(level, float) and 0 < level <= 0.5):
-                raise ValueError(
+                raise SettingsError(
                     f"contamination of {feature} must be in (0, 0.5] or {AUTO!r}, not {level!r}"
                 )
 
@@ -129,4 +133,4 @@ class Settings:
 
 def _require_known(names: Collection[str], known: Collection[str], kind: str) -> None:
     if unknown := sorted(set(names) - set(known)):
-        raise ValueError(f"not a {kind}: {', '.join(unknown)}")
+        raise SettingsError(f"not a {kind}: {', '.join(unknown)}")

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldaudit.keys import VERSION
-from fieldaudit.operators import staging
+from fieldaudit.keys import SURVEY, VERSION
+from fieldaudit.operators import groups, staging
 from fieldaudit.sources.folders import Folder
 
 ALL_VERSIONS = "all"
@@ -131,11 +131,11 @@ def choose_versions(cataloged: DataFrame, selection: Selection) -> DataFrame:
     Versions of one survey are scored together, which is only sound if they are compatible. So a
     survey with several versions raises :class:`VersionChoiceError` unless versions were chosen.
     """
-    versions = staging.attach_aggregates(
-        staging.checkpoint(pair_archives(cataloged)),
-        ["survey_name"],
-        needs_version_choice=F.count(F.lit(1)) > 1,
-    ).where(selection.condition())
+    versions = (
+        groups.with_size(*groups.sized(pair_archives(cataloged), SURVEY), "n_versions")
+        .withColumn("needs_version_choice", F.col("n_versions") > 1)
+        .where(selection.condition())
+    )
     if selection.versions is None:
         undecided = versions.where("needs_version_choice").select("survey_name").distinct()
         if names := sorted(row.survey_name for row in undecided.take(_SURVEYS_IN_MESSAGE)):

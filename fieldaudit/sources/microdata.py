@@ -9,7 +9,7 @@ A disabled question gives no row. One that was enabled but left open has ``is_un
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,13 @@ ID_ENDING = "__id"
 _COMPOUND_TYPES = (answers.MULTI_SELECT, answers.TEXT_LIST, answers.GPS)
 _GPS_NUMBERS = ("latitude", "longitude", "accuracy", "altitude")
 _COMMON = [*ITEM, "survey_version", "node_type", "qnr_seq", "n_answers"]
+_VALUE_TYPES = {
+    "value_text": "string",
+    "value_num": "double",
+    "value_list": "array<string>",
+    **dict.fromkeys(_GPS_NUMBERS, "double"),
+    "captured_at": "timestamp_ntz",
+}
 
 
 def single_cells(tables: Iterable[DataFrame]) -> DataFrame:
@@ -109,15 +116,28 @@ def type_cell_families(melted: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
-def long_answers(singles: DataFrame, families: DataFrame, questions: DataFrame) -> DataFrame:
+def long_answers(*typed: DataFrame) -> DataFrame:
     """The prepared answer table, with one row per answer however often its wide row repeats."""
-    typed = [type_single_cells(singles, questions), type_cell_families(families, questions)]
-    return staging.union(typed).drop("is_linked").dropDuplicates(ITEM)
-
-
-def prepare_answers(tables: Sequence[DataFrame], questions: DataFrame) -> DataFrame:
-    """The prepared answer table of wide tables of any roster levels and versions."""
-    return long_answers(single_cells(tables), cell_families(tables), questions)
+    rows = staging.union(typed).drop("is_linked")
+    absent = {name: F.lit(None).cast(kind) for name, kind in _VALUE_TYPES.items() if name not in rows.columns}
+    return rows.dropDuplicates(ITEM).withColumns(absent)
+
+
+def prepare_answers(
+    tables: Sequence[DataFrame], questions: DataFrame, node_types: Collection[str] = ()
+) -> DataFrame:
+    """The prepared answer table of wide tables of any roster levels and versions.
+
+    Given ``node_types``, it holds only their answers, and columns that can't be theirs aren't read.
+    """
+    compound = [name in _COMPOUND_TYPES for name in node_types]
+    typed = []
+    if not node_types or not all(compound):
+        typed.append(type_single_cells(single_cells(tables), questions))
+    if not node_types or any(compound):
+        typed.append(type_cell_families(cell_families(tables), questions))
+    is_wanted = F.col("node_type").isin(*node_types) if node_types else F.lit(True)
+    return long_answers(*(rows.where(is_wanted) for rows in typed))
 
 
 def _answer_columns(table: DataFrame) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.functions.answers import split_parameters
+from fieldaudit.functions.answers import split_off_roster, split_off_variable
 from fieldaudit.functions.clock import local_time
 from fieldaudit.keys import VERSION
 
@@ -21,11 +21,13 @@ def prepare_events(paradata: DataFrame, questions: DataFrame) -> DataFrame:
 
     Every row stays, also repeated ones and those about a variable that the questionnaire lacks.
     """
-    events = paradata.withColumns(
-        {
-            "timestamp_local": local_time(F.col("timestamp_utc"), F.col("tz_offset")),
-            **split_parameters(F.col("parameters")),
-        }
-    ).drop("parameters", "tz_offset")
+    time = local_time(F.col("timestamp_utc"), F.col("tz_offset"))
+    param, rest = split_off_variable(F.col("parameters"))
+    answer, roster_level = split_off_roster(F.col("_rest"))
+    events = (
+        paradata.withColumns({"timestamp_local": time, "param": param, "_rest": rest})
+        .withColumns({"answer": answer, "roster_level": roster_level})
+        .drop("parameters", "tz_offset", "_rest")
+    )
     properties = questions.select(*VERSION, F.col("variable_name").alias("param"), *_QUESTION_PROPERTIES)
     return events.join(properties, [*VERSION, "param"], "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldaudit.functions import cells
 from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
-from fieldaudit.sources import archives
+from fieldaudit.sources import archives, microdata
 from fieldaudit.sources.microdata import ID_ENDING, SUFFIX_MARK, SYSTEM_COLUMNS
 
 # The columns that an event log must have, in any order.
@@ -65,15 +65,20 @@ def answer_cells(pieces: DataFrame) -> DataFrame:
     ).where(F.col("cell") != "")
 
 
-def single_cells(pieces: DataFrame) -> DataFrame:
-    """The cells that :func:`fieldaudit.sources.microdata.single_cells` gives for wide tables."""
+def answers(pieces: DataFrame, questions: DataFrame) -> DataFrame:
+    """The prepared answer table, with the answer files in the place of wide tables."""
+    return microdata.long_answers(
+        microdata.type_single_cells(_single_cells(pieces), questions),
+        microdata.type_cell_families(_cell_families(pieces), questions),
+    )
+
+
+def _single_cells(pieces: DataFrame) -> DataFrame:
     found = answer_cells(pieces).where(~F.col("column_name").contains(SUFFIX_MARK))
     return found.select(*_ROW_KEY, F.col("column_name").alias("variable_name"), "cell")
 
 
-def cell_families(pieces: DataFrame) -> DataFrame:
-    """The cells that :func:`fieldaudit.sources.microdata.cell_families` gives for wide tables."""
-
+def _cell_families(pieces: DataFrame) -> DataFrame:
     def divide(column: Column) -> Column:
         name = column["name"]
         suffix = F.substring_index(name, SUFFIX_MARK, -1)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldaudit.sources.folders import Folder
+from fieldaudit.sources.tables import check_schema
 
 LOAD = "load"
 
@@ -58,7 +59,7 @@ class Store:
 
     def write(self, table: Table, load: int, rows: DataFrame) -> None:
         """Write a table's rows of one load."""
-        rows = rows.select(*StructType.fromDDL(table.schema).names)
+        rows = rows.select(*check_schema(rows, table.schema, table.name))
         if table.divided_by:
             rows = rows.hint("rebalance", *table.divided_by)
         rows.write.parquet(self._path(table, load), partitionBy=list(table.divided_by))

@@ -52,6 +52,12 @@ def check_schema(df: DataFrame, schema: str, table: str) -> list[str]:
     return list(wanted)
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read and check the declared columns of one of the tables in :data:`SCHEMAS`."""
+    df = spark.read.parquet(path)
+    return df.select(*check_schema(df, SCHEMAS[table], table))
+
+
 @dataclass
 class RawTables:
     """A folder with ``<table>.parquet`` for each raw table. Tables are checked when first used.
@@ -65,9 +71,8 @@ class RawTables:
     as_of: datetime | None = None
 
     def read(self, table: str) -> DataFrame:
-        """The declared columns of one of the tables in :data:`SCHEMAS`."""
-        df = self._open(table)
-        return df.select(*check_schema(df, SCHEMAS[table], table))
+        """One of the tables in :data:`SCHEMAS`."""
+        return read_table(self.spark, self._path(table), table)
 
     @cached_property
     def paradata(self) -> DataFrame:
@@ -90,11 +95,11 @@ class RawTables:
         return staging.in_parallel(self.spark, *(partial(self._wide, t) for t in self.wide_names))
 
     def _wide(self, table: str) -> DataFrame:
-        df = self._open(table)
+        df = self.spark.read.parquet(self._path(table))
         check_schema(df, WIDE_KEY_SCHEMA, table)
         if typed := [name for name, data_type in df.dtypes if data_type != "string"]:
             raise SchemaError(f"table {table}: {', '.join(typed)} should be text, as exported")
         return df
 
-    def _open(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -102,3 +102,4 @@ ANSWER_ACTIVITY = HalfHourCounts(
         " n_interviews bigint",
     )
 )
+ALL = (LAST_ANSWERS, INTERVIEW_TIMING, ANSWER_ACTIVITY)

@@ -1,17 +1,48 @@
 """Where the test tables are, and how results are compared."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from fieldaudit.operators import staging
 from fieldaudit.queries.definitions import sql_definition
 
+TINY_BOUNDS = {
+    staging.ROWS_PER_TASK: 40,
+    staging.SMALL_TABLE_ROWS: 0,
+    staging.BROADCAST_ROWS: 20,
+    staging.PLACES_PER_TILE: 30,
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Set session settings for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def to_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """A pandas table in Spark, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def dirty_folder() -> str:
+    """The copy of the middle-sized tables with extra nulls and repeats, where there is one."""
+    return data_folder("odd") if Path(data_folder("odd")).is_dir() else data_folder("sf0.01")
+
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables, such as ``sf0.01``."""
