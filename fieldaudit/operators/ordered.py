@@ -1,8 +1,9 @@
 """Window functions over groups of any size.
 
-A plain window sorts each group in one task. These operators use one as long as every group is known
-to be small. Otherwise the frame carries a ``_slice`` column that cuts each group into consecutive
-runs: the window then runs within the slices, and one row per slice carries the state across.
+A plain window sorts each group in one task. These operators use one for groups that are known to
+be small. The rows of larger groups carry a ``_slice``, which cuts the group into consecutive runs:
+the window then runs within the slices, and one row per slice carries the state across. Groups
+whose ``_slice`` is null stay whole and cost nothing extra.
 """
 
 import math
@@ -14,20 +15,16 @@ from pyspark.sql import functions as F
 from fieldaudit.operators import groups, staging
 
 SLICE = "_slice"
+# Numbered slices are dealt out by hash, and smaller ones even out better.
+_SLICES_PER_TASK = 16
 
 Order = Sequence[str | Column]
 
 
-def has_large_group(df: DataFrame, by: Sequence[str]) -> bool:
-    """Whether any group has more rows than one task should sort."""
-    limit = staging.bound(df, staging.ROWS_PER_TASK)
-    return not df.groupBy(*by).count().where(F.col("count") > limit).isEmpty()
-
-
 def slices_needed(df: DataFrame, by: Sequence[str], rows: int) -> int:
     """Into how many ranges a frame of so many rows must be cut; 1 when all groups are small."""
     limit = staging.bound(df, staging.ROWS_PER_TASK)
-    if rows <= limit or not has_large_group(df, by):
+    if rows <= limit or _large_groups(df, by).isEmpty():
         return 1
     return max(math.ceil(rows / limit), df.sparkSession.sparkContext.defaultParallelism)
 
@@ -41,37 +38,57 @@ def slice_by_range(df: DataFrame, by: Sequence[str], order: Order, slices: int)
     return staging.checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_by_number(df: DataFrame, number: str) -> DataFrame:
-    """Cut groups into slices along an integer that occurs at most once in each group."""
-    return df.withColumn(SLICE, F.floor(F.col(number) / staging.bound(df, staging.ROWS_PER_TASK)))
+def slice_by_number(df: DataFrame, by: Sequence[str], number: str) -> DataFrame:
+    """Cut the large groups into slices, along an integer that only copies of a row share.
 
+    Their copies are folded first, before any shuffle; often that alone makes them small.
+    """
+    large, counted = staging.checkpoint_measured(_large_groups(df, by))
+    if not counted["rows"]:
+        return df
+    large = staging.hint_by_size(large, counted["rows"])
+    folded = staging.stage_table(df.join(large, list(by), "left_semi").distinct(), "large-groups")
+    if not _large_groups(folded, by).isEmpty():
+        width = max(staging.bound(df, staging.ROWS_PER_TASK) // _SLICES_PER_TASK, 1)
+        folded = folded.withColumn(SLICE, F.floor(F.col(number) / width))
+    return staging.union([df.join(large, list(by), "left_anti"), folded])
 
-def groups_of(df: DataFrame, by: Sequence[str]) -> Sequence[str]:
-    """The groups of a frame that has been sliced if it needed to be."""
-    return by if SLICE in df.columns else groups.SmallGroups(by)
+
+def with_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's whole group."""
+    if SLICE not in df.columns or not aggregates:
+        return groups.with_aggregates(df, groups.SmallGroups(by), **aggregates)
+    across = _sliced(df).groupBy(*by).agg(F.struct(*staging.named(**aggregates)).alias("_across"))
+    within = groups.with_aggregates(df, groups.SmallGroups([*by, SLICE]), **aggregates)
+    whole = {name: F.coalesce(f"_across.{name}", name) for name in aggregates}
+    return staging.attach(within, across, by).withColumns(whole).drop("_across")
 
 
 def with_running_total(
     df: DataFrame, by: Sequence[str], order: Order, amount: Column, running: str, total: str
 ) -> DataFrame:
     """Add the amount summed up to and including each row, and summed over its whole group."""
+
+    def sums(column: Column, partition: Sequence[str], along: Order) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(*along)
+        ends = {running: Window.currentRow, total: Window.unboundedFollowing}
+        return {
+            name: F.sum(column).over(in_order.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in ends.items()
+        }
+
     if SLICE not in df.columns:
-        group = Window.partitionBy(*by).orderBy(*order)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        so_far = group.rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({running: F.sum(amount).over(so_far), total: F.sum(amount).over(whole)})
+        return df.withColumns(sums(amount, by, order))
 
     part = [*by, SLICE]
-    subtotals = df.groupBy(*by, F.col(SLICE).alias("_place")).agg(F.sum(amount).alias("_own"))
-    offsets = with_running_total(subtotals, by, ["_place"], F.col("_own"), "_upto", total).select(
-        *by, F.col("_place").alias(SLICE), (F.col("_upto") - F.col("_own")).alias("_before"), total
-    )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        staging.attach(df, offsets, part)
-        .withColumn(running, F.col("_before") + F.sum(amount).over(so_far))
-        .drop("_before", SLICE)
+    subtotals = _sliced(df).groupBy(*part).agg(F.sum(amount).alias("_own"))
+    across = sums(F.col("_own"), by, [SLICE])
+    offsets = subtotals.select(
+        *part, (across[running] - F.col("_own")).alias("_before"), across[total].alias("_all")
     )
+    whole = {running: F.coalesce("_before", F.lit(0)) + F.col(running), total: F.coalesce("_all", total)}
+    within = df.withColumns(sums(amount, part, order))
+    return staging.attach(within, offsets, part).withColumns(whole).drop("_before", "_all", SLICE)
 
 
 def with_rank(df: DataFrame, by: Sequence[str], order: Order, rank: str, size: str) -> DataFrame:
@@ -92,17 +109,22 @@ def with_previous(
         in_order = Window.partitionBy(*partition).orderBy(direction(along))
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
+    part = [*by, SLICE] if SLICE in df.columns else by
+    earlier_rows = before(part, order)
+    within = df.withColumns({name: F.last(v, True).over(earlier_rows) for name, v in values.items()})
     if SLICE not in df.columns:
-        earlier = before(by, order)
-        return df.withColumns({name: F.last(v, True).over(earlier) for name, v in values.items()})
+        return within
 
-    part = [*by, SLICE]
-    df = staging.stage_table(df.withColumns(values), "slices")
-    endings = df.groupBy(*part).agg(
-        *(final(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in values)
-    )
+    endings = {name: final(v, F.when(v.isNotNull(), F.col(order))) for name, v in values.items()}
     carried = F.struct(*(F.last(name, True).over(before(by, SLICE)).alias(name) for name in values))
-    nearest = {name: F.coalesce(F.last(name, True).over(before(part, order)), f"_carried.{name}") for name in values}
-    is_continued = F.count(SLICE).over(before(by, SLICE)) > 0
-    carries = endings.select(*part, F.when(is_continued, carried).alias("_carried")).dropna(subset="_carried")
-    return staging.attach(df, carries, part).withColumns(nearest).drop("_carried")
+    carries = _sliced(df).groupBy(*part).agg(*staging.named(**endings)).select(*part, carried.alias("_carried"))
+    nearest = {name: F.coalesce(name, f"_carried.{name}") for name in values}
+    return staging.attach(within, carries, part).withColumns(nearest).drop("_carried")
+
+
+def _large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.groupBy(*by).count().where(F.col("count") > staging.bound(df, staging.ROWS_PER_TASK))
+
+
+def _sliced(df: DataFrame) -> DataFrame:
+    return df.where(F.col(SLICE).isNotNull())

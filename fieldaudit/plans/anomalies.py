@@ -56,6 +56,7 @@ def contamination_sweep(
     items: DataFrame, feature: str, percents: Sequence[int] = SWEEP_PERCENTS, min_items: int = 100
 ) -> DataFrame:
     """What each contamination level would flag of an item feature, per assessed question."""
+    items = staging.checkpoint(items.select(*QUESTION, "interview__id", feature))
     histogram = Histogram.of(items, feature, QUESTION).gated(min_items, min_distinct=3)
     scored = staging.checkpoint(ecod.tail_scores(histogram))
     ranges = staging.lookup(ecod.normal_ranges(histogram, scored, [p / 100 for p in percents]))

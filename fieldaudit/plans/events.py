@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions import clock
 from fieldaudit.functions.answers import is_alteration
-from fieldaudit.keys import INTERVIEW, ITEM
-from fieldaudit.operators import groups, ordered
+from fieldaudit.keys import HASHED_ITEM, INTERVIEW, with_item_hash
+from fieldaudit.operators import ordered
 from fieldaudit.settings import Consent
 from fieldaudit.sources.questionnaire import INTERVIEWER_SCOPE
 
@@ -35,8 +35,7 @@ def interviewing_events(events: DataFrame) -> DataFrame:
 
     What happens after that cut-off is correction on request, and says nothing about the interview.
     """
-    if ordered.has_large_group(events, ["interview__id"]):
-        events = ordered.slice_by_number(events.distinct(), "event_order")
+    events = ordered.slice_by_number(events, ["interview__id"], "event_order")
     order, is_cut_off = F.col("event_order"), is_named(*CUT_OFF_EVENTS)
     earlier = {"_order": order, "_cut_off": F.when(is_cut_off, order)}
     is_first_copy = ~order.eqNullSafe(F.col("_order"))
@@ -51,7 +50,7 @@ def interviewing_events(events: DataFrame) -> DataFrame:
 def consenting(events: DataFrame, consent: Consent) -> DataFrame:
     """The prepared events of the interviews in which any event records the consent."""
     agrees = (F.col("variable_name") == consent.variable) & (F.col("answer") == consent.answer)
-    marked = groups.with_aggregates(events, ordered.groups_of(events, INTERVIEW), _consents=F.bool_or(agrees))
+    marked = ordered.with_aggregates(events, INTERVIEW, _consents=F.bool_or(agrees))
     return marked.where("_consents").drop("_consents")
 
 
@@ -98,8 +97,9 @@ def with_revisions(events: DataFrame) -> DataFrame:
     answer = F.when(is_answer(), F.coalesce("answer", F.lit("")))
     following = F.col("_next_answer")
     altered = is_alteration(answer, following, F.col("node_type"), F.col("yes_no_view"))
+    hashed = with_item_hash(events)
     return (
-        ordered.with_previous(events, ITEM, "event_order", {"_next_answer": answer}, backwards=True)
+        ordered.with_previous(hashed, HASHED_ITEM, "event_order", {"_next_answer": answer}, backwards=True)
         .withColumns(
             {
                 "is_last": is_answer() & following.isNull(),
@@ -126,9 +126,3 @@ def with_jumps(events: DataFrame, *remembered: str) -> DataFrame:
 def last_answers(events: DataFrame) -> DataFrame:
     """The event that last set each item's answer, with ``answer_hour``."""
     return with_revisions(events.where(is_answer())).where("is_last").fillna("", "responsible")
-
-
-def with_comment_lengths(events: DataFrame) -> DataFrame:
-    """Give each comment its ``comment_length`` in code points."""
-    length = F.coalesce(F.length("answer"), F.lit(0))
-    return events.withColumn("comment_length", F.when(is_named(COMMENT_SET), length))

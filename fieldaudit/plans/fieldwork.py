@@ -8,11 +8,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from fieldaudit.keys import EVENT
+from fieldaudit.keys import ITEM
 from fieldaudit.operators import staging
 from fieldaudit.plans import events as ev
-from fieldaudit.plans.items import answer_removals, item_features
-from fieldaudit.plans.units import unit_features
+from fieldaudit.plans.items import answer_removals, behaviour_columns, item_features, with_behaviour
+from fieldaudit.plans.units import TIMING_FEATURES, unit_features
 from fieldaudit.settings import Settings
 from fieldaudit.sources.microdata import prepare_answers
 from fieldaudit.sources.paradata import prepare_events
@@ -20,26 +20,8 @@ from fieldaudit.sources.prepared import PreparedTables
 from fieldaudit.sources.questionnaire import question_lookup
 from fieldaudit.sources.tables import RawTables
 
-_TRAIL_COLUMNS = [
-    *EVENT,
-    "survey_version",
-    "event",
-    "responsible",
-    "timestamp_utc",
-    "timestamp_local",
-    "variable_name",
-    "roster_level",
-    "question_scope",
-    "gap",
-    "is_last",
-]
-# The further column of the trail that each feature needs.
-_TRAIL_FEATURES = {
-    "answer_hour_set": "answer_hour",
-    "answer_changed": "is_altered",
-    "sequence_jump": "sequence_jump",
-    "comment_length": "comment_length",
-}
+_TRAIL_COLUMNS = [*ITEM, "survey_version", "event", "responsible", "question_scope", "is_last"]
+_TIMING_COLUMNS = ["event_order", "timestamp_utc", "timestamp_local", "gap"]
 
 
 @dataclass
@@ -68,28 +50,26 @@ class Fieldwork:
         events = ev.interviewing_events(prepared.events)
         return cls(question_lookup(prepared.nodes), events, prepared.answers, settings)
 
+    def item_features(self) -> DataFrame:
+        """One row per item with its features, as one plan, for a caller that needs nothing else."""
+        return item_features(self.answers, self._annotated_events(), self.questions, self.settings)
+
     @cached_property
     def trail(self) -> DataFrame:
         """The events without their texts, but with all that depends on their order.
 
-        The event log is read, shuffled and sorted for this table only; the features aggregate it.
+        The event log is read, shuffled and sorted for this table only. The tables below, which the
+        scores share, come from it.
         """
-        consent = self.settings.consent
-        events = ev.consenting(self.events, consent) if consent else self.events
-        events = ev.with_comment_lengths(ev.with_revisions(ev.with_gaps(events)))
-        if self.settings.uses("sequence_jump"):
-            events = ev.with_jumps(events)
-        needed = [column for feature, column in _TRAIL_FEATURES.items() if self.settings.uses(feature)]
-        return staging.stage_table(events.select(*_TRAIL_COLUMNS, *needed), "trail")
-
-    def item_features(self) -> DataFrame:
-        """One row per item, with its features."""
-        return item_features(self.answers, self.trail, self.questions, self.settings)
+        timing = _TIMING_COLUMNS if self.settings.uses(*TIMING_FEATURES, "days_from_start") else []
+        columns = [*_TRAIL_COLUMNS, *timing, *behaviour_columns(self.settings)]
+        return staging.stage_table(self._annotated_events().select(*columns), "trail")
 
     @cached_property
     def items(self) -> DataFrame:
-        """:meth:`item_features`, computed once for its many readers."""
-        return staging.stage_table(self.item_features(), "items")
+        """One row per item, with its features."""
+        items = item_features(self.answers, self.trail, self.questions, self.settings)
+        return staging.stage_table(items, "items")
 
     @cached_property
     def removals(self) -> DataFrame:
@@ -100,3 +80,8 @@ class Fieldwork:
     def units(self) -> DataFrame:
         """One row per unit, with its interview's features."""
         return staging.checkpoint(unit_features(self.trail, self.items, self.settings))
+
+    def _annotated_events(self) -> DataFrame:
+        consent = self.settings.consent
+        events = ev.consenting(self.events, consent) if consent else self.events
+        return with_behaviour(ev.with_gaps(events), self.settings)

@@ -6,21 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import answers, numbers
-from fieldaudit.functions.clock import total_seconds
-from fieldaudit.keys import ITEM, UNIT, VERSION
-from fieldaudit.operators import staging
+from fieldaudit.functions.clock import seconds, span
+from fieldaudit.keys import HASHED_ITEM, ITEM, UNIT, VERSION, with_item_hash
+from fieldaudit.operators import ordered, staging
 from fieldaudit.plans import events as ev
 from fieldaudit.settings import Settings
 
-# The item columns that each feature switch adds.
-_BEHAVIOUR_COLUMNS = {
-    "answer_hour_set": ["answer_hour"],
-    "answer_duration": ["answer_duration"],
-    "comment_duration": ["comment_duration"],
-    "answer_changed": ["answer_changed"],
-    "sequence_jump": ["sequence_jump"],
-    "comment_set": ["comment_count"],
-    "comment_length": ["comment_length"],
+# The item columns that each feature switch adds: from the events, and from the answer itself.
+_BEHAVIOUR_COLUMN = {
+    "answer_hour_set": "answer_hour",
+    "answer_duration": "answer_duration",
+    "comment_duration": "comment_duration",
+    "answer_changed": "answer_changed",
+    "sequence_jump": "sequence_jump",
+    "comment_set": "comment_count",
+    "comment_length": "comment_length",
 }
 _CONTENT_COLUMNS = {
     "numeric_response": ["numeric_response"],
@@ -42,28 +42,22 @@ _QUESTION_PROPERTIES = [
 ]
 
 
-def item_activity(events: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per item that the events touch, with the named measures of its events."""
+def behaviour_columns(settings: Settings) -> list[str]:
+    """The item columns that come from the events, for the features that are switched on."""
+    return [column for feature, column in _BEHAVIOUR_COLUMN.items() if settings.uses(feature)]
 
-    def of_last_answer(column: Column) -> Column:
-        return F.max(F.when(F.col("is_last"), column))
 
-    def seconds_before(*names: str) -> Column:
-        return total_seconds(F.when(ev.is_named(*names), ev.duration()))
-
-    available = {
-        "responsible": lambda: of_last_answer(F.coalesce("responsible", F.lit(""))),
-        "answer_hour": lambda: of_last_answer(F.col("answer_hour")),
-        "sequence_jump": lambda: of_last_answer(F.col("sequence_jump")),
-        "times_set": lambda: F.count_if(ev.is_answer()),
-        "answer_changed": lambda: F.count_if("is_altered"),
-        "answer_duration": lambda: seconds_before(ev.ANSWER_SET, ev.ANSWER_REMOVED),
-        "comment_duration": lambda: seconds_before(ev.COMMENT_SET),
-        "comment_count": lambda: F.sum(F.when(ev.is_named(ev.COMMENT_SET), 1)),
-        "comment_length": lambda: F.sum("comment_length"),
-    }
+def item_totals(events: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per item that the events touch, with the named totals of its events."""
     on_items = events.where(F.col("variable_name").isNotNull())
-    return on_items.groupBy(*ITEM).agg(*(available[name]().alias(name) for name in measures))
+    return _in_seconds(on_items.groupBy(*ITEM).agg(*staging.named(**_totals(names))))
+
+
+def with_behaviour(gaps: DataFrame, settings: Settings) -> DataFrame:
+    """Give each item's last answer among the events the item's :func:`behaviour_columns`."""
+    totals = _totals(behaviour_columns(settings))
+    events = _in_seconds(ordered.with_aggregates(ev.with_revisions(gaps), HASHED_ITEM, **totals))
+    return ev.with_jumps(events) if settings.uses("sequence_jump") else events
 
 
 def answer_removals(events: DataFrame) -> DataFrame:
@@ -75,7 +69,7 @@ def answer_removals(events: DataFrame) -> DataFrame:
 def item_table(long_answers: DataFrame, events: DataFrame) -> DataFrame:
     """The final answers that were set while interviewing, with by whom and at what hour."""
     last = ev.last_answers(events).select(*ITEM, "responsible", "answer_hour")
-    return staging.join_large(long_answers, last, ITEM)
+    return _join_items(long_answers, last)
 
 
 def with_content_features(items: DataFrame, questions: DataFrame) -> DataFrame:
@@ -109,11 +103,38 @@ def item_features(
     long_answers: DataFrame, trail: DataFrame, questions: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row per item, with the columns of the features that are switched on."""
-    behaviour, content = (
-        [column for feature, columns in table.items() if settings.uses(feature) for column in columns]
-        for table in (_BEHAVIOUR_COLUMNS, _CONTENT_COLUMNS)
-    )
-    activity = item_activity(trail, ["responsible", *behaviour]).dropna(subset="responsible")
-    return with_content_features(staging.join_large(long_answers, activity, ITEM), questions).select(
-        *ITEM, "responsible", "node_type", "is_unanswered", "value_num", *behaviour, *content
+    behaviour = ["responsible", *behaviour_columns(settings)]
+    content = [name for feature, names in _CONTENT_COLUMNS.items() if settings.uses(feature) for name in names]
+    last = trail.where("is_last").select(*ITEM, *behaviour).fillna("", "responsible")
+    return with_content_features(_join_items(long_answers, last), questions).select(
+        *ITEM, "node_type", "is_unanswered", "value_num", *behaviour, *content
     )
+
+
+def _join_items(long_answers: DataFrame, last_answers: DataFrame) -> DataFrame:
+    joined = staging.join_large(with_item_hash(long_answers), with_item_hash(last_answers), HASHED_ITEM)
+    return joined.drop("item_hash")
+
+
+def _totals(names: Sequence[str]) -> dict[str, Column]:
+    """The aggregates over an item's events, for those of the names that are totals."""
+    is_comment = ev.is_named(ev.COMMENT_SET)
+    spent, no_time = ev.duration(), span(0)
+
+    def time_before(is_counted: Column) -> Column:
+        return F.sum(F.coalesce(F.when(is_counted, spent), no_time))
+
+    totals = {
+        "times_set": F.count_if(ev.is_answer()),
+        "answer_changed": F.count_if("is_altered"),
+        "answer_duration": time_before(ev.is_named(ev.ANSWER_SET, ev.ANSWER_REMOVED)),
+        "comment_duration": time_before(is_comment),
+        "comment_count": F.sum(F.when(is_comment, 1)),
+        "comment_length": F.sum(F.when(is_comment, F.coalesce(F.length("answer"), F.lit(0)))),
+    }
+    return {name: totals[name] for name in names if name in totals}
+
+
+def _in_seconds(df: DataFrame) -> DataFrame:
+    spans = [name for name in ("answer_duration", "comment_duration") if name in df.columns]
+    return df.withColumns({name: seconds(F.col(name)) for name in spans})

@@ -13,7 +13,7 @@ from fieldaudit.settings import Settings
 BREAK_SECONDS = 1800
 _DAY_SECONDS = 86_400
 
-_TIMING_FEATURES = (
+TIMING_FEATURES = (
     "total_duration",
     "total_elapse",
     "time_changed",
@@ -89,17 +89,17 @@ def answer_counts(items: DataFrame) -> DataFrame:
 
 
 def unit_features(trail: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
-    """One row per unit, with its interview's start and the features that are switched on."""
+    """One row per unit, with the features that are switched on and, with any timing, its start."""
     # Pauses are scored relative to the elapsed time and to the number of answers.
     settings = settings.switch(
         total_elapse=settings.uses("total_elapse", "pause_duration"),
         number_answered=settings.uses("number_answered", "pause_count"),
     )
     active = trail.where(ev.is_active())
-    timing = interview_timing(active).select(
-        *INTERVIEW, "started_local", "started_utc", *filter(settings.uses, _TIMING_FEATURES)
-    )
-    units = staging.join_large(unit_table(trail), timing, INTERVIEW, "left")
+    units = unit_table(trail)
+    if times := list(filter(settings.uses, TIMING_FEATURES)):
+        timing = interview_timing(active).select(*INTERVIEW, "started_local", "started_utc", *times)
+        units = staging.join_large(units, timing, INTERVIEW, "left")
     if settings.uses("days_from_start"):
         units = staging.join_large(units, days_from_start(active), INTERVIEW, "left")
     if counts := list(filter(settings.uses, _COUNT_FEATURES)):

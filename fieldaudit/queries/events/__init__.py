@@ -80,7 +80,7 @@ def item_durations(spark: SparkSession, folder: str) -> DataFrame:
 def item_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The number and the total length of the comments on each item that has any."""
     comments = inputs.events(spark, folder).where(ev.is_named(ev.COMMENT_SET))
-    return _per_item(ev.with_comment_lengths(comments), "comment_count", "comment_length")
+    return _per_item(comments, "comment_count", "comment_length")
 
 
 def interview_timing(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,4 +111,4 @@ def unit_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _per_item(events: DataFrame, *measures: str) -> DataFrame:
-    return items.item_activity(events, measures).select(*BY_ITEM, *measures)
+    return items.item_totals(events, measures).select(*BY_ITEM, *measures)

@@ -47,9 +47,8 @@ def numeric_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric question's answers as ``value_num``."""
     raw = RawTables(spark, folder)
     wide, questions = staging.in_parallel(spark, lambda: raw.wide, lambda: raw.questions(shared_options=False))
-    answers = microdata.type_single_cells(microdata.single_cells(wide), questions)
-    numeric = answers.where((F.col("node_type") == NUMERIC) & F.col("value_num").isNotNull())
-    return numeric.select(*ITEM, "value_num").distinct()
+    answers = microdata.prepare_answers(wide, questions, [NUMERIC])
+    return answers.select(*ITEM, "value_num").where(F.col("value_num").isNotNull())
 
 
 def per_question(rows: DataFrame, operator: Callable[..., DataFrame], value: str, *options: Any) -> DataFrame:

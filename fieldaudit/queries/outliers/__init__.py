@@ -100,7 +100,7 @@ def sequence_jump_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many answers and interviews the duration check would flag at each of eight levels."""
     work = inputs.one_feature(spark, folder, _DURATION)
-    return anomalies.contamination_sweep(work.items, _DURATION).select(
+    return anomalies.contamination_sweep(work.item_features(), _DURATION).select(
         *QUESTION,
         "contamination_percent",
         "n_items",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions.answers import GPS, MULTI_SELECT, TEXT_LIST
 from fieldaudit.jobs.refreshing import refresh_prepared_tables
-from fieldaudit.keys import ITEM, VERSION
+from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
 from fieldaudit.queries.inputs import BY_EVENT, BY_ITEM, output_folder
 from fieldaudit.sources import microdata, prepared
@@ -90,7 +90,7 @@ def scalar_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to one-column questions as long rows."""
     raw = RawTables(spark, folder)
     answers = microdata.type_single_cells(microdata.single_cells(raw.wide), raw.questions(shared_options=False))
-    return answers.select(*_ANSWER, "node_type", "is_unanswered", "value_text", "value_num").distinct()
+    return answers.select(*_ANSWER, "node_type", "is_unanswered", "value_text", "value_num")
 
 
 def multi_select_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,4 +144,4 @@ def prepared_tables_refresh(
 def _family_answers(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
     raw = RawTables(spark, folder)
     questions = raw.questions(shared_options=False).where(is_wanted)
-    return microdata.type_cell_families(microdata.cell_families(raw.wide), questions).dropDuplicates(ITEM)
+    return microdata.type_cell_families(microdata.cell_families(raw.wide), questions)

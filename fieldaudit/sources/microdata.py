@@ -47,7 +47,7 @@ def single_cells(tables: Iterable[DataFrame]) -> DataFrame:
     def melt(table: DataFrame) -> DataFrame:
         names = [name for name in _answer_columns(table) if SUFFIX_MARK not in name]
         rows = [f"struct({_text(name)}, {_column(name)} AS cell)" for name in names]
-        return _melt(table, rows, "variable_name: string, cell: string")
+        return _melt(table, names, rows, "variable_name: string, cell: string")
 
     return staging.union(melt(table) for table in tables)
 
@@ -57,15 +57,16 @@ def cell_families(tables: Iterable[DataFrame]) -> DataFrame:
 
     def melt(table: DataFrame) -> DataFrame:
         families = defaultdict(dict)
-        for name in _answer_columns(table):
-            variable, mark, suffix = name.rpartition(SUFFIX_MARK)
-            if mark:
-                families[variable][_text(suffix)] = _column(name)
+        names = [name for name in _answer_columns(table) if SUFFIX_MARK in name]
+        for name in names:
+            variable, _, suffix = name.rpartition(SUFFIX_MARK)
+            families[variable][_text(suffix)] = _column(name)
         rows = [
             f"struct({_text(variable)}, array({', '.join(parts)}), array({', '.join(parts.values())}))"
             for variable, parts in families.items()
         ]
-        return _melt(table, rows, "variable_name: string, suffixes: array<string>, parts: array<string>")
+        fields = "variable_name: string, suffixes: array<string>, parts: array<string>"
+        return _melt(table, names, rows, fields)
 
     return staging.union(melt(table) for table in tables)
 
@@ -117,10 +118,10 @@ def type_cell_families(melted: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def long_answers(*typed: DataFrame) -> DataFrame:
-    """The prepared answer table, with one row per answer however often its wide row repeats."""
+    """Typed cells as the prepared answer table; value columns that don't apply are null."""
     rows = staging.union(typed).drop("is_linked")
     absent = {name: F.lit(None).cast(kind) for name, kind in _VALUE_TYPES.items() if name not in rows.columns}
-    return rows.dropDuplicates(ITEM).withColumns(absent)
+    return rows.withColumns(absent)
 
 
 def prepare_answers(
@@ -145,10 +146,12 @@ def _answer_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in others and not name.endswith(ID_ENDING)]
 
 
-def _melt(table: DataFrame, rows: Sequence[str], fields: str) -> DataFrame:
+def _melt(table: DataFrame, columns: Sequence[str], rows: Sequence[str], fields: str) -> DataFrame:
     others = {*SYSTEM_COLUMNS, "interview__id"}
     roster_ids = [name for name in table.columns if name.endswith(ID_ENDING) and name not in others]
-    return table.selectExpr(
+    # Repeats are dropped while the rows are still wide and few.
+    distinct = table.selectExpr(*VERSION, "interview__id", *map(_column, [*roster_ids, *columns])).distinct()
+    return (distinct if columns else distinct.limit(0)).selectExpr(
         *VERSION,
         "interview__id",
         f"concat_ws({', '.join([_text(','), *map(_column, roster_ids)])}) AS roster_level",

@@ -67,10 +67,11 @@ def answer_cells(pieces: DataFrame) -> DataFrame:
 
 def answers(pieces: DataFrame, questions: DataFrame) -> DataFrame:
     """The prepared answer table, with the answer files in the place of wide tables."""
-    return microdata.long_answers(
+    with_repeats = microdata.long_answers(
         microdata.type_single_cells(_single_cells(pieces), questions),
         microdata.type_cell_families(_cell_families(pieces), questions),
     )
+    return with_repeats.distinct()
 
 
 def _single_cells(pieces: DataFrame) -> DataFrame:
