@@ -17,9 +17,11 @@ from fieldaudit.plans.reviews import review_queue
 from fieldaudit.session import build_session
 from fieldaudit.settings import Settings, SettingsError
 from fieldaudit.sources import exports
+from fieldaudit.sources.archives import ZippedExports
 from fieldaudit.sources.prepared import PreparedStore
 from fieldaudit.sources.store import Store
 from fieldaudit.sources.tables import WIDE_TABLES, RawTables, SchemaError, read_table
+from fieldaudit.sources.unzipped import UnzippedExports
 from fieldaudit.streaming import live_tables
 from fieldaudit.streaming.event_log import EventLog, watch_events
 from fieldaudit.streaming.export_inbox import ExportInbox
@@ -30,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 _OPTIONS = {
     "--exports": {"required": True, "help": "folder with a subfolder of ZIP exports per survey"},
+    "--unzipped": {"action": "store_true", "help": "each export is a folder instead of a ZIP file"},
     "--categories": {"help": "Parquet table of the shared option lists"},
     "--surveys": {"nargs": "+", "help": "only these surveys"},
     "--versions": {"nargs": "+", "help": "'all', or names like hh_2; needed if a survey has several"},
@@ -55,27 +58,17 @@ Arguments = argparse.Namespace
 
 def score_exports(spark: SparkSession, args: Arguments) -> None:
     """Go from zipped exports to a risk report per survey."""
+    source, categories = _source(spark, args), _categories(spark, args)
     scoring.score_exports(
-        exports.read_export_folder(spark, args.exports),
-        _categories(spark, args),
-        args.output,
-        _selection(args),
-        os.environ.get(PASSWORD_VARIABLE),
-        _settings(args),
-        args.feature_scores,
+        spark, source, categories, args.output, _selection(args), _settings(args), args.feature_scores
     )
 
 
 def import_exports(spark: SparkSession, args: Arguments) -> None:
-    """Unpack zipped exports into stored questionnaire, event and answer tables."""
-    importing.import_exports(
-        exports.read_export_folder(spark, args.exports),
-        _categories(spark, args),
-        PreparedStore(spark, args.store),
-        _selection(args),
-        os.environ.get(PASSWORD_VARIABLE),
-        args.reload,
-    ).orderBy(*VERSION).show(100, truncate=False)
+    """Unpack exports into stored questionnaire, event and answer tables."""
+    source, store = _source(spark, args), PreparedStore(spark, args.store)
+    loaded = importing.import_exports(source, _categories(spark, args), store, _selection(args), args.reload)
+    loaded.orderBy(*VERSION).show(100, truncate=False)
 
 
 def score_store(spark: SparkSession, args: Arguments) -> None:
@@ -122,8 +115,8 @@ def follow_events(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
-    score_exports: (*_EXPORTS, *_SELECTION, *_REPORTS),
-    import_exports: (*_EXPORTS, *_SELECTION, "--store", "--reload"),
+    score_exports: (*_EXPORTS, "--unzipped", *_SELECTION, *_REPORTS),
+    import_exports: (*_EXPORTS, "--unzipped", *_SELECTION, "--store", "--reload"),
     score_store: ("--store", *_SELECTION, *_REPORTS),
     score_tables: (*_TABLES, *_REPORTS),
     refresh_tables: (*_TABLES, "--store", "--reload"),
@@ -157,6 +150,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _source(spark: SparkSession, args: Arguments) -> importing.ExportSource:
+    if args.unzipped:
+        return UnzippedExports(spark, args.exports)
+    return ZippedExports.in_folder(spark, args.exports, os.environ.get(PASSWORD_VARIABLE))
+
+
 def _raw(spark: SparkSession, args: Arguments) -> RawTables:
     return RawTables(spark, args.tables, args.wide_tables, args.as_of)
 

@@ -14,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._gateway = spark.sparkContext._gateway
-        self._api = self._gateway.jvm.org.apache.hadoop.fs
+        self._api = getattr(self._gateway.jvm, "org.apache.hadoop.fs")
         self._new_path = self._api.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._new_path(self.path).getFileSystem(self._settings)
@@ -42,6 +42,13 @@ class Folder:
         finally:
             self._files.delete(self._child(name), True)
 
+    def new_temporary_path(self, name: str) -> str:
+        """The path of a subfolder that nothing has used yet, and that goes when the application ends."""
+        path = f"{self.path}/{name}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._new_path(path))
+        self._files.deleteOnExit(self._new_path(path))
+        return path
+
     def publish(self, staged: str, name: str) -> None:
         """Give a finished file its final name in one step, in place of an earlier one."""
         source, target = self._child(staged), self._child(name)

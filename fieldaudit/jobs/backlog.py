@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.keys import INTERVIEW
+from fieldaudit.operators.staging import join_large
 from fieldaudit.plans.reviews import verdicts
 from fieldaudit.sources.store import LOAD, Store, Table, newest
 from fieldaudit.sources.tables import SCHEMAS
@@ -29,13 +30,13 @@ class Backlog(Store):
 
     def unmatched_reviews(self) -> DataFrame:
         """The reviews that are kept aside because their interview isn't in the backlog, so far."""
-        return self.read(REVIEWS).drop(LOAD).join(self.entries(), "interview__id", "left_anti")
+        return _without(self.read(REVIEWS).drop(LOAD), self.entries(), "interview__id")
 
     def merge_queue(self, queue: DataFrame) -> None:
         """Insert the queue's new interviews. An interview that was once selected stays selected."""
         queued = queue.groupBy(*INTERVIEW).agg(F.bool_or(F.col("selection") != "none").alias("is_selected"))
         known = self.entries().select(*INTERVIEW, F.col("is_selected").alias("_was_selected"))
-        changed = queued.join(known, INTERVIEW, "left").where(
+        changed = join_large(queued, known, INTERVIEW, "left").where(
             F.col("_was_selected").isNull() | (F.col("is_selected") & ~F.col("_was_selected"))
         )
         with self.new_load("queue") as load:
@@ -43,11 +44,10 @@ class Backlog(Store):
 
     def merge_reviews(self, reviews: DataFrame) -> None:
         """Record the reviews that are new, and update the entries of their interviews."""
-        unseen = reviews.dropDuplicates(["review_id"]).join(self.read(REVIEWS), "review_id", "left_anti")
         with self.new_load("reviews") as load:
-            self.write(REVIEWS, load, unseen)
+            self.write(REVIEWS, load, _without(reviews.distinct(), self.read(REVIEWS), "review_id"))
             reviewed = self.read(REVIEWS, [load]).select("interview__id").distinct()
-            self._write_entries(load, self.entries().join(reviewed, "interview__id"))
+            self._write_entries(load, join_large(self.entries(), reviewed, ["interview__id"]))
 
     def _write_entries(self, load: int, interviews: DataFrame) -> None:
         outcomes = verdicts(self.read(REVIEWS, [*self.loads(), load]))
@@ -56,5 +56,11 @@ class Backlog(Store):
             .when(F.col("is_selected") | (F.col("n_reviews") > 0), "open")
             .otherwise("not_needed")
         )
-        entries = interviews.select(*INTERVIEW, "is_selected").join(outcomes, "interview__id", "left")
+        entries = join_large(
+            interviews.select(*INTERVIEW, "is_selected"), outcomes, ["interview__id"], "left"
+        )
         self.write(ENTRIES, load, entries.fillna(0, "n_reviews").withColumn("status", status))
+
+
+def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return join_large(rows, others.select(key), [key], "left_anti")

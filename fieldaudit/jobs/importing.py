@@ -2,6 +2,7 @@
 
 import logging
 import math
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +17,32 @@ from fieldaudit.sources.questionnaire import flatten_documents, question_lookup,
 logger = logging.getLogger(__name__)
 
 
+class ExportSource(Protocol):
+    """Where exports come from: ``ZippedExports`` or ``UnzippedExports``."""
+
+    def listing(self) -> DataFrame:
+        """Each export's ``file_path`` and ``modified_at``."""
+
+    def pieces(self, wanted: DataFrame) -> DataFrame:
+        """The contents of the wanted exports."""
+
+
 def import_exports(
-    files: DataFrame,
+    source: ExportSource,
     categories: DataFrame | None,
     store: PreparedStore,
     selection: exports.Selection = exports.Selection(),
-    password: str | None = None,
     reload: bool = False,
     versions_per_load: int = 5000,
 ) -> DataFrame:
     """Load the selected versions, and return the status and row counts of each.
 
-    Versions that are stored already are reused unless ``reload`` is set. The others go in loads of
-    about ``versions_per_load``, so that a stopped import loses at most one load of work. Invalid
-    names, unreadable archives and invalid lines end up in :meth:`PreparedStore.rejects`.
-
-    Args:
-        files: The export files, as from :func:`fieldaudit.sources.exports.read_export_folder`.
-        categories: The shared option lists that the questionnaires name, if any.
-        password: Opens the archives that have no ``zip_password`` of their own.
+    ``categories`` are the shared option lists that the questionnaires name, if any. Versions that
+    are stored already are reused unless ``reload`` is set. The others go in loads of about
+    ``versions_per_load``, so that a stopped import loses at most one load of work. Invalid names,
+    unreadable archives and invalid lines end up in :meth:`PreparedStore.rejects`.
     """
-    cataloged = staging.checkpoint(exports.catalog(files.select("file_path", "modified_at")))
+    cataloged = staging.checkpoint(exports.catalog(source.listing()))
     chosen = exports.choose_versions(cataloged, selection)
     pending = chosen
     if not reload:
@@ -46,8 +52,9 @@ def import_exports(
     loads = max(math.ceil(counted["rows"] / versions_per_load), 1)
     for turn in range(loads):
         versions = pending.where(F.pmod(F.xxhash64(*VERSION), F.lit(loads)) == turn)
-        pairs = exports.archives_of(files, versions.where("is_complete"), "paradata_path", "tabular_path")
-        unpacked = staging.stage_table(archives.unpack(pairs, password), "pieces")
+        complete = versions.where("is_complete")
+        wanted = exports.wanted_archives(complete, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
+        unpacked = staging.stage_table(source.pieces(wanted), "pieces")
         with store.new_load("import") as load:
             misnamed = cataloged if turn == 0 else cataloged.limit(0)
             load_versions(store, load, versions, unpacked, categories, misnamed)
@@ -71,16 +78,12 @@ def load_versions(
         questions = question_lookup(nodes)
         events = pieces.events(usable).distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
         answers = pieces.answers(usable, questions)
-        store.replace_versions(load, statuses, PreparedTables(nodes, prepare_events(events, questions), answers))
+        store.replace_versions(
+            load, statuses, PreparedTables(nodes, prepare_events(events, questions), answers)
+        )
 
     def store_rejects() -> None:
-        rejects = [
-            exports.rejected_names(cataloged),
-            archives.rejected_archives(unpacked),
-            pieces.rejected_events(usable),
-            pieces.rejected_answers(usable),
-        ]
-        store.write(REJECTS, load, staging.union(rejects))
+        store.write(REJECTS, load, pieces.all_rejects(cataloged, unpacked, usable))
         _log_counts(store.read(REJECTS, [load]), "reason", "set aside %d files or lines: %s")
         _log_counts(statuses.where(F.col("status") != LOADED), "status", "skipped %d versions: %s")
 

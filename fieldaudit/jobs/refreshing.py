@@ -72,9 +72,9 @@ def refresh_scores(raw: RawTables, store: Store, settings: Settings = Settings()
     if not store.has_finished(label):
         risk = Scores.of(Fieldwork.from_raw(raw, settings)).risk(settings)
         previous = stored_scores(store).select(*UNIT, F.col("unit_risk_score").alias("previous_score"))
-        merged = risk.join(previous, UNIT, "left").withColumn("is_new", F.col("previous_score").isNull())
+        merged = staging.join_large(risk, previous, UNIT, "left")
         with store.new_load(label) as load:
-            store.write(SCORES, load, merged)
+            store.write(SCORES, load, merged.withColumn("is_new", F.col("previous_score").isNull()))
     return stored_scores(store)
 
 

@@ -62,7 +62,9 @@ def ecod_outliers(
     bins = with_threshold(tail_scores(histogram), "score", histogram.by, exact_share(contamination), "weight")
     is_outlier = F.col("score") > F.col("threshold")
     normal = F.when(~is_outlier, F.col("value"))
-    bins = groups.with_aggregates(bins, histogram.by, lowest_normal=F.min(normal), highest_normal=F.max(normal))
+    bins = groups.with_aggregates(
+        bins, histogram.by, lowest_normal=F.min(normal), highest_normal=F.max(normal)
+    )
     return _onto_rows(df, value, by, bins, is_outlier=is_outlier, **tail_flags(F.col("value")))
 
 

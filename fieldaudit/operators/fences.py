@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions.numbers import magnitude, shifted_positive
-from fieldaudit.operators import groups, staging
+from fieldaudit.operators import groups
 from fieldaudit.operators.histogram import with_quantiles
 from fieldaudit.operators.thresholds import exact_share
 
@@ -61,7 +61,12 @@ def magnitude_outliers(
     usual = F.greatest("_mode", F.lit(1))
     is_far = F.abs(order - usual) > max_distance
     is_rare = F.when(order.isNotNull(), alike <= F.col("_rows") * exact_share(rare_share))
-    verdicts = {"usual_magnitude": usual, "is_far": is_far, "is_rare": is_rare, "is_outlier": is_far | is_rare}
+    verdicts = {
+        "usual_magnitude": usual,
+        "is_far": is_far,
+        "is_rare": is_rare,
+        "is_outlier": is_far | is_rare,
+    }
     return counted.withColumns(verdicts).drop("_minimum", "_rows", "_alike", "_mode")
 
 
@@ -86,7 +91,12 @@ def cap_durations(df: DataFrame, duration: str, by: Sequence[str], reach: float
 
 
 def _with_fences(
-    df: DataFrame, value: Column, by: Sequence[str], reach: float, lower: str = "_lower", upper: str = "_upper"
+    df: DataFrame,
+    value: Column,
+    by: Sequence[str],
+    reach: float,
+    lower: str = "_lower",
+    upper: str = "_upper",
 ) -> DataFrame:
     """Add the fences that are given a name."""
     first, third = F.col("_first"), F.col("_third")

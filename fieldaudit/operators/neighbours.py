@@ -54,7 +54,9 @@ class Neighbourhoods:
             merged = F.sort_array(F.flatten(F.collect_list("nearest")))
             found = found.unionByName(abroad).groupBy(*place).agg(merged.alias("nearest"))
         # The nearest point of all is the place's own.
-        near, counted = staging.checkpoint_measured(found.select(*place, F.slice("nearest", 2, k).alias("neighbours")))
+        near, counted = staging.checkpoint_measured(
+            found.select(*place, F.slice("nearest", 2, k).alias("neighbours"))
+        )
         return cls(near, by, counted["rows"])
 
     def where(self, condition: Column) -> Neighbourhoods:
@@ -94,7 +96,9 @@ class Neighbourhoods:
         In the plane a place is the neighbour of at most 6k others, so this join has no hot key.
         """
         theirs = values.selectExpr(*self.by, "x AS _x", "y AS _y", f"{column} AS _theirs")
-        edges = near.withColumn("_edge", F.explode_outer("neighbours")).selectExpr("*", "_edge.x AS _x", "_edge.y AS _y")
+        edges = near.withColumn("_edge", F.explode_outer("neighbours")).selectExpr(
+            "*", "_edge.x AS _x", "_edge.y AS _y"
+        )
         linked = edges.join(staging.hint_by_size(theirs, self.size), [*self.by, "_x", "_y"], "left")
         return linked.groupBy(*self.by, *_AXES, "weight")
 

@@ -117,7 +117,9 @@ def with_previous(
 
     endings = {name: final(v, F.when(v.isNotNull(), F.col(order))) for name, v in values.items()}
     carried = F.struct(*(F.last(name, True).over(before(by, SLICE)).alias(name) for name in values))
-    carries = _sliced(df).groupBy(*part).agg(*staging.named(**endings)).select(*part, carried.alias("_carried"))
+    carries = _sliced(df).groupBy(*part).agg(*staging.named(**endings)).select(
+        *part, carried.alias("_carried")
+    )
     nearest = {name: F.coalesce(name, f"_carried.{name}") for name in values}
     return staging.attach(within, carries, part).withColumns(nearest).drop("_carried")
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from fieldaudit.folders import Folder
+
 # Session settings that bound what one task or one broadcast holds, with their defaults.
 ROWS_PER_TASK = "spark.fieldaudit.rowsPerTask"
 SMALL_TABLE_ROWS = "spark.fieldaudit.smallTableRows"
@@ -25,6 +27,8 @@ _DEFAULT_BOUNDS = {
     PLACES_PER_TILE: 32_768,
     ROWS_PER_REPORT: 10_000_000,
 }
+# So many array elements count as one row towards the bound on broadcasts.
+_ELEMENTS_PER_ROW = 10
 
 
 def bound(df: DataFrame, setting: str) -> int:
@@ -63,9 +67,10 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write a wide frame as Parquet, so that each of its readers scans only its own columns."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = Folder(spark, shared_folder(spark)).new_temporary_path(name)
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lookup(facts: DataFrame) -> DataFrame:
@@ -74,8 +79,10 @@ def lookup(facts: DataFrame) -> DataFrame:
     The facts are counted first. Few enough are broadcast. More are merged after a shuffle, and the
     session is told to split skewed partitions even where that costs it another shuffle.
     """
-    facts, measured = checkpoint_measured(facts)
-    return hint_by_size(facts, measured["rows"])
+    lists = [name for name, data_type in facts.dtypes if data_type.startswith("array")]
+    facts, counts = checkpoint_measured(facts, **{name: F.sum(F.array_size(name)) for name in lists})
+    elements = sum(counts[name] or 0 for name in lists)
+    return hint_by_size(facts, counts["rows"] + elements // _ELEMENTS_PER_ROW)
 
 
 def hint_by_size(facts: DataFrame, rows: int) -> DataFrame:

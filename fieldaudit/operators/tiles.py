@@ -134,7 +134,9 @@ def _split(
 ) -> DataFrame:
     """Move every place one level down, cutting crowded tiles along their widest axis."""
     tile = [*by, "tile"]
-    sides = (f"struct(high_{a} - low_{a} AS width, {i} AS _axis, high_{a} AS _top)" for i, a in enumerate(axes))
+    sides = (
+        f"struct(high_{a} - low_{a} AS width, {i} AS _axis, high_{a} AS _top)" for i, a in enumerate(axes)
+    )
     parts = F.least(F.pow(2, F.ceil(F.log2(1.1 * F.col("size") / capacity))), F.lit(_FAN_OUT))
     plans = crowded.withColumn("_widest", F.expr(f"array_max(array({', '.join(sides)}))")).select(
         *tile, "_widest._axis", "_widest._top", (_FAN_OUT / parts).alias("_stride")

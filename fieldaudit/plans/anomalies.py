@@ -74,8 +74,7 @@ def contamination_sweep(
     )
     sizes = scored.groupBy(*QUESTION).agg(F.sum("weight").alias("n_items"))
     return (
-        sizes.join(ranges, QUESTION)
-        .join(flagged, level, "left")
+        staging.join_large(sizes.join(ranges, QUESTION), flagged, level, "left")
         .fillna(0, ["n_lower", "n_upper", "n_interviews"])
         .withColumn("contamination_percent", F.rint(F.col("contamination") * 100).cast("int"))
     )

@@ -133,7 +133,10 @@ class CheckRun:
         defaults = {score: check.if_unobserved for check in self.checks for score in check.flags()}
         shares = {score: F.expr(f"avg(int({score}))") for score in defaults}
         per_interview = flagged.groupBy(*INTERVIEW).agg(*staging.named(**counts, **shares))
-        filled = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults | dict.fromkeys(counts, 0)).items()}
+        filled = {
+            name: F.coalesce(name, F.lit(value))
+            for name, value in (defaults | dict.fromkeys(counts, 0)).items()
+        }
         return staging.join_large(units, per_interview, INTERVIEW, "left").withColumns(filled)
 
     def _score(self, histogram: Histogram, detector: str) -> DataFrame:
@@ -164,7 +167,9 @@ class CheckRun:
         """Per survey and question, a ``<feature>_rule``: the normal range and any listed outliers."""
         value, is_normal = F.col("value"), ~F.col("is_outlier")
         # More frequent values rank higher, and the lower one of two equally frequent values.
-        ranked = F.when(self._any(lambda c: c.lists_outliers), F.struct("weight", (-value).alias("lowness"), "value"))
+        ranked = F.when(
+            self._any(lambda c: c.lists_outliers), F.struct("weight", (-value).alias("lowness"), "value")
+        )
         spares, commonest = self._any(lambda c: c.spares_common), F.col("_commonest")
         standing = F.filter("outliers", lambda outlier: ~spares | (outlier < commonest))
         rule = F.struct("lowest_normal", "highest_normal", standing["value"].alias("outliers"))
@@ -204,7 +209,9 @@ def _flag(table: DataFrame, checks: Sequence[Check], rules: DataFrame) -> DataFr
     for per_question in sorted({check.per_question for check in checks}):
         names = [f"{check.feature}_rule" for check in checks if check.per_question == per_question]
         table = table.withColumn("question", F.col("variable_name") if per_question else F.lit(""))
-        table = table.join(rules.select("survey_name", "question", *names), ["survey_name", "question"], "left")
+        table = table.join(
+            rules.select("survey_name", "question", *names), ["survey_name", "question"], "left"
+        )
     columns = {}
     for check in checks:
         is_assessed = F.expr(f"{check.column} IS NOT NULL AND {check.feature}_rule IS NOT NULL")

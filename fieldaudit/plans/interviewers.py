@@ -116,7 +116,9 @@ def interviewer_scores(items: DataFrame, units: DataFrame, settings: Settings) -
     return summed.withColumn("responsible_score", weight).drop("_sum", "_count")
 
 
-def _flag_low_entropy(items: DataFrame, choices: Column, min_per_value: int, is_assessed: Column) -> DataFrame:
+def _flag_low_entropy(
+    items: DataFrame, choices: Column, min_per_value: int, is_assessed: Column
+) -> DataFrame:
     counts, questions = groups.sized(peers.choice_counts(items, choices, QUESTION, "responsible"), QUESTION)
     entropies = peers.choice_entropy(counts, questions, "responsible", min_per_value)
     entropy = F.when(is_assessed, F.col("entropy"))

@@ -104,7 +104,9 @@ def item_features(
 ) -> DataFrame:
     """One row per item, with the columns of the features that are switched on."""
     behaviour = ["responsible", *behaviour_columns(settings)]
-    content = [name for feature, names in _CONTENT_COLUMNS.items() if settings.uses(feature) for name in names]
+    content = [
+        name for feature, names in _CONTENT_COLUMNS.items() if settings.uses(feature) for name in names
+    ]
     last = trail.where("is_last").select(*ITEM, *behaviour).fillna("", "responsible")
     return with_content_features(_join_items(long_answers, last), questions).select(
         *ITEM, "node_type", "is_unanswered", "value_num", *behaviour, *content

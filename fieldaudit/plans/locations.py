@@ -85,7 +85,9 @@ def outlier_factors(points: Points, detector: str) -> DataFrame:
     return staging.attach(inside, scores, [*SURVEY, "x", "y"])
 
 
-def with_local_outliers(points: Points, contamination: float | str, lof_from: int = LOF_FROM_POINTS) -> DataFrame:
+def with_local_outliers(
+    points: Points, contamination: float | str, lof_from: int = LOF_FROM_POINTS
+) -> DataFrame:
     """As :func:`with_extremes`, with ``detector``, ``local_score`` and ``is_outlier`` for the rest."""
     is_inside, detector = ~F.col("is_extreme"), F.col("detector")
     counted = groups.with_aggregates(with_extremes(points), points.surveys, _inside=F.count_if(is_inside))
@@ -113,7 +115,9 @@ def location_scores(items: DataFrame, contamination: float | str) -> DataFrame:
     """The four location totals of each interview that has items."""
     points = Points.of(items)
     crowded, isolated = staging.in_parallel(
-        items.sparkSession, partial(with_proximity, points), partial(with_local_outliers, points, contamination)
+        items.sparkSession,
+        partial(with_proximity, points),
+        partial(with_local_outliers, points, contamination),
     )
     evidence = staging.union(
         [

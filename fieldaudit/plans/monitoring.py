@@ -15,7 +15,7 @@ LATE_SECONDS = 24 * 3600
 
 def dated_risk(risk: DataFrame, units: DataFrame) -> DataFrame:
     """The risk of each unit, with the times at which its interview started."""
-    return risk.join(units.select(*UNIT, "started_local", "started_utc"), UNIT)
+    return staging.join_large(risk, units.select(*UNIT, "started_local", "started_utc"), UNIT)
 
 
 def risk_over_time(dated: DataFrame, staff: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldaudit.functions.clock import period_start
 from fieldaudit.functions.numbers import percent_of
 from fieldaudit.keys import INTERVIEW, SURVEY, UNIT
-from fieldaudit.operators import ordered, separation
+from fieldaudit.operators import ordered, separation, staging
 from fieldaudit.plans.risk import score_names
 
 _TIE_BREAK = ["interview__id", "responsible"]
@@ -22,7 +22,7 @@ def review_queue(
     """
     batch = [*SURVEY, "batch_week"]
     weeks = paradata.groupBy(*INTERVIEW).agg(period_start(F.min("received_at"), "week").alias("batch_week"))
-    units = risk.select(*UNIT, "unit_risk_score").join(weeks, INTERVIEW)
+    units = staging.join_large(risk.select(*UNIT, "unit_risk_score"), weeks, INTERVIEW)
     ranked = ordered.with_rank(units, batch, _by_risk(), "risk_rank", "batch_size").withColumns(
         {
             "_is_top": F.col("risk_rank") <= percent_of(F.col("batch_size"), top_percent),
@@ -57,7 +57,7 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 def with_verdicts(units: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the interview's ``is_fake`` and ``decided_at``; both are null without a verdict."""
     decided = verdicts(reviews).select("interview__id", "is_fake", "decided_at")
-    return units.join(decided, "interview__id", "left")
+    return staging.join_large(units, decided, ["interview__id"], "left")
 
 
 def lift_at_top(risk: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -127,7 +127,9 @@ def isolation_risk(scores: DataFrame, surveys: Sequence[str], settings: Settings
     return scaling.rescale(capped, "_capped", surveys, "isolation_risk").drop("_capped")
 
 
-def _varying_scores(scores: DataFrame, surveys: Sequence[str], names: Sequence[str], **more: Column) -> DataFrame:
+def _varying_scores(
+    scores: DataFrame, surveys: Sequence[str], names: Sequence[str], **more: Column
+) -> DataFrame:
     """Add each score as ``_<score>``, null in surveys where it's constant, and ``more`` aggregates."""
     ranges = {f"_{end}_{name}": F.expr(f"{end}({name})") for name in names for end in ("min", "max")}
     varying = {f"_{name}": F.expr(f"if(_min_{name} < _max_{name}, double({name}), NULL)") for name in names}

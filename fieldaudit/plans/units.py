@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import answers, clock
-from fieldaudit.keys import INTERVIEW, SURVEY, UNIT
+from fieldaudit.keys import INTERVIEW, INTERVIEWER, SURVEY, UNIT
 from fieldaudit.operators import groups, ordered, staging
 from fieldaudit.plans import events as ev
 from fieldaudit.settings import Settings
@@ -26,8 +26,16 @@ _COUNT_FEATURES = ("number_answered", "number_unanswered")
 
 def unit_table(events: DataFrame) -> DataFrame:
     """Each interview with each named interviewer who worked on it."""
-    named = events.where(ev.is_active() & (F.col("responsible") != ""))
-    return named.select(*UNIT, "survey_version").distinct()
+    return _named_work(events).select(*UNIT, "survey_version").distinct()
+
+
+def interviewer_table(events: DataFrame) -> DataFrame:
+    """Each named interviewer of a survey, with their units and their first and last local time."""
+    return _named_work(events).groupBy(*INTERVIEWER).agg(
+        F.count_distinct("interview__id").alias("n_units"),
+        F.min("timestamp_local").alias("first_active"),
+        F.max("timestamp_local").alias("last_active"),
+    )
 
 
 def interview_timing(gaps: DataFrame) -> DataFrame:
@@ -108,6 +116,10 @@ def unit_features(trail: DataFrame, items: DataFrame, settings: Settings) -> Dat
     return units
 
 
+def _named_work(events: DataFrame) -> DataFrame:
+    return events.where(ev.is_active() & (F.col("responsible") != ""))
+
+
 def _in_event_order(value: Column) -> Column:
     """Aggregate: the non-null values by ascending ``event_order``."""
     entry = F.when(value.isNotNull(), F.struct("event_order", value.alias("value")))

@@ -19,15 +19,12 @@ def sql_definition(name: str) -> str:
         current = pending.pop()
         graph[current] = [used for line in _USES.findall(_texts()[current]) for used in line.split(", ")]
         pending.extend(used for used in graph[current] if used not in graph)
-    steps = (f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in TopologicalSorter(graph).static_order())
+    steps = (
+        f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in TopologicalSorter(graph).static_order()
+    )
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
-def defined_names() -> list[str]:
-    """The names of all results that have a definition."""
-    return sorted(_texts())
-
-
 @cache
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/*.sql")}

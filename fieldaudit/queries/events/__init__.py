@@ -86,7 +86,9 @@ def item_comments(spark: SparkSession, folder: str) -> DataFrame:
 def interview_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Each interview's working time, elapsed time, backward clock changes and day of fieldwork."""
     gaps = ev.active_gaps(inputs.events(spark, folder))
-    gaps = staging.stage_table(gaps.select(*BY_EVENT, "event", "timestamp_utc", "timestamp_local", "gap"), "gaps")
+    gaps = staging.stage_table(
+        gaps.select(*BY_EVENT, "event", "timestamp_utc", "timestamp_local", "gap"), "gaps"
+    )
     timing = staging.join_large(units.interview_timing(gaps), units.days_from_start(gaps), INTERVIEW)
     return timing.select(*BY_INTERVIEW, "total_duration", "total_elapse", "time_changed", "days_from_start")
 
@@ -110,5 +112,10 @@ def unit_table(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select(*BY_UNIT, "survey_version", "interviewer_units")
 
 
+def interviewer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The interviewers of each survey, with their workload and their time in the field."""
+    return units.interviewer_table(inputs.events(spark, folder))
+
+
 def _per_item(events: DataFrame, *measures: str) -> DataFrame:
     return items.item_totals(events, measures).select(*BY_ITEM, *measures)

@@ -41,7 +41,9 @@ def export_versions(spark: SparkSession, folder: str) -> DataFrame:
 def archive_members(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The size and digest of every member of every archive. Causes of failure go to ``output``."""
     accepted = exports.catalog(_files(spark, folder)).where(F.col("reject_reason").isNull())
-    members = staging.checkpoint(archives.list_members(accepted.select("file_path", "zip_password", "file_bytes")))
+    members = staging.checkpoint(
+        archives.list_members(accepted.select("file_path", "zip_password", "file_bytes"))
+    )
     archives.rejected_archives(members).write.parquet(output_folder(spark, output, "rejects"))
     return members.select(
         "file_path",
@@ -54,7 +56,7 @@ def archive_members(spark: SparkSession, folder: str, output: str | None = None)
 
 def archive_paradata(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The valid lines of each version's event log, typed. Invalid ones go to ``output``."""
-    unpacked = _unpacked(spark, folder, "paradata_path")
+    unpacked = _readable(spark, folder, exports.EVENT_FORMAT)
     pieces.rejected_events(unpacked).write.parquet(output_folder(spark, output, "rejects"))
     return pieces.events(unpacked)
 
@@ -78,28 +80,40 @@ def import_exports(spark: SparkSession, folder: str, output: str | None = None)
     """Import all versions into the store at ``output``, and tell what was loaded."""
     raw = RawTables(spark, folder)
     store = PreparedStore(spark, output_folder(spark, output, "prepared"))
-    files, categories = raw.read("export_files"), raw.read("answer_categories")
-    return importing.import_exports(files, categories, store, exports.EVERYTHING).select(*IMPORT_COLUMNS)
+    source, categories = archives.ZippedExports(raw.export_files()), raw.read("answer_categories")
+    return importing.import_exports(source, categories, store, exports.EVERYTHING).select(*IMPORT_COLUMNS)
+
+
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every misnamed file, unreadable archive and invalid line, to be fixed before an import."""
+    source = archives.ZippedExports(_files(spark, folder))
+    unpacked = _unpacked(source, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
+    rejects = pieces.all_rejects(exports.catalog(source.listing()), unpacked, archives.readable(unpacked))
+    return rejects.select("file_path", "member_path", "line_no", "reason", "detail")
 
 
 def risk_report_from_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from zipped exports to one risk report per survey in ``output``, and read those back."""
     raw = RawTables(spark, folder)
-    files, categories = raw.read("export_files"), raw.read("answer_categories")
-    reports = scoring.score_exports(files, categories, output_folder(spark, output, "reports"), exports.EVERYTHING)
+    source, categories = archives.ZippedExports(raw.export_files()), raw.read("answer_categories")
+    output = output_folder(spark, output, "reports")
+    reports = scoring.score_exports(spark, source, categories, output, exports.EVERYTHING)
     return reports.select(*BY_UNIT, "unit_risk_score")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return RawTables(spark, folder).read("export_files")
+    return RawTables(spark, folder).export_files()
+
+
+def _unpacked(source: archives.ZippedExports, *formats: str) -> DataFrame:
+    wanted = exports.wanted_archives(exports.pair_archives(exports.catalog(source.listing())), *formats)
+    return staging.stage_table(source.pieces(wanted), "pieces")
 
 
-def _unpacked(spark: SparkSession, folder: str, path_column: str) -> DataFrame:
-    files = _files(spark, folder)
-    newest = exports.archives_of(files, exports.pair_archives(exports.catalog(files)), path_column)
-    return archives.readable(staging.stage_table(archives.unpack(newest), "pieces"))
+def _readable(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    return archives.readable(_unpacked(archives.ZippedExports(_files(spark, folder)), file_format))
 
 
 def _cells(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    unpacked = _unpacked(spark, folder, "tabular_path")
+    unpacked = _readable(spark, folder, exports.ANSWER_FORMAT)
     return pieces.answer_cells(unpacked.where(F.col("member_path").endswith(extension)))

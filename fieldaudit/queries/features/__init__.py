@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldaudit.functions.answers import MULTI_SELECT, SINGLE_SELECT, TEXT
 from fieldaudit.keys import SURVEY
@@ -97,7 +96,9 @@ def feature_pivot(
 ) -> DataFrame:
     """An item feature as a matrix: a row per roster row and interviewer, a column per question."""
     rows = [*BY_INTERVIEW, "roster_level", "responsible"]
-    return profiles.pivot_feature(inputs.items(spark, folder), feature, rows, "variable_name", variables, condition)
+    return profiles.pivot_feature(
+        inputs.items(spark, folder), feature, rows, "variable_name", variables, condition
+    )
 
 
 def pivot_column_pruning(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,9 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 def numeric_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric question's answers as ``value_num``."""
     raw = RawTables(spark, folder)
-    wide, questions = staging.in_parallel(spark, lambda: raw.wide, lambda: raw.questions(shared_options=False))
+    wide, questions = staging.in_parallel(
+        spark, lambda: raw.wide, lambda: raw.questions(shared_options=False)
+    )
     answers = microdata.prepare_answers(wide, questions, [NUMERIC])
     return answers.select(*ITEM, "value_num").where(F.col("value_num").isNotNull())
 

@@ -18,7 +18,9 @@ _DURATION = "answer_duration"
 
 def ecod_outliers(spark: SparkSession, folder: str, contamination: float = 0.1) -> DataFrame:
     """Numeric answers in the far tails of their question, and in which tail."""
-    flagged = inputs.per_question(inputs.numeric_answers(spark, folder), ecod.ecod_outliers, _VALUE, contamination)
+    flagged = inputs.per_question(
+        inputs.numeric_answers(spark, folder), ecod.ecod_outliers, _VALUE, contamination
+    )
     return flagged.select(*BY_ITEM, _VALUE, "ecod_score", "is_outlier", "is_lower", "is_upper")
 
 
@@ -26,13 +28,16 @@ def auto_threshold_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric answers whose tail score lies above a threshold found from the scores themselves."""
     scored = ecod.ecod_scores(staging.checkpoint(inputs.numeric_answers(spark, folder)), _VALUE, QUESTION)
     scaled = scaling.rescale(scored, "ecod_score", QUESTION, "scaled_score", top=1)
-    flagged = thresholds.flag_scores(scaled, "scaled_score", QUESTION, AUTO, ["interview__id", "roster_level"])
+    flagged = thresholds.flag_scores(
+        scaled, "scaled_score", QUESTION, AUTO, ["interview__id", "roster_level"]
+    )
     return flagged.select(*BY_ITEM, "scaled_score", "threshold", "is_outlier")
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric answers beyond the quartile fences, or below a second fence from the inliers."""
-    return inputs.per_question(inputs.numeric_answers(spark, folder), fences.two_pass_iqr_outliers, _VALUE).select(
+    flagged = inputs.per_question(inputs.numeric_answers(spark, folder), fences.two_pass_iqr_outliers, _VALUE)
+    return flagged.select(
         *BY_ITEM,
         _VALUE,
         "lower_fence",

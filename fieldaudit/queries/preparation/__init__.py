@@ -89,7 +89,9 @@ def paradata_prepared(spark: SparkSession, folder: str) -> DataFrame:
 def scalar_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to one-column questions as long rows."""
     raw = RawTables(spark, folder)
-    answers = microdata.type_single_cells(microdata.single_cells(raw.wide), raw.questions(shared_options=False))
+    answers = microdata.type_single_cells(
+        microdata.single_cells(raw.wide), raw.questions(shared_options=False)
+    )
     return answers.select(*_ANSWER, "node_type", "is_unanswered", "value_text", "value_num")
 
 
@@ -131,7 +133,8 @@ def prepared_tables_refresh(
     refresh_prepared_tables(RawTables(spark, folder, as_of=first_run), store)
     second_load = refresh_prepared_tables(RawTables(spark, folder), store)
     rows = staging.union(
-        rows.withColumn("table_name", F.lit(table.name)) for table, rows in zip(prepared.TABLES, store.tables())
+        rows.withColumn("table_name", F.lit(table.name))
+        for table, rows in zip(prepared.TABLES, store.tables())
     )
     counts = rows.groupBy("table_name", *VERSION).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("interview__id").alias("n_interviews")

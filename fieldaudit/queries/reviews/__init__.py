@@ -67,9 +67,17 @@ def review_outcome_model(
 ) -> DataFrame:
     """Each unit's probability of being fake, learnt from earlier verdicts. Logs the quality."""
     scores = Scores.of(inputs.fieldwork(spark, folder)).report()
-    units = staging.checkpoint(outcome_model.fake_probabilities(scores, _reviews(spark, folder), train_before))
+    units = staging.checkpoint(
+        outcome_model.fake_probabilities(scores, _reviews(spark, folder), train_before)
+    )
     for split in outcome_model.model_quality(units).collect():
-        logger.info("%s: AUC %s on %d fake and %d genuine units", split.data_split, split.auc, split.n_true, split.n_false)
+        logger.info(
+            "%s: AUC %s on %d fake and %d genuine units",
+            split.data_split,
+            split.auc,
+            split.n_true,
+            split.n_false,
+        )
     return units.select(*BY_UNIT, "data_split", "is_fake", "fake_probability")
 
 

@@ -32,7 +32,9 @@ def unit_risk_score_configured(spark: SparkSession, folder: str, output: str | N
     return risk.select(*BY_UNIT, "s__answer_changed", *_RISK)
 
 
-def unit_risk_score_auto_contamination(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def unit_risk_score_auto_contamination(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The risk with every detector's threshold found from the data."""
     risk = _scored(spark, folder, output, Settings(automatic_contamination=True))
     return risk.select(*BY_UNIT, "s__answer_duration_lower", "s__answer_duration_upper", *_RISK)

@@ -4,25 +4,29 @@ A ZIP file can't be split, so one task unpacks it. That task only decompresses:
 member into *pieces* of a few megabytes, and Spark then parses the pieces in parallel.
 """
 
+from __future__ import annotations
+
 import hashlib
 import io
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from typing import IO, Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldaudit.functions.cells import UNANSWERED_NUMBER
+from fieldaudit.functions.clock import moment
 from fieldaudit.operators import staging
-from fieldaudit.sources.exports import EVENT_FORMAT
+from fieldaudit.sources.exports import EVENT_FORMAT, read_export_folder
 
 # What a piece holds.
 EVENTS, ANSWERS, DOCUMENT = "events", "answers", "document"
@@ -54,15 +58,40 @@ PIECE_FIELDS = (
 )
 
 Record = dict[str, Any]
+Members = Iterator[tuple[str, IO[bytes]]]
+
+
+@dataclass(frozen=True)
+class ZippedExports:
+    """Rows like those of the ``export_files`` table, and a password for those that have none."""
+
+    files: DataFrame
+    password: str | None = field(default=None, repr=False)
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, password: str | None = None) -> ZippedExports:
+        """The archives under a folder that has one subfolder per survey."""
+        return cls(read_export_folder(spark, folder), password)
+
+    def listing(self) -> DataFrame:
+        """Each file's ``file_path`` and ``modified_at``. This reads no contents."""
+        return self.files.select("file_path", "modified_at")
+
+    def pieces(self, wanted: DataFrame) -> DataFrame:
+        """The pieces of the archives that :func:`fieldaudit.sources.exports.wanted_archives` lists."""
+        # A plain filter reaches the file listing, so a daily import doesn't read the old archives.
+        (oldest,) = wanted.agg(F.min("exported_at")).first()
+        recent = self.files.where(F.col("modified_at") >= moment(oldest) if oldest else F.lit(False))
+        return unpack(recent.join(wanted, "file_path"), self.password)
 
 
 def list_members(archives: DataFrame, password: str | None = None) -> DataFrame:
     """One row per member file with its size and SHA-256, or one row with the archive's ``error``."""
 
-    def describe(archive: Record, members: Iterator[tuple[str, IO[bytes]]]) -> list[Record]:
-        return [{"member_path": name, **_size_and_digest(stream)} for name, stream in members]
+    def describe(archive: Record) -> list[Record]:
+        return [{"member_path": name, **_size_and_digest(data)} for name, data in _open(archive, password)]
 
-    return _read_each(archives, describe, _MEMBER_FIELDS, password)
+    return _read_each(archives, describe, _MEMBER_FIELDS)
 
 
 def unpack(archives: DataFrame, password: str | None = None) -> DataFrame:
@@ -71,18 +100,28 @@ def unpack(archives: DataFrame, password: str | None = None) -> DataFrame:
     A piece of a tab file has whole lines in ``text``; one of a Stata file has ``rows`` of cells and
     ``is_number`` per column. Both have the ``header`` and the number of their ``first_row``. Damage
     may show only after some pieces, so pass the stored result through :func:`readable`.
+
+    The password travels inside the task, so it shows up in no plan and no stored table.
     """
+    return _read_each(archives, lambda archive: _pieces(archive, _open(archive, password)), PIECE_FIELDS)
+
+
+def unpack_members(members: DataFrame) -> DataFrame:
+    """As :func:`unpack`, for rows that each hold the ``file_bytes`` of one ``member_path``."""
+
+    def read(member: Record) -> Iterator[Record]:
+        return _pieces(member, _expand(member["member_path"], io.BytesIO(member["file_bytes"]), None))
+
+    return _read_each(members, read, PIECE_FIELDS)
 
-    def pieces(archive: Record, members: Iterator[tuple[str, IO[bytes]]]) -> Iterator[Record]:
-        for name, stream in members:
-            if content := _content_of(name, archive["file_format"]):
-                split = _READERS[name.rpartition(".")[2]]
-                for piece in split(stream):
-                    yield {"member_path": name, "content": content, **piece}
-            else:
-                _size_and_digest(stream)
 
-    return _read_each(archives, pieces, PIECE_FIELDS, password)
+def with_content(members: DataFrame) -> DataFrame:
+    """Add what each ``member_path`` holds in an export of its ``file_format``; null if nothing needed."""
+
+    def contents(names: pa.Array, formats: pa.Array) -> pa.Array:
+        return pa.array(map(_content_of, names.to_pylist(), formats.to_pylist()), pa.string())
+
+    return members.withColumn("content", F.arrow_udf(contents, "string")("member_path", "file_format"))
 
 
 def readable(pieces: DataFrame) -> DataFrame:
@@ -96,42 +135,58 @@ def rejected_archives(records: DataFrame) -> DataFrame:
     return failures.select("file_path", F.lit("unreadable").alias("reason"), F.col("error").alias("detail"))
 
 
-def _read_each(archives: DataFrame, read: Callable, fields: str, password: str | None) -> DataFrame:
-    """Replace each archive's bytes and password by the records that ``read`` makes of its members.
-
-    The shared password travels inside the task, so it shows up in no plan and no stored table.
-    """
-    tags = archives.drop("file_bytes", "zip_password").schema
-    schema = StructType([*tags, *StructType.fromDDL(fields)])
+def _read_each(files: DataFrame, read: Callable[[Record], Iterable[Record]], fields: str) -> DataFrame:
+    """Replace each file's bytes and password by the records that ``read`` makes of it."""
+    added = StructType.fromDDL(fields)
+    schema = StructType([*files.drop("file_bytes", "zip_password", *added.names).schema, *added])
     arrow_schema = to_arrow_schema(schema)
 
-    def records(archive: Record) -> Iterator[Record]:
-        key = archive["zip_password"] or password
+    def records(file: Record) -> Iterator[Record]:
         try:
-            yield from read(archive, _members(archive["file_bytes"], key.encode() if key else None))
+            yield from read(file)
         except _UNREADABLE as error:
             yield {"error": f"{type(error).__name__}: {error}"}
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in range(batch.num_rows):
-                (archive,) = batch.slice(place, 1).to_pylist()
-                for record in records(archive):
-                    yield pa.RecordBatch.from_pylist([archive | record], arrow_schema)
+                (file,) = batch.slice(place, 1).to_pylist()
+                for record in records(file):
+                    yield pa.RecordBatch.from_pylist([file | record], arrow_schema)
+
+    return files.mapInArrow(read_partition, schema)
+
 
-    return staging.spread(archives, ["file_path"]).mapInArrow(read_partition, schema)
+def _open(archive: Record, fallback_password: str | None) -> Members:
+    password = archive["zip_password"] or fallback_password
+    return _members(archive["file_bytes"], password.encode() if password else None)
 
 
-def _members(data: bytes, key: bytes | None, prefix: str = "") -> Iterator[tuple[str, IO[bytes]]]:
+def _members(data: bytes, key: bytes | None, prefix: str = "") -> Members:
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
         for entry in archive.infolist():
-            if entry.is_dir():
-                continue
-            with archive.open(entry, pwd=key) as stream:
-                if prefix + entry.filename == _NESTED_ARCHIVE:
-                    yield from _members(stream.read(), key, _NESTED_PREFIX)
-                else:
-                    yield prefix + entry.filename, stream
+            if not entry.is_dir():
+                with archive.open(entry, pwd=key) as stream:
+                    yield from _expand(prefix + entry.filename, stream, key)
+
+
+def _expand(name: str, stream: IO[bytes], key: bytes | None) -> Members:
+    """A member itself or, for the nested archive, the members inside it."""
+    if name == _NESTED_ARCHIVE:
+        yield from _members(stream.read(), key, _NESTED_PREFIX)
+    else:
+        yield name, stream
+
+
+def _pieces(export: Record, members: Members) -> Iterator[Record]:
+    """The pieces of an export's members. Those that aren't needed are only checked for damage."""
+    for name, stream in members:
+        if content := _content_of(name, export["file_format"]):
+            split = {"json": _whole_text, "tab": _tab_pieces, "dta": _stata_pieces}[name.rpartition(".")[2]]
+            for piece in split(stream):
+                yield {"member_path": name, "content": content, **piece}
+        else:
+            _size_and_digest(stream)
 
 
 def _size_and_digest(stream: IO[bytes]) -> Record:
@@ -201,6 +256,3 @@ def _stata_text(cell: Any) -> str:
     if isinstance(cell, pd.io.stata.StataMissingValue):
         return UNANSWERED_NUMBER if cell.string == ".a" else ""
     return np.format_float_positional(float(cell), trim="-")
-
-
-_READERS = {"json": _whole_text, "tab": _tab_pieces, "dta": _stata_pieces}

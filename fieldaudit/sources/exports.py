@@ -4,15 +4,15 @@ An export folder has one subfolder per survey, with files named
 ``<questionnaire>_<version>_<format>_<status>.zip``.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldaudit.folders import Folder
 from fieldaudit.keys import SURVEY, VERSION
 from fieldaudit.operators import groups, staging
-from fieldaudit.sources.folders import Folder
 
 ALL_VERSIONS = "all"
 EVENT_FORMAT = "Paradata"
@@ -88,7 +88,7 @@ def catalog(files: DataFrame) -> DataFrame:
         .when(~status.isin(*_STATUSES), "status")
     )
     number = version.try_cast("int")
-    parts: Mapping[str, Column] = {
+    parts = {
         "questionnaire": questionnaire,
         "version_number": number,
         "survey_version": F.concat_ws("_", questionnaire, number),
@@ -119,6 +119,7 @@ def pair_archives(cataloged: DataFrame) -> DataFrame:
         .agg(
             events["file_path"].alias("paradata_path"),
             answers["file_path"].alias("tabular_path"),
+            F.least(events["modified_at"], answers["modified_at"]).alias("exported_at"),
             F.count(F.lit(1)).alias("n_files"),
             (events.isNotNull() & answers.isNotNull()).alias("is_complete"),
         )
@@ -143,21 +144,30 @@ def choose_versions(cataloged: DataFrame, selection: Selection) -> DataFrame:
     return versions
 
 
-def archives_of(files: DataFrame, versions: DataFrame, *path_columns: str) -> DataFrame:
-    """The files that the versions name in these columns, tagged with survey, version and format."""
-    formats = {"paradata_path": EVENT_FORMAT, "tabular_path": ANSWER_FORMAT}
-    wanted = staging.union(
-        versions.select(*VERSION, F.col(column).alias("file_path"), F.lit(formats[column]).alias("file_format"))
-        for column in path_columns
-    )
-    return files.join(staging.lookup(wanted), "file_path")
+def wanted_archives(versions: DataFrame, *formats: str) -> DataFrame:
+    """The ``file_path`` of each version's archive of these formats, ready to be joined to files."""
+    columns = {EVENT_FORMAT: "paradata_path", ANSWER_FORMAT: "tabular_path"}
+    paths = [F.col(columns[name]).alias(name) for name in formats]
+    listed = versions.unpivot([*VERSION, "exported_at"], paths, "file_format", "file_path")
+    return staging.lookup(listed.dropna(subset="file_path"))
+
+
+def path_below(folder: Folder) -> Column:
+    """In a scan of a folder: the path of the row's file, relative to that folder."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder.qualified()) + 2))
+
+
+def modification_time() -> Column:
+    """In a scan of files: when the row's file was last changed, in UTC."""
+    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros("_metadata.file_modification_time")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
 
 
 def _as_export_files(files: DataFrame, folder: str) -> DataFrame:
-    root = Folder(files.sparkSession, folder).qualified()
     return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.expr("convert_timezone('UTC', modificationTime)").alias("modified_at"),
+        path_below(Folder(files.sparkSession, folder)).alias("file_path"),
+        modification_time().alias("modified_at"),
         F.lit(None).cast("string").alias("zip_password"),
         F.col("content").alias("file_bytes"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldaudit.functions import cells
 from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
-from fieldaudit.sources import archives, microdata
+from fieldaudit.sources import archives, exports, microdata
 from fieldaudit.sources.microdata import ID_ENDING, SUFFIX_MARK, SYSTEM_COLUMNS
 
 # The columns that an event log must have, in any order.
@@ -52,6 +52,12 @@ def rejected_answers(pieces: DataFrame) -> DataFrame:
     return lines.withColumns(_whereabouts()).withColumn("reason", F.lit("cells")).select(*_LINE)
 
 
+def all_rejects(cataloged: DataFrame, unpacked: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The invalid names, the unreadable archives, and the invalid lines of the ``parsed`` pieces."""
+    files = [exports.rejected_names(cataloged), archives.rejected_archives(unpacked)]
+    return staging.union([*files, rejected_events(parsed), rejected_answers(parsed)])
+
+
 def answer_cells(pieces: DataFrame) -> DataFrame:
     """One row per non-empty cell of the answer files, with ``is_number`` set for Stata numbers."""
     rows = _answer_rows(pieces, layout=_answer_columns()).withColumn("_at", F.explode("_layout"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldaudit.sources.folders import Folder
+from fieldaudit.folders import Folder
 from fieldaudit.sources.tables import check_schema
 
 LOAD = "load"

@@ -67,7 +67,7 @@ class EventLog(Store):
         """Add one batch of raw events. Repeats, within the batch or of earlier ones, are dropped."""
         arrived = staging.checkpoint(paradata.distinct())
         known = self._events_of(arrived)
-        unseen = arrived.join(known.select(*EVENT), EVENT, "left_anti")
+        unseen = staging.join_large(arrived, known.select(*EVENT), EVENT, "left_anti")
         if self._questions is not None:
             unseen = prepare_events(unseen, self._questions)
         with self.new_load("events") as load:

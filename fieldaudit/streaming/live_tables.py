@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions import clock
 from fieldaudit.keys import INTERVIEW, INTERVIEWER
+from fieldaudit.operators.staging import join_large
 from fieldaudit.plans import events as ev
 from fieldaudit.plans.units import interview_timing
 from fieldaudit.sources.store import LOAD, Store, Table, newest
@@ -35,7 +36,7 @@ class PerInterview:
         """Each interview's rows from the load that last changed it, which may be none."""
         latest = store.read(ARRIVALS).groupBy(*INTERVIEW).agg(F.max(LOAD).alias(LOAD))
         rows = store.read(self.table)
-        return rows.join(latest, [*INTERVIEW, LOAD], "left_semi").select(*rows.columns).drop(LOAD)
+        return join_large(rows, latest, [*INTERVIEW, LOAD], "left_semi").select(*rows.columns).drop(LOAD)
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ class HalfHourCounts:
             "n_answers": F.col("_answers") + F.coalesce("n_answers", F.lit(0)),
             "n_interviews": F.col("_interviews") + F.coalesce("n_interviews", F.lit(0)),
         }
-        store.write(self.table, load, increments.join(self.read(store), _HALF_HOUR, "left").withColumns(totals))
+        updated = join_large(increments, self.read(store), _HALF_HOUR, "left")
+        store.write(self.table, load, updated.withColumns(totals))
 
     def read(self, store: Store) -> DataFrame:
         """The current counts."""

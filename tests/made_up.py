@@ -22,7 +22,13 @@ from fieldaudit.sources.tables import SCHEMAS, RawTables
 
 def _question(kind: str, name: str, codes: Sequence[int] = (), **members) -> dict:
     answers = [{"AnswerValue": str(code)} for code in codes]
-    return {"$type": f"{kind}Question", "VariableName": name, "QuestionScope": 0, "Answers": answers, **members}
+    return {
+        "$type": f"{kind}Question",
+        "VariableName": name,
+        "QuestionScope": 0,
+        "Answers": answers,
+        **members,
+    }
 
 
 DOCUMENT = json.dumps(
@@ -84,12 +90,23 @@ def answers(*interviews: str) -> dict[str, pd.DataFrame]:
     home = {"consent": "1", "income": "1250.29", "water": "2", "note": "late", "sssys_irnd": "0.5"}
     home |= {"assets__1": "1", "assets__2": "0", "assets__3": "", "assets__n4": "2"}
     home |= {"names__0": " Zoë ", "names__1": "##N/A##", "names__2": "Bo", "heads__0": "-999999999"}
-    spot = {"Latitude": "-999999999", "Longitude": "9.5", "Accuracy": "", "Altitude": "12", "Timestamp": "soon"}
+    spot = {
+        "Latitude": "-999999999",
+        "Longitude": "9.5",
+        "Accuracy": "",
+        "Altitude": "12",
+        "Timestamp": "soon",
+    }
     home |= {f"spot__{part}": cell for part, cell in spot.items()}
-    people = [{"people__id": "1", "names": "Zoë", "age": "34"}, {"people__id": "2", "names": "Bo", "age": "-999999999"}]
+    people = [
+        {"people__id": "1", "names": "Zoë", "age": "34"},
+        {"people__id": "2", "names": "Bo", "age": "-999999999"},
+    ]
     return {
         "home": pd.DataFrame({"interview__id": interview} | home for interview in interviews),
-        "people": pd.DataFrame({"interview__id": interview} | row for interview in interviews for row in people),
+        "people": pd.DataFrame(
+            {"interview__id": interview} | row for interview in interviews for row in people
+        ),
     }
 
 
@@ -183,4 +200,9 @@ def _stata(cells: pd.DataFrame) -> bytes:
 
 def export_file(path: str, content: bytes, day: int = 1, password: str | None = None) -> dict:
     """One row of the ``export_files`` table."""
-    return {"file_path": path, "modified_at": datetime(2024, 5, day), "zip_password": password, "file_bytes": content}
+    return {
+        "file_path": path,
+        "modified_at": datetime(2024, 5, day),
+        "zip_password": password,
+        "file_bytes": content,
+    }

@@ -69,7 +69,9 @@ def test_pca_score_is_the_mahalanobis_distance_at_any_rank(spark, any_size):
     )
     df, by = groups.sized(to_spark(spark, rows), ["g"])
     for _, group in frame(pca_scores(df, list("abc"), by)).groupby("g"):
-        assert group.pca_score.to_numpy() == pytest.approx(brute_force.mahalanobis(group[list("abc")].to_numpy()))
+        assert group.pca_score.to_numpy() == pytest.approx(
+            brute_force.mahalanobis(group[list("abc")].to_numpy())
+        )
 
 
 def test_interviewer_weights_follow_their_pattern_scores(spark):
@@ -95,7 +97,9 @@ def assert_scores_are_flag_shares(result, score, items, verdicts, column):
 def test_decimals_are_scored_by_their_chains(spark):
     items = defined("item_digits", dirty_folder()).dropna(subset="first_decimal")
     verdicts = frame(outliers.decimal_cof_outliers(spark, dirty_folder()))
-    assessed = items.groupby(QUESTION).filter(lambda rows: len(rows) > 100 and rows.first_decimal.nunique() > 2)
+    assessed = items.groupby(QUESTION).filter(
+        lambda rows: len(rows) > 100 and rows.first_decimal.nunique() > 2
+    )
     assert verdicts.n_items.sum() == len(assessed)
     for _, question in assessed.merge(verdicts).groupby(QUESTION):
         _, factors = brute_force.cof(np.column_stack([question.first_decimal, np.zeros(len(question))]))
@@ -115,12 +119,19 @@ def test_jumps_are_flagged_by_their_own_scores(spark):
     result = scores.score_sequence_jump(spark, dirty_folder())
     assert_scores_are_flag_shares(result, "s__sequence_jump", items, verdicts, "sequence_jump")
     counts = frame(result).drop_duplicates("interview__id").set_index("interview__id")
-    for column, counted in {"n_items": items, "n_assessed": items.merge(verdicts[[*QUESTION, "sequence_jump"]])}.items():
-        assert (counts[column] == counted.groupby("interview__id").size().reindex(counts.index, fill_value=0)).all()
+    for column, counted in {
+        "n_items": items,
+        "n_assessed": items.merge(verdicts[[*QUESTION, "sequence_jump"]]),
+    }.items():
+        assert (
+            counts[column] == counted.groupby("interview__id").size().reindex(counts.index, fill_value=0)
+        ).all()
 
 
 def test_forest_anomalies_stay_within_their_contamination(spark):
     counted = outliers.interviewer_forest_anomalies(spark, dirty_folder())
-    questions = frame(counted.groupBy(*QUESTION).agg(F.sum("n_items").alias("n"), F.sum("n_anomalies").alias("odd")))
+    questions = frame(
+        counted.groupBy(*QUESTION).agg(F.sum("n_items").alias("n"), F.sum("n_anomalies").alias("odd"))
+    )
     assert questions.n.sum() == len(defined("item_digits", dirty_folder()))
     assert (questions.odd <= np.ceil(questions.n / 10)).all() and questions.odd.sum() > 0

@@ -12,12 +12,14 @@ import pytest
 from fieldaudit.jobs import importing
 from fieldaudit.queries import exports as queries
 from fieldaudit.sources import archives, exports, pieces
+from fieldaudit.sources.archives import ZippedExports
 from fieldaudit.sources.microdata import SYSTEM_COLUMNS, prepare_answers
 from fieldaudit.sources.paradata import prepare_events
 from fieldaudit.sources.prepared import VERSIONS, PreparedStore
+from fieldaudit.sources.unzipped import UnzippedExports
 from tests import made_up
 from tests.made_up import answer_archive, event_archive, export_file
-from tests.support import assert_same_rows, defined, dirty_folder
+from tests.support import assert_same_rows, configured, defined, dirty_folder
 
 # Made up for these tests; it opens nothing else.
 PASSWORD = "sésame-7"
@@ -26,7 +28,9 @@ PASSWORD = "sésame-7"
 def unzipped(content: bytes, password: str | None) -> dict[str, bytes]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = {name: archive.read(name, password and password.encode()) for name in archive.namelist()}
+            members = {
+                name: archive.read(name, password and password.encode()) for name in archive.namelist()
+            }
     except (zipfile.BadZipFile, RuntimeError):
         return {}
     nested = unzipped(members.pop("Questionnaire/content.zip", b""), None)
@@ -35,7 +39,9 @@ def unzipped(content: bytes, password: str | None) -> dict[str, bytes]:
 
 def tab_rows(content: bytes) -> list[tuple[int, dict[str, str]]]:
     header, *lines = (line.removesuffix("\r").split("\t") for line in content.decode("utf-8-sig").split("\n"))
-    return [(number, dict(zip(header, line))) for number, line in enumerate(lines, 1) if len(line) == len(header)]
+    return [
+        (number, dict(zip(header, line))) for number, line in enumerate(lines, 1) if len(line) == len(header)
+    ]
 
 
 def stata_rows(content: bytes) -> list[tuple[int, dict]]:
@@ -59,7 +65,10 @@ def versions() -> list:
 def test_members_match_plain_unzipping(spark, contents):
     expected = []
     for path in defined("export_catalog", dirty_folder()).query("reject_reason.isna()").file_path:
-        found = [(path, name, True, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents[path].items()]
+        found = [
+            (path, name, True, len(data), hashlib.sha256(data).hexdigest())
+            for name, data in contents[path].items()
+        ]
         expected += found or [(path, "", False, None, None)]
     result = queries.archive_members(spark, dirty_folder())
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
@@ -71,11 +80,16 @@ def test_event_lines_match_plain_parsing(spark, contents, versions):
         for _, row in tab_rows(contents.get(version.paradata_path, {}).get("paradata.tab", b"")):
             cells = {name: cell or None for name, cell in row.items()}
             try:
-                cells |= {"order": int(row["order"]), "timestamp_utc": datetime.fromisoformat(row["timestamp_utc"])}
+                cells |= {
+                    "order": int(row["order"]),
+                    "timestamp_utc": datetime.fromisoformat(row["timestamp_utc"]),
+                }
             except ValueError:
                 continue
             if cells["interview__id"] and cells["event"]:
-                expected.append((*version[:2], *(cells | {"role": cells["role"] and int(row["role"])}).values()))
+                expected.append(
+                    (*version[:2], *(cells | {"role": cells["role"] and int(row["role"])}).values())
+                )
     result = queries.archive_paradata(spark, dirty_folder())
     expected = pd.DataFrame(expected, columns=result.columns)
     assert_same_rows(result, expected)
@@ -96,7 +110,9 @@ def test_answer_cells_match_plain_parsing(spark, contents, versions, query, exte
         roster = ",".join(str(cell) for name, cell in kept.items() if name.endswith("__id"))
         for name, cell in kept.items():
             if cell != "" and not name.endswith("__id"):
-                yield name, row["interview__id"], roster, *((cell, None) if isinstance(cell, str) else (None, cell))
+                yield name, row["interview__id"], roster, *(
+                    (cell, None) if isinstance(cell, str) else (None, cell)
+                )
 
     result = query(spark, dirty_folder())
     expected = [
@@ -140,20 +156,57 @@ def test_import_gives_the_tables_that_raw_rows_give(spark, tmp_path, stata):
     rows = made_up.events("i1") + made_up.events("i2")
     exported = files(
         spark,
-        export_file("pilot/hh_1_Paradata_All.zip", made_up.encrypted("paradata.tab", made_up.event_log(rows * 2), PASSWORD)),
+        export_file(
+            "pilot/hh_1_Paradata_All.zip",
+            made_up.encrypted("paradata.tab", made_up.event_log(rows * 2), PASSWORD),
+        ),
         export_file("pilot/hh_1_Tabular_All.zip", answer_archive("i1", "i2", "i2", stata=stata)),
     )
     store = PreparedStore(spark, tmp_path / "store")
-    importing.import_exports(exported, None, store, password=PASSWORD)
+    importing.import_exports(ZippedExports(exported, PASSWORD), None, store)
     raw = made_up.raw_tables(spark, tmp_path / "raw", [row | {"received_at": None} for row in rows])
-    expected = (raw.nodes(), prepare_events(raw.paradata, raw.questions()), prepare_answers(raw.wide, raw.questions()))
+    expected = (
+        raw.nodes(), prepare_events(raw.paradata, raw.questions()), prepare_answers(raw.wide, raw.questions())
+    )
     for stored, direct in zip(store.tables(), expected):
         assert_same_rows(stored, direct.select(*stored.columns))
 
 
+def test_unzipped_exports_are_read_in_blocks_and_give_the_same_tables(spark, tmp_path):
+    log = made_up.event_log(made_up.events("i1") + made_up.events("i2"), ["torn on purpose"])
+    exported = {
+        "a+b é/hh_1_Paradata_All": made_up.zipped({"paradata.tab": log}),
+        "a+b é/hh_1_Tabular_All": answer_archive("i1", "i2"),
+        "c/hh_1_Paradata_All": event_archive("i3"),
+        "c/hh_1_STATA_All": answer_archive("i3", stata=True),
+    }
+    for name, content in exported.items():
+        zipfile.ZipFile(io.BytesIO(content)).extractall(tmp_path / "exports" / name)
+    zipped = files(spark, *(export_file(f"{name}.zip", content) for name, content in exported.items()))
+    from_archives, from_folders = (PreparedStore(spark, tmp_path / name) for name in ("first", "second"))
+    importing.import_exports(ZippedExports(zipped), None, from_archives)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        importing.import_exports(UnzippedExports(spark, str(tmp_path / "exports")), None, from_folders)
+    for found, expected in zip(from_folders.tables(), from_archives.tables()):
+        assert_same_rows(found, expected)
+    assert [row.line_no for row in from_folders.rejects().collect()] == [32]
+
+
+def test_rejects_account_for_every_event_line_that_is_left_out(spark, contents, versions):
+    rejects = queries.export_rejects(spark, dirty_folder())
+    logs = [contents.get(version.paradata_path, {}).get("paradata.tab") for version in versions]
+    lines = sum(len(log.splitlines()) - 1 for log in logs if log)
+    kept = queries.archive_paradata(spark, dirty_folder()).count()
+    assert rejects.where("member_path = 'paradata.tab'").count() == lines - kept > 0
+
+
 def test_bad_files_and_lines_are_set_aside(spark, tmp_path):
     # These lines and archives are corrupted on purpose.
-    torn = ["i1\t98\tAnswerSet", "i1\t?\tPaused\t\t\t2024-03-01T08:00:00\t\t", "i1\t99\tPaused\t\t\t2024-02-30T08:00:00\t\t"]
+    torn = [
+        "i1\t98\tAnswerSet",
+        "i1\t?\tPaused\t\t\t2024-03-01T08:00:00\t\t",
+        "i1\t99\tPaused\t\t\t2024-02-30T08:00:00\t\t",
+    ]
     logs = {
         "torn": made_up.zipped({"paradata.tab": made_up.event_log(made_up.events(), torn)}),
         "renamed": made_up.zipped({"paradata.tab": "id\tevent\ni1\tPaused"}),
@@ -165,7 +218,7 @@ def test_bad_files_and_lines_are_set_aside(spark, tmp_path):
     for survey, log in logs.items():
         exported += [export_file(f"{survey}/hh_1_Paradata_All.zip", log), pair(f"{survey}/hh_1", "i1")[1]]
     store = PreparedStore(spark, tmp_path)
-    loaded = importing.import_exports(files(spark, *exported), None, store).collect()
+    loaded = importing.import_exports(ZippedExports(files(spark, *exported)), None, store).collect()
     assert {row.survey_name: (row.status, row.event_rows, row.unanswered_rows) for row in loaded} == {
         "torn": ("loaded", 15, 2),
         "renamed": ("loaded", 0, 2),
@@ -210,7 +263,9 @@ def test_versions_are_reused_or_replaced_whole_and_a_stop_shows_nothing(spark, t
 
     def interviews() -> list[set]:
         _, events, answers = store.tables()
-        return [{(row.survey_name, row.interview__id) for row in rows.collect()} for rows in (events, answers)]
+        return [
+            {(row.survey_name, row.interview__id) for row in rows.collect()} for rows in (events, answers)
+        ]
 
     def stop_before_the_end(table, load, rows):
         if table is VERSIONS:
@@ -218,8 +273,8 @@ def test_versions_are_reused_or_replaced_whole_and_a_stop_shows_nothing(spark, t
         PreparedStore.write(store, table, load, rows)
 
     odd_name = "007 marché=%41*"
-    importing.import_exports(files(spark, *pair(f"{odd_name}/hh_1", "old")), None, store)
-    newer = files(spark, *pair(f"{odd_name}/hh_1", "new", day=2), *pair("b/hh_1", "other"))
+    importing.import_exports(ZippedExports(files(spark, *pair(f"{odd_name}/hh_1", "old"))), None, store)
+    newer = ZippedExports(files(spark, *pair(f"{odd_name}/hh_1", "new", day=2), *pair("b/hh_1", "other")))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(store, "write", stop_before_the_end)
         importing.import_exports(newer, None, store, reload=True)

@@ -30,7 +30,9 @@ def test_features(spark, raw, rows_per_task):
         work = Fieldwork.from_raw(raw, Settings(ALL_FEATURES, consent=Consent("consent", "1")))
         items = {row.variable_name: row for row in work.items.collect()}
         (unit,) = work.units.collect()
-    behaviour = {n: (i.answer_duration, i.answer_changed, i.sequence_jump, i.answer_hour) for n, i in items.items()}
+    behaviour = {
+        n: (i.answer_duration, i.answer_changed, i.sequence_jump, i.answer_hour) for n, i in items.items()
+    }
     assert behaviour == {
         "consent": (10, 0, None, 10.0),
         "income": (50, 1, 0, 10.0),
@@ -38,12 +40,18 @@ def test_features(spark, raw, rows_per_task):
         "age": (35, 0, 2, 11.0),
         "water": (25, 1, -3, 10.5),
     }
-    assert (items["income"].first_digit, items["income"].last_digit, items["income"].first_decimal) == (1, 0, 29)
-    assert (items["age"].comment_count, items["age"].comment_length, items["age"].comment_duration) == (1, 6, 20)
+    assert (
+        items["income"].first_digit, items["income"].last_digit, items["income"].first_decimal
+    ) == (1, 0, 29)
+    assert (
+        items["age"].comment_count, items["age"].comment_length, items["age"].comment_duration
+    ) == (1, 6, 20)
     assert (items["assets"].answer_selected, items["water"].answer_position) == (0.5, 0.5)
     assert items["consent"].answer_position is None
     assert (unit.total_duration, unit.total_elapse, unit.time_changed) == (165, 3020, -600)
-    assert (unit.pause_count, unit.pause_list, unit.number_answered, unit.days_from_start) == (1, [2880], 5, 0)
+    assert (
+        unit.pause_count, unit.pause_list, unit.number_answered, unit.days_from_start
+    ) == (1, [2880], 5, 0)
 
 
 def test_interview_scores(raw):
@@ -66,13 +74,18 @@ def test_three_kinds_of_missing_answer_stay_apart(raw):
     assert answers["names", ""].value_list == [" Zoë ", "Bo"]
     assert answers["assets", ""].value_list == ["1", "-4"]
     spot = answers["spot", ""]
-    assert (spot.latitude, spot.longitude, spot.accuracy, spot.altitude, spot.captured_at) == (None, 9.5, None, 12, None)
+    assert (
+        spot.latitude, spot.longitude, spot.accuracy, spot.altitude, spot.captured_at
+    ) == (None, 9.5, None, 12, None)
 
 
 def test_documents_of_any_depth_or_none(spark):
     deep = '{"Children": [' * 150 + '{"$type": "Leaf", "CategoriesId": "c"}' + "]}" * 150
     documents = {"plain": made_up.DOCUMENT, "deep": deep, "torn": made_up.DOCUMENT[:-9], "list": "[1]"}
-    rows = [{"survey_name": "s", "survey_version": name, "document_json": text} for name, text in documents.items()]
+    rows = [
+        {"survey_name": "s", "survey_version": name, "document_json": text}
+        for name, text in documents.items()
+    ]
     options = [{"categories_id": "c", "row_position": place, "option_code": 9 - place} for place in (2, 1)]
     flattened = flatten_documents(made_up.dataframe(spark, "questionnaires", rows))
     described = with_options(flattened, made_up.dataframe(spark, "answer_categories", options))

@@ -20,20 +20,31 @@ SUNDAY = datetime(2024, 3, 31, 23)
 def units(spark):
     """61 units on the last Sunday of March and one on the Monday after."""
     starts = [SUNDAY] * 61 + [SUNDAY + timedelta(hours=1)]
-    rows = [(f"i{n:02}", "s", ["ana", "ben"][n % 2], float(n // 2), *[start] * 3) for n, start in enumerate(starts)]
+    rows = [
+        (f"i{n:02}", "s", ["ana", "ben"][n % 2], float(n // 2), *[start] * 3)
+        for n, start in enumerate(starts)
+    ]
     times = ", ".join(f"{name} timestamp_ntz" for name in ("started_local", "started_utc", "received_at"))
     return spark.createDataFrame(rows, f"{' string, '.join(UNIT)} string, unit_risk_score double, {times}")
 
 
 @pytest.fixture(scope="module")
 def staff(spark):
-    rows = [{"responsible": "ben", "team": "north", "warned_at": SUNDAY + timedelta(hours=1)}, {"responsible": "Ana"}]
+    rows = [
+        {"responsible": "ben", "team": "north", "warned_at": SUNDAY + timedelta(hours=1)},
+        {"responsible": "Ana"},
+    ]
     return made_up.dataframe(spark, "field_staff", rows)
 
 
 def outcomes(spark, *rows):
     named = [
-        {"review_id": number, "interview__id": interview, "reviewed_at": datetime(2024, 4, day), "is_fake": verdict}
+        {
+            "review_id": number,
+            "interview__id": interview,
+            "reviewed_at": datetime(2024, 4, day),
+            "is_fake": verdict,
+        }
         for number, interview, day, verdict in rows
     ]
     return made_up.dataframe(spark, "review_outcomes", named)
@@ -62,15 +73,30 @@ def test_queue_takes_the_top_tenth_and_a_twentieth_of_the_rest(units, any_size):
 
 
 def test_agreement_uses_the_latest_conclusive_review(spark, units):
-    found = outcomes(spark, (1, "i10", 2, False), (2, "i10", 2, True), (3, "i10", 9, None), (4, "i02", 1, False), (5, "I04", 1, True))
+    found = outcomes(
+        spark,
+        (1, "i10", 2, False),
+        (2, "i10", 2, True),
+        (3, "i10", 9, None),
+        (4, "i02", 1, False),
+        (5, "I04", 1, True),
+    )
     (row,) = reviews.score_agreement(units.withColumnRenamed("unit_risk_score", "s__x"), found).collect()
     assert row == ("s", "s__x", 1, 1, 5.0, 1.0, 1.0)
 
 
 def test_backlog_ignores_the_order_and_repetition_of_merges(spark, tmp_path):
-    selections = [("a", "s", "top_risk"), ("a", "s", "none"), ("b", "s", "none"), ("c", "s", "none"), ("d", "s", "none")]
+    selections = [
+        ("a", "s", "top_risk"),
+        ("a", "s", "none"),
+        ("b", "s", "none"),
+        ("c", "s", "none"),
+        ("d", "s", "none"),
+    ]
     queue = spark.createDataFrame(selections, "interview__id string, survey_name string, selection string")
-    newer = outcomes(spark, (2, "b", 9, True), (2, "b", 9, True), (3, "c", 3, None), (4, "x", 3, True), (5, None, 3, True))
+    newer = outcomes(
+        spark, (2, "b", 9, True), (2, "b", 9, True), (3, "c", 3, None), (4, "x", 3, True), (5, None, 3, True)
+    )
     backlog = Backlog(spark, tmp_path)
     backlog.merge_reviews(newer)
     backlog.merge_queue(queue)
@@ -86,7 +112,11 @@ def test_backlog_ignores_the_order_and_repetition_of_merges(spark, tmp_path):
 
 
 def test_reports_survive_odd_names_and_are_replaced(spark, tmp_path):
-    rows = [("i1", "../é [*]", ' Doe, "J"\n', 0.125), ("i2", "007", "back\\slash ", 99.999), ("i3", "", "ana", 0.0)]
+    rows = [
+        ("i1", "../é [*]", ' Doe, "J"\n', 0.125),
+        ("i2", "007", "back\\slash ", 99.999),
+        ("i3", "", "ana", 0.0),
+    ]
     risk = spark.createDataFrame(rows, [*UNIT, "unit_risk_score"])
     reports.write_risk_reports(risk.unionByName(risk), str(tmp_path))
     paths = reports.write_risk_reports(risk, str(tmp_path))
@@ -104,7 +134,11 @@ def test_a_huge_survey_gets_consecutive_report_files(spark, units, tmp_path):
 
 
 def test_feature_report_leaves_out_the_scores_that_a_survey_lacks(spark, tmp_path):
-    rows = [("i1", "a", "ana", "v", 1.5, None), ("i2", "b", "ben", "v", None, 2.0), ("i3", "b", "ben", "v", 3.0, 4.0)]
+    rows = [
+        ("i1", "a", "ana", "v", 1.5, None),
+        ("i2", "b", "ben", "v", None, 2.0),
+        ("i3", "b", "ben", "v", 3.0, 4.0),
+    ]
     scores = spark.createDataFrame(rows, [*UNIT, "survey_version", "s__z", "s__y"])
     first, second = (pd.read_csv(path) for path in reports.write_feature_reports(scores, str(tmp_path)))
     keys = ["interview__id", "responsible", "survey_name", "survey_version"]

@@ -58,14 +58,18 @@ def test_report_holds_the_single_scores_unless_they_are_constant(folder, scores)
     for name in ("hour", "changed", "removed", "selected", "duration"):
         expected = defined(f"score_answer_{name}", folder)
         for score in expected.filter(like="s__"):
-            expected[score] = expected[score].where(expected.groupby("survey_name")[score].transform("nunique") > 1)
+            expected[score] = expected[score].where(
+                expected.groupby("survey_name")[score].transform("nunique") > 1
+            )
         assert_same_rows(report[expected.columns], expected, UNIT)
     assert report.s__gps.isna().any() and report.s__first_digit.notna().all()
 
 
 def test_isolation_agrees_with_an_independent_forest(scores):
     units = frame(scores.risk(Settings()))
-    for _, survey in units.groupby("survey_name").filter(lambda rows: len(rows) >= 100).groupby("survey_name"):
+    for _, survey in units.groupby("survey_name").filter(
+        lambda rows: len(rows) >= 100
+    ).groupby("survey_name"):
         own = survey.filter(like="s__").astype(float)
         standardized = ((own - own.mean()) / own.std(ddof=0)).fillna(0).to_numpy()
         ranks = [survey.isolation_score.rank(), pd.Series(brute_force.isolation_forest(standardized)).rank()]
@@ -84,7 +88,11 @@ def test_own_scores_take_part_unless_excluded(scores):
     extended = scores._replace(units=scores.units.withColumn("s__own", F.ascii("interview__id")))
     plain, excluded, included = (
         frame(run.risk(settings)).sort_values(UNIT).unit_risk_score.tolist()
-        for run, settings in [(scores, Settings()), (extended, Settings(excluded_scores=["s__own"])), (extended, Settings())]
+        for run, settings in [
+            (scores, Settings()),
+            (extended, Settings(excluded_scores=["s__own"])),
+            (extended, Settings()),
+        ]
     )
     assert plain == excluded != included
 
@@ -104,14 +112,18 @@ def test_outcome_model_predicts_later_verdicts_without_seeing_them(scores, outco
 def test_configured_run_scores_only_consenting_interviews(spark, folder):
     risk = frame(queries.unit_risk_score_configured(spark, folder))
     units = defined("unit_table", folder)
-    assert_same_rows(risk[UNIT], units[units.interview__id.isin(defined("consent_filter", folder).interview__id)][UNIT])
+    assert_same_rows(
+        risk[UNIT], units[units.interview__id.isin(defined("consent_filter", folder).interview__id)][UNIT]
+    )
     assert_risk_follows_from_its_factors(risk)
 
 
 def test_automatic_run_thresholds_durations_by_their_running_median(spark, folder):
     risk = frame(queries.unit_risk_score_auto_contamination(spark, folder))
     assert_risk_follows_from_its_factors(risk)
-    items = defined("item_feature_table", folder).sort_values(["interview__id", "roster_level"]).assign(is_fast=False)
+    items = defined("item_feature_table", folder).sort_values(
+        ["interview__id", "roster_level"]
+    ).assign(is_fast=False)
     for _, question in items.groupby(QUESTION):
         seconds = question.answer_duration
         if len(seconds) > 100 and seconds.nunique() >= 3:

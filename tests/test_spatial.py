@@ -45,7 +45,9 @@ def fixes() -> pd.DataFrame:
         np.array([[40, 9], [40 + 19.99 * METRE, 9], [41, 9], [41 + 20.01 * METRE, 9]]),
     ]
     rows = pd.DataFrame(np.vstack(spots), columns=["latitude", "longitude"]).assign(survey_name="main")
-    rows["accuracy"] = random.choice([np.nan, -3, 4, 12, 30, 5000], len(rows), p=[0.1, 0.1, 0.3, 0.3, 0.19, 0.01])
+    rows["accuracy"] = random.choice(
+        [np.nan, -3, 4, 12, 30, 5000], len(rows), p=[0.1, 0.1, 0.3, 0.3, 0.19, 0.01]
+    )
     rows = pd.concat([rows, rows[:1].assign(survey_name="other")], ignore_index=True)
     return rows.assign(interview__id=rows.index.astype(str), variable_name="gps", roster_level="")
 
@@ -95,7 +97,9 @@ def test_range_joins_match_all_pairs(spark, fixes, any_size, operator, column):
 
 
 def test_survey_size_chooses_the_detector(spark, fixes):
-    rows = frame(locations.with_local_outliers(locations.Points.of(to_spark(spark, fixes)), 0.11, lof_from=100))
+    rows = frame(
+        locations.with_local_outliers(locations.Points.of(to_spark(spark, fixes)), 0.11, lof_from=100)
+    )
     assert rows.is_zero.sum() == 2 and rows[rows.is_extreme].detector.isna().all()
     inside = rows[~rows.is_extreme & (rows.survey_name == "main")]
     assert set(inside.detector) == {"lof"}
@@ -119,7 +123,9 @@ def recorded() -> pd.DataFrame:
     return points
 
 
-@pytest.mark.parametrize("name", ["gps_proximity", "gps_too_close", "gps_lof", "gps_cof", "gps_local_outliers"])
+@pytest.mark.parametrize(
+    "name", ["gps_proximity", "gps_too_close", "gps_lof", "gps_cof", "gps_local_outliers"]
+)
 def test_location_query_matches_all_pairs(spark, recorded, name):
     result = getattr(queries, name)(spark, dirty_folder())
     expected = recorded[~recorded.is_extreme] if name in ("gps_lof", "gps_cof") else recorded

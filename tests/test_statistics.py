@@ -26,7 +26,9 @@ VALUES = {
 
 @pytest.fixture(scope="module")
 def values(spark):
-    rows = pd.concat(pd.DataFrame({"g": name, "v": v, "id": RANDOM.permutation(len(v))}) for name, v in VALUES.items())
+    rows = pd.concat(
+        pd.DataFrame({"g": name, "v": v, "id": RANDOM.permutation(len(v))}) for name, v in VALUES.items()
+    )
     return to_spark(spark, rows)
 
 
@@ -131,7 +133,12 @@ def test_scales_are_zero_without_spread(values, any_size):
 def test_winsorizing_eases_until_variation_is_left(values, any_size):
     results = {group.g.iloc[0]: group for group in apply(scaling.winsorize_adaptive, values)}
     limits = {name: group.limit_percent.iloc[0] for name, group in results.items()}
-    assert limits == dict.fromkeys(VALUES, 5) | {"mostly zero": 4, "nearly constant": 1, "constant": 0, "single": 0}
+    assert limits == dict.fromkeys(VALUES, 5) | {
+        "mostly zero": 4,
+        "nearly constant": 1,
+        "constant": 0,
+        "single": 0,
+    }
     hundred = results["one to hundred"]
     assert (hundred.winsorized == hundred.v.clip(6, 95)).all()
 
@@ -203,7 +210,11 @@ def test_digit_distance_compares_with_everyone_else(spark):
     df = spark.createDataFrame(rows, "g string, member string, digit int")
     distances = peers.digit_distances(peers.digit_counts(df, F.col("digit"), ["g", "member"]), ["g"])
     for row in distances.collect():
-        assert row.js_distance == {"apart": pytest.approx(np.sqrt(np.log(2))), "alike": 0, "short": None}[row.g]
+        assert row.js_distance == {
+            "apart": pytest.approx(np.sqrt(np.log(2))),
+            "alike": 0,
+            "short": None,
+        }[row.g]
 
 
 def test_consensus_clears_shared_and_partly_normal_values(spark):

@@ -48,7 +48,9 @@ def test_live_tables_follow_late_events_across_restarts(spark, tmp_path):
     final = {"consent": "1", "income": "1250.29", "assets": "1, -4", "age": "34", "water": "2"}
     assert answers(log) == {("i1", name): answer for name, answer in final.items()}
     assert live_tables.INTERVIEW_TIMING.read(log).collect() == [("pilot", "i1", 165, 3020, -600, 1, 1, 2880)]
-    activity = {f"{row.half_hour_start:%H:%M}": row[3:] for row in live_tables.ANSWER_ACTIVITY.read(log).collect()}
+    activity = {
+        f"{row.half_hour_start:%H:%M}": row[3:] for row in live_tables.ANSWER_ACTIVITY.read(log).collect()
+    }
     assert activity == {"10:00": (6, 2), "10:30": (3, 1), "13:00": (1, 1)}
     assert [row[3:] for row in daily_deliveries(log.events()).collect()] == [(17, 2, 0, 0)]
 
