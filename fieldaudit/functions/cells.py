@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 UNANSWERED_NUMBER = "-999999999"
 UNANSWERED_TEXT = "##N/A##"
 
-_NUMERAL = r"-?[0-9]+(\.[0-9]+)?"
+# More than 308 digits before the point would make a double infinite.
+_NUMERAL = r"-?0*[0-9]{1,308}(\.[0-9]+)?"
 _INTEGER = r"[+-]?[0-9]+"
 _WHOLE_SECOND = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?Z?)?"

@@ -16,6 +16,9 @@ from fieldaudit.sources.questionnaire import flatten_documents, question_lookup,
 
 logger = logging.getLogger(__name__)
 
+# A version of at most so many pieces, of a few megabytes each, is written by one task.
+_PIECES_PER_TASK = 16
+
 
 class ExportSource(Protocol):
     """Where exports come from: ``ZippedExports`` or ``UnzippedExports``."""
@@ -70,17 +73,17 @@ def load_versions(
     cataloged: DataFrame,
 ) -> None:
     """Replace the versions by what their unpacked archives hold, and record what was set aside."""
-    statuses = staging.lookup(_with_status(versions, unpacked))
-    usable = unpacked.join(statuses.where(F.col("status") == LOADED), VERSION, "left_semi")
+    statuses, counted = staging.checkpoint_measured(_with_status(versions, unpacked), most=F.max("pieces"))
+    are_small = (counted["most"] or 0) <= _PIECES_PER_TASK
+    loaded = staging.hint_by_size(statuses.where(F.col("status") == LOADED), counted["rows"])
+    usable = unpacked.join(loaded, VERSION, "left_semi")
 
     def store_tables() -> None:
         nodes = staging.checkpoint(with_options(flatten_documents(pieces.documents(usable)), categories))
         questions = question_lookup(nodes)
         events = pieces.events(usable).distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        answers = pieces.answers(usable, questions)
-        store.replace_versions(
-            load, statuses, PreparedTables(nodes, prepare_events(events, questions), answers)
-        )
+        tables = PreparedTables(nodes, prepare_events(events, questions), pieces.answers(usable, questions))
+        store.replace_versions(load, statuses, tables, are_small)
 
     def store_rejects() -> None:
         store.write(REJECTS, load, pieces.all_rejects(cataloged, unpacked, usable))
@@ -92,7 +95,9 @@ def load_versions(
 
 def _with_status(versions: DataFrame, unpacked: DataFrame) -> DataFrame:
     contents = unpacked.groupBy(*VERSION).agg(
-        F.count("error").alias("_errors"), F.collect_set("content").alias("_contents")
+        F.count(F.lit(1)).alias("pieces"),
+        F.count("error").alias("_errors"),
+        F.collect_set("content").alias("_contents"),
     )
     needed = (archives.EVENTS, archives.ANSWERS, archives.DOCUMENT)
     status = (
@@ -101,7 +106,7 @@ def _with_status(versions: DataFrame, unpacked: DataFrame) -> DataFrame:
         .when(F.array_size("_contents") == len(needed), LOADED)
         .otherwise("unsupported")
     )
-    return versions.join(contents, VERSION, "left").select(*VERSION, status.alias("status"))
+    return versions.join(contents, VERSION, "left").select(*VERSION, status.alias("status"), "pieces")
 
 
 def _log_counts(rows: DataFrame, kind: str, message: str) -> None:

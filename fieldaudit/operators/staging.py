@@ -38,12 +38,15 @@ def bound(df: DataFrame, setting: str) -> int:
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which all executors can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    context, named_folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir() or ""
+    if named_folder:
+        if not in_use.startswith(Folder(spark, named_folder).qualified() + "/"):
+            context.setCheckpointDir(named_folder)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fieldaudit-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldaudit-"))
     return context.getCheckpointDir()
 
 
@@ -108,7 +111,9 @@ def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
 
 def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition for a step that computes much on few bytes, which Spark would give one task."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    spark = df.sparkSession
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * spark.sparkContext.defaultParallelism
+    return df.repartition(int(tasks), *by)
 
 
 def cogroup(left: DataFrame, right: DataFrame, by: Sequence[str]) -> PandasCogroupedOps:

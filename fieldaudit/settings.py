@@ -98,6 +98,8 @@ class Settings:
     def __post_init__(self) -> None:
         _require_known(self.features, ALL_FEATURES, "feature")
         _require_known(self.contamination, DEFAULT_CONTAMINATION, "feature with a detector")
+        if misnamed := [name for name in self.excluded_scores if not name.startswith("s__")]:
+            raise SettingsError(f"not a score, whose names begin with s__: {', '.join(misnamed)}")
         for feature, level in self.contamination.items():
             if level != AUTO and not (isinstance(level, float) and 0 < level <= 0.5):
                 raise SettingsError(

@@ -88,11 +88,13 @@ class PreparedStore(Store):
 
         return PreparedTables(*staging.in_parallel(self.spark, *(partial(current_rows, t) for t in TABLES)))
 
-    def replace_versions(self, load: int, versions: DataFrame, rows: PreparedTables) -> None:
+    def replace_versions(
+        self, load: int, versions: DataFrame, rows: PreparedTables, are_small: bool = False
+    ) -> None:
         """Write new rows for the ``versions``, each with its ``status``, as part of a load."""
 
         def write(table: Table, table_rows: DataFrame) -> GroupedData:
-            self.write(table, load, table_rows)
+            self.write(table, load, table_rows, small_folders=are_small)
             return self.read(table, [load]).groupBy(*VERSION)
 
         writes = (partial(write, table, table_rows) for table, table_rows in zip(TABLES, rows))

@@ -96,7 +96,7 @@ def _walk_documents(documents: pa.Array) -> pa.Array:
 def _typed_nodes(document: str | None) -> Iterator[tuple[str, str]]:
     try:
         root = json.loads(document or "")
-    except ValueError:
+    except (ValueError, RecursionError):
         return
     pending = [(child, ()) for child in reversed(_take_children(root))]
     while pending:
@@ -104,7 +104,8 @@ def _typed_nodes(document: str | None) -> Iterator[tuple[str, str]]:
         inner = (*titles, str(node.get("Title") or ""))
         pending.extend((child, inner) for child in reversed(_take_children(node)))
         if "$type" in node:
-            yield _TITLE_SEPARATOR.join(titles).lstrip(_TITLE_SEPARATOR), json.dumps(node)
+            parents = _TITLE_SEPARATOR.join(titles).lstrip(_TITLE_SEPARATOR)
+            yield parents.encode(errors="replace").decode(), json.dumps(node)
 
 
 def _take_children(node: Any) -> list[dict[str, Any]]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldaudit.folders import Folder
+from fieldaudit.operators import staging
 from fieldaudit.sources.tables import check_schema
 
 LOAD = "load"
@@ -57,12 +58,16 @@ class Store:
         yield number
         self._folder.create_marker(f"_finished/{number:08}-{label}")
 
-    def write(self, table: Table, load: int, rows: DataFrame) -> None:
-        """Write a table's rows of one load."""
+    def write(self, table: Table, load: int, rows: DataFrame, small_folders: bool = False) -> None:
+        """Write a table's rows of one load.
+
+        Spark shares a large folder out among tasks, but would give many tiny ones to a single task.
+        A caller who knows that all are ``small_folders`` gets them written side by side.
+        """
         rows = rows.select(*check_schema(rows, table.schema, table.name))
-        if table.divided_by:
-            rows = rows.hint("rebalance", *table.divided_by)
-        rows.write.parquet(self._path(table, load), partitionBy=list(table.divided_by))
+        if folders := list(table.divided_by):
+            rows = staging.spread(rows, folders) if small_folders else rows.hint("rebalance", *folders)
+        rows.write.parquet(self._path(table, load), partitionBy=folders)
 
     def read(self, table: Table, loads: Collection[int] | None = None) -> DataFrame:
         """A table's rows with their ``load``, from the given loads or from all finished ones."""

@@ -16,7 +16,7 @@ from fieldaudit.sources.tables import SCHEMAS
 from fieldaudit.streaming.batches import start_batches
 
 RAW_EVENTS = Table("paradata", SCHEMAS["paradata"], divided_by=VERSION)
-# The interviews that got new events in each load.
+# The interviews that each load had events of.
 ARRIVALS = Table("arrivals", "interview__id string, survey_name string")
 
 
@@ -65,23 +65,17 @@ class EventLog(Store):
 
     def absorb(self, paradata: DataFrame) -> None:
         """Add one batch of raw events. Repeats, within the batch or of earlier ones, are dropped."""
-        arrived = staging.checkpoint(paradata.distinct())
-        known = self._events_of(arrived)
-        unseen = staging.join_large(arrived, known.select(*EVENT), EVENT, "left_anti")
+        interviews = staging.lookup(paradata.select(*INTERVIEW).distinct())
+        loads = loads_in(self.read(ARRIVALS).join(interviews, INTERVIEW, "left_semi"))
+        earlier = self.read(self._table, loads).drop(LOAD).join(interviews, INTERVIEW, "left_semi")
+        unseen = staging.join_large(paradata.dropDuplicates(EVENT), earlier, EVENT, "left_anti")
         if self._questions is not None:
             unseen = prepare_events(unseen, self._questions)
         with self.new_load("events") as load:
             self.write(self._table, load, unseen)
             fresh = self.read(self._table, [load]).drop(LOAD)
-            changed = staging.lookup(fresh.select(*INTERVIEW).distinct())
-            earlier = known.join(changed, INTERVIEW, "left_semi")
             staging.in_parallel(
                 self.spark,
-                partial(self.write, ARRIVALS, load, changed),
+                partial(self.write, ARRIVALS, load, interviews),
                 *(partial(table.update, self, load, earlier, fresh) for table in self._live_tables),
             )
-
-    def _events_of(self, arrived: DataFrame) -> DataFrame:
-        interviews = staging.lookup(arrived.select(*INTERVIEW).distinct())
-        loads = loads_in(self.read(ARRIVALS).join(interviews, INTERVIEW, "left_semi"))
-        return self.read(self._table, loads).drop(LOAD).join(interviews, INTERVIEW, "left_semi")

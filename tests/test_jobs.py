@@ -50,7 +50,7 @@ def test_settings_come_from_toml():
     assert levels == [0.12, "auto", 0.11]
 
 
-@pytest.mark.parametrize("text", ["speed = 1", "features.gsp = true", "contamination.gps = 11"])
+@pytest.mark.parametrize("text", ["speed = 1", "features.gsp = true", "contamination.gps = 11", "excluded_scores = ['gps']"])
 def test_wrong_settings_are_refused(text):
     with pytest.raises(SettingsError):
         Settings.from_toml(text)
