@@ -1,33 +1,15 @@
-"""Import zipped exports into the prepared tables."""
+"""Import exports into the stored prepared tables."""
 
-import logging
 import math
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
-from fieldaudit.sources import archives, exports, pieces
-from fieldaudit.sources.paradata import prepare_events
-from fieldaudit.sources.prepared import LOADED, REJECTS, PreparedStore, PreparedTables
-from fieldaudit.sources.questionnaire import flatten_documents, question_lookup, with_options
-
-logger = logging.getLogger(__name__)
-
-# A version of at most so many pieces, of a few megabytes each, is written by one task.
-_PIECES_PER_TASK = 16
-
-
-class ExportSource(Protocol):
-    """Where exports come from: ``ZippedExports`` or ``UnzippedExports``."""
-
-    def listing(self) -> DataFrame:
-        """Each export's ``file_path`` and ``modified_at``."""
-
-    def pieces(self, wanted: DataFrame) -> DataFrame:
-        """The contents of the wanted exports."""
+from fieldaudit.sources import exports
+from fieldaudit.sources.contents import ExportContents, ExportSource
+from fieldaudit.sources.prepared import LOADED, REJECTS, PreparedStore
 
 
 def import_exports(
@@ -55,60 +37,24 @@ def import_exports(
     loads = max(math.ceil(counted["rows"] / versions_per_load), 1)
     for turn in range(loads):
         versions = pending.where(F.pmod(F.xxhash64(*VERSION), F.lit(loads)) == turn)
-        complete = versions.where("is_complete")
-        wanted = exports.wanted_archives(complete, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
-        unpacked = staging.stage_table(source.pieces(wanted), "pieces")
+        contents = ExportContents.read(source, versions)
         with store.new_load("import") as load:
-            misnamed = cataloged if turn == 0 else cataloged.limit(0)
-            load_versions(store, load, versions, unpacked, categories, misnamed)
+            store_contents(store, load, contents, categories, cataloged if turn == 0 else cataloged.limit(0))
     return store.versions().join(chosen.select(*VERSION), VERSION, "left_semi")
 
 
-def load_versions(
+def store_contents(
     store: PreparedStore,
     load: int,
-    versions: DataFrame,
-    unpacked: DataFrame,
+    contents: ExportContents,
     categories: DataFrame | None,
     cataloged: DataFrame,
 ) -> None:
-    """Replace the versions by what their unpacked archives hold, and record what was set aside."""
-    statuses, counted = staging.checkpoint_measured(_with_status(versions, unpacked), most=F.max("pieces"))
-    are_small = (counted["most"] or 0) <= _PIECES_PER_TASK
-    loaded = staging.hint_by_size(statuses.where(F.col("status") == LOADED), counted["rows"])
-    usable = unpacked.join(loaded, VERSION, "left_semi")
-
-    def store_tables() -> None:
-        nodes = staging.checkpoint(with_options(flatten_documents(pieces.documents(usable)), categories))
-        questions = question_lookup(nodes)
-        events = pieces.events(usable).distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        tables = PreparedTables(nodes, prepare_events(events, questions), pieces.answers(usable, questions))
-        store.replace_versions(load, statuses, tables, are_small)
-
-    def store_rejects() -> None:
-        store.write(REJECTS, load, pieces.all_rejects(cataloged, unpacked, usable))
-        _log_counts(store.read(REJECTS, [load]), "reason", "set aside %d files or lines: %s")
-        _log_counts(statuses.where(F.col("status") != LOADED), "status", "skipped %d versions: %s")
-
-    staging.in_parallel(store.spark, store_tables, store_rejects)
-
-
-def _with_status(versions: DataFrame, unpacked: DataFrame) -> DataFrame:
-    contents = unpacked.groupBy(*VERSION).agg(
-        F.count(F.lit(1)).alias("pieces"),
-        F.count("error").alias("_errors"),
-        F.collect_set("content").alias("_contents"),
+    """Replace the versions by what their exports hold, and record what was set aside."""
+    staging.in_parallel(
+        store.spark,
+        lambda: store.replace_versions(
+            load, contents.statuses, contents.tables(categories), contents.are_small
+        ),
+        lambda: store.write(REJECTS, load, contents.rejects(cataloged)),
     )
-    needed = (archives.EVENTS, archives.ANSWERS, archives.DOCUMENT)
-    status = (
-        F.when(~F.col("is_complete"), "incomplete")
-        .when(F.col("_errors") > 0, "unreadable")
-        .when(F.array_size("_contents") == len(needed), LOADED)
-        .otherwise("unsupported")
-    )
-    return versions.join(contents, VERSION, "left").select(*VERSION, status.alias("status"), "pieces")
-
-
-def _log_counts(rows: DataFrame, kind: str, message: str) -> None:
-    for name, count in sorted(rows.groupBy(kind).count().collect()):
-        logger.warning(message, count, name)

@@ -110,7 +110,10 @@ def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
 
 
 def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partition for a step that computes much on few bytes, which Spark would give one task."""
+    """Partition for a step that computes much on few bytes, which Spark would give one task.
+
+    Checkpoint a frame first if it was last shuffled by the same columns, or Spark skips this.
+    """
     spark = df.sparkSession
     tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * spark.sparkContext.defaultParallelism
     return df.repartition(int(tasks), *by)

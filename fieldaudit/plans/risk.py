@@ -121,7 +121,7 @@ def isolation_risk(scores: DataFrame, surveys: Sequence[str], settings: Settings
     inputs = {f"_{n}": F.expr(f"coalesce(_{n} - try_divide(double(_sum_{n}), _count_{n}), 0)") for n in names}
     centred = _varying_scores(scores, surveys, names, **totals).withColumns(inputs).drop(*totals)
     key = ["interview__id", "responsible"]
-    isolated = isolation_forest(staging.checkpoint(centred), list(inputs), surveys, key, settings.seed)
+    isolated = isolation_forest(centred, list(inputs), surveys, key, settings.seed)
     isolated = staging.checkpoint(isolated.drop(*inputs))
     capped = scaling.cap_at_quantile(isolated, "isolation_score", surveys, "_capped")
     return scaling.rescale(capped, "_capped", surveys, "isolation_risk").drop("_capped")

@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import io
-import struct
 import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import IO, Any
@@ -29,7 +27,7 @@ from fieldaudit.operators import staging
 from fieldaudit.sources.exports import EVENT_FORMAT, read_export_folder
 
 # What a piece holds.
-EVENTS, ANSWERS, DOCUMENT = "events", "answers", "document"
+EVENTS, ANSWERS, DOCUMENT = CONTENTS = ("events", "answers", "document")
 
 # The members of an export, and the name prefixes of tables that hold no answers.
 _EVENT_MEMBER = "paradata.tab"
@@ -40,16 +38,6 @@ _NOT_ANSWERS = ("interview__", "assignment__", "paradata.tab")
 
 _PIECE_CHARACTERS = 4 << 20
 _PIECE_CELLS = 250_000
-# What zipfile and pandas raise for damaged bytes, wrong passwords and unsupported encryption.
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    struct.error,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 
 _MEMBER_FIELDS = "member_path string, size_bytes bigint, content_sha256 string, error string"
 PIECE_FIELDS = (
@@ -144,7 +132,10 @@ def _read_each(files: DataFrame, read: Callable[[Record], Iterable[Record]], fie
     def records(file: Record) -> Iterator[Record]:
         try:
             yield from read(file)
-        except _UNREADABLE as error:
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damaged bytes make the ZIP and Stata decoders fail in many undocumented ways.
             yield {"error": f"{type(error).__name__}: {error}"}
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

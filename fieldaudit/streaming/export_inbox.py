@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldaudit.jobs.importing import load_versions
+from fieldaudit.jobs.importing import store_contents
 from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
 from fieldaudit.sources import archives, exports
+from fieldaudit.sources.contents import ExportContents
 from fieldaudit.sources.prepared import PreparedStore
 from fieldaudit.sources.store import LOAD, Table, loads_in
 from fieldaudit.streaming.batches import start_batches
@@ -53,7 +54,8 @@ class ExportInbox(PreparedStore):
             self.write(ARCHIVES, load, arrivals)
             self.write(PIECES, load, unpacked)
             pieces = self.read(PIECES, loads_in(current)).join(current, ["file_path", LOAD], "left_semi")
-            load_versions(self, load, exports.pair_archives(current), pieces, self._categories, cataloged)
+            contents = ExportContents.of(exports.pair_archives(current), pieces)
+            store_contents(self, load, contents, self._categories, cataloged)
 
     def _archives_of_changed_versions(self, cataloged: DataFrame, load: int) -> DataFrame:
         """The newest archive of each format, for the versions where that is a new arrival."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions import clock
 from fieldaudit.keys import INTERVIEW, INTERVIEWER
-from fieldaudit.operators.staging import join_large
+from fieldaudit.operators.staging import checkpoint, join_large, lookup
 from fieldaudit.plans import events as ev
 from fieldaudit.plans.units import interview_timing
 from fieldaudit.sources.store import LOAD, Store, Table, newest
@@ -51,7 +51,7 @@ class HalfHourCounts:
         events = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
             earlier.withColumn("is_fresh", F.lit(False))
         )
-        increments = (
+        increments = checkpoint(
             _answers_by_half_hour(events)
             .groupBy(*_HALF_HOUR, "interview__id")
             .agg(F.count_if(is_fresh).alias("_answers"), F.bool_and(is_fresh).alias("_is_first"))
@@ -63,7 +63,8 @@ class HalfHourCounts:
             "n_answers": F.col("_answers") + F.coalesce("n_answers", F.lit(0)),
             "n_interviews": F.col("_interviews") + F.coalesce("n_interviews", F.lit(0)),
         }
-        updated = join_large(increments, self.read(store), _HALF_HOUR, "left")
+        touched = store.read(self.table).join(lookup(increments.select(*_HALF_HOUR)), _HALF_HOUR, "left_semi")
+        updated = join_large(increments, newest(touched, _HALF_HOUR), _HALF_HOUR, "left")
         store.write(self.table, load, updated.withColumns(totals))
 
     def read(self, store: Store) -> DataFrame:

@@ -50,7 +50,9 @@ def test_settings_come_from_toml():
     assert levels == [0.12, "auto", 0.11]
 
 
-@pytest.mark.parametrize("text", ["speed = 1", "features.gsp = true", "contamination.gps = 11", "excluded_scores = ['gps']"])
+@pytest.mark.parametrize(
+    "text", ["speed = 1", "features.gsp = true", "contamination.gps = 11", "excluded_scores = ['gps']"]
+)
 def test_wrong_settings_are_refused(text):
     with pytest.raises(SettingsError):
         Settings.from_toml(text)
@@ -79,6 +81,8 @@ def test_export_folder_becomes_reports(spark, tmp_path, monkeypatch):
     risk, features = (pd.read_csv(path) for path in sorted(folders["output"].glob("*/*.csv")))
     assert risk.to_numpy().tolist() == [["i1", "ana", 0], ["i2", "ana", 0], ["i3", "ana", 100]]
     assert features.s__number_answered.tolist() == [5, 5, 2]
+    skipped = pd.concat(map(pd.read_csv, max(folders["output"].glob("_skipped/*")).glob("*.csv")))
+    assert skipped[["file_path", "reason"]].to_numpy().tolist() == [["unfinished/hh_1", "incomplete version"]]
 
 
 def test_refresh_replaces_only_the_versions_with_new_events(spark, tmp_path, tables):
