@@ -15,42 +15,41 @@ from pyspark.sql import functions as F
 from fieldaudit.operators import groups, staging
 
 SLICE = "_slice"
-# Numbered slices are dealt out by hash, and smaller ones even out better.
-_SLICES_PER_TASK = 16
+# Slices are dealt out to tasks by hash, which only evens out when each core gets several.
+_SLICES_PER_CORE = 4
 
 Order = Sequence[str | Column]
 
 
 def slices_needed(df: DataFrame, by: Sequence[str], rows: int) -> int:
     """Into how many ranges a frame of so many rows must be cut; 1 when all groups are small."""
-    limit = staging.bound(df, staging.ROWS_PER_TASK)
-    if rows <= limit or _large_groups(df, by).isEmpty():
+    if rows <= staging.bound(df, staging.ROWS_PER_TASK) or _large_groups(df, by).isEmpty():
         return 1
-    return max(math.ceil(rows / limit), df.sparkSession.sparkContext.defaultParallelism)
+    return _slices_for(df, rows)
 
 
 def slice_by_range(df: DataFrame, by: Sequence[str], order: Order, slices: int) -> DataFrame:
     """Cut the frame into ranges of about equal size. Rows that tie in the order stay together."""
     if slices == 1:
         return df
-    # The ranges come from a sample, so they are fixed before anything reads them twice.
-    ranges = df.repartitionByRange(slices, *by, *order)
-    return staging.checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return staging.checkpoint(_with_ranges(df, by, order, slices))
 
 
-def slice_by_number(df: DataFrame, by: Sequence[str], number: str) -> DataFrame:
-    """Cut the large groups into slices, along an integer that only copies of a row share.
+def slice_large_groups(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Cut only the large groups into slices, in a frame whose repeated rows mean nothing.
 
     Their copies are folded first, before any shuffle; often that alone makes them small.
     """
-    large, counted = staging.checkpoint_measured(_large_groups(df, by))
+    large, counted = staging.checkpoint_measured(_large_groups(df, by), total=F.sum("count"))
     if not counted["rows"]:
         return df
     large = staging.hint_by_size(large, counted["rows"])
-    folded = staging.stage_table(df.join(large, list(by), "left_semi").distinct(), "large-groups")
-    if not _large_groups(folded, by).isEmpty():
-        width = max(staging.bound(df, staging.ROWS_PER_TASK) // _SLICES_PER_TASK, 1)
-        folded = folded.withColumn(SLICE, F.floor(F.col(number) / width))
+    distinct = df.join(large, list(by), "left_semi").distinct()
+    folded = staging.stage_table(
+        _with_ranges(distinct, by, order, _slices_for(df, counted["total"])), "large"
+    )
+    if _large_groups(folded, by).isEmpty():
+        folded = folded.drop(SLICE)
     return staging.union([df.join(large, list(by), "left_anti"), folded])
 
 
@@ -124,6 +123,16 @@ def with_previous(
     return staging.attach(within, carries, part).withColumns(nearest).drop("_carried")
 
 
+def _slices_for(df: DataFrame, rows: int) -> int:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows / staging.bound(df, staging.ROWS_PER_TASK)), cores * _SLICES_PER_CORE)
+
+
+def _with_ranges(df: DataFrame, by: Sequence[str], order: Order, slices: int) -> DataFrame:
+    """The ranges come from a sample, so the result must be stored before anything reads it twice."""
+    return df.repartitionByRange(slices, *by, *order).withColumn(SLICE, F.spark_partition_id())
+
+
 def _large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.groupBy(*by).count().where(F.col("count") > staging.bound(df, staging.ROWS_PER_TASK))
 

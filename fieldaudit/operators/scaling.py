@@ -11,7 +11,7 @@ from fieldaudit.operators.histogram import Histogram, order_statistic, with_quan
 
 # Box-Cox powers are searched from -5 to 5, on grids of 41 powers with these steps.
 _LARGEST_POWER = 5.0
-_POWER_STEPS = (0.25, 0.0125, 0.000625)
+_POWER_STEPS = (1 / 4, 1 / 64, 1 / 1024)
 _POWERS_EACH_SIDE = 20
 
 

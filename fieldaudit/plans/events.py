@@ -30,19 +30,22 @@ CUT_OFF_EVENTS = ("RejectedBySupervisor", "OpenedBySupervisor", "RejectedByHQ",
 CLOCK_CHANGE_SECONDS = 180
 
 
-def interviewing_events(events: DataFrame) -> DataFrame:
+def interviewing_events(events: DataFrame, only: Column | None = None) -> DataFrame:
     """The interviewer's events before a supervisor or headquarters first stepped in, each once.
 
     What happens after that cut-off is correction on request, and says nothing about the interview.
+    ``only`` filters the result, but before the shuffle, where Spark couldn't move a later filter.
     """
-    events = ordered.slice_by_number(events, ["interview__id"], "event_order")
     order, is_cut_off = F.col("event_order"), is_named(*CUT_OFF_EVENTS)
+    is_wanted = (F.col("role") == INTERVIEWER_ROLE) & (F.lit(True) if only is None else only)
+    events = ordered.slice_large_groups(
+        events.where(is_wanted | is_cut_off), ["interview__id"], ["event_order"]
+    )
     earlier = {"_order": order, "_cut_off": F.when(is_cut_off, order)}
     is_first_copy = ~order.eqNullSafe(F.col("_order"))
-    is_before_cut_off = F.col("_cut_off").isNull() & ~is_cut_off
     return (
         ordered.with_previous(events, INTERVIEW, "event_order", earlier)
-        .where(is_first_copy & is_before_cut_off & (F.col("role") == INTERVIEWER_ROLE))
+        .where(is_first_copy & F.col("_cut_off").isNull() & ~is_cut_off)
         .drop(*earlier)
     )
 

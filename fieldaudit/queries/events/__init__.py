@@ -44,13 +44,13 @@ def active_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The last answer that an interviewer set for each item, and in which local half hour."""
-    last = ev.last_answers(inputs.events(spark, folder))
+    last = ev.last_answers(inputs.events(spark, folder, ev.ANSWER_SET))
     return last.select(*BY_ITEM, "event_order", "responsible", "answer", "answer_hour")
 
 
 def answer_sequence_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """For each last answer, the one before it and how many questions lie between the two."""
-    last = ev.last_answers(inputs.events(spark, folder))
+    last = ev.last_answers(inputs.events(spark, folder, ev.ANSWER_SET))
     return ev.with_jumps(last, "variable_name", "answer", "roster_level").selectExpr(
         *BY_ITEM,
         "previous.variable_name AS previous_variable",
@@ -62,13 +62,13 @@ def answer_sequence_jumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How often each item's answer was set, and how often that altered it."""
-    answers = ev.with_revisions(inputs.events(spark, folder).where(ev.is_answer()))
+    answers = ev.with_revisions(inputs.events(spark, folder, ev.ANSWER_SET).where(ev.is_answer()))
     return _per_item(answers, "times_set", "answer_changed")
 
 
 def answer_removals(spark: SparkSession, folder: str) -> DataFrame:
     """How many answers each interviewer deleted, per interview and question."""
-    removals = items.answer_removals(inputs.events(spark, folder))
+    removals = items.answer_removals(inputs.events(spark, folder, ev.ANSWER_REMOVED))
     return removals.select(*BY_UNIT, "variable_name", "answer_removed")
 
 
@@ -79,7 +79,7 @@ def item_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The number and the total length of the comments on each item that has any."""
-    comments = inputs.events(spark, folder).where(ev.is_named(ev.COMMENT_SET))
+    comments = inputs.events(spark, folder, ev.COMMENT_SET)
     return _per_item(comments, "comment_count", "comment_length")
 
 

@@ -96,9 +96,8 @@ def feature_pivot(
 ) -> DataFrame:
     """An item feature as a matrix: a row per roster row and interviewer, a column per question."""
     rows = [*BY_INTERVIEW, "roster_level", "responsible"]
-    return profiles.pivot_feature(
-        inputs.items(spark, folder), feature, rows, "variable_name", variables, condition
-    )
+    table = inputs.items(spark, folder, *inputs.node_types_with(feature))
+    return profiles.pivot_feature(table, feature, rows, "variable_name", variables, condition)
 
 
 def pivot_column_pruning(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldaudit.functions.answers import MULTI_SELECT, NUMERIC, SINGLE_SELECT
 from fieldaudit.keys import ITEM, QUESTION
 from fieldaudit.operators import groups, staging
-from fieldaudit.plans.events import interviewing_events
+from fieldaudit.plans import events as ev
 from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.items import item_table, with_content_features
 from fieldaudit.settings import Settings
@@ -30,15 +30,18 @@ _NODE_TYPE = {
     "first_decimal": NUMERIC,
     "first_digit": NUMERIC,
     "multi_option_question": MULTI_SELECT,
+    "numeric_response": NUMERIC,
     "single_question": SINGLE_SELECT,
 }
 
 
-def events(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared interviewing events."""
+def events(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The prepared interviewing events of these names, or all."""
     raw = RawTables(spark, folder)
     interviewing, questions = staging.in_parallel(
-        spark, lambda: interviewing_events(raw.paradata), lambda: raw.questions(shared_options=False)
+        spark,
+        lambda: ev.interviewing_events(raw.paradata, ev.is_named(*names) if names else None),
+        lambda: raw.questions(shared_options=False),
     )
     return prepare_events(interviewing, questions)
 
@@ -64,17 +67,26 @@ def fieldwork(spark: SparkSession, folder: str, settings: Settings = Settings())
     return Fieldwork.from_raw(RawTables(spark, folder), settings)
 
 
+def node_types_with(feature: str) -> list[str]:
+    """The question types that alone can have an item feature; none if any type can."""
+    return [_NODE_TYPE[feature]] if feature in _NODE_TYPE else []
+
+
 def one_feature(spark: SparkSession, folder: str, feature: str) -> Fieldwork:
     """The inputs of a run that scores one feature, with only the answers that can have it."""
-    node_types = [_NODE_TYPE[feature]] if feature in _NODE_TYPE else []
-    return Fieldwork.from_raw(RawTables(spark, folder), Settings([feature]), node_types)
+    return Fieldwork.from_raw(RawTables(spark, folder), Settings([feature]), node_types_with(feature))
 
 
 def items(spark: SparkSession, folder: str, *node_types: str) -> DataFrame:
     """The items of these question types, or of all, with the features of their answers."""
-    work = Fieldwork.from_raw(RawTables(spark, folder), node_types=node_types)
-    relevant = work.events.where(F.col("node_type").isin(*node_types)) if node_types else work.events
-    return with_content_features(item_table(work.answers, relevant), work.questions)
+    raw = RawTables(spark, folder)
+    questions, paradata, wide = staging.in_parallel(
+        spark, raw.questions, lambda: raw.paradata, lambda: raw.wide
+    )
+    is_of_type = F.col("node_type").isin(*node_types) if node_types else F.lit(True)
+    answered = ev.interviewing_events(prepare_events(paradata, questions), ev.is_answer() & is_of_type)
+    table = item_table(microdata.prepare_answers(wide, questions, node_types), answered)
+    return with_content_features(table, questions)
 
 
 def numeric_items(spark: SparkSession, folder: str) -> DataFrame:

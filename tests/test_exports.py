@@ -235,6 +235,10 @@ def test_bad_files_and_lines_are_set_aside(spark, tmp_path):
         ("locked", None, "unreadable"),
         ("cut", None, "unreadable"),
         ("lonely", None, "extension"),
+        ("locked", None, "unreadable version"),
+        ("cut", None, "unreadable version"),
+        ("empty", None, "unsupported version"),
+        ("lonely", None, "incomplete version"),
     }
 
 
@@ -267,10 +271,10 @@ def test_versions_are_reused_or_replaced_whole_and_a_stop_shows_nothing(spark, t
             {(row.survey_name, row.interview__id) for row in rows.collect()} for rows in (events, answers)
         ]
 
-    def stop_before_the_end(table, load, rows):
+    def stop_before_the_end(table, load, rows, **options):
         if table is VERSIONS:
             raise InterruptedError
-        PreparedStore.write(store, table, load, rows)
+        PreparedStore.write(store, table, load, rows, **options)
 
     odd_name = "007 marché=%41*"
     importing.import_exports(ZippedExports(files(spark, *pair(f"{odd_name}/hh_1", "old"))), None, store)
