@@ -5,6 +5,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def schema_of(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    """A task's result schema: some columns of its input, and new ones written as DDL."""
+    return StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
 def floats(table: pa.Table, column: str) -> np.ndarray:

@@ -70,4 +70,4 @@ def ecod_outliers(
 
 def _onto_rows(df: DataFrame, value: str, by: Sequence[str], bins: DataFrame, **flags: Column) -> DataFrame:
     columns = staging.named(**{value: F.col("value")}, ecod_score=F.col("score"), **flags)
-    return staging.attach(df, bins.select(*by, *columns), [*by, value])
+    return staging.attach(df, bins.select(*by, *columns), [value, *by])

@@ -3,10 +3,9 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldaudit.operators import staging
-from fieldaudit.operators.arrow import floats
+from fieldaudit.operators.arrow import floats, schema_of
 from fieldaudit.operators.histogram import Histogram
 
 _EPSILON = 1e-10
@@ -30,7 +29,7 @@ def isolation_scores(
         return bins.append_column("score", pa.array(scores))
 
     bins = staging.checkpoint(histogram.bins.select(*histogram.by, "value", "weight"))
-    schema = bins.withColumn("score", F.lit(0.0)).schema
+    schema = schema_of(bins, bins.columns, "score double")
     return staging.spread(bins, histogram.by).groupBy(*histogram.by).applyInArrow(score_group, schema)
 
 

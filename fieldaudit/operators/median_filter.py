@@ -10,12 +10,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from fieldaudit.operators import ordered, staging
-from fieldaudit.operators.arrow import floats, with_group_key
+from fieldaudit.operators.arrow import floats, schema_of, with_group_key
 
 _LEVELS_PER_PASS = 64
 _PLACES_PER_BLOCK = 32_768
@@ -57,7 +56,7 @@ def _search_in_tasks(scores: DataFrame, by: Sequence[str], order: Sequence[str])
         threshold = _bisect(values, group["_width"][0].as_py())
         return with_group_key(group, by, {"threshold": [threshold]})
 
-    schema = scores.select(*by).schema.add("threshold", DoubleType())
+    schema = schema_of(scores, by, "threshold double")
     rows = scores.select(*by, *order, "_score", "_width")
     return rows.groupBy(*by).applyInArrow(search, schema)
 
@@ -115,7 +114,7 @@ def _try_levels(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, "_block", "_width", F.posexplode(tally("_step", "_score", "_low", "_high"))
     ).select(*by, "_block", "_width", F.col("pos").alias("_level"), "col.*")
     so_far = Window.partitionBy(*by, "_level").orderBy("_block")
-    inside: Column = F.sum("net").over(so_far) - F.col("net") + F.col("peak")
+    inside = F.sum("net").over(so_far) - F.col("net") + F.col("peak")
     levels = (
         tallies.withColumn("_majority", 2 * inside > F.col("_width"))
         .groupBy(*by, "_level")

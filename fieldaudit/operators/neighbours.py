@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldaudit.operators import staging, tiles
-from fieldaudit.operators.arrow import matrix
+from fieldaudit.operators.arrow import matrix, schema_of
 from fieldaudit.operators.histogram import Histogram
 
 NEIGHBOURS = 20
 _AXES = ["x", "y"]
 _EPSILON = 1e-10
-_NEAREST = "array<struct<distance: double, x: double, y: double>>"
+_NEAREST = "nearest array<struct<distance: double, x: double, y: double>>"
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class Neighbourhoods:
         """Search each place's own tile, and then the tiles that its k-th distance there reaches."""
         place = [*by, *_AXES, "weight"]
         tiling = tiles.Tiling.of(places.select(*place), by, _AXES, root=F.lit(0))
-        schema = tiling.places.withColumn("nearest", F.lit(None).cast(_NEAREST)).schema
         copied = tiling.places.columns
+        schema = schema_of(tiling.places, copied, _NEAREST)
 
         def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
             hosts = hosts.sort_by([(axis, "ascending") for axis in _AXES])
@@ -50,7 +50,7 @@ class Neighbourhoods:
         found = tiling.meet_at_home(search, schema)
         if len(tiling.levels) > 1:
             found = staging.checkpoint(found)
-            abroad = tiling.meet(_visits(found, tiling, k), search, schema)
+            abroad = tiling.meet(staging.checkpoint(_visits(found, tiling, k)), search, schema)
             merged = F.sort_array(F.flatten(F.collect_list("nearest")))
             found = found.unionByName(abroad).groupBy(*place).agg(merged.alias("nearest"))
         # The nearest point of all is the place's own.
@@ -73,7 +73,7 @@ class Neighbourhoods:
         densities = staging.checkpoint(
             self._per_place(near, near, "k_distance").agg((1 / (mean_reach + _EPSILON)).alias("_density"))
         )
-        near = near.join(staging.hint_by_size(densities.drop("weight"), self.size), [*self.by, *_AXES])
+        near = near.join(staging.hint_by_size(densities.drop("weight"), self.size), [*_AXES, *self.by])
         return self._per_place(near, densities, "_density").agg(
             F.max("k_distance").alias("k_distance"), (F.avg("_theirs") / F.max("_density")).alias("score")
         )
@@ -99,7 +99,7 @@ class Neighbourhoods:
         edges = near.withColumn("_edge", F.explode_outer("neighbours")).selectExpr(
             "*", "_edge.x AS _x", "_edge.y AS _y"
         )
-        linked = edges.join(staging.hint_by_size(theirs, self.size), [*self.by, "_x", "_y"], "left")
+        linked = edges.join(staging.hint_by_size(theirs, self.size), ["_x", "_y", *self.by], "left")
         return linked.groupBy(*self.by, *_AXES, "weight")
 
 

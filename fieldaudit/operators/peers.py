@@ -106,4 +106,4 @@ def clear_by_consensus(
         .where(F.col("_reporters") < F.col("_members") * exact_share(share))
         .select(*by, value, F.lit(True).alias("is_flagged"))
     )
-    return staging.attach(df, standing, [*by, value]).fillna(False, "is_flagged")
+    return staging.attach(df, standing, [value, *by]).fillna(False, "is_flagged")

@@ -23,7 +23,7 @@ _REACH_BAND = 16.0
 
 def count_within_reach(points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add the number of other points no farther than the two points' positive ``reach`` together."""
-    place = [*by, *_AXES_AND_REACH]
+    place = [*_AXES_AND_REACH, *by]
     places = points.groupBy(*place).agg(F.count(F.lit(1)).alias("weight"))
     tiling = tiles.Tiling.of(places, by, _AXES_AND_REACH, root=F.floor(F.log(_REACH_BAND, "reach")))
     schema = places.schema
@@ -35,7 +35,7 @@ def count_within_reach(points: DataFrame, by: Sequence[str], name: str) -> DataF
 
     found = tiling.meet_at_home(weigh, schema)
     if tiling.levels:
-        visits = _visits(tiling)
+        visits = staging.checkpoint(_visits(tiling))
         compared = tiling.meet(visits.dropna(subset="tile"), weigh, schema)
         found = staging.union([found, compared, visits.where(F.col("tile").isNull())])
         found = found.groupBy(*place).agg(F.sum("weight").alias("weight"))
@@ -109,6 +109,18 @@ def _weight_in_reach(queries: np.ndarray, places: np.ndarray, weights: np.ndarra
         )
         is_covered = farthest <= reach.min() + reaches[touched]
         edge = touched[~is_covered]
-        in_reach = tiles.distances(block, positions[edge]) <= reach[:, None] + reaches[edge]
-        totals[rows] = weights[touched[is_covered]].sum() + in_reach @ weights[edge]
+        origin = np.append(block[0], 0)
+        in_reach = _in_reach(queries[rows] - origin, places[edge] - origin)
+        totals[rows] = weights[touched[is_covered]].sum() + np.einsum("qp,p->q", in_reach, weights[edge])
     return totals
+
+
+def _in_reach(queries: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the squared distance is at most the squared sum of reaches, as one matrix product.
+
+    Multiplying out is only precise near the origin, so the queries must lie there.
+    """
+    signs = np.append(np.ones(len(_AXES)), -1)
+    extended = np.column_stack([places, -(places * places) @ signs / 2])
+    margins = np.column_stack([queries, np.ones(len(queries))]) @ extended.T
+    return margins >= ((queries * queries) @ signs / 2)[:, None]

@@ -97,7 +97,10 @@ def hint_by_size(facts: DataFrame, rows: int) -> DataFrame:
 
 
 def attach(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every row the facts of its group, or nulls if there are none."""
+    """Give every row the facts of its group, or nulls if there are none.
+
+    Name the most varied column first: a merge join sorts fastest on that.
+    """
     return df.join(lookup(facts), list(by), "left")
 
 

@@ -8,7 +8,7 @@ dropping the boxes that it can't reach, and then meets each remaining tile insid
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,11 @@ from pyspark.sql.types import StructType
 from fieldaudit.functions.geo import norm
 from fieldaudit.operators import staging
 
+# A crowded tile is cut into 2, 4, 8 or 16 parts at approximate quantiles, with room for their error.
 _FAN_OUT = 16
+_CUT_ACCURACY = 1000
+_HEADROOM = 1.1
+# Within a task, at most so many visitors are compared with their candidates at once.
 _BLOCK_SIZE = 96
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -114,7 +118,7 @@ def compact_blocks(points: np.ndarray) -> Iterator[np.ndarray]:
             pending.extend(np.array_split(rows[points[rows, widest].argsort()], 2))
 
 
-def lengths(offsets: Sequence[np.ndarray] | Iterator[np.ndarray]) -> np.ndarray:
+def lengths(offsets: Iterable[np.ndarray]) -> np.ndarray:
     """Euclidean lengths from one array of offsets per axis."""
     return np.sqrt(sum(offset * offset for offset in offsets))
 
@@ -137,7 +141,7 @@ def _split(
     sides = (
         f"struct(high_{a} - low_{a} AS width, {i} AS _axis, high_{a} AS _top)" for i, a in enumerate(axes)
     )
-    parts = F.least(F.pow(2, F.ceil(F.log2(1.1 * F.col("size") / capacity))), F.lit(_FAN_OUT))
+    parts = F.least(F.pow(2, F.ceil(F.log2(_HEADROOM * F.col("size") / capacity))), F.lit(_FAN_OUT))
     plans = crowded.withColumn("_widest", F.expr(f"array_max(array({', '.join(sides)}))")).select(
         *tile, "_widest._axis", "_widest._top", (_FAN_OUT / parts).alias("_stride")
     )
@@ -146,7 +150,7 @@ def _split(
     quantiles = (
         places.join(staging.lookup(plans), tile)
         .groupBy(*plans.columns)
-        .agg(F.percentile_approx(position, fractions, 1000).alias("_cuts"))
+        .agg(F.percentile_approx(position, fractions, _CUT_ACCURACY).alias("_cuts"))
     )
     cuts = quantiles.withColumn("_cuts", F.expr("filter(_cuts, (cut, i) -> (i + 1) % _stride = 0)"))
     # The topmost places pass every cut, so a tile splits even when all its quantiles lie there.

@@ -112,15 +112,15 @@ class CheckRun:
             min_distinct=self._each(lambda c: c.min_distinct),
         )
 
-        def judge(detector: str) -> DataFrame:
+        def detect(detector: str) -> DataFrame:
             checks = [check for check in self.checks if check.detector == detector]
             bins = histogram.where(self._any(lambda c: c in checks))
             tolerance = thresholds.RATIO_TOLERANCE if detector == "cof" else 0.0
             is_outlier = thresholds.exceeds(F.col("score"), F.col("threshold"), tolerance)
-            judged = self._with_thresholds(self._score(bins, detector), histogram.by, checks)
-            return judged.withColumn("is_outlier", is_outlier)
+            compared = self._with_thresholds(self._score(bins, detector), histogram.by, checks)
+            return compared.withColumn("is_outlier", is_outlier)
 
-        steps = (partial(judge, detector) for detector in sorted({c.detector for c in self.checks}))
+        steps = (partial(detect, detector) for detector in sorted({c.detector for c in self.checks}))
         return staging.union(staging.in_parallel(histogram.bins.sparkSession, *steps))
 
     def add_scores(self, units: DataFrame, **counts: Column) -> DataFrame:
@@ -153,15 +153,15 @@ class CheckRun:
         is_automatic = F.col("feature").isin(automatic)
         if automatic or not groups.are_small(by):
             scored = staging.checkpoint(scored)
-        judged = []
+        compared = []
         if shares:
             preset = scored.where(~is_automatic)
-            judged.append(thresholds.with_threshold(preset, "score", by, _by_feature(shares), "weight"))
+            compared.append(thresholds.with_threshold(preset, "score", by, _by_feature(shares), "weight"))
         if automatic:
-            rows = staging.attach(self._observations.where(is_automatic), scored, [*GROUP, "value"])
+            rows = staging.attach(self._observations.where(is_automatic), scored, ["value", *GROUP])
             found = largest_running_median(rows, "score", GROUP, ROW_ORDER)
-            judged.append(staging.attach(scored.where(is_automatic), found, GROUP))
-        return staging.union(judged)
+            compared.append(staging.attach(scored.where(is_automatic), found, GROUP))
+        return staging.union(compared)
 
     def _rules(self) -> DataFrame:
         """Per survey and question, a ``<feature>_rule``: the normal range and any listed outliers."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,15 +33,13 @@ class Fieldwork:
     settings: Settings
 
     @classmethod
-    def from_raw(
-        cls, raw: RawTables, settings: Settings = Settings(), node_types: Collection[str] = ()
-    ) -> Fieldwork:
-        """Start from the raw tables, with the answers of all question types or of the given ones."""
+    def from_raw(cls, raw: RawTables, settings: Settings = Settings()) -> Fieldwork:
+        """Start from the raw event log and the wide answer tables."""
         questions, interviewing, wide = staging.in_parallel(
             raw.spark, raw.questions, lambda: ev.interviewing_events(raw.paradata), lambda: raw.wide
         )
         events = prepare_events(interviewing, questions)
-        return cls(questions, events, prepare_answers(wide, questions, node_types), settings)
+        return cls(questions, events, prepare_answers(wide, questions), settings)
 
     @classmethod
     def from_prepared(cls, prepared: PreparedTables, settings: Settings = Settings()) -> Fieldwork:

@@ -47,6 +47,15 @@ def behaviour_columns(settings: Settings) -> list[str]:
     return [column for feature, column in _BEHAVIOUR_COLUMN.items() if settings.uses(feature)]
 
 
+def feature_columns(settings: Settings) -> list[str]:
+    """All columns of :func:`item_features`, for the features that are switched on."""
+    content = (
+        name for feature, names in _CONTENT_COLUMNS.items() if settings.uses(feature) for name in names
+    )
+    always = [*ITEM, "responsible", "node_type", "is_unanswered", "value_num"]
+    return [*always, *behaviour_columns(settings), *content]
+
+
 def item_totals(events: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per item that the events touch, with the named totals of its events."""
     on_items = events.where(F.col("variable_name").isNotNull())
@@ -103,14 +112,9 @@ def item_features(
     long_answers: DataFrame, trail: DataFrame, questions: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row per item, with the columns of the features that are switched on."""
-    behaviour = ["responsible", *behaviour_columns(settings)]
-    content = [
-        name for feature, names in _CONTENT_COLUMNS.items() if settings.uses(feature) for name in names
-    ]
-    last = trail.where("is_last").select(*ITEM, *behaviour).fillna("", "responsible")
-    return with_content_features(_join_items(long_answers, last), questions).select(
-        *ITEM, "node_type", "is_unanswered", "value_num", *behaviour, *content
-    )
+    last = trail.where("is_last").select(*ITEM, "responsible", *behaviour_columns(settings))
+    items = _join_items(long_answers, last.fillna("", "responsible"))
+    return with_content_features(items, questions).select(*feature_columns(settings))
 
 
 def _join_items(long_answers: DataFrame, last_answers: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def outlier_factors(points: Points, detector: str) -> DataFrame:
     """The points that aren't extreme, scored by ``cof`` or ``lof`` on ``x`` and ``y`` alone."""
     inside = staging.checkpoint(with_extremes(points).where(~F.col("is_extreme")))
     scores = _FACTORS[detector](_neighbourhoods(inside, SURVEY))
-    return staging.attach(inside, scores, [*SURVEY, "x", "y"])
+    return staging.attach(inside, scores, ["x", "y", *SURVEY])
 
 
 def with_local_outliers(
@@ -101,7 +101,7 @@ def with_local_outliers(
         return rows.withColumns({"local_score": F.lit(None).cast("double"), "is_outlier": F.lit(False)})
 
     near = _neighbourhoods(rows.where(is_inside), [*SURVEY, "detector"])
-    place = [*near.by, "x", "y"]
+    place = ["x", "y", *near.by]
     steps = (partial(_FACTORS[name], near.where(detector == name)) for name in names)
     scores = staging.union(staging.in_parallel(rows.sparkSession, *steps))
     scored = staging.attach(rows, scores.select(*place, F.col("score").alias("local_score")), place)

@@ -4,6 +4,7 @@ The split is by time, as in use: the model learns from the verdicts reached befo
 tested on the later ones.
 """
 
+import logging
 import math
 from datetime import datetime
 
@@ -18,6 +19,8 @@ from fieldaudit.operators import separation, staging
 from fieldaudit.plans.reviews import with_verdicts
 from fieldaudit.plans.risk import score_names
 
+logger = logging.getLogger(__name__)
+
 # No score is negative, so a tree can set the missing ones apart.
 _MISSING = -1.0
 
@@ -60,3 +63,11 @@ def model_quality(probabilities: DataFrame) -> DataFrame:
     """The area under the ROC curve on the training rows and on the test rows."""
     verified = probabilities.dropna(subset="is_fake")
     return separation.area_under_curve(verified, "fake_probability", "is_fake", ["data_split"])
+
+
+def report_quality(probabilities: DataFrame, folder: str) -> None:
+    """Log the :func:`model_quality` and write it to a new folder as CSV."""
+    quality = staging.checkpoint(model_quality(probabilities))
+    quality.write.csv(folder, header=True)
+    for row in quality.collect():
+        logger.info("%s: AUC %s on %d fake, %d genuine", row.data_split, row.auc, row.n_true, row.n_false)

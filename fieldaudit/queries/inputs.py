@@ -11,7 +11,8 @@ from fieldaudit.keys import ITEM, QUESTION
 from fieldaudit.operators import groups, staging
 from fieldaudit.plans import events as ev
 from fieldaudit.plans.fieldwork import Fieldwork
-from fieldaudit.plans.items import item_table, with_content_features
+from fieldaudit.plans.items import feature_columns, item_table, with_content_features
+from fieldaudit.plans.units import unit_table
 from fieldaudit.settings import Settings
 from fieldaudit.sources import microdata
 from fieldaudit.sources.paradata import prepare_events
@@ -72,9 +73,24 @@ def node_types_with(feature: str) -> list[str]:
     return [_NODE_TYPE[feature]] if feature in _NODE_TYPE else []
 
 
-def one_feature(spark: SparkSession, folder: str, feature: str) -> Fieldwork:
-    """The inputs of a run that scores one feature, with only the answers that can have it."""
-    return Fieldwork.from_raw(RawTables(spark, folder), Settings([feature]), node_types_with(feature))
+def items_with(spark: SparkSession, folder: str, feature: str) -> DataFrame:
+    """The items that can have a feature, with it."""
+    if node_types := node_types_with(feature):
+        return items(spark, folder, *node_types).select(*feature_columns(Settings([feature])))
+    return fieldwork(spark, folder, Settings([feature])).item_features()
+
+
+def items_and_units(spark: SparkSession, folder: str, feature: str) -> list[DataFrame]:
+    """:func:`items_with` a feature, computed once, and all units."""
+    if not node_types_with(feature):
+        work = fieldwork(spark, folder, Settings([feature]))
+        return [work.items, unit_table(work.trail)]
+    # Few events belong to one question type, so two light passes beat one that keeps them all.
+    return staging.in_parallel(
+        spark,
+        lambda: staging.checkpoint(items_with(spark, folder, feature)),
+        lambda: staging.checkpoint(unit_table(events(spark, folder))),
+    )
 
 
 def items(spark: SparkSession, folder: str, *node_types: str) -> DataFrame:

@@ -10,7 +10,7 @@ from fieldaudit.plans.checks import CheckRun
 from fieldaudit.queries import inputs
 from fieldaudit.queries.events import item_durations
 from fieldaudit.queries.inputs import BY_INTERVIEW, BY_ITEM
-from fieldaudit.settings import AUTO
+from fieldaudit.settings import AUTO, Settings
 
 _VALUE = "value_num"
 _DURATION = "answer_duration"
@@ -104,8 +104,7 @@ def sequence_jump_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many answers and interviews the duration check would flag at each of eight levels."""
-    work = inputs.one_feature(spark, folder, _DURATION)
-    return anomalies.contamination_sweep(work.item_features(), _DURATION).select(
+    return anomalies.contamination_sweep(inputs.items_with(spark, folder, _DURATION), _DURATION).select(
         *QUESTION,
         "contamination_percent",
         "n_items",
@@ -122,8 +121,8 @@ def _durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, folder: str, feature: str, score: str) -> DataFrame:
-    work = inputs.one_feature(spark, folder, feature)
-    return CheckRun({"items": work.item_features()}, work.settings).verdicts().select(
+    run = CheckRun({"items": inputs.items_with(spark, folder, feature)}, Settings([feature]))
+    return run.verdicts().select(
         "survey_name",
         F.col("question").alias("variable_name"),
         F.col("value").cast("int").alias(feature),

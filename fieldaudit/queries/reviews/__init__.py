@@ -1,6 +1,5 @@
 """Queries that put the risk to work: monitoring, choosing what to verify, and learning from it."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from fieldaudit.queries.inputs import BY_UNIT, output_folder
 from fieldaudit.settings import Settings
 from fieldaudit.sources.tables import RawTables
 
-logger = logging.getLogger(__name__)
-
 
 def risk_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The mean risk of each interviewer and each team, per week and per month."""
@@ -63,21 +60,17 @@ def score_review_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_outcome_model(
-    spark: SparkSession, folder: str, train_before: datetime = datetime(2024, 4, 15)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    train_before: datetime = datetime(2024, 4, 15),
 ) -> DataFrame:
-    """Each unit's probability of being fake, learnt from earlier verdicts. Logs the quality."""
+    """Each unit's probability of being fake, from earlier verdicts. The quality goes to ``output``."""
     scores = Scores.of(inputs.fieldwork(spark, folder)).report()
     units = staging.checkpoint(
         outcome_model.fake_probabilities(scores, _reviews(spark, folder), train_before)
     )
-    for split in outcome_model.model_quality(units).collect():
-        logger.info(
-            "%s: AUC %s on %d fake and %d genuine units",
-            split.data_split,
-            split.auc,
-            split.n_true,
-            split.n_false,
-        )
+    outcome_model.report_quality(units, output_folder(spark, output, "model-quality"))
     return units.select(*BY_UNIT, "data_split", "is_fake", "fake_probability")
 
 

@@ -120,13 +120,12 @@ def interviewer_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _item_check(spark: SparkSession, folder: str, feature: str, **counts: Column) -> DataFrame:
-    work = inputs.one_feature(spark, folder, feature)
-    scored = CheckRun({"items": work.items}, work.settings).add_scores(unit_table(work.trail), **counts)
+    items, units = inputs.items_and_units(spark, folder, feature)
+    scored = CheckRun({"items": items}, Settings([feature])).add_scores(units, **counts)
     return scored.select(*BY_UNIT, *counts, *risk.score_names(scored))
 
 
 def _pattern(spark: SparkSession, folder: str, pattern: str, counted: str) -> DataFrame:
-    work = inputs.one_feature(spark, folder, pattern)
-    score = interviewers.pattern_score(work.items, pattern)
-    scored = interviewers.for_all_interviewers(unit_table(work.trail), [score])
+    items, units = inputs.items_and_units(spark, folder, pattern)
+    scored = interviewers.for_all_interviewers(units, [interviewers.pattern_score(items, pattern)])
     return scored.withColumnRenamed("n_counted", counted)

@@ -58,7 +58,7 @@ class ExportContents:
 
     @classmethod
     def of(cls, versions: DataFrame, unpacked: DataFrame) -> ExportContents:
-        """Judge the versions by pieces that are stored already."""
+        """Sort the versions by pieces that are stored already."""
         found = unpacked.groupBy(*VERSION).agg(
             F.count(F.lit(1)).alias("pieces"),
             F.count("error").alias("errors"),

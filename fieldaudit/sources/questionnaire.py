@@ -105,9 +105,12 @@ def _typed_nodes(document: str | None) -> Iterator[tuple[str, str]]:
         pending.extend((child, inner) for child in reversed(_take_children(node)))
         if "$type" in node:
             parents = _TITLE_SEPARATOR.join(titles).lstrip(_TITLE_SEPARATOR)
+            # JSON can spell half of a surrogate pair, which is no valid text for Arrow.
             yield parents.encode(errors="replace").decode(), json.dumps(node)
 
 
 def _take_children(node: Any) -> list[dict[str, Any]]:
     children = node.pop("Children", None) if isinstance(node, dict) else None
-    return [child for child in children if isinstance(child, dict)] if isinstance(children, list) else []
+    if not isinstance(children, list):
+        return []
+    return [child for child in children if isinstance(child, dict)]

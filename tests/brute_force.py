@@ -137,6 +137,13 @@ def box_cox_fit(shifted: np.ndarray, power: float) -> float:
     return -logs.mean() - np.log(powered.var()) / 2
 
 
+def auc(scores, labels) -> float:
+    """The share of all pairs of a true and a false row that the true one wins; ties count half."""
+    scores, labels = np.asarray(scores, dtype=float), np.asarray(labels, dtype=bool)
+    margins = scores[labels][:, None] - scores[~labels]
+    return (np.sign(margins).mean() + 1) / 2 if margins.size else np.nan
+
+
 def rescaled(values):
     """Values on a scale from 0 to 100; 0 if they are all equal."""
     return (values - values.min()) / ((values.max() - values.min()) or 1) * 100

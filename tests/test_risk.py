@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from fieldaudit import Settings
 from fieldaudit.keys import QUESTION, UNIT
+from fieldaudit.operators import staging
 from fieldaudit.plans import outcome_model, reviews
+from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.risk import Scores
 from fieldaudit.queries import inputs
+from fieldaudit.queries import reviews as review_queries
 from fieldaudit.queries import risk as queries
 from fieldaudit.queries.exports import risk_report_from_exports
 from fieldaudit.sources.tables import RawTables
 from tests import brute_force
-from tests.support import assert_same_rows, data_folder, defined, frame
+from tests.support import assert_same_rows, configured, data_folder, defined, frame
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +37,13 @@ def outcomes(spark, folder):
     return RawTables(spark, folder).read("review_outcomes")
 
 
+@pytest.fixture
+def known_risk(scores, monkeypatch) -> pd.DataFrame:
+    """Every unit's risk. Queries in the same test start from these scores instead of finding them anew."""
+    monkeypatch.setattr(Scores, "of", lambda work: scores)
+    return frame(scores.risk(Settings()))
+
+
 def assert_risk_follows_from_its_factors(risk: pd.DataFrame) -> None:
     assert risk.notna().all(axis=None) and risk.isolation_score.between(0, 1, "right").all()
     for _, survey in risk.groupby("survey_name"):
@@ -53,6 +63,18 @@ def test_rerun_gives_the_same_risk_and_writes_sorted_reports(spark, folder, scor
         assert_same_rows(report, survey[report.columns].round(2))
 
 
+def test_a_survey_scores_the_same_alone_repeated_and_on_the_paths_for_large_data(spark, folder, scores):
+    is_chosen = F.col("survey_name") == "tavesh_panel"
+    raw = RawTables(spark, folder)
+    raw.paradata = raw.paradata.unionByName(raw.paradata).where(is_chosen)
+    with configured(spark, {staging.SMALL_TABLE_ROWS: 0, staging.PLACES_PER_TILE: 150}):
+        alone = frame(Scores.of(Fieldwork.from_raw(raw)).risk(Settings()))
+    assert len(alone) > 100
+    assert_same_rows(
+        alone, scores.risk(Settings()).where(is_chosen).select(*alone.columns), UNIT, tolerance=0
+    )
+
+
 def test_report_holds_the_single_scores_unless_they_are_constant(folder, scores):
     report = frame(scores.report())
     for name in ("hour", "changed", "removed", "selected", "duration"):
@@ -109,6 +131,77 @@ def test_outcome_model_predicts_later_verdicts_without_seeing_them(scores, outco
     assert frame(untrained).fake_probability.nunique() == 1
 
 
+def test_model_quality_and_score_agreement_are_reported(spark, folder, known_risk, tmp_path):
+    units = frame(review_queries.review_outcome_model(spark, folder, str(tmp_path / "quality")))
+    assert len(units) == len(known_risk) and units.fake_probability.between(0, 1).all()
+    quality = pd.concat(map(pd.read_csv, tmp_path.glob("quality/*.csv"))).set_index("data_split")
+    tested = units[units.data_split == "test"]
+    assert quality.auc["test"] == pytest.approx(brute_force.auc(tested.fake_probability, tested.is_fake))
+
+    verified = known_risk.merge(units).dropna(subset="is_fake")
+    agreement = frame(review_queries.score_review_agreement(spark, folder)).dropna(subset="auc")
+    own_scores = agreement[agreement.score_name.isin(verified.columns)]
+    assert len(own_scores) > 40
+    for row in own_scores.itertuples():
+        rows = verified[verified.survey_name == row.survey_name].dropna(subset=row.score_name)
+        assert row.auc == pytest.approx(brute_force.auc(rows[row.score_name], rows.is_fake))
+
+
+def test_unweighted_risk_is_the_isolation_risk(spark, folder, scores):
+    unweighted = scores.risk(Settings(weigh_by_interviewer=False))
+    result = queries.unit_isolation_risk(spark, folder)
+    expected = unweighted.withColumn("isolation_risk", F.col("unit_risk_score")).select(*result.columns)
+    assert_same_rows(result, expected, UNIT)
+
+
+def test_feature_report_files_hold_the_returned_scores(spark, folder, known_risk, tmp_path):
+    report = frame(queries.feature_score_report(spark, folder, str(tmp_path)))
+    written = pd.concat(map(pd.read_csv, tmp_path.glob("*/*_feature_score.csv")))
+    assert len(report) == len(known_risk)
+    assert_same_rows(written[report.columns], report, UNIT)
+
+
+def test_monitoring_dates_each_unit_by_its_first_active_event(spark, folder, known_risk):
+    first_events = defined("active_events", folder).sort_values("event_order").drop_duplicates(
+        "interview__id"
+    )
+    starts = first_events.merge(defined("interviewing_events", folder), on=["interview__id", "event_order"])
+    units = known_risk.merge(starts[["interview__id", "timestamp_local", "timestamp_utc"]])
+    units["period_start"] = units.timestamp_local.dt.to_period("W").dt.start_time.dt.date
+    weekly = units.rename(columns={"responsible": "group_name"}).groupby(
+        ["survey_name", "group_name", "period_start"]
+    )
+    expected = weekly.unit_risk_score.agg(n_units="size", mean_risk="mean").reset_index()
+    monitor = review_queries.risk_monitor(spark, folder).where(
+        "group_kind = 'interviewer' AND period_kind = 'week'"
+    )
+    assert_same_rows(monitor.select(*expected.columns), expected)
+
+    warned = units.merge(pd.read_parquet(f"{folder}/field_staff.parquet").dropna(subset="warned_at"))
+    before = warned[warned.timestamp_utc < warned.warned_at].unit_risk_score
+    effect = frame(review_queries.warning_effect(spark, folder))
+    assert (effect.n_before.sum(), effect.n_after.sum()) == (len(before), len(warned) - len(before))
+    assert (effect.n_before * effect.mean_risk_before).sum() == pytest.approx(before.sum())
+
+
+def test_backlog_and_lift_agree_with_the_review_log(spark, folder, known_risk):
+    log = pd.read_parquet(f"{folder}/review_outcomes.parquet").sort_values(["reviewed_at", "review_id"])
+    verdicts = log.dropna(subset="is_fake").groupby("interview__id").is_fake.last().astype(bool).reset_index()
+    verified = known_risk.merge(verdicts)
+
+    backlog = frame(review_queries.review_backlog_merge(spark, folder))
+    assert sorted(backlog.interview__id) == sorted(set(known_risk.interview__id))
+    assert set(backlog.interview__id[backlog.status == "closed"]) == set(verified.interview__id)
+    riskiest = known_risk.query("unit_risk_score == 100").groupby("survey_name").interview__id.min()
+    assert set(backlog.interview__id[backlog.is_selected]) >= set(riskiest)
+
+    curves = frame(review_queries.lift_at_top(spark, folder))
+    ranked = verified.sort_values(["unit_risk_score", *UNIT], ascending=[False, True, True, True])
+    for name, curve in curves.groupby("survey_name"):
+        found = ranked[ranked.survey_name == name].is_fake.cumsum().to_numpy()
+        assert (curve.n_fake == found[curve.n_selected - 1]).all()
+
+
 def test_configured_run_scores_only_consenting_interviews(spark, folder):
     risk = frame(queries.unit_risk_score_configured(spark, folder))
     units = defined("unit_table", folder)

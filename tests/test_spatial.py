@@ -75,7 +75,7 @@ def test_no_tile_exceeds_its_capacity(spark, places):
 
 
 def with_close_points(points: pd.DataFrame) -> pd.DataFrame:
-    def judge(survey: pd.DataFrame) -> pd.DataFrame:
+    def measure(survey: pd.DataFrame) -> pd.DataFrame:
         accuracy = survey.accuracy.fillna(0).clip(lower=0).to_numpy()
         metres = 1000 * brute_force.all_distances(brute_force.positions(survey.latitude, survey.longitude))
         on_surface = brute_force.great_circle_metres(survey.latitude, survey.longitude)
@@ -84,7 +84,7 @@ def with_close_points(points: pd.DataFrame) -> pd.DataFrame:
             is_too_close=(on_surface < 20).sum(axis=1) > 1,
         )
 
-    return pd.concat(judge(survey) for _, survey in points.groupby("survey_name"))
+    return pd.concat(measure(survey) for _, survey in points.groupby("survey_name"))
 
 
 @pytest.mark.parametrize(

@@ -177,8 +177,7 @@ def test_auc_counts_ties_half(values, any_size):
     labelled = values.withColumn("label", F.col("id") % 3 == 0)
     areas = frame(separation.area_under_curve(labelled, "v", "label", ["g"])).set_index("g").auc
     for group in each_group(labelled):
-        margins = group.v[group.label].to_numpy()[:, None] - group.v[~group.label].to_numpy()
-        expected = (np.sign(margins).mean() + 1) / 2 if margins.size else np.nan
+        expected = brute_force.auc(group.v, group.label)
         assert areas[group.g.iloc[0]] == pytest.approx(expected, nan_ok=True)
 
 
