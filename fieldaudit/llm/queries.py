@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldaudit.llm.credentials import INFERRED, PATTERNS, CredentialFormats, find_secrets, labelled_examples
+from fieldaudit.llm.decontamination import mark_contamination
 from fieldaudit.llm.language_model import score_texts
+from fieldaudit.llm.mixing import Mixture, document_sizes
 from fieldaudit.llm.near_duplicates import near_duplicate_groups
 from fieldaudit.llm.token_counts import MergeTable, count_tokens
 from fieldaudit.llm.toxicity import ToxicityModel, score_toxicity
+from fieldaudit.llm.vector_search import search_neighbours
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -31,11 +35,46 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """As many tokens as the corpus has, drawn almost evenly from its sources: a row per document and epoch."""
+    sizes = document_sizes(read_table(spark, folder, "documents"))
+    mixture = Mixture.plan(sizes)
+    return mixture.draw(sizes).withColumn("exponent", F.lit(mixture.exponent))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns find."""
+    documents = read_table(spark, folder, "documents")
+    found = find_secrets(documents, CredentialFormats.fit(labelled_examples(documents)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(F.filter("spans", lambda span: span["kind"] != INFERRED)), 256)
+    return found.select(
+        "doc_id", *map(count, PATTERNS), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and its longest one."""
+    return mark_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20).neighbours
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and BPE tokens, and whether it is too long for one context."""
     counts = count_tokens(read_table(spark, folder, "documents"), MergeTable.read(VOCABULARY_FILE))

@@ -1,7 +1,8 @@
 """Finding toxic passages as the maximal scoring segments of a text's word log-odds.
 
 Labelled texts give each telling word the log-odds of its rates in toxic and in clean texts, under a
-Dirichlet prior that expects equal rates. One linear scan finds all maximal segments of those scores. By
+Dirichlet prior that expects equal rates. Words too rare to tell are pooled by their stem, and the rest
+share one slightly negative score. One linear scan finds all maximal segments of those scores. By
 extreme-value theory a clean text of n words has about ``(1 + K * n) * exp(-s)`` segments that score s or
 more, which says how significant a passage is for the length of its text. The evidence of all significant
 passages and the share of toxic labels make the probability that the text is toxic.
@@ -27,15 +28,17 @@ from fieldaudit.llm.words import per_text, split_at_punctuation, text_chunks, te
 from fieldaudit.operators import staging
 
 _LABELS = ["toxic", "clean"]
+_LEAST_RATE_RATIO = 4
 _PASSAGE_FIELDS = ["start", "end", "log_odds", "p_value"]
 _VERDICT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The telling ``words`` and their ``log_odds``; one more score at the end is for all other words."""
+    """The ``log_odds`` of the telling ``words``, then of the telling ``stems``, then of all other words."""
 
     words: pd.Index
+    stems: pd.Index
     log_odds: np.ndarray
     segments_per_word: float
     prior_log_odds: float
@@ -53,8 +56,8 @@ class ToxicityModel:
 
         Null labels and ids are left out, and an id with both labels counts as toxic. A word counts once
         per text and a family of copies about once, so that repetition can't make a harmless word telling.
-        The model keeps the ``max_words`` most telling words; each has ``prior_count`` pseudo-counts.
-        Without labels of both kinds no word is telling.
+        The model keeps at most ``max_words`` words and as many stems; each has ``prior_count``
+        pseudo-counts. Without labels of both kinds no word is telling.
         """
         known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         known, counted = staging.checkpoint_measured(
@@ -71,17 +74,20 @@ class ToxicityModel:
             _word_counts(sample), toxic=F.sum("toxic"), clean=F.sum("clean")
         )
         if not totals["toxic"] or not totals["clean"]:
-            return cls(pd.Index([], np.int64), np.zeros(1), 0.0, math.log(prior_odds))
+            return cls(pd.Index([], np.int64), pd.Index([], np.int64), np.zeros(1), 0.0, math.log(prior_odds))
 
-        telling = _telling_words(counts, totals, max_words)
+        words = staging.lookup(_most_telling(counts, "word", totals, max_words))
+        pooled = counts.join(words, "word", "left_anti").groupBy("stem").agg(*map(_total, _LABELS))
+        words, stems = words.toArrow().sort_by("word"), _most_telling(pooled, "stem", totals, max_words).toArrow()
         rates = {}
         for label in _LABELS:
-            own = telling[label].to_numpy()
+            own = np.concatenate([words[label].to_numpy(), stems[label].to_numpy()])
             own = np.append(own, max(totals[label] - own.sum(), 0))
             own += prior_count * totals[label] / (totals["toxic"] + totals["clean"])
             rates[label] = own / own.sum()
         return cls(
-            pd.Index(telling["word"].to_numpy()),
+            pd.Index(words["word"].to_numpy()),
+            pd.Index(stems["stem"].to_numpy()),
             np.log(rates["toxic"] / rates["clean"]),
             extreme_value_constant(rates["clean"], rates["toxic"]),
             math.log(prior_odds),
@@ -93,7 +99,8 @@ class ToxicityModel:
 
     def _judge(self, texts: pa.Array, significance: float) -> pa.StructArray:
         words = split_at_punctuation(texts)
-        scores = self.log_odds[self.words.get_indexer(words.hashes.view(np.int64))]
+        word, stem = self.words.get_indexer(words.hashes.view(np.int64)), self.stems.get_indexer(words.stems())
+        scores = np.where(word < 0, self.log_odds[len(self.words) :][stem], self.log_odds[word])
         text, first, last, log_odds = _segments(scores, words.bounds)
 
         log_trials = np.log1p(self.segments_per_word * np.diff(words.bounds))
@@ -152,22 +159,33 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in text_chunks(batch["text"], 4 << 20):
                 words = split_at_punctuation(batch["text"][rows])
-                hashes, bounds = ragged.distinct(words.hashes.view(np.int64), words.bounds)
-                (codes, distinct), text = pd.factorize(hashes), ragged.owners(bounds)
+                codes, hashes = pd.factorize(words.hashes.view(np.int64))
+                stems = np.zeros(len(hashes), np.int64)
+                stems[codes] = words.stems()
+                codes, bounds = ragged.distinct(codes, words.bounds)
+                text = ragged.owners(bounds)
                 votes = [np.bincount(codes, batch[label][rows].to_numpy()[text]) for label in _LABELS]
-                yield pa.record_batch([distinct, *np.array(votes, float)], ["word", *_LABELS])
+                yield pa.record_batch([hashes, stems, *np.array(votes, float)], ["word", "stem", *_LABELS])
 
     family = per_text(smallest_shingle, "long", "text").alias("family")
     sample = staging.stage_table(sample.select("toxic", text_of("text").alias("text"), family), "labelled")
     sample = staging.attach(sample, sample.groupBy("family").count(), ["family"])
     is_toxic = F.col("toxic").cast("double")
     votes = staging.named(toxic=is_toxic / F.col("count"), clean=(1 - is_toxic) / F.col("count"))
-    partial = sample.select("text", *votes).mapInArrow(count, "word long, toxic double, clean double")
-    return partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    schema = "word long, stem long, toxic double, clean double"
+    partial = sample.select("text", *votes).mapInArrow(count, schema)
+    return partial.groupBy("word", "stem").agg(*map(_total, _LABELS))
 
 
-def _telling_words(counts: DataFrame, totals: dict[str, float], most: int) -> pa.Table:
-    """The words whose split between the labels is likelier real than luck among so many words."""
+def _total(label: str) -> Column:
+    return F.sum(label).alias(label)
+
+
+def _most_telling(counts: DataFrame, key: str, totals: dict[str, float], most: int) -> DataFrame:
+    """The rows that lean far to one label, and more surely so than luck explains among so many words.
+
+    Weak leanings reflect the language and topic of the labelled texts, and would add up in long texts.
+    """
     both = F.col("toxic") + F.col("clean")
 
     def gain(label: str) -> Column:
@@ -175,5 +193,7 @@ def _telling_words(counts: DataFrame, totals: dict[str, float], most: int) -> pa
         return F.when(F.col(label) > 0, F.col(label) * F.log(F.col(label) / expected)).otherwise(0.0)
 
     evidence = gain("toxic") + gain("clean")
-    telling = counts.where(evidence > math.log(totals["rows"] + 1))
-    return telling.orderBy(evidence.desc(), "word").limit(most).toArrow().sort_by("word")
+    rates = [F.col(label) / totals[label] for label in _LABELS]
+    leans_far = F.greatest(*rates) >= _LEAST_RATE_RATIO * F.least(*rates)
+    telling = counts.where(leans_far & (evidence > math.log(totals["rows"] + 1)))
+    return telling.orderBy(evidence.desc(), key).limit(most)

@@ -39,6 +39,11 @@ class Words:
     _text_starts: np.ndarray
     _edges: np.ndarray
 
+    def stems(self) -> np.ndarray:
+        """Each word's first four bytes as a number, which its inflections and compounds mostly share."""
+        starts, lengths = self._edges[::2], self._edges[1::2] - self._edges[::2]
+        return (_eight_bytes_at(self._data)[starts] & _FIRST_BYTES[np.minimum(lengths, 4)]).view(np.int64)
+
     def spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words at these indices start and end in their texts, in code points."""
         continuations = np.flatnonzero((self._data & 0xC0) == 0x80)
@@ -121,14 +126,17 @@ def _folded(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bytearray(data).translate(folding) + b" " * 8, np.uint8), bounds + 1
 
 
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+
 def _words(data: np.ndarray, text_starts: np.ndarray) -> Words:
     is_inside = data != _SPACE
     edges = np.flatnonzero(is_inside[1:] != is_inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
     def block_hashes(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        blocks = eight_bytes_at[at] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
+        blocks = _eight_bytes_at(data)[at] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
         return mix(blocks ^ bytes_left.view(np.uint64) * _GOLDEN_RATIO)
 
     hashes = block_hashes(starts, lengths)
