@@ -18,10 +18,10 @@ from fieldaudit.session import build_session
 from fieldaudit.settings import Settings, SettingsError
 from fieldaudit.sources import exports
 from fieldaudit.sources.archives import ZippedExports
-from fieldaudit.sources.prepared import PreparedStore
+from fieldaudit.sources.prepared import LOADED, REJECTS, PreparedStore
 from fieldaudit.sources.store import Store
 from fieldaudit.sources.tables import WIDE_TABLES, RawTables, SchemaError, read_table
-from fieldaudit.sources.unzipped import UnzippedExports
+from fieldaudit.sources.unzipped import unzipped_source
 from fieldaudit.streaming import live_tables
 from fieldaudit.streaming.event_log import EventLog, watch_events
 from fieldaudit.streaming.export_inbox import ExportInbox
@@ -31,9 +31,9 @@ PASSWORD_VARIABLE = "FIELDAUDIT_ZIP_PASSWORD"
 logger = logging.getLogger(__name__)
 
 _OPTIONS = {
-    "--exports": {"required": True, "help": "folder with a subfolder of ZIP exports per survey"},
-    "--unzipped": {"action": "store_true", "help": "each export is a folder instead of a ZIP file"},
-    "--categories": {"help": "Parquet table of the shared option lists"},
+    "--exports": {"required": True, "help": "one survey's ZIP exports, or a subfolder of them per survey"},
+    "--unzipped": {"action": "store_true", "help": "the exports are unzipped, into a folder per version"},
+    "--categories": {"help": "Parquet table of the shared option lists that come without a workbook"},
     "--surveys": {"nargs": "+", "help": "only these surveys"},
     "--versions": {"nargs": "+", "help": "'all', or names like hh_2; needed if a survey has several"},
     "--tables": {"required": True, "help": "folder with the raw Parquet tables"},
@@ -53,22 +53,34 @@ _SELECTION = ("--surveys", "--versions")
 _TABLES = ("--tables", "--wide-tables", "--as-of")
 _REPORTS = ("--output", "--feature-scores", "--settings")
 
+_VERSIONS_SHOWN = 100
+
 Arguments = argparse.Namespace
 
 
+class NothingLoadedError(RuntimeError):
+    """None of the selected versions could be loaded or reused."""
+
+
 def score_exports(spark: SparkSession, args: Arguments) -> None:
     """Go from zipped exports to a risk report per survey."""
     source, categories = _source(spark, args), _categories(spark, args)
-    scoring.score_exports(
+    scored = scoring.score_exports(
         spark, source, categories, args.output, _selection(args), _settings(args), args.feature_scores
     )
+    if not scored.n_loaded:
+        raise NothingLoadedError(f"no version could be loaded; see {args.output}/_skipped")
 
 
 def import_exports(spark: SparkSession, args: Arguments) -> None:
     """Unpack exports into stored questionnaire, event and answer tables."""
     source, store = _source(spark, args), PreparedStore(spark, args.store)
     loaded = importing.import_exports(source, _categories(spark, args), store, _selection(args), args.reload)
-    loaded.orderBy(*VERSION).show(100, truncate=False)
+    loaded.orderBy(*VERSION).show(_VERSIONS_SHOWN, truncate=False)
+    totals = dict(sorted(loaded.groupBy("status").count().collect()))
+    print(f"{sum(totals.values())} versions in all:", ", ".join(f"{n} {status}" for status, n in totals.items()))
+    if LOADED not in totals:
+        raise NothingLoadedError(f"no version could be loaded; see {store.path}/{REJECTS.name}")
 
 
 def score_store(spark: SparkSession, args: Arguments) -> None:
@@ -104,7 +116,7 @@ def update_backlog(spark: SparkSession, args: Arguments) -> None:
 def follow_exports(spark: SparkSession, args: Arguments) -> None:
     """Import exports as they arrive."""
     inbox = ExportInbox(spark, args.store, _categories(spark, args), os.environ.get(PASSWORD_VARIABLE))
-    inbox.start(exports.watch_export_folder(spark, args.exports), args.every).awaitTermination()
+    inbox.follow(args.exports, args.every).awaitTermination()
 
 
 def follow_events(spark: SparkSession, args: Arguments) -> None:
@@ -144,7 +156,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fieldaudit").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (SchemaError, SettingsError, exports.VersionChoiceError) as error:
+    except (NothingLoadedError, SchemaError, SettingsError, exports.VersionChoiceError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -152,7 +164,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _source(spark: SparkSession, args: Arguments) -> importing.ExportSource:
     if args.unzipped:
-        return UnzippedExports(spark, args.exports)
+        return unzipped_source(spark, args.exports)
     return ZippedExports.in_folder(spark, args.exports, os.environ.get(PASSWORD_VARIABLE))
 
 

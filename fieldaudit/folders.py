@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +29,22 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString()[start:] for match in matches)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file so that it appears whole or not at all."""
+        with self.staging_area() as area:
+            with closing(self._files.create(self._child(f"{area}/text"))) as stream:
+                stream.write(text.encode())
+            self.publish(f"{area}/text", name)
+
     def create_marker(self, name: str) -> None:
         """Create an empty file, and fail if it exists."""
         self._files.create(self._child(name), False).close()

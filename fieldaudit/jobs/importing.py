@@ -10,6 +10,7 @@ from fieldaudit.operators import staging
 from fieldaudit.sources import exports
 from fieldaudit.sources.contents import ExportContents, ExportSource
 from fieldaudit.sources.prepared import LOADED, REJECTS, PreparedStore
+from fieldaudit.sources.store import LOAD
 
 
 def import_exports(
@@ -22,39 +23,47 @@ def import_exports(
 ) -> DataFrame:
     """Load the selected versions, and return the status and row counts of each.
 
-    ``categories`` are the shared option lists that the questionnaires name, if any. Versions that
-    are stored already are reused unless ``reload`` is set. The others go in loads of about
+    ``categories`` are the shared option lists for questionnaires that bring no workbooks. Versions
+    that are stored already are reused unless ``reload`` is set. The others go in loads of about
     ``versions_per_load``, so that a stopped import loses at most one load of work. Invalid names,
-    unreadable archives and invalid lines end up in :meth:`PreparedStore.rejects`.
+    unreadable files and invalid lines end up in :meth:`PreparedStore.rejects`.
     """
-    cataloged = staging.checkpoint(exports.catalog(source.listing()))
-    chosen = exports.choose_versions(cataloged, selection)
-    pending = chosen
-    if not reload:
+    cataloged = source.catalog()
+    pending = chosen = staging.checkpoint(selection.of(source.versions(cataloged)))
+    if store.loads() and not reload:
         pending = chosen.join(store.versions().where(F.col("status") == LOADED), VERSION, "left_anti")
     pending, counted = staging.checkpoint_measured(pending)
 
     loads = max(math.ceil(counted["rows"] / versions_per_load), 1)
     for turn in range(loads):
-        versions = pending.where(F.pmod(F.xxhash64(*VERSION), F.lit(loads)) == turn)
-        contents = ExportContents.read(source, versions)
+        versions = pending.where(F.pmod(F.xxhash64(*VERSION), F.lit(loads)) == turn) if loads > 1 else pending
+        contents = ExportContents.read(source, versions, categories, cataloged.limit(0) if turn else cataloged)
         with store.new_load("import") as load:
-            store_contents(store, load, contents, categories, cataloged if turn == 0 else cataloged.limit(0))
+            store_contents(store, load, contents)
     return store.versions().join(chosen.select(*VERSION), VERSION, "left_semi")
 
 
-def store_contents(
-    store: PreparedStore,
-    load: int,
-    contents: ExportContents,
-    categories: DataFrame | None,
-    cataloged: DataFrame,
-) -> None:
+def store_contents(store: PreparedStore, load: int, contents: ExportContents) -> None:
     """Replace the versions by what their exports hold, and record what was set aside."""
     staging.in_parallel(
         store.spark,
-        lambda: store.replace_versions(
-            load, contents.statuses, contents.tables(categories), contents.are_small
-        ),
-        lambda: store.write(REJECTS, load, contents.rejects(cataloged)),
+        lambda: store.replace_versions(load, contents.statuses, contents.tables, contents.are_small),
+        lambda: contents.report_rejects(lambda rejects: store.write(REJECTS, load, rejects)),
+    )
+
+
+def with_control_totals(versions: DataFrame, store: PreparedStore) -> DataFrame:
+    """Add figures to hold against the source system: each loaded version's invalid lines and text sizes."""
+    _, events, answers = store.tables()
+    invalid = store.rejects().dropna(subset="line_no").join(versions, [*VERSION, LOAD], "left_semi")
+    amounts = staging.union(
+        [
+            invalid.select(*VERSION, F.lit(1).alias("rejected_lines")),
+            answers.selectExpr(*VERSION, "n_answers AS option_total", "length(value_text) AS answer_chars"),
+            events.select(*VERSION, F.length("answer").alias("event_chars")),
+        ]
     )
+    names = amounts.drop(*VERSION).columns
+    totals = amounts.groupBy(*VERSION).agg(*(F.sum(name).alias(name) for name in names))
+    filled = {name: F.when(F.col("status") == LOADED, F.zeroifnull(name)) for name in names}
+    return staging.join_large(versions, totals, VERSION, "left").withColumns(filled)

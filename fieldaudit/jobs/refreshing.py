@@ -59,8 +59,8 @@ def refresh_scores(raw: RawTables, store: Store, settings: Settings = Settings()
     """Rescore all data up to ``raw.as_of``, merge that into the stored scores and return them.
 
     Every run moves every score, so the merge writes the table anew: new units are inserted, known
-    ones keep their ``previous_score``, and units that a late cut-off has ended are removed. A run
-    that has finished for the same time isn't repeated.
+    ones keep their ``previous_score``, and units that a late cut-off has ended are removed. The
+    latest run isn't repeated for the same time and settings.
     """
     as_of = raw.as_of
     if as_of is None:
@@ -68,8 +68,8 @@ def refresh_scores(raw: RawTables, store: Store, settings: Settings = Settings()
         if latest is None:
             return stored_scores(store)
         as_of = latest + timedelta(microseconds=1)
-    label = f"as-of-{as_of:%Y%m%dT%H%M%S%f}"
-    if not store.has_finished(label):
+    label = f"as-of-{as_of:%Y%m%dT%H%M%S%f}-{settings.digest()}"
+    if label not in list(store.loads().values())[-1:]:
         risk = Scores.of(Fieldwork.from_raw(raw, settings)).risk(settings)
         previous = stored_scores(store).select(*UNIT, F.col("unit_risk_score").alias("previous_score"))
         merged = staging.join_large(risk, previous, UNIT, "left")

@@ -35,12 +35,14 @@ def slice_by_range(df: DataFrame, by: Sequence[str], order: Order, slices: int)
     return staging.checkpoint(_with_ranges(df, by, order, slices))
 
 
-def slice_large_groups(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def slice_large_groups(df: DataFrame, by: Sequence[str], order: Order, source: DataFrame | None = None) -> DataFrame:
     """Cut only the large groups into slices, in a frame whose repeated rows mean nothing.
 
-    Their copies are folded first, before any shuffle; often that alone makes them small.
+    Their copies are folded first, before any shuffle; often that alone makes them small. Groups are
+    counted in the ``source``, if the frame is costly and comes from one with at least as many rows.
     """
-    large, counted = staging.checkpoint_measured(_large_groups(df, by), total=F.sum("count"))
+    large = _large_groups(df if source is None else source, by)
+    large, counted = staging.checkpoint_measured(large, total=F.sum("count"))
     if not counted["rows"]:
         return df
     large = staging.hint_by_size(large, counted["rows"])
@@ -53,6 +55,11 @@ def slice_large_groups(df: DataFrame, by: Sequence[str], order: Order) -> DataFr
     return staging.union([df.join(large, list(by), "left_anti"), folded])
 
 
+def slice_columns(df: DataFrame) -> list[str]:
+    """What a projection has to keep so that later windows still work in slices."""
+    return [SLICE] if SLICE in df.columns else []
+
+
 def with_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's whole group."""
     if SLICE not in df.columns or not aggregates:

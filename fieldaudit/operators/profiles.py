@@ -67,10 +67,13 @@ def column_usability(
     min_distinct: int = 3,
 ) -> DataFrame:
     """Per group and column: is it full and varied enough for a detector, or even constant?"""
-    cells = matrix.unpivot(list(by), list(columns), "column_name", "_cell")
-    counts = cells.groupBy(*by, "column_name").agg(
-        F.count("_cell").alias("n_filled"), F.count_distinct("_cell").alias("n_distinct")
-    )
+    cells = matrix.unpivot(list(by), list(columns), "column_name", "cell")
+    return cell_usability(cells, [*by, "column_name"], min_filled, min_distinct)
+
+
+def cell_usability(cells: DataFrame, by: Sequence[str], min_filled: int, min_distinct: int = 3) -> DataFrame:
+    """As :func:`column_usability`, for a matrix in long form with one row per ``cell``."""
+    counts = cells.groupBy(*by).agg(F.count("cell").alias("n_filled"), F.count_distinct("cell").alias("n_distinct"))
     return counts.withColumns(
         {
             "is_kept": (F.col("n_filled") >= min_filled) & (F.col("n_distinct") >= min_distinct),

@@ -4,7 +4,7 @@ Crowded spots are what these operators look for, so the pairs within range can b
 number. Both settle whole crowds at once and compare single points only at the edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions.geo import norm
 from fieldaudit.operators import staging, tiles
-from fieldaudit.operators.arrow import matrix
+from fieldaudit.operators.arrow import matrix, schema_of, with_group_key
+from fieldaudit.operators.reach import weights_in_reach
 
 _AXES = ["x", "y", "z"]
 _AXES_AND_REACH = [*_AXES, "reach"]
+_PACKED = [*_AXES_AND_REACH, "weight"]
 # Reaches that differ by this factor get separate tiles, so one wide reach can't inflate a box.
 _REACH_BAND = 16.0
 
@@ -26,20 +28,14 @@ def count_within_reach(points: DataFrame, by: Sequence[str], name: str) -> DataF
     place = [*_AXES_AND_REACH, *by]
     places = points.groupBy(*place).agg(F.count(F.lit(1)).alias("weight"))
     tiling = tiles.Tiling.of(places, by, _AXES_AND_REACH, root=F.floor(F.log(_REACH_BAND, "reach")))
-    schema = places.schema
 
-    def weigh(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        queries, others = (matrix(table, _AXES_AND_REACH) for table in (visitors, hosts))
-        found = _weight_in_reach(queries, others, hosts["weight"].to_numpy())
-        return visitors.select(place).append_column("weight", pa.array(found))
+    def weigh(tile: pa.Table, _: pa.Table) -> pa.Table:
+        found = sum(weights_in_reach(matrix(tile, _PACKED)))
+        return tile.select(place).append_column("weight", pa.array(found))
 
-    found = tiling.meet_at_home(weigh, schema)
-    if tiling.levels:
-        visits = staging.checkpoint(_visits(tiling))
-        compared = tiling.meet(visits.dropna(subset="tile"), weigh, schema)
-        found = staging.union([found, compared, visits.where(F.col("tile").isNull())])
-        found = found.groupBy(*place).agg(F.sum("weight").alias("weight"))
-    return staging.attach(points, found.select(*place, (F.col("weight") - 1).alias(name)), place)
+    found = _weigh_across_tiles(tiling) if tiling.levels else tiling.meet_at_home(weigh, places.schema)
+    others = found.select(*place, (F.col("weight") - 1).alias(name))
+    return points.join(staging.hint_by_size(others, tiling.size), place, "left")
 
 
 def has_neighbour_within(points: DataFrame, by: Sequence[str], radius: float, name: str) -> DataFrame:
@@ -72,55 +68,69 @@ def has_neighbour_within(points: DataFrame, by: Sequence[str], radius: float, na
     return staging.attach(cubed, marked, cube).fillna(False, name).drop("_cube")
 
 
-def _visits(tiling: tiles.Tiling) -> DataFrame:
-    """Each place's visits to other tiles. A box wholly in reach gives its ``weight`` and no tile."""
-    kept = [*tiling.by, *tiling.axes, "home"]
-    is_settled = F.col("tile").isNull()
-    is_touched = tiles.nearest_in_box(_AXES) <= F.col("reach") + F.col("high_reach")
-    is_covered = (tiles.farthest_in_box(_AXES) <= F.col("reach") + F.col("low_reach")) & ~tiles.holds_home()
-    visits = tiling.places.withColumns({"home": F.col("tile"), "tile": F.lit("")})
+def _weigh_across_tiles(tiling: tiles.Tiling) -> DataFrame:
+    """Each place with the ``weight`` in its reach. Tiles travel packed into one value, and two meet once."""
+    by, tile = tiling.by, [*tiling.by, "tile"]
+
+    def pack(places: pa.Table) -> pa.Table:
+        return with_group_key(places, tile, {"places": [matrix(places, _PACKED).tobytes()]})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            others = None if pair["tile"] == pair["other"] else _unpacked(pair["other_places"])
+            for side, found in zip(("tile", "other"), weights_in_reach(_unpacked(pair["places"]), others)):
+                yield pa.record_batch([*pair.select(by).columns, pair[side], [found.tobytes()]], [*tile, "found"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += sum(np.frombuffer(part, np.int64) for part in batch["found"].drop_null().to_pylist())
+            total += sum(batch["box_weight"].drop_null().to_pylist())
+            if len(own := batch.filter(batch["places"].is_valid())):
+                key, places = own.select(by), _unpacked(own["places"])
+        everyone = np.zeros(len(places), np.int64)
+        yield pa.record_batch([*key.take(everyone).columns, *places.T[:-1], everyone + total], [*by, *_PACKED])
+
+    packed = staging.spread(tiling.places, tile).groupBy(*tile)
+    packed = staging.checkpoint(packed.applyInArrow(pack, schema_of(tiling.places, tile, "places binary")))
+    reached = staging.checkpoint(_boxes_in_reach(tiling))
+    pairs = reached.where(F.col("tile") <= F.col("other")).drop("box_weight")
+    pairs = staging.join_large(pairs, packed, tile)
+    pairs = staging.join_large(pairs, packed.toDF(*by, "other", "other_places"), [*by, "other"])
+    compared = staging.spread(pairs, [*tile, "other"]).mapInArrow(compare, schema_of(packed, tile, "found binary"))
+    parts = staging.union([packed, compared, reached.where(F.col("other").isNull())])
+    fields = ", ".join([*(f"{axis} double" for axis in _AXES_AND_REACH), "weight bigint"])
+    return parts.groupBy(*tile).applyInArrow(add_up, schema_of(packed, by, fields))
+
+
+def _boxes_in_reach(tiling: tiles.Tiling) -> DataFrame:
+    """Each ``tile`` with every ``other`` that it partly reaches, or the ``box_weight`` of one it wholly does.
+
+    A tile's box walks down the tree, so a crowd that is wholly in or out of reach is settled near the top.
+    """
+    gap = norm(*(F.expr(f"greatest(low_{a} - own.high_{a}, own.low_{a} - high_{a}, 0D)") for a in _AXES))
+    span = norm(*(F.expr(f"greatest(high_{a} - own.low_{a}, own.high_{a} - low_{a})") for a in _AXES))
+    is_touched, is_covered = gap <= F.expr("own.high_reach + high_reach"), span <= F.expr("own.low_reach + low_reach")
+    walk = tiling.levels[-1].select(
+        *tiling.by, F.struct("*").alias("own"), F.lit("").alias("tile"), F.lit(0).alias("weight")
+    )
     for level in tiling.levels:
-        visits = (
-            tiling.step_down(visits, level)
-            .where(is_settled | is_touched)
+        walk = (
+            tiling.step_down(walk, level)
+            .where(F.col("tile").isNull() | is_touched)
             .select(
-                *kept,
+                *tiling.by,
+                "own",
                 F.when(~is_covered, F.col("tile")).alias("tile"),
                 F.coalesce("box_weight", "weight").alias("weight"),
             )
         )
-    return visits.where(~F.col("tile").eqNullSafe(F.col("home")))
-
+    return walk.selectExpr(*tiling.by, "own.tile AS tile", "tile AS other", "weight AS box_weight")
 
-def _cell(side: float) -> Column:
-    return F.array(*(F.floor(F.col(axis) / side) for axis in _AXES))
 
+def _unpacked(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(column[0].as_py()).reshape(-1, len(_PACKED))
 
-def _weight_in_reach(queries: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each query the weight of the places in reach. The last column of both is the reach."""
-    places = np.asfortranarray(places)
-    positions, reaches = places[:, :-1], places[:, -1]
-    totals = np.empty(len(queries), dtype=np.int64)
-    for rows in tiles.compact_blocks(queries):
-        block, reach = queries[rows, :-1], queries[rows, -1]
-        touched = np.flatnonzero(tiles.distances_to_box(positions, block) <= reach.max() + reaches)
-        farthest = tiles.lengths(
-            np.maximum(a - b.min(), b.max() - a) for a, b in zip(positions[touched].T, block.T)
-        )
-        is_covered = farthest <= reach.min() + reaches[touched]
-        edge = touched[~is_covered]
-        origin = np.append(block[0], 0)
-        in_reach = _in_reach(queries[rows] - origin, places[edge] - origin)
-        totals[rows] = weights[touched[is_covered]].sum() + np.einsum("qp,p->q", in_reach, weights[edge])
-    return totals
 
-
-def _in_reach(queries: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the squared distance is at most the squared sum of reaches, as one matrix product.
-
-    Multiplying out is only precise near the origin, so the queries must lie there.
-    """
-    signs = np.append(np.ones(len(_AXES)), -1)
-    extended = np.column_stack([places, -(places * places) @ signs / 2])
-    margins = np.column_stack([queries, np.ones(len(queries))]) @ extended.T
-    return margins >= ((queries * queries) @ signs / 2)[:, None]
+def _cell(side: float) -> Column:
+    return F.array(*(F.floor(F.col(axis) / side) for axis in _AXES))

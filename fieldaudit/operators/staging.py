@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from fieldaudit.folders import Folder
 
@@ -19,16 +20,17 @@ ROWS_PER_TASK = "spark.fieldaudit.rowsPerTask"
 SMALL_TABLE_ROWS = "spark.fieldaudit.smallTableRows"
 BROADCAST_ROWS = "spark.fieldaudit.broadcastRows"
 PLACES_PER_TILE = "spark.fieldaudit.placesPerTile"
-ROWS_PER_REPORT = "spark.fieldaudit.rowsPerReport"
 _DEFAULT_BOUNDS = {
     ROWS_PER_TASK: 1_000_000,
     SMALL_TABLE_ROWS: 200_000,
     BROADCAST_ROWS: 500_000,
     PLACES_PER_TILE: 32_768,
-    ROWS_PER_REPORT: 10_000_000,
 }
-# So many array elements count as one row towards the bound on broadcasts.
-_ELEMENTS_PER_ROW = 10
+# Towards the bound on broadcasts, so many bytes of text count as one more row, and ten array elements do.
+_BYTES_PER_ROW = 250
+_BYTES_PER_ELEMENT = 25
+# A checkpoint carries its measures under this attribute, so that it is never stored or counted twice.
+_MEASURES = "_fieldaudit_measures"
 
 
 def bound(df: DataFrame, setting: str) -> int:
@@ -57,15 +59,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a narrow frame once and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return checkpoint_measured(df)[0]
 
 
 def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a frame, and take its number of ``rows`` and other aggregates in the same pass."""
-    observation = Observation()
-    observed = df.observe(observation, *named(rows=F.count(F.lit(1)), **measures))
-    return checkpoint(observed), observation.get
+    if measures or _MEASURES not in vars(df):
+        observation = Observation()
+        extra_bytes = F.expr(f"coalesce(sum({_extra_bytes('', df.schema)}), 0)")
+        df = _store(df.observe(observation, *named(rows=F.count(F.lit(1)), extra_bytes=extra_bytes, **measures)))
+        vars(df)[_MEASURES] = observation.get
+    return df, vars(df)[_MEASURES]
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
@@ -76,32 +80,32 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def lookup(facts: DataFrame) -> DataFrame:
+def lookup(facts: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Prepare the smaller side of a join whose other side may have very frequent keys.
 
-    The facts are counted first. Few enough are broadcast. More are merged after a shuffle, and the
-    session is told to split skewed partitions even where that costs it another shuffle.
+    The facts are measured first. Small ones are broadcast; others are merged after a shuffle, where
+    Spark splits skewed partitions. Facts that are ``no_larger_than`` a checkpoint take its measure
+    instead. They aren't stored then, which suits those that are cheap or used once.
     """
-    lists = [name for name, data_type in facts.dtypes if data_type.startswith("array")]
-    facts, counts = checkpoint_measured(facts, **{name: F.sum(F.array_size(name)) for name in lists})
-    elements = sum(counts[name] or 0 for name in lists)
-    return hint_by_size(facts, counts["rows"] + elements // _ELEMENTS_PER_ROW)
+    if no_larger_than is None or _MEASURES not in vars(no_larger_than):
+        facts = no_larger_than = checkpoint(facts)
+    size = vars(no_larger_than)[_MEASURES]
+    return hint_by_size(facts, size["rows"] + size["extra_bytes"] // _BYTES_PER_ROW)
 
 
 def hint_by_size(facts: DataFrame, rows: int) -> DataFrame:
     """The choice that :func:`lookup` makes, for facts that have been counted already."""
-    if rows <= bound(facts, BROADCAST_ROWS):
-        return F.broadcast(facts)
-    facts.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return facts.hint("merge")
+    return F.broadcast(facts) if rows <= bound(facts, BROADCAST_ROWS) else facts.hint("merge")
 
 
-def attach(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every row the facts of its group, or nulls if there are none.
+def attach(
+    df: DataFrame, facts: DataFrame, by: Sequence[str], no_larger_than: DataFrame | None = None
+) -> DataFrame:
+    """Give every row the facts of its group, or nulls if there are none; see :func:`lookup`.
 
     Name the most varied column first: a merge join sorts fastest on that.
     """
-    return df.join(lookup(facts), list(by), "left")
+    return df.join(lookup(facts, no_larger_than), list(by), "left")
 
 
 def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -143,3 +147,19 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _store(df: DataFrame) -> DataFrame:
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def _extra_bytes(column: str, data_type: DataType) -> str:
+    """SQL for the room that a value's texts and arrays take, also those inside structs."""
+    if isinstance(data_type, StructType):
+        names = (f"{column}.`{field.name.replace('`', '``')}`".lstrip(".") for field in data_type)
+        sizes = (_extra_bytes(name, field.dataType) for name, field in zip(names, data_type))
+        return " + ".join(["0L", *filter(None, sizes)])
+    if isinstance(data_type, ArrayType):
+        return f"coalesce(array_size({column}), 0) * {_BYTES_PER_ELEMENT}L"
+    return f"coalesce(octet_length({column}), 0)" if isinstance(data_type, StringType | BinaryType) else ""

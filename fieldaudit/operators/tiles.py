@@ -32,12 +32,13 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 @dataclass(frozen=True)
 class Tiling:
-    """Places with their ``tile``, and for each level of the tree its boxes by ``parent``."""
+    """``size`` places with their ``tile``, and for each level of the tree its boxes by ``parent``."""
 
     places: DataFrame
     levels: list[DataFrame]
     by: Sequence[str]
     axes: Sequence[str]
+    size: int
 
     @classmethod
     def of(cls, places: DataFrame, by: Sequence[str], axes: Sequence[str], root: Column) -> Tiling:
@@ -48,7 +49,7 @@ class Tiling:
         capacity = staging.bound(places, staging.PLACES_PER_TILE)
         places, counted = staging.checkpoint_measured(places)
         if counted["rows"] <= capacity:
-            return cls(places.withColumn("tile", F.lit("")), [], by, axes)
+            return cls(places.withColumn("tile", F.lit("")), [], by, axes, counted["rows"])
 
         places = places.withColumns({"parent": F.lit(""), "tile": root.cast("string")})
         extents = [F.min(a).alias(f"low_{a}") for a in axes] + [F.max(a).alias(f"high_{a}") for a in axes]
@@ -60,7 +61,7 @@ class Tiling:
             boxes, measured = staging.checkpoint_measured(boxes, largest=F.max("size"))
             levels.append(staging.hint_by_size(boxes.drop("size"), measured["rows"]))
             if measured["largest"] <= capacity:
-                return cls(places.drop("parent"), levels, by, axes)
+                return cls(places.drop("parent"), levels, by, axes, counted["rows"])
             crowded = boxes.where(F.col("size") > capacity)
             places = staging.stage_table(_split(places, crowded, by, axes, capacity), "tiles")
 

@@ -123,16 +123,16 @@ class CheckRun:
         steps = (partial(detect, detector) for detector in sorted({c.detector for c in self.checks}))
         return staging.union(staging.in_parallel(histogram.bins.sparkSession, *steps))
 
-    def add_scores(self, units: DataFrame, **counts: Column) -> DataFrame:
-        """Give each unit its interview's scores, and any further ``counts`` over the source rows.
-
-        Those rows have a flag under each score's name, and ``<feature>_assessed``.
-        """
+    def flags(self, kept: Sequence[str]) -> DataFrame:
+        """Some columns of the source rows, with a flag under each score's name and ``<feature>_assessed``."""
         rules = staging.lookup(self._rules())
-        flagged = staging.union(_flag(table, checks, rules) for table, checks in self._sources)
+        return staging.union(_flag(table, checks, rules, kept) for table, checks in self._sources)
+
+    def add_scores(self, units: DataFrame, **counts: Column) -> DataFrame:
+        """Give each unit its interview's scores, and any further ``counts`` over the :meth:`flags`."""
         defaults = {score: check.if_unobserved for check in self.checks for score in check.flags()}
         shares = {score: F.expr(f"avg(int({score}))") for score in defaults}
-        per_interview = flagged.groupBy(*INTERVIEW).agg(*staging.named(**counts, **shares))
+        per_interview = self.flags(INTERVIEW).groupBy(*INTERVIEW).agg(*staging.named(**counts, **shares))
         filled = {
             name: F.coalesce(name, F.lit(value))
             for name, value in (defaults | dict.fromkeys(counts, 0)).items()
@@ -204,7 +204,7 @@ def _by_feature(values: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("feature") == name, value) for name, value in values.items()))
 
 
-def _flag(table: DataFrame, checks: Sequence[Check], rules: DataFrame) -> DataFrame:
+def _flag(table: DataFrame, checks: Sequence[Check], rules: DataFrame, kept: Sequence[str]) -> DataFrame:
     """The table's rows with the flags of their checks."""
     for per_question in sorted({check.per_question for check in checks}):
         names = [f"{check.feature}_rule" for check in checks if check.per_question == per_question]
@@ -216,7 +216,7 @@ def _flag(table: DataFrame, checks: Sequence[Check], rules: DataFrame) -> DataFr
     for check in checks:
         is_assessed = F.expr(f"{check.column} IS NOT NULL AND {check.feature}_rule IS NOT NULL")
         columns |= {**check.flags(), f"{check.feature}_assessed": is_assessed}
-    return table.select(*INTERVIEW, *staging.named(**columns))
+    return table.select(*kept, *staging.named(**columns))
 
 
 def _observe(table: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -21,6 +21,7 @@ CREATED = "InterviewCreated"
 ANSWER_SET = "AnswerSet"
 ANSWER_REMOVED = "AnswerRemoved"
 COMMENT_SET = "CommentSet"
+COMPLETED = "Completed"
 TRANSLATION_SWITCHED = "TranslationSwitched"
 PAUSE_ENDS = ("Resumed", "Restarted")
 ACTIVE_EVENTS = (CREATED, ANSWER_SET, ANSWER_REMOVED, COMMENT_SET, *PAUSE_ENDS)
@@ -30,22 +31,29 @@ CUT_OFF_EVENTS = ("RejectedBySupervisor", "OpenedBySupervisor", "RejectedByHQ",
 CLOCK_CHANGE_SECONDS = 180
 
 
-def interviewing_events(events: DataFrame, only: Column | None = None) -> DataFrame:
+def interviewing_events(events: DataFrame, only: Column | None = None, raw: DataFrame | None = None) -> DataFrame:
     """The interviewer's events before a supervisor or headquarters first stepped in, each once.
 
     What happens after that cut-off is correction on request, and says nothing about the interview.
     ``only`` filters the result, but before the shuffle, where Spark couldn't move a later filter.
     """
-    order, is_cut_off = F.col("event_order"), is_named(*CUT_OFF_EVENTS)
+    return with_cut_off(events, only, raw).where("is_interviewing").drop("is_interviewing", "is_cut_off")
+
+
+def with_cut_off(events: DataFrame, only: Column | None = None, raw: DataFrame | None = None) -> DataFrame:
+    """The interviewer's events and those that step in, each once, with ``is_interviewing`` and ``is_cut_off``.
+
+    Events that are prepared on the fly name their ``raw`` log, where long interviews are cheaper to find.
+    """
+    order, steps_in = F.col("event_order"), is_named(*CUT_OFF_EVENTS)
     is_wanted = (F.col("role") == INTERVIEWER_ROLE) & (F.lit(True) if only is None else only)
-    events = ordered.slice_large_groups(
-        events.where(is_wanted | is_cut_off), ["interview__id"], ["event_order"]
-    )
-    earlier = {"_order": order, "_cut_off": F.when(is_cut_off, order)}
-    is_first_copy = ~order.eqNullSafe(F.col("_order"))
+    events = ordered.slice_large_groups(events.where(is_wanted | steps_in), ["interview__id"], ["event_order"], raw)
+    earlier = {"_order": order, "_cut_off": F.when(steps_in, order)}
+    is_early = F.col("_cut_off").isNull()
     return (
         ordered.with_previous(events, INTERVIEW, "event_order", earlier)
-        .where(is_first_copy & F.col("_cut_off").isNull() & ~is_cut_off)
+        .where(~order.eqNullSafe(F.col("_order")))
+        .withColumns({"is_interviewing": is_early & ~steps_in, "is_cut_off": is_early & steps_in})
         .drop(*earlier)
     )
 

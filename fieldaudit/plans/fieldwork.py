@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from fieldaudit.keys import ITEM
-from fieldaudit.operators import staging
+from fieldaudit.operators import ordered, staging
 from fieldaudit.plans import events as ev
-from fieldaudit.plans.items import answer_removals, behaviour_columns, item_features, with_behaviour
+from fieldaudit.plans.items import (
+    answer_removals,
+    behaviour_columns,
+    item_features,
+    items_and_units,
+    with_behaviour,
+)
 from fieldaudit.plans.units import TIMING_FEATURES, unit_features
 from fieldaudit.settings import Settings
 from fieldaudit.sources.microdata import prepare_answers
@@ -33,13 +40,13 @@ class Fieldwork:
     settings: Settings
 
     @classmethod
-    def from_raw(cls, raw: RawTables, settings: Settings = Settings()) -> Fieldwork:
-        """Start from the raw event log and the wide answer tables."""
+    def from_raw(cls, raw: RawTables, settings: Settings = Settings(), node_types: Sequence[str] = ()) -> Fieldwork:
+        """Start from the raw event log and the wide answer tables, or their answers of some question types."""
         questions, interviewing, wide = staging.in_parallel(
             raw.spark, raw.questions, lambda: ev.interviewing_events(raw.paradata), lambda: raw.wide
         )
         events = prepare_events(interviewing, questions)
-        return cls(questions, events, prepare_answers(wide, questions), settings)
+        return cls(questions, events, prepare_answers(wide, questions, node_types), settings)
 
     @classmethod
     def from_prepared(cls, prepared: PreparedTables, settings: Settings = Settings()) -> Fieldwork:
@@ -51,6 +58,10 @@ class Fieldwork:
         """One row per item with its features, as one plan, for a caller that needs nothing else."""
         return item_features(self.answers, self._annotated_events(), self.questions, self.settings)
 
+    def items_and_units(self) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`item_features` and the bare units, from one stored table."""
+        return items_and_units(self.answers, self._annotated_events(), self.questions, self.settings)
+
     @cached_property
     def trail(self) -> DataFrame:
         """The events without their texts, but with all that depends on their order.
@@ -58,7 +69,8 @@ class Fieldwork:
         The event log is read, shuffled and sorted for this table only. The tables below, which the
         scores share, come from it.
         """
-        timing = _TIMING_COLUMNS if self.settings.uses(*TIMING_FEATURES, "days_from_start") else []
+        needs_order = self.settings.uses(*TIMING_FEATURES, "days_from_start", "translation_positions")
+        timing = [*_TIMING_COLUMNS, *ordered.slice_columns(self.events)] if needs_order else []
         columns = [*_TRAIL_COLUMNS, *timing, *behaviour_columns(self.settings)]
         return staging.stage_table(self._annotated_events().select(*columns), "trail")
 

@@ -44,19 +44,19 @@ def multi_choice_flags(items: DataFrame, min_items: int = 100) -> DataFrame:
     return _flag_low_entropy(ticked, F.col("value_list"), _MULTI_ANSWERS_PER_VALUE, is_assessed)
 
 
-def first_digit_flags(items: DataFrame, min_items: int = 100) -> DataFrame:
-    """Per numeric question and interviewer, the leading digits' ``js_distance`` and ``is_flagged``.
+def digit_flags(items: DataFrame, digit: str = "first_digit", min_items: int = 100) -> DataFrame:
+    """Per numeric question and interviewer, the ``js_distance`` of a digit column and ``is_flagged``.
 
-    Only a question that spans several orders of magnitude ``is_assessed``: elsewhere the leading
-    digit is the answer itself.
+    Only a question that spans several orders of magnitude ``is_assessed``: elsewhere a digit is the
+    answer itself.
     """
-    numeric = items.where(F.col("first_digit").isNotNull())
+    numeric = items.where(F.col(digit).isNotNull())
     gates = value_gates(numeric, "value_num", QUESTION, min_items).select(
         *QUESTION, (F.col("passes_frequency") & F.col("passes_magnitude")).alias("is_assessed")
     )
-    counts = peers.digit_counts(numeric, F.col("first_digit"), [*QUESTION, "responsible"])
+    counts = peers.digit_counts(numeric, F.col(digit), [*QUESTION, "responsible"])
     counts, questions = groups.sized(counts, QUESTION)
-    distances = staging.attach(peers.digit_distances(counts, questions), gates, QUESTION)
+    distances = staging.attach(peers.digit_distances(counts, questions), gates, QUESTION, counts)
     distance = F.when(F.col("is_assessed"), F.col("js_distance"))
     return with_quantiles(distances, distance, questions, peer_median=0.5).withColumn(
         "is_flagged", distance > F.col("peer_median") * _HIGH_DISTANCE
@@ -72,7 +72,7 @@ def pattern_score(items: DataFrame, pattern: str, min_items: int = 100) -> DataF
     weight = F.col("n_items") if pattern == "first_digit" else F.lit(1)
     counts = F.col("is_flagged").isNotNull() | F.col("peer_median").isNull()
     if pattern == "first_digit":
-        flags = first_digit_flags(items, min_items)
+        flags = digit_flags(items, pattern, min_items)
     elif pattern == "multi_option_question":
         flags = multi_choice_flags(items, min_items).dropna(subset="is_flagged")
     else:

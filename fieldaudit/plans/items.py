@@ -10,7 +10,7 @@ from fieldaudit.functions.clock import seconds, span
 from fieldaudit.keys import HASHED_ITEM, ITEM, UNIT, VERSION, with_item_hash
 from fieldaudit.operators import ordered, staging
 from fieldaudit.plans import events as ev
-from fieldaudit.settings import Settings
+from fieldaudit.settings import Settings, require_known
 
 # The item columns that each feature switch adds: from the events, and from the answer itself.
 _BEHAVIOUR_COLUMN = {
@@ -56,6 +56,14 @@ def feature_columns(settings: Settings) -> list[str]:
     return [*always, *behaviour_columns(settings), *content]
 
 
+def settings_for(columns: Sequence[str]) -> Settings:
+    """Settings that switch on just the features behind these item columns."""
+    switches = {column: feature for feature, column in _BEHAVIOUR_COLUMN.items()}
+    switches |= {column: feature for feature, names in _CONTENT_COLUMNS.items() for column in names}
+    require_known(columns, switches, "feature of items")
+    return Settings({switches[column] for column in columns})
+
+
 def item_totals(events: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per item that the events touch, with the named totals of its events."""
     on_items = events.where(F.col("variable_name").isNotNull())
@@ -117,8 +125,25 @@ def item_features(
     return with_content_features(items, questions).select(*feature_columns(settings))
 
 
-def _join_items(long_answers: DataFrame, last_answers: DataFrame) -> DataFrame:
-    joined = staging.join_large(with_item_hash(long_answers), with_item_hash(last_answers), HASHED_ITEM)
+def items_and_units(
+    long_answers: DataFrame, events: DataFrame, questions: DataFrame, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`item_features` and all units. Events that only vouch for a unit pass through the join."""
+    is_last = F.col("is_last")
+    work = events.where(ev.is_active()).fillna("", "responsible").select(
+        *UNIT,
+        F.when(is_last, F.col("variable_name")).alias("variable_name"),
+        # Without a question they match no answer, and their order spreads them over the tasks.
+        F.when(is_last, F.col("roster_level")).otherwise(F.col("event_order").cast("string")).alias("roster_level"),
+        *behaviour_columns(settings),
+    )
+    joined = with_content_features(_join_items(long_answers, work, "right"), questions)
+    stored = staging.stage_table(joined.select(*feature_columns(settings)), "items")
+    return stored.dropna(subset="is_unanswered"), stored.where(F.col("responsible") != "").select(*UNIT).distinct()
+
+
+def _join_items(long_answers: DataFrame, last_answers: DataFrame, how: str = "inner") -> DataFrame:
+    joined = staging.join_large(with_item_hash(long_answers), with_item_hash(last_answers), HASHED_ITEM, how)
     return joined.drop("item_hash")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,16 +15,18 @@ from fieldaudit.keys import INTERVIEW, ITEM, SURVEY
 from fieldaudit.operators import groups, proximity, staging, thresholds
 from fieldaudit.operators.histogram import group_quantiles, with_quantiles
 from fieldaudit.operators.neighbours import Neighbourhoods
+from fieldaudit.settings import AUTO, BY_SIZE, Settings
 
 # Two locations are one spot within this distance plus both their accuracies.
 SAME_SPOT_METRES = 10
 TOO_CLOSE_METRES = 20
 # The survey's area ends this many times the step from median to third quartile beyond that quartile.
 AREA_REACH = 3.5
-# Surveys with at least this many points are scored by LOF, smaller ones by COF.
+# Unless a detector is set, surveys with at least this many points are scored by LOF, smaller ones by COF.
 LOF_FROM_POINTS = 10_000
 
 _AXES = ["x", "y", "z"]
+_LOF_FROM = {BY_SIZE: LOF_FROM_POINTS, "cof": math.inf, "lof": 0}
 _FACTORS = {"cof": Neighbourhoods.connectivity_factor, "lof": Neighbourhoods.local_outlier_factor}
 
 
@@ -66,7 +69,7 @@ def with_extremes(points: Points) -> DataFrame:
     centre = {f"_centre_{a}": F.max(F.when(F.col("axis") == a, F.col("median"))) for a in _AXES}
     distance = geo.norm(*(F.col(a) - F.col(f"_centre_{a}") for a in _AXES))
     measured = (
-        staging.attach(marked, medians.groupBy(*SURVEY).agg(*staging.named(**centre)), SURVEY)
+        staging.attach(marked, medians.groupBy(*SURVEY).agg(*staging.named(**centre)), SURVEY, points.rows)
         .withColumn("distance_km", F.when(is_fix, distance))
         .drop(*centre)
     )
@@ -86,7 +89,7 @@ def outlier_factors(points: Points, detector: str) -> DataFrame:
 
 
 def with_local_outliers(
-    points: Points, contamination: float | str, lof_from: int = LOF_FROM_POINTS
+    points: Points, contamination: float | str, lof_from: float = LOF_FROM_POINTS
 ) -> DataFrame:
     """As :func:`with_extremes`, with ``detector``, ``local_score`` and ``is_outlier`` for the rest."""
     is_inside, detector = ~F.col("is_extreme"), F.col("detector")
@@ -104,28 +107,29 @@ def with_local_outliers(
     place = ["x", "y", *near.by]
     steps = (partial(_FACTORS[name], near.where(detector == name)) for name in names)
     scores = staging.union(staging.in_parallel(rows.sparkSession, *steps))
-    scored = staging.attach(rows, scores.select(*place, F.col("score").alias("local_score")), place)
+    is_used_once = groups.are_small(points.surveys) and contamination != AUTO
+    scores = scores.select(*place, F.col("score").alias("local_score"))
+    scored = staging.attach(rows, scores, place, rows if is_used_once else None)
     order = ["interview__id", "variable_name", "roster_level"]
     return thresholds.flag_scores(
         scored, "local_score", points.surveys, contamination, order, thresholds.RATIO_TOLERANCE
     )
 
 
-def location_scores(items: DataFrame, contamination: float | str) -> DataFrame:
-    """The four location totals of each interview that has items."""
+def location_checks(items: DataFrame, settings: Settings) -> list[DataFrame]:
+    """The points with their ``proximity_count``, and the points with ``is_outlier`` and ``is_extreme``."""
     points = Points.of(items)
     crowded, isolated = staging.in_parallel(
         items.sparkSession,
         partial(with_proximity, points),
-        partial(with_local_outliers, points, contamination),
-    )
-    evidence = staging.union(
-        [
-            crowded.select(*INTERVIEW, "proximity_count"),
-            isolated.select(*INTERVIEW, "is_outlier", "is_extreme"),
-            items.select(*INTERVIEW, "node_type"),
-        ]
+        partial(with_local_outliers, points, settings.contamination_of("gps"), _LOF_FROM[settings.gps_detector]),
     )
+    return [crowded.select(*ITEM, "proximity_count"), isolated.select(*ITEM, "is_outlier", "is_extreme")]
+
+
+def location_scores(items: DataFrame, settings: Settings) -> DataFrame:
+    """The four location totals of each interview that has items."""
+    evidence = staging.union([*location_checks(items, settings), items.select(*INTERVIEW, "node_type")])
     return evidence.groupBy(*INTERVIEW).agg(
         F.coalesce(F.sum("proximity_count"), F.lit(0)).alias("s__gps_proximity_counts"),
         F.count_if("is_outlier").alias("s__gps_outlier"),

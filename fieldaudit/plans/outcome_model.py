@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 
 # No score is negative, so a tree can set the missing ones apart.
 _MISSING = -1.0
+_EXAMPLES_PER_TASK = 20_000
+_LEAST_TASKS = 8
 
 
 def fake_probabilities(
@@ -50,7 +52,7 @@ def fake_probabilities(
 
     units = units.withColumn("features", array_to_vector(F.col("features")))
     # The forest samples by position, so the rows are put in a fixed place to make it repeatable.
-    tasks = math.ceil(counted["examples"] / staging.bound(units, staging.ROWS_PER_TASK))
+    tasks = max(math.ceil(counted["examples"] / _EXAMPLES_PER_TASK), _LEAST_TASKS)
     examples = units.where(is_train).repartition(tasks, *UNIT).sortWithinPartitions(*UNIT)
     forest = RandomForestClassifier(numTrees=100, maxDepth=6, minInstancesPerNode=2, seed=seed)
     model = forest.fit(staging.checkpoint(examples.withColumn("label", F.col("is_fake").cast("double"))))

@@ -7,20 +7,21 @@ before asking for the risk. Risks are relative: they only compare within one sur
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions.numbers import repeatable_sum
-from fieldaudit.keys import INTERVIEWER, SURVEY, UNIT
+from fieldaudit.keys import INTERVIEWER, ITEM, SURVEY, UNIT
 from fieldaudit.operators import groups, scaling, staging
 from fieldaudit.operators.forest import isolation_forest
 from fieldaudit.plans import locations
 from fieldaudit.plans.checks import CHECKS, CheckRun
 from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.interviewers import interviewer_scores
-from fieldaudit.settings import Settings
+from fieldaudit.settings import Settings, require_known
 
 # Times are scored in steps of so many seconds, which keeps small differences out of the forest.
 DURATION_STEP = 300
@@ -40,13 +41,15 @@ class Scores(NamedTuple):
         return cls(
             *staging.in_parallel(
                 items.sparkSession,
-                lambda: unit_scores(work),
+                lambda: staging.checkpoint(unit_scores(work)),
                 lambda: staging.lookup(interviewer_scores(items, units, work.settings)),
             )
         )
 
     def risk(self, settings: Settings) -> DataFrame:
         """Each unit's ``unit_risk_score``: its isolation risk, weighted by its interviewer."""
+        scores = score_names(self.units) + score_names(self.interviewers)
+        require_known(settings.excluded_scores, scores, "score of this run")
         units, surveys = groups.sized(self.units, SURVEY)
         weights = self.interviewers.select(*INTERVIEWER, "responsible_score")
         units = isolation_risk(units, surveys, settings).join(weights, INTERVIEWER, "left")
@@ -75,11 +78,9 @@ def unit_scores(work: Fieldwork) -> DataFrame:
     """Each unit with all the scores of its interview that the settings switch on."""
     settings, items, units = work.settings, work.items, work.units
     if not settings.uses("gps"):
-        return staging.checkpoint(behaviour_scores(work))
+        return behaviour_scores(work)
     scored, located = staging.in_parallel(
-        units.sparkSession,
-        lambda: staging.checkpoint(behaviour_scores(work)),
-        lambda: staging.checkpoint(locations.location_scores(items, settings.contamination_of("gps"))),
+        units.sparkSession, lambda: behaviour_scores(work), lambda: locations.location_scores(items, settings)
     )
     return locations.add_location_scores(scored, located)
 
@@ -108,6 +109,28 @@ def behaviour_scores(work: Fieldwork) -> DataFrame:
     return CheckRun(sources, settings).add_scores(units)
 
 
+def item_scores(items: DataFrame, settings: Settings) -> DataFrame:
+    """Each item's own part in its interview's scores: 1 if flagged, 0 if not, null if it doesn't count."""
+    scored = items.select(*ITEM, "responsible")
+    checked = [check.feature for check in CHECKS if check.source == "items" and settings.uses(check.feature)]
+
+    def flags() -> DataFrame:
+        flagged = CheckRun({"items": items}, replace(settings, features=checked)).flags(scored.columns)
+        return flagged.select(*scored.columns, *(F.col(name).cast("int") for name in score_names(flagged)))
+
+    def places() -> DataFrame:
+        return staging.join_large(*locations.location_checks(items, settings), ITEM).selectExpr(
+            *ITEM,
+            "proximity_count AS s__gps_proximity_counts",
+            "int(is_outlier) AS s__gps_outlier",
+            "int(is_extreme) AS s__gps_extreme_outlier",
+        )
+
+    steps = [flags if checked else lambda: scored, *([places] if settings.uses("gps") else [])]
+    flagged, *located = staging.in_parallel(items.sparkSession, *steps)
+    return staging.join_large(flagged, *located, ITEM, "left") if located else flagged
+
+
 def isolation_risk(scores: DataFrame, surveys: Sequence[str], settings: Settings) -> DataFrame:
     """Add each unit's ``isolation_score``, and as ``isolation_risk`` capped and on a scale to 100.
 
@@ -121,8 +144,9 @@ def isolation_risk(scores: DataFrame, surveys: Sequence[str], settings: Settings
     inputs = {f"_{n}": F.expr(f"coalesce(_{n} - try_divide(double(_sum_{n}), _count_{n}), 0)") for n in names}
     centred = _varying_scores(scores, surveys, names, **totals).withColumns(inputs).drop(*totals)
     key = ["interview__id", "responsible"]
-    isolated = isolation_forest(centred, list(inputs), surveys, key, settings.seed)
-    isolated = staging.checkpoint(isolated.drop(*inputs))
+    isolated = isolation_forest(centred, list(inputs), surveys, key, settings.seed).drop(*inputs)
+    if not groups.are_small(surveys):
+        isolated = staging.checkpoint(isolated)
     capped = scaling.cap_at_quantile(isolated, "isolation_score", surveys, "_capped")
     return scaling.rescale(capped, "_capped", surveys, "isolation_risk").drop("_capped")
 

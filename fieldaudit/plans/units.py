@@ -96,8 +96,11 @@ def answer_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def unit_features(trail: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
-    """One row per unit, with the features that are switched on and, with any timing, its start."""
+def unit_features(trail: DataFrame, items: DataFrame | None, settings: Settings) -> DataFrame:
+    """One row per unit, with the features that are switched on and, with any timing, its start.
+
+    Only the numbers of answers, and the pauses per answer, need the ``items``.
+    """
     # Pauses are scored relative to the elapsed time and to the number of answers.
     settings = settings.switch(
         total_elapse=settings.uses("total_elapse", "pause_duration"),
@@ -110,12 +113,35 @@ def unit_features(trail: DataFrame, items: DataFrame, settings: Settings) -> Dat
         units = staging.join_large(units, timing, INTERVIEW, "left")
     if settings.uses("days_from_start"):
         units = staging.join_large(units, days_from_start(active), INTERVIEW, "left")
+    if settings.uses("translation_positions"):
+        switches = translation_positions(trail).selectExpr(*INTERVIEW, "positions AS translation_positions")
+        units = staging.join_large(units, switches, INTERVIEW, "left")
     if counts := list(filter(settings.uses, _COUNT_FEATURES)):
         counted = answer_counts(items).select(*INTERVIEW, *counts)
         units = staging.join_large(units, counted, INTERVIEW, "left").fillna(0, counts)
     return units
 
 
+def fact_sheets(events: DataFrame) -> DataFrame:
+    """Per unit, what a back-check can verify of its interview, from prepared events with their cut-off."""
+    is_early, time = F.col("is_interviewing"), F.col("timestamp_local")
+    kept = [*UNIT, "survey_version", "event_order", "event", "question_scope", "timestamp_utc", time, "gap"]
+    kept += [is_early, "is_cut_off", *ordered.slice_columns(events)]
+    trail = staging.stage_table(ev.with_gaps(events).select(*kept), "trail")
+    is_work, is_answer = is_early & ev.is_active(), ev.is_named(ev.ANSWER_SET)
+    facts = {
+        "started_at": F.min_by(time, F.when(is_work, F.col("event_order"))),
+        "ended_at": F.max_by(time, F.when(is_work, F.col("event_order"))),
+        "active_days": F.count_distinct(F.when(is_work, time.cast("date"))),
+        "cut_off_event": F.max(F.when(F.col("is_cut_off"), F.col("event"))),
+        "is_completed": F.bool_or(is_early & ev.is_named(ev.COMPLETED)),
+        "answers_before": F.count_if(is_answer & is_early),
+        "answers_after": F.count_if(is_answer & ~is_early),
+    }
+    units = unit_features(trail.where(is_early), None, Settings(["pause_list", "translation_positions"]))
+    return staging.join_large(units, trail.groupBy(*INTERVIEW).agg(*staging.named(**facts)), INTERVIEW)
+
+
 def _named_work(events: DataFrame) -> DataFrame:
     return events.where(ev.is_active() & (F.col("responsible") != ""))
 

@@ -1,8 +1,10 @@
 """Queries on how answers are distributed: per question, and per interviewer against their peers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldaudit.functions.answers import MULTI_SELECT, SINGLE_SELECT
+from fieldaudit.functions.numbers import units_digit
 from fieldaudit.keys import QUESTION
 from fieldaudit.operators import groups, profiles, scaling, staging
 from fieldaudit.plans import anomalies, interviewers
@@ -42,9 +44,12 @@ def digit_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def digit_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far each interviewer's leading digits lie from their colleagues', and who stands out."""
-    items = inputs.numeric_items(spark, folder).select(*_BY_INTERVIEWER, _VALUE, "first_digit")
-    flags = interviewers.first_digit_flags(staging.checkpoint(items)).where("is_assessed")
-    return flags.select(*_BY_INTERVIEWER, "n_items", "n_digits", "js_distance", "is_flagged")
+    return _divergence(spark, folder, F.col("first_digit"))
+
+
+def last_digit_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each interviewer's units digits lie from their colleagues', a sign of invented values."""
+    return _divergence(spark, folder, units_digit(F.col("value_text")))
 
 
 def scaled_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +71,9 @@ def box_cox_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric answer after the power transform that best removes its question's skew."""
     answers = inputs.per_question(inputs.numeric_answers(spark, folder), scaling.box_cox, _VALUE)
     return answers.select(*BY_ITEM, _VALUE, "shifted", "fitted_lambda", "transformed")
+
+
+def _divergence(spark: SparkSession, folder: str, digit: Column) -> DataFrame:
+    items = inputs.numeric_items(spark, folder).select(*_BY_INTERVIEWER, _VALUE, digit.alias("digit"))
+    flags = interviewers.digit_flags(staging.checkpoint(items), "digit").where("is_assessed")
+    return flags.select(*_BY_INTERVIEWER, "n_items", "n_digits", "js_distance", "is_flagged")

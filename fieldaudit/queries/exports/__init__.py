@@ -1,4 +1,4 @@
-"""Queries on zipped exports: what is there, what is inside, and the jobs that start from them."""
+"""Queries on exports: what is there, what is inside, and the jobs that start from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
 from fieldaudit.queries.inputs import BY_UNIT, output_folder
 from fieldaudit.sources import archives, exports, pieces
+from fieldaudit.sources.files import FilesInBlocks
 from fieldaudit.sources.prepared import PreparedStore
 from fieldaudit.sources.tables import RawTables
+from fieldaudit.sources.unzipped import VersionFolders
 
 IMPORT_COLUMNS = [*VERSION, "status", "node_rows", "event_rows", "answer_rows", "unanswered_rows"]
 
@@ -41,10 +43,9 @@ def export_versions(spark: SparkSession, folder: str) -> DataFrame:
 def archive_members(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The size and digest of every member of every archive. Causes of failure go to ``output``."""
     accepted = exports.catalog(_files(spark, folder)).where(F.col("reject_reason").isNull())
-    members = staging.checkpoint(
-        archives.list_members(accepted.select("file_path", "zip_password", "file_bytes"))
-    )
-    archives.rejected_archives(members).write.parquet(output_folder(spark, output, "rejects"))
+    files = staging.spread(accepted.select("file_path", "zip_password", "file_bytes"), ["file_path"])
+    members = staging.checkpoint(archives.list_members(files))
+    archives.rejected_files(members).write.parquet(output_folder(spark, output, "rejects"))
     return members.select(
         "file_path",
         F.coalesce("member_path", F.lit("")).alias("member_path"),
@@ -56,9 +57,9 @@ def archive_members(spark: SparkSession, folder: str, output: str | None = None)
 
 def archive_paradata(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The valid lines of each version's event log, typed. Invalid ones go to ``output``."""
-    unpacked = _readable(spark, folder, exports.EVENT_FORMAT)
-    pieces.rejected_events(unpacked).write.parquet(output_folder(spark, output, "rejects"))
-    return pieces.events(unpacked)
+    lines = staging.stage_table(pieces.parse_events(_readable(spark, folder, exports.EVENT_FORMAT)), "lines")
+    pieces.invalid(lines).write.parquet(output_folder(spark, output, "rejects"))
+    return pieces.valid(lines)
 
 
 def archive_tab_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,38 +81,62 @@ def import_exports(spark: SparkSession, folder: str, output: str | None = None)
     """Import all versions into the store at ``output``, and tell what was loaded."""
     raw = RawTables(spark, folder)
     store = PreparedStore(spark, output_folder(spark, output, "prepared"))
-    source, categories = archives.ZippedExports(raw.export_files()), raw.read("answer_categories")
+    source, categories = archives.ZippedExports(raw.read("export_files")), raw.read("answer_categories")
     return importing.import_exports(source, categories, store, exports.EVERYTHING).select(*IMPORT_COLUMNS)
 
 
+def unzipped_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Import all unzipped version folders into the store at ``output``, with totals to check them by."""
+    store = PreparedStore(spark, output_folder(spark, output, "prepared"))
+    loaded = importing.import_exports(_version_folders(spark, folder), None, store, exports.EVERYTHING)
+    totals = ["rejected_lines", "option_total", "event_chars", "answer_chars"]
+    return importing.with_control_totals(loaded, store).select(*IMPORT_COLUMNS, *totals)
+
+
+def category_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The shared option lists of every unzipped version. Unusable files go to ``output`` with the cause."""
+    source = _version_folders(spark, folder)
+    questionnaires = source.catalog().where(F.col("member_path").startswith("Questionnaire/"))
+    unpacked = staging.stage_table(source.pieces(questionnaires).drop("text"), "pieces")
+    archives.rejected_files(unpacked).write.parquet(output_folder(spark, output, "rejects"))
+    return pieces.options(archives.readable(unpacked))
+
+
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every misnamed file, unreadable archive and invalid line, to be fixed before an import."""
+    """Every misnamed file, unreadable archive and invalid line, also of exports that newer ones replace."""
     source = archives.ZippedExports(_files(spark, folder))
-    unpacked = _unpacked(source, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
-    rejects = pieces.all_rejects(exports.catalog(source.listing()), unpacked, archives.readable(unpacked))
-    return rejects.select("file_path", "member_path", "line_no", "reason", "detail")
+    accepted = source.catalog().where(F.col("reject_reason").isNull())
+    unpacked = _unpacked(source, accepted.select("file_path", "file_format", *VERSION))
+    readable = archives.readable(unpacked)
+    parsed = pieces.parse_events(readable), pieces.parse_answers(readable)
+    return pieces.all_rejects(source.catalog(), unpacked, *parsed).drop(*VERSION)
 
 
 def risk_report_from_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from zipped exports to one risk report per survey in ``output``, and read those back."""
     raw = RawTables(spark, folder)
-    source, categories = archives.ZippedExports(raw.export_files()), raw.read("answer_categories")
+    source, categories = archives.ZippedExports(raw.read("export_files")), raw.read("answer_categories")
     output = output_folder(spark, output, "reports")
-    reports = scoring.score_exports(spark, source, categories, output, exports.EVERYTHING)
-    return reports.select(*BY_UNIT, "unit_risk_score")
+    scored = scoring.score_exports(spark, source, categories, output, exports.EVERYTHING)
+    return scored.reports.select(*BY_UNIT, "unit_risk_score")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return RawTables(spark, folder).export_files()
+    return RawTables(spark, folder).read("export_files")
+
 
+def _version_folders(spark: SparkSession, folder: str) -> VersionFolders:
+    return VersionFolders(FilesInBlocks(RawTables(spark, folder).read("unzipped_files")))
 
-def _unpacked(source: archives.ZippedExports, *formats: str) -> DataFrame:
-    wanted = exports.wanted_archives(exports.pair_archives(exports.catalog(source.listing())), *formats)
-    return staging.stage_table(source.pieces(wanted), "pieces")
+
+def _unpacked(source: archives.ZippedExports, wanted: DataFrame) -> DataFrame:
+    return staging.stage_table(source.pieces(staging.lookup(wanted)), "pieces")
 
 
 def _readable(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    return archives.readable(_unpacked(archives.ZippedExports(_files(spark, folder)), file_format))
+    source = archives.ZippedExports(_files(spark, folder))
+    newest = exports.archives_of(source.versions(source.catalog()), file_format)
+    return archives.readable(_unpacked(source, newest))
 
 
 def _cells(spark: SparkSession, folder: str, extension: str) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from fieldaudit.functions.answers import MULTI_SELECT, SINGLE_SELECT, TEXT
 from fieldaudit.keys import SURVEY
 from fieldaudit.operators import profiles
-from fieldaudit.plans import items
+from fieldaudit.plans import events as ev
+from fieldaudit.plans import items, units
+from fieldaudit.plans.matrices import FeatureMatrices
 from fieldaudit.queries import inputs
 from fieldaudit.queries.inputs import BY_INTERVIEW, BY_ITEM, BY_UNIT
 from fieldaudit.queries.preparation import VALUE_COLUMNS
-from fieldaudit.settings import ALL_FEATURES, Settings
+from fieldaudit.settings import Settings
+from fieldaudit.sources.paradata import prepare_events
+from fieldaudit.sources.tables import RawTables
 
 # The numeric questions of the household questionnaires.
 PIVOT_VARIABLES = (
@@ -29,6 +33,20 @@ PIVOT_VARIABLES = (
 
 _DIGITS = ["numeric_response", "first_digit", "last_digit", "first_decimal"]
 _CHOICES = ["string_length", "answer_position", "answer_selected"]
+ITEM_FEATURES = (
+    "answer_hour",
+    "answer_duration",
+    "comment_duration",
+    "answer_changed",
+    "sequence_jump",
+    "comment_count",
+    "comment_length",
+    *_DIGITS,
+    *_CHOICES,
+    "latitude",
+    "longitude",
+    "accuracy",
+)
 
 
 def item_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,23 +70,8 @@ def item_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every item with all its features side by side."""
-    work = inputs.fieldwork(spark, folder, Settings(ALL_FEATURES))
-    return work.item_features().select(
-        *BY_ITEM,
-        "responsible",
-        "answer_hour",
-        "answer_duration",
-        "comment_duration",
-        "answer_changed",
-        "sequence_jump",
-        "comment_count",
-        "comment_length",
-        *_DIGITS,
-        *_CHOICES,
-        "latitude",
-        "longitude",
-        "accuracy",
-    )
+    work = inputs.fieldwork(spark, folder, items.settings_for(ITEM_FEATURES))
+    return work.item_features().select(*BY_ITEM, "responsible", *ITEM_FEATURES)
 
 
 def unit_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +90,24 @@ def unit_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return work.units.select(*BY_UNIT, "survey_version", *features)
 
 
+def interview_fact_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's facts to cross-check: when it was held, pauses, language switches and late answers."""
+    raw = RawTables(spark, folder)
+    events = prepare_events(ev.with_cut_off(raw.paradata), raw.questions(shared_options=False))
+    return units.fact_sheets(events).select(
+        *BY_UNIT,
+        "started_at",
+        "ended_at",
+        "active_days",
+        "pause_list",
+        "translation_positions",
+        "cut_off_event",
+        "is_completed",
+        "answers_before",
+        "answers_after",
+    )
+
+
 def feature_pivot(
     spark: SparkSession,
     folder: str,
@@ -96,10 +117,31 @@ def feature_pivot(
 ) -> DataFrame:
     """An item feature as a matrix: a row per roster row and interviewer, a column per question."""
     rows = [*BY_INTERVIEW, "roster_level", "responsible"]
-    table = inputs.items(spark, folder, *inputs.node_types_with(feature))
+    table = _items_for(spark, folder, [feature], condition)
     return profiles.pivot_feature(table, feature, rows, "variable_name", variables, condition)
 
 
 def pivot_column_pruning(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of :func:`feature_pivot` are too sparse or too uniform in each survey."""
     return profiles.column_usability(feature_pivot(spark, folder), PIVOT_VARIABLES, SURVEY)
+
+
+def item_feature_matrices(
+    spark: SparkSession,
+    folder: str,
+    features: Sequence[str] = ITEM_FEATURES,
+    condition: Column | None = None,
+    min_cells: int = 100,
+    drop_columns: bool = True,
+) -> DataFrame:
+    """Every item feature as a matrix over the questions, without columns too sparse or uniform to use."""
+    table = _items_for(spark, folder, features, condition)
+    return FeatureMatrices.of(table, features, condition, min_cells, drop_columns).rows()
+
+
+def _items_for(spark: SparkSession, folder: str, features: Sequence[str], condition: Column | None) -> DataFrame:
+    """The items with some features. A condition may be about any feature; Spark drops the unused ones."""
+    switches = items.settings_for(features).features
+    if condition is None and len(switches) == 1:
+        return inputs.items_with(spark, folder, *switches)
+    return inputs.fieldwork(spark, folder, items.settings_for([*ITEM_FEATURES, *features])).item_features()

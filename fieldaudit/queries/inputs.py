@@ -12,7 +12,6 @@ from fieldaudit.operators import groups, staging
 from fieldaudit.plans import events as ev
 from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.items import feature_columns, item_table, with_content_features
-from fieldaudit.plans.units import unit_table
 from fieldaudit.settings import Settings
 from fieldaudit.sources import microdata
 from fieldaudit.sources.paradata import prepare_events
@@ -80,17 +79,11 @@ def items_with(spark: SparkSession, folder: str, feature: str) -> DataFrame:
     return fieldwork(spark, folder, Settings([feature])).item_features()
 
 
-def items_and_units(spark: SparkSession, folder: str, feature: str) -> list[DataFrame]:
-    """:func:`items_with` a feature, computed once, and all units."""
-    if not node_types_with(feature):
-        work = fieldwork(spark, folder, Settings([feature]))
-        return [work.items, unit_table(work.trail)]
-    # Few events belong to one question type, so two light passes beat one that keeps them all.
-    return staging.in_parallel(
-        spark,
-        lambda: staging.checkpoint(items_with(spark, folder, feature)),
-        lambda: staging.checkpoint(unit_table(events(spark, folder))),
-    )
+def items_and_units(spark: SparkSession, folder: str, *features: str) -> tuple[DataFrame, DataFrame]:
+    """The items that can have any of the features, with them, and all units."""
+    node_types = [_NODE_TYPE.get(feature) for feature in features]
+    work = Fieldwork.from_raw(RawTables(spark, folder), Settings(features), node_types if all(node_types) else [])
+    return work.items_and_units()
 
 
 def items(spark: SparkSession, folder: str, *node_types: str) -> DataFrame:
@@ -100,7 +93,7 @@ def items(spark: SparkSession, folder: str, *node_types: str) -> DataFrame:
         spark, raw.questions, lambda: raw.paradata, lambda: raw.wide
     )
     is_of_type = F.col("node_type").isin(*node_types) if node_types else F.lit(True)
-    answered = ev.interviewing_events(prepare_events(paradata, questions), ev.is_answer() & is_of_type)
+    answered = ev.interviewing_events(prepare_events(paradata, questions), ev.is_answer() & is_of_type, paradata)
     table = item_table(microdata.prepare_answers(wide, questions, node_types), answered)
     return with_content_features(table, questions)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldaudit.functions.answers import GPS
 from fieldaudit.plans import locations
-from fieldaudit.plans.units import unit_table
 from fieldaudit.queries import inputs
 from fieldaudit.queries.inputs import BY_ITEM, BY_UNIT
 from fieldaudit.settings import DEFAULT_CONTAMINATION, Settings
@@ -47,9 +46,8 @@ def gps_local_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_gps(spark: SparkSession, folder: str) -> DataFrame:
     """Each unit's totals of the location checks."""
-    work = inputs.fieldwork(spark, folder, Settings(["gps"]))
-    scores = locations.location_scores(work.items, work.settings.contamination_of("gps"))
-    return locations.add_location_scores(unit_table(work.trail), scores).select(
+    items, units = inputs.items_and_units(spark, folder, "gps")
+    return locations.add_location_scores(units, locations.location_scores(items, Settings())).select(
         *BY_UNIT, "s__gps_proximity_counts", "s__gps_outlier", "s__gps_extreme_outlier", "s__gps"
     )
 

@@ -10,9 +10,23 @@ from fieldaudit.plans.checks import CheckRun
 from fieldaudit.plans.items import answer_removals
 from fieldaudit.plans.units import unit_table
 from fieldaudit.queries import inputs
-from fieldaudit.queries.inputs import BY_UNIT
+from fieldaudit.queries.inputs import BY_ITEM, BY_UNIT
 from fieldaudit.settings import DEFAULT_FEATURES, Settings
 
+_ITEM_SCORES = (
+    "s__answer_hour_set",
+    "s__answer_changed",
+    "s__answer_duration_lower",
+    "s__answer_duration_upper",
+    "s__answer_selected_lower",
+    "s__answer_selected_upper",
+    "s__first_decimal",
+    "s__gps_proximity_counts",
+    "s__gps_outlier",
+    "s__gps_extreme_outlier",
+    "s__sequence_jump",
+)
+
 
 def score_answer_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each interview's answers that were set at unusual hours."""
@@ -79,6 +93,13 @@ def score_interview_level(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def item_score_table(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Every item with its flags side by side, so that a back-check knows which questions to verify."""
+    items = staging.stage_table(inputs.fieldwork(spark, folder, settings).item_features(), "items")
+    scored = risk.item_scores(items, settings)
+    return scored.select(*BY_ITEM, "responsible", *(name for name in _ITEM_SCORES if name in scored.columns))
+
+
 def fastest_interviews(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     """Each survey's units with the largest share of unusually fast answers."""
     share = "s__answer_duration_lower"
@@ -114,8 +135,8 @@ def score_first_digit(spark: SparkSession, folder: str) -> DataFrame:
 
 def interviewer_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each interviewer's distance from their colleagues' answer patterns, and the weight from it."""
-    work = inputs.fieldwork(spark, folder, Settings(DEFAULT_FEATURES.intersection(interviewers.PATTERNS)))
-    scores = interviewers.interviewer_scores(work.items, unit_table(work.trail), work.settings)
+    patterns = DEFAULT_FEATURES.intersection(interviewers.PATTERNS)
+    scores = interviewers.interviewer_scores(*inputs.items_and_units(spark, folder, *patterns), Settings())
     return scores.select(*INTERVIEWER, "pca_score", "responsible_score")
 
 

@@ -8,6 +8,8 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     # Checkpoints that nothing refers to any more are freed, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A join on a very frequent value is split up, even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One scoring run generates several hundred classes, and Spark would keep only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time spent building plans.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tomllib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 AUTO = "auto"
+BY_SIZE = "by_size"
+GPS_DETECTORS = (BY_SIZE, "cof", "lof")
 
 DEFAULT_FEATURES = frozenset(
     {
@@ -42,6 +46,7 @@ OPTIONAL_FEATURES = frozenset(
         "number_unanswered",
         "pause_list",
         "string_length",
+        "translation_positions",
     }
 )
 ALL_FEATURES = DEFAULT_FEATURES | OPTIONAL_FEATURES
@@ -81,6 +86,8 @@ class Settings:
         automatic_contamination: Find every detector's threshold from its scores.
         consent: Score only the interviews that recorded this answer.
         excluded_scores: Unit and interviewer scores (``s__*``) that stay out of the risk.
+        gps_detector: ``cof`` or ``lof`` keeps one method for lone locations throughout fieldwork.
+            ``by_size`` changes from the first to the second when a survey has 10,000 locations.
         weigh_by_interviewer: Multiply each unit's risk by its interviewer's weight.
         min_items: A question is assessed once it has more items than this.
         seed: Fixes every random draw.
@@ -91,13 +98,15 @@ class Settings:
     automatic_contamination: bool = False
     consent: Consent | None = None
     excluded_scores: Collection[str] = ()
+    gps_detector: str = BY_SIZE
     weigh_by_interviewer: bool = True
     min_items: int = 100
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require_known(self.features, ALL_FEATURES, "feature")
-        _require_known(self.contamination, DEFAULT_CONTAMINATION, "feature with a detector")
+        require_known(self.features, ALL_FEATURES, "feature")
+        require_known(self.contamination, DEFAULT_CONTAMINATION, "feature with a detector")
+        require_known([self.gps_detector], GPS_DETECTORS, "detector for locations")
         if misnamed := [name for name in self.excluded_scores if not name.startswith("s__")]:
             raise SettingsError(f"not a score, whose names begin with s__: {', '.join(misnamed)}")
         for feature, level in self.contamination.items():
@@ -118,21 +127,26 @@ class Settings:
 
     def switch(self, **switches: bool) -> Settings:
         """These settings with features switched on or off, as in ``switch(gps=False)``."""
-        _require_known(switches, ALL_FEATURES, "feature")
+        require_known(switches, ALL_FEATURES, "feature")
         features = {name for name in ALL_FEATURES if switches.get(name, name in self.features)}
         return replace(self, features=frozenset(features))
 
+    def digest(self) -> str:
+        """A short text that differs whenever a setting does."""
+        values = vars(self) | {"features": sorted(self.features), "excluded_scores": sorted(self.excluded_scores)}
+        return hashlib.sha256(json.dumps(values, sort_keys=True, default=dict).encode()).hexdigest()[:12]
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Read settings from TOML, where the ``features`` table holds switches."""
         values: dict[str, Any] = tomllib.loads(text)
-        _require_known(values, cls.__dataclass_fields__, "setting")
+        require_known(values, cls.__dataclass_fields__, "setting")
         switches = values.pop("features", {})
         if consent := values.pop("consent", None):
             values["consent"] = Consent(consent["variable"], str(consent["answer"]))
         return cls(**values).switch(**switches)
 
 
-def _require_known(names: Collection[str], known: Collection[str], kind: str) -> None:
+def require_known(names: Collection[str], known: Collection[str], kind: str) -> None:
     if unknown := sorted(set(names) - set(known)):
         raise SettingsError(f"not a {kind}: {', '.join(unknown)}")

@@ -8,36 +8,38 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import IO, Any
+from typing import IO
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fieldaudit.functions.cells import UNANSWERED_NUMBER
-from fieldaudit.functions.clock import moment
 from fieldaudit.operators import staging
-from fieldaudit.sources.exports import EVENT_FORMAT, read_export_folder
-
-# What a piece holds.
-EVENTS, ANSWERS, DOCUMENT = CONTENTS = ("events", "answers", "document")
-
-# The members of an export, and the name prefixes of tables that hold no answers.
-_EVENT_MEMBER = "paradata.tab"
-_NESTED_ARCHIVE = "Questionnaire/content.zip"
-_NESTED_PREFIX = "Questionnaire/content/"
-_DOCUMENT_MEMBER = "Questionnaire/content/document.json"
-_NOT_ANSWERS = ("interview__", "assignment__", "paradata.tab")
+from fieldaudit.sources import exports
+from fieldaudit.sources.exports import ANSWER_FORMAT, EVENT_FORMAT
+from fieldaudit.sources.files import FilesInFolder, Record, describe, read_each, seekable
+from fieldaudit.sources.stata import stata_pieces
+from fieldaudit.sources.workbooks import read_options
+
+# What a piece holds. An import needs the first three.
+EVENTS, ANSWERS, DOCUMENT = NEEDED_CONTENTS = ("events", "answers", "document")
+OPTIONS = "options"
+
+# The questionnaire's archive within an export, and where its members lie once it is unpacked.
+NESTED_ARCHIVE = "Questionnaire/content.zip"
+NESTED_PREFIX = "Questionnaire/content/"
+# The member paths of each content. Tables of the system's own hold no answers.
+MEMBER_PATTERNS = {
+    EVENTS: r"paradata\.tab",
+    ANSWERS: r"(?!interview__|assignment__|paradata\.tab)[^/]*\.(?:tab|dta)",
+    DOCUMENT: NESTED_PREFIX + r"document\.json",
+    OPTIONS: NESTED_PREFIX + r"Categories/([^/]+)\.xlsx",
+}
 
 _PIECE_CHARACTERS = 4 << 20
-_PIECE_CELLS = 250_000
 
 _MEMBER_FIELDS = "member_path string, size_bytes bigint, content_sha256 string, error string"
 PIECE_FIELDS = (
@@ -45,159 +47,140 @@ PIECE_FIELDS = (
     " rows array<array<string>>, is_number array<boolean>, error string"
 )
 
-Record = dict[str, Any]
 Members = Iterator[tuple[str, IO[bytes]]]
 
 
 @dataclass(frozen=True)
 class ZippedExports:
-    """Rows like those of the ``export_files`` table, and a password for those that have none."""
+    """Archives in a folder or in rows like those of ``export_files``, and a password for those without."""
 
-    files: DataFrame
+    files: DataFrame | FilesInFolder
     password: str | None = field(default=None, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, password: str | None = None) -> ZippedExports:
-        """The archives under a folder that has one subfolder per survey."""
-        return cls(read_export_folder(spark, folder), password)
+        """The archives in one survey's folder, or in a folder with a subfolder per survey."""
+        return cls(FilesInFolder(spark, folder), password)
+
+    def catalog(self) -> DataFrame:
+        """Each file's ``file_path``, ``modified_at`` and what its name says. This reads no contents."""
+        listing = self.files if isinstance(self.files, DataFrame) else self.files.listing()
+        return exports.catalog(listing.select("file_path", "modified_at"))
 
-    def listing(self) -> DataFrame:
-        """Each file's ``file_path`` and ``modified_at``. This reads no contents."""
-        return self.files.select("file_path", "modified_at")
+    def versions(self, cataloged: DataFrame) -> DataFrame:
+        """Each version with its newest two archives."""
+        return exports.pair_archives(cataloged)
+
+    def version_pieces(self, versions: DataFrame, count: int) -> DataFrame:
+        """The pieces of at most ``count`` complete versions."""
+        wanted = exports.archives_of(versions, EVENT_FORMAT, ANSWER_FORMAT)
+        return self.pieces(staging.hint_by_size(wanted, 2 * count))
 
     def pieces(self, wanted: DataFrame) -> DataFrame:
-        """The pieces of the archives that :func:`fieldaudit.sources.exports.wanted_archives` lists."""
-        # A plain filter reaches the file listing, so a daily import doesn't read the old archives.
-        (oldest,) = wanted.agg(F.min("exported_at")).first()
-        recent = self.files.where(F.col("modified_at") >= moment(oldest) if oldest else F.lit(False))
-        return unpack(recent.join(wanted, "file_path"), self.password)
+        """The pieces of the archives with these ``file_path`` and ``file_format``. No other is opened."""
+        if isinstance(self.files, FilesInFolder):
+            return unpack(self.files.contents(wanted), self.password)
+        chosen = self.files.join(wanted, [name for name in ("file_path", "modified_at") if name in wanted.columns])
+        # One block of a table holds many archives, so they are dealt out to all tasks.
+        return unpack(staging.spread(chosen, ["file_path"]), self.password)
 
 
 def list_members(archives: DataFrame, password: str | None = None) -> DataFrame:
     """One row per member file with its size and SHA-256, or one row with the archive's ``error``."""
 
-    def describe(archive: Record) -> list[Record]:
-        return [{"member_path": name, **_size_and_digest(data)} for name, data in _open(archive, password)]
+    def read(archive: Record, stream: IO[bytes]) -> list[Record]:
+        members = _members(stream, _key(archive, password))
+        return [{"member_path": name, **_size_and_digest(data)} for name, data in members]
 
-    return _read_each(archives, describe, _MEMBER_FIELDS)
+    return read_each(archives, read, _MEMBER_FIELDS)
 
 
 def unpack(archives: DataFrame, password: str | None = None) -> DataFrame:
     """The pieces of the members that an import needs, given each archive's ``file_format``.
 
     A piece of a tab file has whole lines in ``text``; one of a Stata file has ``rows`` of cells and
-    ``is_number`` per column. Both have the ``header`` and the number of their ``first_row``. Damage
-    may show only after some pieces, so pass the stored result through :func:`readable`.
+    ``is_number`` per column. Both have the ``header`` and the number of their ``first_row``. A workbook
+    has ``rows`` of code and title, or an ``error`` of its own. Damage to an archive may show only after
+    some pieces, so pass the stored result through :func:`readable`.
 
     The password travels inside the task, so it shows up in no plan and no stored table.
     """
-    return _read_each(archives, lambda archive: _pieces(archive, _open(archive, password)), PIECE_FIELDS)
-
 
-def unpack_members(members: DataFrame) -> DataFrame:
-    """As :func:`unpack`, for rows that each hold the ``file_bytes`` of one ``member_path``."""
-
-    def read(member: Record) -> Iterator[Record]:
-        return _pieces(member, _expand(member["member_path"], io.BytesIO(member["file_bytes"]), None))
+    def read(archive: Record, stream: IO[bytes]) -> Iterator[Record]:
+        contents = [EVENTS] if archive["file_format"] == EVENT_FORMAT else [ANSWERS, DOCUMENT, OPTIONS]
+        return _pieces(_members(stream, _key(archive, password)), contents)
 
-    return _read_each(members, read, PIECE_FIELDS)
+    return read_each(archives, read, PIECE_FIELDS)
 
 
-def with_content(members: DataFrame) -> DataFrame:
-    """Add what each ``member_path`` holds in an export of its ``file_format``; null if nothing needed."""
+def unpack_members(members: DataFrame) -> DataFrame:
+    """As :func:`unpack`, for files that each are one ``member_path`` of an export."""
 
-    def contents(names: pa.Array, formats: pa.Array) -> pa.Array:
-        return pa.array(map(_content_of, names.to_pylist(), formats.to_pylist()), pa.string())
+    def read(member: Record, stream: IO[bytes]) -> Iterator[Record]:
+        return _pieces(_expand(member["member_path"], stream, None), list(MEMBER_PATTERNS))
 
-    return members.withColumn("content", F.arrow_udf(contents, "string")("member_path", "file_format"))
+    return read_each(members, read, PIECE_FIELDS)
 
 
 def readable(pieces: DataFrame) -> DataFrame:
-    """The pieces of the archives that were unpacked to the end."""
-    return pieces.join(staging.lookup(rejected_archives(pieces)), "file_path", "left_anti")
+    """The pieces of the files that were unpacked to the end."""
+    damaged = pieces.where(F.col("content").isNull()).select("file_path")
+    return pieces.join(staging.lookup(damaged), "file_path", "left_anti")
 
 
-def rejected_archives(records: DataFrame) -> DataFrame:
-    """The archives that couldn't be read, among pieces or members, with the cause as ``detail``."""
+def rejected_files(records: DataFrame) -> DataFrame:
+    """The archives and workbooks that couldn't be read, with the cause as ``detail``."""
+    reason = F.when(F.col("member_path").isNull(), "unreadable").otherwise("unusable workbook")
     failures = records.where(F.col("error").isNotNull())
-    return failures.select("file_path", F.lit("unreadable").alias("reason"), F.col("error").alias("detail"))
-
-
-def _read_each(files: DataFrame, read: Callable[[Record], Iterable[Record]], fields: str) -> DataFrame:
-    """Replace each file's bytes and password by the records that ``read`` makes of it."""
-    added = StructType.fromDDL(fields)
-    schema = StructType([*files.drop("file_bytes", "zip_password", *added.names).schema, *added])
-    arrow_schema = to_arrow_schema(schema)
+    return failures.select("file_path", "member_path", reason.alias("reason"), F.col("error").alias("detail"))
 
-    def records(file: Record) -> Iterator[Record]:
-        try:
-            yield from read(file)
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damaged bytes make the ZIP and Stata decoders fail in many undocumented ways.
-            yield {"error": f"{type(error).__name__}: {error}"}
 
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(batch.num_rows):
-                (file,) = batch.slice(place, 1).to_pylist()
-                for record in records(file):
-                    yield pa.RecordBatch.from_pylist([file | record], arrow_schema)
+def _key(archive: Record, fallback_password: str | None) -> bytes | None:
+    password = archive.get("zip_password") or fallback_password
+    return password.encode() if password else None
 
-    return files.mapInArrow(read_partition, schema)
 
-
-def _open(archive: Record, fallback_password: str | None) -> Members:
-    password = archive["zip_password"] or fallback_password
-    return _members(archive["file_bytes"], password.encode() if password else None)
-
-
-def _members(data: bytes, key: bytes | None, prefix: str = "") -> Members:
-    with zipfile.ZipFile(io.BytesIO(data)) as archive:
+def _members(stream: IO[bytes], key: bytes | None, prefix: str = "") -> Members:
+    with zipfile.ZipFile(stream) as archive:
         for entry in archive.infolist():
             if not entry.is_dir():
-                with archive.open(entry, pwd=key) as stream:
-                    yield from _expand(prefix + entry.filename, stream, key)
+                with archive.open(entry, pwd=key) as member:
+                    yield from _expand(prefix + entry.filename, member, key)
 
 
 def _expand(name: str, stream: IO[bytes], key: bytes | None) -> Members:
     """A member itself or, for the nested archive, the members inside it."""
-    if name == _NESTED_ARCHIVE:
-        yield from _members(stream.read(), key, _NESTED_PREFIX)
+    if name == NESTED_ARCHIVE:
+        with seekable(_blocks(stream)) as nested:
+            yield from _members(nested, key, NESTED_PREFIX)
     else:
         yield name, stream
 
 
-def _pieces(export: Record, members: Members) -> Iterator[Record]:
+def _pieces(members: Members, contents: list[str]) -> Iterator[Record]:
     """The pieces of an export's members. Those that aren't needed are only checked for damage."""
+    splitters = {"json": _whole_text, "tab": _tab_pieces, "dta": _stata_pieces, "xlsx": _option_list}
     for name, stream in members:
-        if content := _content_of(name, export["file_format"]):
-            split = {"json": _whole_text, "tab": _tab_pieces, "dta": _stata_pieces}[name.rpartition(".")[2]]
-            for piece in split(stream):
+        if content := next((c for c in contents if re.fullmatch(MEMBER_PATTERNS[c], name)), None):
+            for piece in splitters[name.rpartition(".")[2]](stream):
                 yield {"member_path": name, "content": content, **piece}
         else:
             _size_and_digest(stream)
 
 
+def _blocks(stream: IO[bytes]) -> Iterator[bytes]:
+    return iter(lambda: stream.read(1 << 20), b"")
+
+
 def _size_and_digest(stream: IO[bytes]) -> Record:
     """Read a member to its end, which is also when its checksum is verified."""
     digest, size = hashlib.sha256(), 0
-    while block := stream.read(1 << 20):
+    for block in _blocks(stream):
         digest.update(block)
         size += len(block)
     return {"size_bytes": size, "content_sha256": digest.hexdigest()}
 
 
-def _content_of(name: str, file_format: str) -> str | None:
-    if file_format == EVENT_FORMAT:
-        return EVENTS if name == _EVENT_MEMBER else None
-    if name == _DOCUMENT_MEMBER:
-        return DOCUMENT
-    is_table = "/" not in name and name.endswith((".tab", ".dta"))
-    return ANSWERS if is_table and not name.startswith(_NOT_ANSWERS) else None
-
-
 def _whole_text(stream: IO[bytes]) -> Iterator[Record]:
     yield {"text": stream.read().decode("utf-8-sig", "replace")}
 
@@ -215,35 +198,16 @@ def _tab_pieces(stream: IO[bytes]) -> Iterator[Record]:
 
 
 def _stata_pieces(stream: IO[bytes]) -> Iterator[Record]:
-    options = {"convert_categoricals": False, "convert_dates": False, "convert_missing": True}
-    with pd.read_stata(io.BytesIO(stream.read()), iterator=True, **options) as reader:
-        header = list(reader.variable_labels())
-        first_row = 1
-        for table in _stata_chunks(reader, _PIECE_CELLS // max(len(header), 1) + 1):
-            columns = [table.iloc[:, i].to_numpy() for i in range(len(header))]
-            yield {
-                "header": header,
-                "first_row": first_row,
-                "rows": list(zip(*([_stata_text(cell) for cell in column] for column in columns))),
-                "is_number": [not isinstance(column[0], str) for column in columns],
-            }
-            first_row += len(table)
-        if first_row == 1:
-            yield {"header": header, "first_row": first_row}
-
-
-def _stata_chunks(reader: Any, rows: int) -> Iterator[pd.DataFrame]:
+    with seekable(_blocks(stream)) as whole:
+        yield from stata_pieces(whole)
+
+
+def _option_list(stream: IO[bytes]) -> Iterator[Record]:
+    """A workbook that is of no use costs its questions their options, but doesn't spoil the export."""
+    content = stream.read()
     try:
-        while len(table := reader.read(rows)):
-            yield table
-    except StopIteration:
-        return
-
-
-def _stata_text(cell: Any) -> str:
-    """A Stata cell as a tab file would hold it. Of the missing values, ``.a`` means unanswered."""
-    if isinstance(cell, str):
-        return cell
-    if isinstance(cell, pd.io.stata.StataMissingValue):
-        return UNANSWERED_NUMBER if cell.string == ".a" else ""
-    return np.format_float_positional(float(cell), trim="-")
+        yield {"rows": read_options(content)}
+    except MemoryError:
+        raise
+    except Exception as error:
+        yield {"error": describe(error)}

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
-from fieldaudit.sources import archives, exports, pieces
+from fieldaudit.sources import archives, pieces
 from fieldaudit.sources.paradata import prepare_events
 from fieldaudit.sources.prepared import LOADED, PreparedTables
 from fieldaudit.sources.questionnaire import flatten_documents, question_lookup, with_options
@@ -23,78 +24,102 @@ _PIECES_PER_TASK = 16
 
 
 class ExportSource(Protocol):
-    """Where exports come from: ``ZippedExports`` or ``UnzippedExports``."""
+    """Where exports come from: ``ZippedExports``, ``VersionFolders`` or ``UnzippedExports``."""
 
-    def listing(self) -> DataFrame:
-        """Each export's ``file_path`` and ``modified_at``."""
+    def catalog(self) -> DataFrame:
+        """Each file's ``file_path``, survey and version, or its ``reject_reason``."""
 
-    def pieces(self, wanted: DataFrame) -> DataFrame:
-        """The contents of the wanted exports."""
+    def versions(self, cataloged: DataFrame) -> DataFrame:
+        """One row per version of the cataloged files, and whether it ``is_complete``."""
+
+    def version_pieces(self, versions: DataFrame, count: int) -> DataFrame:
+        """The contents of some complete versions, of which there are at most ``count``."""
 
 
 @dataclass(frozen=True)
 class ExportContents:
-    """Unpacked exports, sorted into the versions that can be loaded and those that can't.
+    """Unpacked exports, sorted into the versions that can be loaded and those that can't, and parsed once.
 
     Attributes:
         statuses: Each version's ``status``: ``incomplete`` (an archive is missing), ``unreadable``,
             ``unsupported`` (no events, answers or questionnaire inside) or ``loaded``.
-        unpacked: All pieces, and the errors of unreadable archives.
-        usable: The pieces of the loaded versions.
+        tables: The prepared tables of the loaded versions. Repeated lines count once.
+        rejects: The versions, files and lines that are set aside.
+        n_loaded: The number of loaded versions.
         are_small: Whether each version fits into one task.
     """
 
     statuses: DataFrame
-    unpacked: DataFrame
-    usable: DataFrame
+    tables: PreparedTables
+    rejects: DataFrame
+    n_loaded: int
     are_small: bool
 
     @classmethod
-    def read(cls, source: ExportSource, versions: DataFrame) -> ExportContents:
-        """Unpack the versions that :func:`fieldaudit.sources.exports.pair_archives` describes."""
-        complete = versions.where("is_complete")
-        wanted = exports.wanted_archives(complete, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
-        return cls.of(versions, staging.stage_table(source.pieces(wanted), "pieces"))
+    def read(
+        cls, source: ExportSource, versions: DataFrame, categories: DataFrame | None, cataloged: DataFrame
+    ) -> ExportContents:
+        """Unpack some of the source's versions. Invalid names among the ``cataloged`` files are rejects."""
+        versions, counted = staging.checkpoint_measured(versions)
+        unpacked = source.version_pieces(versions.where("is_complete"), counted["rows"])
+        return cls.of(versions, staging.stage_table(unpacked, "pieces"), categories, cataloged)
 
     @classmethod
-    def of(cls, versions: DataFrame, unpacked: DataFrame) -> ExportContents:
-        """Sort the versions by pieces that are stored already."""
-        found = unpacked.groupBy(*VERSION).agg(
-            F.count(F.lit(1)).alias("pieces"),
-            F.count("error").alias("errors"),
-            F.collect_set("content").alias("contents"),
-        )
-        status = (
-            F.when(~F.col("is_complete"), "incomplete")
-            .when(F.col("errors") > 0, "unreadable")
-            .when(F.array_size("contents") == len(archives.CONTENTS), LOADED)
-            .otherwise("unsupported")
-        )
+    def of(
+        cls, versions: DataFrame, unpacked: DataFrame, categories: DataFrame | None, cataloged: DataFrame
+    ) -> ExportContents:
+        """As :meth:`read`, from stored pieces. A version's own option lists go before the ``categories``."""
         statuses, counted = staging.checkpoint_measured(
-            versions.join(found, VERSION, "left").select(*VERSION, status.alias("status"), "pieces"),
+            _statuses(versions, unpacked),
             most_pieces=F.max("pieces"),
+            workbooks=F.sum("workbooks"),
+            loaded=F.count_if(F.col("status") == LOADED),
         )
-        loaded = staging.hint_by_size(statuses.where(F.col("status") == LOADED), counted["rows"])
+        loaded = staging.hint_by_size(statuses.where(F.col("status") == LOADED), counted["loaded"])
         usable = unpacked.join(loaded, VERSION, "left_semi")
-        return cls(statuses, unpacked, usable, (counted["most_pieces"] or 0) <= _PIECES_PER_TASK)
-
-    def tables(self, categories: DataFrame | None) -> PreparedTables:
-        """The prepared tables of the loaded versions. Repeated lines count once."""
-        nodes = staging.checkpoint(with_options(flatten_documents(pieces.documents(self.usable)), categories))
+        own_lists = pieces.options(usable) if counted["workbooks"] else None
+        nodes, event_lines, answer_lines = staging.in_parallel(
+            versions.sparkSession,
+            lambda: staging.checkpoint(with_options(flatten_documents(pieces.documents(usable)), own_lists, categories)),
+            lambda: staging.stage_table(pieces.parse_events(usable), "event-lines"),
+            lambda: staging.stage_table(pieces.parse_answers(usable), "answer-lines"),
+        )
         questions = question_lookup(nodes)
-        events = prepare_events(pieces.events(self.usable).distinct(), questions)
+        events = prepare_events(pieces.valid(event_lines).distinct(), questions)
         # An export doesn't say when the server got each event.
         events = events.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        return PreparedTables(nodes, events, pieces.answers(self.usable, questions))
 
-    def rejects(self, cataloged: DataFrame) -> DataFrame:
-        """The versions, cataloged files and lines that are set aside. Logs how many, and why."""
-        skipped = self.statuses.where(F.col("status") != LOADED).select(
+        skipped = statuses.where(F.col("status") != LOADED).select(
+            *VERSION,
             F.concat_ws("/", *VERSION).alias("file_path"),
             F.concat("status", F.lit(" version")).alias("reason"),
         )
-        rejects = staging.union([pieces.all_rejects(cataloged, self.unpacked, self.usable), skipped])
-        rejects = staging.checkpoint(rejects)
-        for reason, count in sorted(rejects.groupBy("reason").count().collect()):
-            logger.warning("set aside (%s): %d", reason, count)
-        return rejects.hint("rebalance")
+        return cls(
+            statuses,
+            PreparedTables(nodes, events, pieces.answers(answer_lines, questions)),
+            staging.union([pieces.all_rejects(cataloged, unpacked, event_lines, answer_lines), skipped]),
+            counted["loaded"],
+            (counted["most_pieces"] or 0) <= _PIECES_PER_TASK,
+        )
+
+    def report_rejects(self, write: Callable[[DataFrame], None]) -> None:
+        """Have the rejects written, and log how many there are."""
+        observation = Observation()
+        counts = staging.named(all=F.count("reason"), lines=F.count("line_no"))
+        write(self.rejects.hint("rebalance").observe(observation, *counts))
+        if total := observation.get["all"]:
+            lines = observation.get["lines"]
+            logger.warning("set aside: %d versions or files, and %d lines", total - lines, lines)
+
+
+def _statuses(versions: DataFrame, unpacked: DataFrame) -> DataFrame:
+    content = F.col("content")
+    status = (
+        F.when(~F.bool_and("is_complete"), "incomplete")
+        .when(F.bool_or(F.col("error").isNotNull() & content.isNull()), "unreadable")
+        .when(F.least(*(F.count_if(content == name) for name in archives.NEEDED_CONTENTS)) > 0, LOADED)
+        .otherwise("unsupported")
+    )
+    counts = {"pieces": F.count(content), "workbooks": F.count_if(content == archives.OPTIONS)}
+    evidence = [versions.select(*VERSION, "is_complete"), unpacked.select(*VERSION, "content", "error")]
+    return staging.union(evidence).groupBy(*VERSION).agg(*staging.named(status=status, **counts))

@@ -1,18 +1,16 @@
 """Find export archives, check their names and choose the ones to import.
 
-An export folder has one subfolder per survey, with files named
-``<questionnaire>_<version>_<format>_<status>.zip``.
+A survey's folder holds files named ``<questionnaire>_<version>_<format>_<status>.zip``.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.folders import Folder
 from fieldaudit.keys import SURVEY, VERSION
-from fieldaudit.operators import groups, staging
+from fieldaudit.operators import groups
 
 ALL_VERSIONS = "all"
 EVENT_FORMAT = "Paradata"
@@ -28,7 +26,6 @@ _STATUSES = (
     "ApprovedByHQ",
     "ApprovedByHeadquarters",
 )
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SURVEYS_IN_MESSAGE = 10
 
 
@@ -58,21 +55,23 @@ class Selection:
             is_selected &= F.col("survey_version").isin(*names)
         return is_selected
 
+    def of(self, versions: DataFrame) -> DataFrame:
+        """The selected rows among one row per version.
 
-EVERYTHING = Selection(versions=ALL_VERSIONS)
-
+        Versions of one survey are scored together, which is only sound if they are compatible. So a
+        survey with several versions raises :class:`VersionChoiceError` unless versions were chosen.
+        """
+        selected = versions.where(self.condition())
+        if self.versions is None:
+            undecided = selected.groupBy(*SURVEY).count().where(F.col("count") > 1)
+            if names := [row.survey_name for row in undecided.orderBy(*SURVEY).take(_SURVEYS_IN_MESSAGE)]:
+                more = undecided.count() - len(names)
+                listed = ", ".join(names) + (f" and {more} more" if more else "")
+                raise VersionChoiceError(f"choose all or some versions of: {listed}")
+        return selected
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, in the shape of the ``export_files`` table."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_export_files(reader.load(folder), folder)
 
-
-def watch_export_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files that arrive under a folder, as a stream of :func:`read_export_folder` rows."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_export_files(reader.load(folder), folder)
+EVERYTHING = Selection(versions=ALL_VERSIONS)
 
 
 def catalog(files: DataFrame) -> DataFrame:
@@ -119,7 +118,6 @@ def pair_archives(cataloged: DataFrame) -> DataFrame:
         .agg(
             events["file_path"].alias("paradata_path"),
             answers["file_path"].alias("tabular_path"),
-            F.least(events["modified_at"], answers["modified_at"]).alias("exported_at"),
             F.count(F.lit(1)).alias("n_files"),
             (events.isNotNull() & answers.isNotNull()).alias("is_complete"),
         )
@@ -127,47 +125,13 @@ def pair_archives(cataloged: DataFrame) -> DataFrame:
 
 
 def choose_versions(cataloged: DataFrame, selection: Selection) -> DataFrame:
-    """The selected :func:`pair_archives` rows, and whether their survey ``needs_version_choice``.
-
-    Versions of one survey are scored together, which is only sound if they are compatible. So a
-    survey with several versions raises :class:`VersionChoiceError` unless versions were chosen.
-    """
-    versions = (
-        groups.with_size(*groups.sized(pair_archives(cataloged), SURVEY), "n_versions")
-        .withColumn("needs_version_choice", F.col("n_versions") > 1)
-        .where(selection.condition())
-    )
-    if selection.versions is None:
-        undecided = versions.where("needs_version_choice").select("survey_name").distinct()
-        if names := sorted(row.survey_name for row in undecided.take(_SURVEYS_IN_MESSAGE)):
-            raise VersionChoiceError(f"choose all or some versions of: {', '.join(names)}")
-    return versions
+    """The selected :func:`pair_archives` rows, and whether their survey ``needs_version_choice``."""
+    versions = groups.with_size(*groups.sized(pair_archives(cataloged), SURVEY), "n_versions")
+    return selection.of(versions.withColumn("needs_version_choice", F.col("n_versions") > 1))
 
 
-def wanted_archives(versions: DataFrame, *formats: str) -> DataFrame:
-    """The ``file_path`` of each version's archive of these formats, ready to be joined to files."""
+def archives_of(versions: DataFrame, *formats: str) -> DataFrame:
+    """The ``file_format`` and ``file_path`` of each version's archives of these formats."""
     columns = {EVENT_FORMAT: "paradata_path", ANSWER_FORMAT: "tabular_path"}
     paths = [F.col(columns[name]).alias(name) for name in formats]
-    listed = versions.unpivot([*VERSION, "exported_at"], paths, "file_format", "file_path")
-    return staging.lookup(listed.dropna(subset="file_path"))
-
-
-def path_below(folder: Folder) -> Column:
-    """In a scan of a folder: the path of the row's file, relative to that folder."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.qualified()) + 2))
-
-
-def modification_time() -> Column:
-    """In a scan of files: when the row's file was last changed, in UTC."""
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros("_metadata.file_modification_time")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
-
-
-def _as_export_files(files: DataFrame, folder: str) -> DataFrame:
-    return files.select(
-        path_below(Folder(files.sparkSession, folder)).alias("file_path"),
-        modification_time().alias("modified_at"),
-        F.lit(None).cast("string").alias("zip_password"),
-        F.col("content").alias("file_bytes"),
-    )
+    return versions.unpivot(VERSION, paths, "file_format", "file_path").dropna(subset="file_path")

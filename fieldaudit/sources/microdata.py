@@ -94,7 +94,11 @@ def type_cell_families(melted: DataFrame, questions: DataFrame) -> DataFrame:
     is_gps = node_type == answers.GPS
     is_linked = (node_type == answers.MULTI_SELECT) & F.col("is_linked")
     is_coded = (node_type == answers.MULTI_SELECT) & ~F.col("is_linked")
-    entries = F.when(is_coded, _chosen_codes()).otherwise(F.filter("parts", cells.has_content))
+
+    def is_entry(part: Column, place: Column) -> Column:
+        return cells.has_content(part) & (is_gps | F.get("suffixes", place).rlike(r"\A[0-9]+\z"))
+
+    entries = F.when(is_coded, _chosen_codes()).otherwise(F.filter("parts", is_entry))
     has_entries = F.array_size("_entries") > 0
 
     def gps_part(place: int) -> Column:

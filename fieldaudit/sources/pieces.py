@@ -1,7 +1,8 @@
 """Parse unpacked pieces of exports into events, answer cells and questionnaire documents.
 
 Each piece brings its own header, so one plan reads any number of file layouts. The layout is worked
-out once per piece and then applied to its lines.
+out once per piece and then applied to its lines. Parsing keeps every line, the invalid ones with their
+``reason``, so that one stored result gives both the rows and the rejects.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,10 @@ EVENT_HEADER = (
     "tz_offset",
     "parameters",
 )
-REJECT_SCHEMA = "file_path string, member_path string, line_no bigint, reason string, detail string"
+REJECT_SCHEMA = (
+    "file_path string, member_path string, line_no bigint, reason string, detail string,"
+    " survey_name string, survey_version string"
+)
 
 _ROW_KEY = [*VERSION, "interview__id", "roster_level"]
 _LINE = ["file_path", "member_path", "line_no", "reason", "detail"]
@@ -36,32 +40,88 @@ def documents(pieces: DataFrame) -> DataFrame:
     return found.select(*VERSION, F.col("text").alias("document_json"))
 
 
-def events(pieces: DataFrame) -> DataFrame:
-    """The valid lines of the event logs as typed rows. Repeated lines stay repeated."""
-    return _event_lines(pieces).where(F.col("reason").isNull()).drop(*_LINE)
+def options(pieces: DataFrame) -> DataFrame:
+    """The workbooks' option lists, in the shape of the ``answer_categories`` table but per version."""
+    name = F.regexp_extract("member_path", archives.MEMBER_PATTERNS[archives.OPTIONS], 1)
+    lists = pieces.where(F.col("content") == archives.OPTIONS)
+    return lists.select(*VERSION, name.alias("categories_id"), F.posexplode("rows")).selectExpr(
+        *VERSION, "categories_id", "pos + 1 AS row_position", "int(col[0]) AS option_code", "col[1] AS option_title"
+    )
 
 
-def rejected_events(pieces: DataFrame) -> DataFrame:
-    """The other lines, with their number in the file and the first thing wrong with them."""
-    return _event_lines(pieces).where(F.col("reason").isNotNull()).select(*_LINE)
+def parse_events(pieces: DataFrame) -> DataFrame:
+    """Every line of the event logs as a typed row."""
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in EVENT_HEADER)
+    located = _of_content(pieces, archives.EVENTS).withColumn("_places", F.expr(f"array({places})"))
+    cell = {name: F.expr(f"nullif(get(cells, _places[{i}]), '')") for i, name in enumerate(EVENT_HEADER)}
+    typed = {
+        "interview__id": cell["interview__id"],
+        "event_order": cells.integer(cell["order"], "bigint"),
+        "event": cell["event"],
+        "responsible": cell["responsible"],
+        "role": cells.integer(cell["role"]),
+        "timestamp_utc": cells.iso_time(cell["timestamp_utc"]),
+        "tz_offset": cell["tz_offset"],
+        "parameters": cell["parameters"],
+    }
+    reason = F.when(F.array_contains("_places", -1), "header").when(~_fits_header(), "cells")
+    for required in ("interview__id", "event_order", "event", "timestamp_utc"):
+        reason = reason.when(F.col(required).isNull(), required)
+    lines = _lines(located).withColumns(typed).withColumn("reason", reason)
+    return lines.select(*VERSION, *typed, *_whereabouts())
+
+
+def parse_answers(pieces: DataFrame) -> DataFrame:
+    """The answer files as a row per line and question: its ``cell``, or its ``suffixes`` and ``parts``."""
+
+    def divide(column: Column) -> Column:
+        name = column["name"]
+        suffix = F.when(name.contains(SUFFIX_MARK), F.substring_index(name, SUFFIX_MARK, -1))
+        variable = F.coalesce(F.left(name, F.length(name) - F.length(suffix) - len(SUFFIX_MARK)), name)
+        return F.struct(variable.alias("variable"), suffix.alias("suffix"), column["place"].alias("place"))
+
+    questions = F.expr(
+        "concat(transform(filter(_columns, c -> c.suffix IS NULL), c -> array(c)),"
+        " transform(array_distinct(filter(_columns, c -> c.suffix IS NOT NULL).variable),"
+        " v -> filter(_columns, c -> c.variable = v AND c.suffix IS NOT NULL)))"
+    )
+    rows = _answer_rows(pieces.withColumn("_columns", F.transform(_answer_columns(), divide)), questions)
+    rows = rows.withColumn("reason", F.when(~_fits_header(), "cells"))
+    is_single = F.expr("_own[0].suffix IS NULL")
+    return (
+        rows.withColumn("_own", F.explode_outer(F.when(_fits_header(), F.col("_layout"))))
+        .select(
+            *_ROW_KEY,
+            F.expr("_own[0].variable AS variable_name"),
+            F.when(is_single, F.expr("get(cells, _own[0].place)")).alias("cell"),
+            F.when(~is_single, F.col("_own.suffix")).alias("suffixes"),
+            F.when(~is_single, F.expr("transform(_own, c -> get(cells, c.place))")).alias("parts"),
+            *_whereabouts(),
+        )
+        .where(~F.col("cell").eqNullSafe(""))
+    )
+
 
+def valid(parsed: DataFrame) -> DataFrame:
+    """The rows of the valid lines. Repeated lines stay repeated."""
+    return parsed.where(F.col("reason").isNull()).drop(*_LINE)
 
-def rejected_answers(pieces: DataFrame) -> DataFrame:
-    """The lines of answer files that have more or fewer cells than their header."""
-    lines = _lines(_of_content(pieces, archives.ANSWERS)).where(~_fits_header())
-    return lines.withColumns(_whereabouts()).withColumn("reason", F.lit("cells")).select(*_LINE)
+
+def invalid(parsed: DataFrame) -> DataFrame:
+    """The other lines, with their number in the file and the first thing wrong with them."""
+    return parsed.where(F.col("reason").isNotNull()).select(*_LINE, *VERSION)
 
 
-def all_rejects(cataloged: DataFrame, unpacked: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The invalid names, the unreadable archives, and the invalid lines of the ``parsed`` pieces."""
-    files = [exports.rejected_names(cataloged), archives.rejected_archives(unpacked)]
-    return staging.union([*files, rejected_events(parsed), rejected_answers(parsed)])
+def all_rejects(cataloged: DataFrame, unpacked: DataFrame, *parsed: DataFrame) -> DataFrame:
+    """The invalid lines, the invalid names, and the unreadable archives and workbooks."""
+    files = [exports.rejected_names(cataloged), archives.rejected_files(unpacked)]
+    return staging.union([*map(invalid, parsed), *files])
 
 
 def answer_cells(pieces: DataFrame) -> DataFrame:
     """One row per non-empty cell of the answer files, with ``is_number`` set for Stata numbers."""
-    rows = _answer_rows(pieces, layout=_answer_columns()).withColumn("_at", F.explode("_layout"))
-    return rows.select(
+    rows = _answer_rows(pieces, layout=_answer_columns()).where(_fits_header())
+    return rows.withColumn("_at", F.explode("_layout")).select(
         *_ROW_KEY,
         "member_path",
         "row_no",
@@ -71,40 +131,15 @@ def answer_cells(pieces: DataFrame) -> DataFrame:
     ).where(F.col("cell") != "")
 
 
-def answers(pieces: DataFrame, questions: DataFrame) -> DataFrame:
-    """The prepared answer table, with the answer files in the place of wide tables."""
+def answers(parsed: DataFrame, questions: DataFrame) -> DataFrame:
+    """The prepared answer table, with the parsed answer files in the place of wide tables."""
     with_repeats = microdata.long_answers(
-        microdata.type_single_cells(_single_cells(pieces), questions),
-        microdata.type_cell_families(_cell_families(pieces), questions),
+        microdata.type_single_cells(valid(parsed), questions),
+        microdata.type_cell_families(valid(parsed).where(F.col("cell").isNull()), questions),
     )
     return with_repeats.distinct()
 
 
-def _single_cells(pieces: DataFrame) -> DataFrame:
-    found = answer_cells(pieces).where(~F.col("column_name").contains(SUFFIX_MARK))
-    return found.select(*_ROW_KEY, F.col("column_name").alias("variable_name"), "cell")
-
-
-def _cell_families(pieces: DataFrame) -> DataFrame:
-    def divide(column: Column) -> Column:
-        name = column["name"]
-        suffix = F.substring_index(name, SUFFIX_MARK, -1)
-        variable = F.left(name, F.length(name) - F.length(suffix) - len(SUFFIX_MARK))
-        return F.struct(variable.alias("variable"), suffix.alias("suffix"), column["place"].alias("place"))
-
-    members = F.transform(F.filter(_answer_columns(), lambda c: c["name"].contains(SUFFIX_MARK)), divide)
-    families = F.expr(
-        "transform(array_distinct(_members.variable), v -> filter(_members, m -> m.variable = v))"
-    )
-    rows = _answer_rows(pieces.withColumn("_members", members), layout=families)
-    return rows.withColumn("_family", F.explode("_layout")).selectExpr(
-        *_ROW_KEY,
-        "_family[0].variable AS variable_name",
-        "_family.suffix AS suffixes",
-        "transform(_family, member -> get(cells, member.place)) AS parts",
-    )
-
-
 def _of_content(pieces: DataFrame, content: str) -> DataFrame:
     """The pieces of one kind, spread out so that a large archive is parsed by many tasks."""
     chosen = pieces.where(F.col("content") == content)
@@ -122,33 +157,10 @@ def _fits_header() -> Column:
     return F.array_size("cells") == F.array_size("header")
 
 
-def _whereabouts() -> dict[str, Column]:
-    return {"line_no": F.col("row_no") + 1, "detail": F.array_join("cells", "\t")}
-
-
-def _event_lines(pieces: DataFrame) -> DataFrame:
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in EVENT_HEADER)
-    located = _of_content(pieces, archives.EVENTS).withColumn("_places", F.expr(f"array({places})"))
-    cell = {name: F.expr(f"nullif(get(cells, _places[{i}]), '')") for i, name in enumerate(EVENT_HEADER)}
-    typed = {
-        "interview__id": cell["interview__id"],
-        "event_order": cells.integer(cell["order"], "bigint"),
-        "event": cell["event"],
-        "responsible": cell["responsible"],
-        "role": cells.integer(cell["role"]),
-        "timestamp_utc": cells.iso_time(cell["timestamp_utc"]),
-        "tz_offset": cell["tz_offset"],
-        "parameters": cell["parameters"],
-    }
-    reason = F.when(F.array_contains("_places", -1), "header").when(~_fits_header(), "cells")
-    for required in ("interview__id", "event_order", "event", "timestamp_utc"):
-        reason = reason.when(F.col(required).isNull(), required)
-    return (
-        _lines(located)
-        .withColumns(typed | _whereabouts())
-        .withColumn("reason", reason)
-        .select(*VERSION, *typed, *_LINE)
-    )
+def _whereabouts() -> list[Column]:
+    """Where an invalid line is and what it holds. Valid lines have nulls, which take no room."""
+    facts = {"line_no": F.col("row_no") + 1, "detail": F.array_join("cells", "\t")}
+    return [F.when(F.col("reason").isNotNull(), facts.get(name, F.col(name))).alias(name) for name in _LINE]
 
 
 def _header_columns() -> Column:
@@ -162,7 +174,7 @@ def _answer_columns() -> Column:
 
 
 def _answer_rows(pieces: DataFrame, layout: Column) -> DataFrame:
-    """The whole lines of the answer files, with their keys and their piece's ``_layout``."""
+    """The lines of the answer files, with their keys and their piece's ``_layout``."""
     roster_ids = F.filter(
         _header_columns(), lambda c: c["name"].endswith(ID_ENDING) & (c["name"] != "interview__id")
     )
@@ -177,4 +189,4 @@ def _answer_rows(pieces: DataFrame, layout: Column) -> DataFrame:
         "interview__id": F.get("cells", "_interview"),
         "roster_level": F.expr("array_join(transform(_roster_ids, id -> get(cells, id)), ',')"),
     }
-    return _lines(located).where(_fits_header()).withColumns(keys)
+    return _lines(located).withColumns(keys)

@@ -34,6 +34,7 @@ EVENTS = Table(
     " question_scope int, question_sequence int, yes_no_view boolean,"
     " survey_name string, survey_version string",
     divided_by=VERSION,
+    searched_by=["interview__id"],
 )
 ANSWERS = Table(
     "microdata_long",

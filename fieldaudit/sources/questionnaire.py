@@ -63,29 +63,30 @@ def flatten_documents(questionnaires: DataFrame) -> DataFrame:
     )
 
 
-def with_options(nodes: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+def with_options(nodes: DataFrame, *categories: DataFrame | None) -> DataFrame:
     """Add each node's option codes as ``answer_sequence``, and their number as ``n_answers``.
 
-    A shared category list, where the node names a known one, replaces the node's own answers.
+    A shared list that the node names replaces its own answers, from the first of the category tables
+    that knows it. A table with survey and version columns has separate lists for each version.
     """
-    codes = F.when(F.array_size("own_answers") > 0, F.col("own_answers.AnswerValue"))
-    codes = codes.try_cast("array<int>")
-    if categories is not None:
-        in_order = F.sort_array(F.collect_list(F.struct("row_position", "option_code")))
-        lists = categories.groupBy("categories_id").agg(in_order["option_code"].alias("_shared"))
-        nodes = nodes.join(lists, "categories_id", "left")
-        codes = F.coalesce("_shared", codes)
+    in_order = F.sort_array(F.collect_list(F.struct("row_position", "option_code")))
+    shared = []
+    for table in (table for table in categories if table is not None):
+        shared.append(f"_shared_{len(shared)}")
+        key = ["categories_id", *(name for name in VERSION if name in table.columns)]
+        nodes = nodes.join(table.groupBy(*key).agg(in_order["option_code"].alias(shared[-1])), key, "left")
+    own = F.when(F.array_size("own_answers") > 0, F.col("own_answers.AnswerValue")).try_cast("array<int>")
     return (
-        nodes.withColumn("answer_sequence", codes)
+        nodes.withColumn("answer_sequence", F.coalesce(*shared, own))
         .withColumn("n_answers", F.array_size("answer_sequence"))
-        .drop("own_answers", "_shared")
+        .drop("own_answers", *shared)
     )
 
 
 def question_lookup(nodes: DataFrame) -> DataFrame:
     """The named nodes without their long texts, ready to be joined to events and answers."""
     named = nodes.where(F.col("variable_name") != "")
-    return staging.lookup(named.drop("node_json", "question_text", "title", "parents", "parent_titles"))
+    return staging.lookup(named.drop("node_json", "question_text", "title", "parents", "parent_titles"), nodes)
 
 
 def _walk_documents(documents: pa.Array) -> pa.Array:

@@ -1,13 +1,15 @@
 """Stored Parquet tables that change together, or not at all.
 
-A run writes its rows to new ``<table>/load=<n>`` folders and creates one marker file when it has
-finished. Readers only open marked loads, so a stopped run is invisible and can simply be repeated.
-Nothing is overwritten or removed: a newer load supersedes older rows by their key. One writer at a
-time may use a store.
+A run writes its rows to new ``<table>/load=<n>`` folders. When it has finished, it adds one small file
+that lists the loads in force. Readers open only those, so a stopped run is invisible and can simply be
+repeated. Nothing is overwritten or removed: a newer load supersedes older rows by their key, or takes
+the place of whole loads. One writer at a time may use a store.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,11 +27,12 @@ LOAD = "load"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns and the text columns that divide it into folders."""
+    """A stored table: its columns, the text columns that divide it into folders, and its search key."""
 
     name: str
     schema: str
     divided_by: Sequence[str] = ()
+    searched_by: Sequence[str] = ()
 
 
 class Store:
@@ -41,22 +44,18 @@ class Store:
         self.path = self._folder.path
 
     def loads(self) -> Mapping[int, str]:
-        """The label of each finished load, by ascending number."""
-        markers = (name.rpartition("/")[2].split("-", 1) for name in self._folder.find("_finished/*"))
-        return {int(number): label for number, label in markers}
-
-    def has_finished(self, label: str) -> bool:
-        """Whether a load with this label has finished."""
-        return label in self.loads().values()
+        """The label of each load in force, by ascending number."""
+        latest = self._count("_finished")
+        return dict(json.loads(self._folder.read_text(f"_finished/{latest:08}"))) if latest else {}
 
     @contextmanager
-    def new_load(self, label: str) -> Iterator[int]:
-        """Reserve a load number, and publish the load if the block ends without an error."""
-        started = (int(name.rpartition("/")[2]) for name in self._folder.find("_started/*"))
-        number = max(started, default=0) + 1
+    def new_load(self, label: str, replacing: Collection[int] = ()) -> Iterator[int]:
+        """Reserve a load number, and put the load in force if the block ends without an error."""
+        number = self._count("_started") + 1
         self._folder.create_marker(f"_started/{number:08}")
         yield number
-        self._folder.create_marker(f"_finished/{number:08}-{label}")
+        in_force = [entry for entry in self.loads().items() if entry[0] not in replacing] + [(number, label)]
+        self._folder.write_text(f"_finished/{self._count('_finished') + 1:08}", json.dumps(in_force))
 
     def write(self, table: Table, load: int, rows: DataFrame, small_folders: bool = False) -> None:
         """Write a table's rows of one load.
@@ -69,10 +68,16 @@ class Store:
             rows = staging.spread(rows, folders) if small_folders else rows.hint("rebalance", *folders)
         rows.write.parquet(self._path(table, load), partitionBy=folders)
 
+    def write_sorted(self, table: Table, load: int, rows: DataFrame) -> None:
+        """As :meth:`write`, in the order of the search key, so that a filter on it skips most of the files."""
+        key = [*table.divided_by, *table.searched_by]
+        rows = rows.select(*check_schema(rows, table.schema, table.name)).repartitionByRange(*key)
+        rows.sortWithinPartitions(*key).write.parquet(self._path(table, load), partitionBy=list(table.divided_by))
+
     def read(self, table: Table, loads: Collection[int] | None = None) -> DataFrame:
-        """A table's rows with their ``load``, from the given loads or from all finished ones."""
-        written = {int(name.rpartition("=")[2]) for name in self._folder.find(f"{table.name}/{LOAD}=*")}
-        wanted = written.intersection(self.loads() if loads is None else loads)
+        """A table's rows with their ``load``, from the given loads or from all that are in force."""
+        loads = self.loads() if loads is None else loads
+        wanted = {load for load in loads if self._folder.exists(f"{table.name}/{LOAD}={load}")}
         schema = StructType.fromDDL(f"{table.schema}, {LOAD} int")
         if not wanted:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
@@ -82,6 +87,17 @@ class Store:
         # A folder name can't tell empty text from null.
         return rows.fillna("", list(table.divided_by)) if table.divided_by else rows
 
+    def _count(self, markers: str) -> int:
+        """The number of files in a folder that numbers them from 1, found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(f"{markers}/{number:08}")
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
     def _path(self, table: Table, load: int) -> str:
         return f"{self.path}/{table.name}/{LOAD}={load}"
 

@@ -24,6 +24,7 @@ SCHEMAS = {
     "export_files": (
         "file_path string, modified_at timestamp_ntz, zip_password string, file_bytes binary"
     ),
+    "unzipped_files": "file_path string, byte_offset bigint, block_bytes binary",
     "field_staff": "responsible string, team string, warned_at timestamp_ntz",
     "review_outcomes": (
         "review_id bigint, interview__id string, reviewed_at timestamp_ntz, is_fake boolean"
@@ -80,10 +81,6 @@ class RawTables:
         events = self.read("paradata")
         return events.where(F.col("received_at") < moment(self.as_of)) if self.as_of else events
 
-    def export_files(self) -> DataFrame:
-        """The zipped exports. One block of a table holds many, so they are dealt out to all tasks."""
-        return staging.spread(self.read("export_files"), ["file_path"])
-
     def nodes(self, shared_options: bool = True) -> DataFrame:
         """The questionnaire nodes, with or without the options from shared category lists."""
         categories = self.read("answer_categories") if shared_options else None

@@ -1,88 +1,154 @@
-"""Read exports that were unzipped beforehand, each into a folder named like its archive.
+"""Read exports that were unzipped beforehand.
 
-This is the way in for very large surveys. Spark can't hold an archive above 2 GB or share one out
-among tasks, but it reads a plain tab file of any size in parallel blocks. The blocks become the
+This is the way in for very large surveys. An archive can't be shared out among tasks, but a plain tab file
+of any size is read in parallel blocks. Built-in functions mend the lines that cross blocks, and give the
 same pieces that archives give, so the rest of the import doesn't know the difference.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from __future__ import annotations
+
 from dataclasses import dataclass
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldaudit.folders import Folder
-from fieldaudit.operators import staging
+from fieldaudit.keys import VERSION
+from fieldaudit.operators import ordered, staging
 from fieldaudit.sources import archives, exports
+from fieldaudit.sources.files import FilesInBlocks, FilesInFolder
+
+_BLOCK = ["file_path", "byte_offset"]
+
+
+@dataclass(frozen=True)
+class VersionFolders:
+    """Files under ``<survey>/<version>/``, where the members of both of a version's archives lie together."""
+
+    files: FilesInBlocks | FilesInFolder
 
-_MEMBER = ["file_path", "member_path"]
-_RUN = [*_MEMBER, "block", "offset"]
-_RUN_SCHEMA = "file_path string, member_path string, block bigint, offset bigint, lines bigint, text string"
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> VersionFolders:
+        """The versions in one survey's folder, or in a folder with a subfolder per survey."""
+        is_one_survey = bool(Folder(spark, folder).find("*/{paradata.tab,Questionnaire}"))
+        return cls(FilesInFolder(spark, folder, is_one_survey))
+
+    def catalog(self) -> DataFrame:
+        """Each file within a version folder, with its version and ``member_path``."""
+        members = _members(self.files.listing()).withColumnRenamed("folder", "survey_version")
+        return members.withColumn("reject_reason", F.lit(None).cast("string"))
+
+    def versions(self, cataloged: DataFrame) -> DataFrame:
+        """Each version folder that holds any file."""
+        return cataloged.select(*VERSION, F.lit(True).alias("is_complete")).distinct()
+
+    def version_pieces(self, versions: DataFrame, count: int) -> DataFrame:
+        """The pieces of at most ``count`` versions."""
+        return self.pieces(self.catalog().join(staging.hint_by_size(versions, count), VERSION, "left_semi"))
+
+    def pieces(self, members: DataFrame) -> DataFrame:
+        """The pieces of those of the cataloged files that an import needs."""
+        return _pieces(self.files, members)
 
 
 @dataclass(frozen=True)
 class UnzippedExports:
-    """The exports under ``<folder>/<survey>/<questionnaire>_<version>_<format>_<status>/``."""
+    """Exports that each lie in a folder named like their archive, within their survey's folder."""
 
     spark: SparkSession
     folder: str
 
-    def listing(self) -> DataFrame:
-        """Each export's ``file_path`` as an archive, and when its newest file was ``modified_at``."""
-        files = self._open("binaryFile", "*", exports.modification_time().alias("modified_at"))
-        return files.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
-
-    def pieces(self, wanted: DataFrame) -> DataFrame:
-        """The pieces of the exports that :func:`fieldaudit.sources.exports.wanted_archives` lists."""
-        whole = self._open("binaryFile", "*.{dta,zip}", F.col("content").alias("file_bytes"))
-        tabular = self._tab_pieces(wanted).join(wanted, "file_path")
-        return staging.union(
-            [
-                archives.unpack_members(whole.join(wanted, "file_path")),
-                archives.with_content(tabular).dropna(subset="content"),
-            ]
-        )
-
-    def _tab_pieces(self, wanted: DataFrame) -> DataFrame:
-        block, line = F.col("_metadata.file_block_start"), F.col("value").cast("binary")
-        lines = self._open("text", "*.tab", block, line).join(wanted, "file_path", "left_semi")
-        runs = staging.stage_table(lines.mapInArrow(_runs_of_lines, _RUN_SCHEMA), "lines")
-
-        # Only a file's first run has its header, and only the runs' lengths give the line numbers.
-        is_header = (F.col("block") == 0) & (F.col("offset") == 0)
-        so_far = Window.partitionBy(*_MEMBER).orderBy("block", "offset")
-        places = runs.select(*_RUN, "lines", F.when(is_header, F.split("text", "\t")).alias("header")).select(
-            *_RUN,
-            F.first("header").over(so_far).alias("header"),
-            (F.sum("lines").over(so_far) - F.col("lines")).alias("first_row"),
-        )
-        return staging.attach(runs, places, _RUN).select(
-            *_MEMBER, "header", "first_row", F.when(~is_header, F.col("text")).alias("text")
-        )
-
-    def _open(self, file_format: str, pattern: str, *columns: Column) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "lineSep": "\n"}
-        files = self.spark.read.format(file_format).options(**options).load(self.folder)
-        parts = F.split(exports.path_below(Folder(self.spark, self.folder)), "/", 3)
-        return files.where(F.array_size(parts) == 3).select(
-            F.concat(F.array_join(F.slice(parts, 1, 2), "/"), F.lit(".zip")).alias("file_path"),
-            F.get(parts, 2).alias("member_path"),
-            *columns,
-        )
-
-
-def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the consecutive lines of each block, a batch at a time. A block's first line stays alone."""
-    seen = Counter()
-    for batch in batches:
-        runs = []
-        for block, rows in groupby(zip(*batch.to_pydict().values()), key=lambda row: row[:-1]):
-            lines = [row[-1].removesuffix(b"\r") for row in rows]
-            for run in filter(None, [lines] if seen[block] else [lines[:1], lines[1:]]):
-                text = b"\n".join(run).decode("utf-8", "replace")
-                runs.append(dict(zip([*_RUN, "lines", "text"], [*block, seen[block], len(run), text])))
-                seen[block] += len(run)
-        yield pa.RecordBatch.from_pylist(runs)
+    def catalog(self) -> DataFrame:
+        """Each export as the archive that it was, as new as its newest file."""
+        listing = self._members().groupBy("export").agg(F.max("modified_at").alias("modified_at"))
+        return exports.catalog(listing.withColumnRenamed("export", "file_path"))
+
+    def versions(self, cataloged: DataFrame) -> DataFrame:
+        """Each version with its newest two exports."""
+        return exports.pair_archives(cataloged)
+
+    def version_pieces(self, versions: DataFrame, count: int) -> DataFrame:
+        """The pieces of at most ``count`` complete versions."""
+        wanted = exports.archives_of(versions, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
+        wanted = staging.hint_by_size(wanted.withColumnRenamed("file_path", "export"), 2 * count)
+        return _pieces(FilesInFolder(self.spark, self.folder), self._members().drop("survey_name").join(wanted, "export"))
+
+    def _members(self) -> DataFrame:
+        members = _members(FilesInFolder(self.spark, self.folder).listing())
+        return members.withColumn("export", F.format_string("%s/%s.zip", "survey_name", "folder"))
+
+
+def unzipped_source(spark: SparkSession, folder: str) -> VersionFolders | UnzippedExports:
+    """The source that suits the way in which a folder's exports were unzipped."""
+    if Folder(spark, folder).find(f"*/*_{exports.EVENT_FORMAT}_*/paradata.tab"):
+        return UnzippedExports(spark, folder)
+    return VersionFolders.in_folder(spark, folder)
+
+
+def line_pieces(blocks: DataFrame) -> DataFrame:
+    """Turn blocks that end anywhere into each file's pieces of whole lines: ``header``, ``first_row``, ``text``.
+
+    Every block is cut after its first line end. What follows opens a piece, and what comes before completes
+    the piece opened last, so a file's very first piece is its header. Only the blocks' numbers of line ends
+    are put in order, and their bytes are shuffled once.
+    """
+    text, size = F.col("block_bytes").cast("string"), F.length("block_bytes")
+    line_ends = size - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    counts, counted = staging.checkpoint_measured(blocks.select(*_BLOCK, line_ends.alias("ends")))
+    file, order = _BLOCK[:1], _BLOCK[1:]
+    slices = ordered.slices_needed(counts, file, counted["rows"])
+    summed = ordered.with_running_total(
+        ordered.slice_by_range(counts, file, order, slices), file, order, F.col("ends"), "so_far", "total"
+    ).withColumn("opens", F.when(F.col("ends") > 0, F.col("so_far") - F.col("ends") + 1))
+    places = ordered.with_previous(
+        ordered.slice_by_range(summed, file, order, slices), file, "byte_offset", {"completes": F.col("opens")}
+    )
+
+    cut = F.octet_length(F.substring_index(text, "\n", 1)) + 1
+    parts = F.array(
+        F.struct(F.zeroifnull("completes").alias("first_row"), F.substring("block_bytes", 1, cut).alias("part")),
+        F.struct(F.col("opens").alias("first_row"), F.substring("block_bytes", cut + 1, size).alias("part")),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("byte_offset", F.col("part").cast("string").alias("part"))))
+    whole = F.replace(F.make_valid_utf8(F.array_join(in_order["part"], "")), F.lit("\r\n"), F.lit("\n"))
+    mended = staging.stage_table(
+        blocks.join(staging.hint_by_size(places, counted["rows"]), _BLOCK)
+        .select(*_BLOCK, F.inline(parts))
+        .where((F.length("part") > 0) | (F.col("first_row") == 0))
+        .groupBy("file_path", "first_row")
+        .agg(F.regexp_replace(whole, r"\n\z", "").alias("text")),
+        "lines",
+    )
+    is_header = F.col("first_row") == 0
+    header = F.split(F.regexp_replace("text", r"\A﻿", ""), "\t").alias("header")
+    lines = mended.withColumn("text", F.when(~is_header, F.col("text")))
+    return staging.attach(lines, mended.where(is_header).select("file_path", header), file)
+
+
+def _members(listing: DataFrame) -> DataFrame:
+    parts = F.split("file_path", "/", 3)
+    named = {name: F.get(parts, i) for i, name in enumerate(["survey_name", "folder", "member_path"])}
+    return listing.withColumns(named).dropna(subset="member_path")
+
+
+def _pieces(files: FilesInBlocks | FilesInFolder, members: DataFrame) -> DataFrame:
+    """An unpacked questionnaire goes before a packed one, and the two never mix."""
+    path, content = F.col("member_path"), F.col("content")
+    matches = (F.when(path.rlike(rf"\A{pattern}\z"), name) for name, pattern in archives.MEMBER_PATTERNS.items())
+    is_unpacked = F.bool_or(content.eqNullSafe(archives.DOCUMENT)).over(Window.partitionBy(*VERSION))
+    is_packed = path == archives.NESTED_ARCHIVE
+    is_used = F.when(is_packed, ~is_unpacked).otherwise(is_unpacked | ~path.startswith(archives.NESTED_PREFIX))
+    is_tab = path.endswith(".tab")
+    needed, counted = staging.checkpoint_measured(
+        members.withColumn("content", F.coalesce(*matches))
+        .where(content.isNotNull() | is_packed)
+        .withColumn("is_used", is_used)
+        .where("is_used")
+        .select("file_path", *VERSION, "member_path", "content"),
+        tab_files=F.count_if(is_tab),
+    )
+    needed = staging.lookup(needed)
+    found = [archives.unpack_members(files.contents(needed.where(~is_tab)))]
+    if counted["tab_files"]:
+        found.append(line_pieces(files.text_blocks(needed.where(is_tab))).join(needed, "file_path"))
+    return staging.union(found)

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldaudit.keys import EVENT, INTERVIEW, VERSION
@@ -15,9 +17,12 @@ from fieldaudit.sources.store import LOAD, Store, Table, loads_in
 from fieldaudit.sources.tables import SCHEMAS
 from fieldaudit.streaming.batches import start_batches
 
-RAW_EVENTS = Table("paradata", SCHEMAS["paradata"], divided_by=VERSION)
+RAW_EVENTS = Table("paradata", SCHEMAS["paradata"], divided_by=VERSION, searched_by=["interview__id"])
 # The interviews that each load had events of.
-ARRIVALS = Table("arrivals", "interview__id string, survey_name string")
+ARRIVALS = Table("arrivals", "interview__id string, survey_name string", searched_by=["interview__id"])
+
+# Up to so many interviews of a batch are named in a filter that Parquet can skip rows by.
+_IDS_IN_FILTER = 2000
 
 
 class LiveTable(Protocol):
@@ -26,21 +31,28 @@ class LiveTable(Protocol):
     def update(self, store: Store, load: int, earlier: DataFrame, fresh: DataFrame) -> None:
         """Write what the ``fresh`` events change, given the ``earlier`` ones of their interviews."""
 
+    def merge(self, store: Store, load: int, replaced: Sequence[int]) -> None:
+        """Write what the latest few loads hold as one load."""
+
     def read(self, store: Store) -> DataFrame:
         """The table's current rows."""
 
 
 def watch_events(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The raw events in the Parquet files that arrive in a folder, as a stream."""
+    """The raw events in the Parquet files that arrive in a folder, as a stream.
+
+    A copied file keeps its modification time, and by default Spark ignores those over a week behind.
+    """
     reader = spark.readStream.schema(SCHEMAS["paradata"])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d").parquet(folder)
 
 
 class EventLog(Store):
     """The stored events and their live tables, which all advance in the same load.
 
     Events are stored prepared if ``questions`` are given, else raw. A batch reads back only the
-    loads that hold events of its own interviews, not the whole log.
+    loads that hold events of its own interviews. Every ``fan_in`` loads of one size are merged into
+    one that is sorted by interview, so the loads in force grow with the logarithm of the batches.
     """
 
     def __init__(
@@ -49,8 +61,10 @@ class EventLog(Store):
         path: str,
         questions: DataFrame | None = None,
         live_tables: Sequence[LiveTable] = (),
+        fan_in: int = 8,
     ) -> None:
         super().__init__(spark, path)
+        self._fan_in = max(fan_in, 2)
         self._questions = questions
         self._live_tables = live_tables
         self._table = RAW_EVENTS if questions is None else prepared.EVENTS
@@ -65,13 +79,17 @@ class EventLog(Store):
 
     def absorb(self, paradata: DataFrame) -> None:
         """Add one batch of raw events. Repeats, within the batch or of earlier ones, are dropped."""
-        interviews = staging.lookup(paradata.select(*INTERVIEW).distinct())
-        loads = loads_in(self.read(ARRIVALS).join(interviews, INTERVIEW, "left_semi"))
-        earlier = self.read(self._table, loads).drop(LOAD).join(interviews, INTERVIEW, "left_semi")
+        interviews, counted = staging.checkpoint_measured(paradata.select(*INTERVIEW).distinct())
+        may_belong = _is_among(interviews) if counted["rows"] <= _IDS_IN_FILTER else F.lit(True)
+
+        def of_batch(stored: DataFrame) -> DataFrame:
+            return stored.where(may_belong).join(staging.lookup(interviews), INTERVIEW, "left_semi")
+
+        earlier = of_batch(self.read(self._table, loads_in(of_batch(self.read(ARRIVALS))))).drop(LOAD)
         unseen = staging.join_large(paradata.dropDuplicates(EVENT), earlier, EVENT, "left_anti")
         if self._questions is not None:
             unseen = prepare_events(unseen, self._questions)
-        with self.new_load("events") as load:
+        with self.new_load("events-0") as load:
             self.write(self._table, load, unseen)
             fresh = self.read(self._table, [load]).drop(LOAD)
             staging.in_parallel(
@@ -79,3 +97,27 @@ class EventLog(Store):
                 partial(self.write, ARRIVALS, load, interviews),
                 *(partial(table.update, self, load, earlier, fresh) for table in self._live_tables),
             )
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the loads of each size that has grown too many. A merged load is like one larger batch."""
+        for tier in count():
+            tiers = {load: int(label.rpartition("-")[2]) for load, label in self.loads().items()}
+            if tier > max(tiers.values(), default=-1):
+                return
+            if list(tiers.values()).count(tier) >= self._fan_in:
+                self._merge([load for load in tiers if tiers[load] <= tier], f"events-{tier + 1}")
+
+    def _merge(self, replaced: Sequence[int], label: str) -> None:
+        with self.new_load(label, replacing=replaced) as load:
+            staging.in_parallel(
+                self.spark,
+                partial(self.write_sorted, self._table, load, self.read(self._table, replaced)),
+                partial(self.write_sorted, ARRIVALS, load, self.read(ARRIVALS, replaced).drop(LOAD).distinct()),
+                *(partial(table.merge, self, load, replaced) for table in self._live_tables),
+            )
+
+
+def _is_among(interviews: DataFrame) -> Column:
+    ids = (f"string(X'{(row.interview__id or '').encode().hex()}')" for row in interviews.collect())
+    return F.expr(f"interview__id IN ({', '.join(ids) or 'NULL'})")

@@ -20,6 +20,10 @@ _ARCHIVE_FIELDS = (
 # The archives that were their version's newest when they came, and their unpacked contents.
 ARCHIVES = Table("archives", _ARCHIVE_FIELDS)
 PIECES = Table("pieces", f"{_ARCHIVE_FIELDS}, {archives.PIECE_FIELDS}")
+# The followed folder's files at the time of a load.
+LISTING = Table("listing", "file_path string, modified_at timestamp_ntz")
+
+_FROM_FOLDER = "folder"
 
 
 class ExportInbox(PreparedStore):
@@ -44,18 +48,42 @@ class ExportInbox(PreparedStore):
         """Follow a stream of export files; see :func:`start_batches`."""
         return start_batches(files, self.absorb, self.path, every)
 
+    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Follow a folder of exports; see :func:`start_batches`.
+
+        A new export usually overwrites the old one, and Spark's file stream never looks at a path twice.
+        So the stream only sets the pace, and each batch compares the folder with the last stored listing.
+        """
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return start_batches(ticks, lambda _: self.absorb_folder(folder), f"{self.path}/_folder", every)
+
     def absorb(self, files: DataFrame) -> None:
         """Take in one batch of files. One that is no newer than its stored peer changes nothing."""
-        cataloged = staging.checkpoint(exports.catalog(files.select("file_path", "modified_at")))
+        source = archives.ZippedExports(files, self._password)
         with self.new_load("exports") as load:
-            current = staging.lookup(self._archives_of_changed_versions(cataloged, load))
-            arrivals = current.where(F.col(LOAD) == load).drop(LOAD, "reject_reason")
-            unpacked = archives.unpack(files.join(arrivals, ["file_path", "modified_at"]), self._password)
-            self.write(ARCHIVES, load, arrivals)
-            self.write(PIECES, load, unpacked)
-            pieces = self.read(PIECES, loads_in(current)).join(current, ["file_path", LOAD], "left_semi")
-            contents = ExportContents.of(exports.pair_archives(current), pieces)
-            store_contents(self, load, contents, self._categories, cataloged)
+            self._take_in(source, staging.checkpoint(source.catalog()), load)
+
+    def absorb_folder(self, folder: str) -> None:
+        """Take in the folder's files whose path or modification time is new, however old that time is."""
+        source = archives.ZippedExports.in_folder(self.spark, folder, self._password)
+        cataloged = staging.checkpoint(source.catalog())
+        known = self.read(LISTING, [load for load, label in self.loads().items() if label == _FROM_FOLDER][-1:])
+        arrivals, counted = staging.checkpoint_measured(
+            staging.join_large(cataloged, known, ["file_path", "modified_at"], "left_anti")
+        )
+        if counted["rows"]:
+            with self.new_load(_FROM_FOLDER) as load:
+                self.write(LISTING, load, cataloged)
+                self._take_in(source, arrivals, load)
+
+    def _take_in(self, source: archives.ZippedExports, cataloged: DataFrame, load: int) -> None:
+        current = staging.lookup(self._archives_of_changed_versions(cataloged, load))
+        arrivals = current.where(F.col(LOAD) == load).drop(LOAD, "reject_reason")
+        self.write(ARCHIVES, load, arrivals)
+        self.write(PIECES, load, source.pieces(arrivals))
+        pieces = self.read(PIECES, loads_in(current)).join(current, ["file_path", LOAD], "left_semi")
+        contents = ExportContents.of(exports.pair_archives(current), pieces, self._categories, cataloged)
+        store_contents(self, load, contents)
 
     def _archives_of_changed_versions(self, cataloged: DataFrame, load: int) -> DataFrame:
         """The newest archive of each format, for the versions where that is a new arrival."""

@@ -1,14 +1,14 @@
 """The live tables: last answers, interview timing and answers per half hour."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import clock
 from fieldaudit.keys import INTERVIEW, INTERVIEWER
-from fieldaudit.operators.staging import checkpoint, join_large, lookup
+from fieldaudit.operators.staging import checkpoint_measured, join_large, lookup
 from fieldaudit.plans import events as ev
 from fieldaudit.plans.units import interview_timing
 from fieldaudit.sources.store import LOAD, Store, Table, newest
@@ -32,10 +32,14 @@ class PerInterview:
         """Write the rows of the changed interviews."""
         store.write(self.table, load, self.derive(ev.interviewing_events(fresh.unionByName(earlier))))
 
-    def read(self, store: Store) -> DataFrame:
+    def merge(self, store: Store, load: int, replaced: Sequence[int]) -> None:
+        """Write the latest rows of the interviews that some loads changed."""
+        store.write_sorted(self.table, load, self.read(store, replaced))
+
+    def read(self, store: Store, loads: Sequence[int] | None = None) -> DataFrame:
         """Each interview's rows from the load that last changed it, which may be none."""
-        latest = store.read(ARRIVALS).groupBy(*INTERVIEW).agg(F.max(LOAD).alias(LOAD))
-        rows = store.read(self.table)
+        latest = store.read(ARRIVALS, loads).groupBy(*INTERVIEW).agg(F.max(LOAD).alias(LOAD))
+        rows = store.read(self.table, loads)
         return join_large(rows, latest, [*INTERVIEW, LOAD], "left_semi").select(*rows.columns).drop(LOAD)
 
 
@@ -51,25 +55,38 @@ class HalfHourCounts:
         events = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
             earlier.withColumn("is_fresh", F.lit(False))
         )
-        increments = checkpoint(
+        increments, measured = checkpoint_measured(
             _answers_by_half_hour(events)
             .groupBy(*_HALF_HOUR, "interview__id")
             .agg(F.count_if(is_fresh).alias("_answers"), F.bool_and(is_fresh).alias("_is_first"))
             .where(F.col("_answers") > 0)
             .groupBy(*_HALF_HOUR)
             .agg(F.sum("_answers").alias("_answers"), F.count_if("_is_first").alias("_interviews"))
+            .withColumn("day", _day()),
+            first_day=F.min("day"),
+            last_day=F.max("day"),
         )
         totals = {
             "n_answers": F.col("_answers") + F.coalesce("n_answers", F.lit(0)),
             "n_interviews": F.col("_interviews") + F.coalesce("n_interviews", F.lit(0)),
         }
-        touched = store.read(self.table).join(lookup(increments.select(*_HALF_HOUR)), _HALF_HOUR, "left_semi")
+        stored = store.read(self.table).where(F.col("day").between(measured["first_day"], measured["last_day"]))
+        touched = stored.drop("day").join(lookup(increments), _HALF_HOUR, "left_semi")
         updated = join_large(increments, newest(touched, _HALF_HOUR), _HALF_HOUR, "left")
         store.write(self.table, load, updated.withColumns(totals))
 
+    def merge(self, store: Store, load: int, replaced: Sequence[int]) -> None:
+        """Write the latest counts of the half hours that some loads changed."""
+        store.write_sorted(self.table, load, newest(store.read(self.table, replaced), _HALF_HOUR))
+
     def read(self, store: Store) -> DataFrame:
         """The current counts."""
-        return newest(store.read(self.table), _HALF_HOUR).drop(LOAD)
+        return newest(store.read(self.table), _HALF_HOUR).drop(LOAD, "day")
+
+
+def _day() -> Column:
+    """The half hour's date as a number, since Parquet can't skip rows by a time without a zone."""
+    return F.unix_date(F.col("half_hour_start").cast("date"))
 
 
 def _answers_by_half_hour(events: DataFrame) -> DataFrame:
@@ -87,6 +104,7 @@ LAST_ANSWERS = PerInterview(
         "last_answers",
         "survey_name string, interview__id string, variable_name string, roster_level string,"
         " event_order bigint, responsible string, answer string, answer_hour double",
+        searched_by=["interview__id"],
     ),
     ev.last_answers,
 )
@@ -95,6 +113,7 @@ INTERVIEW_TIMING = PerInterview(
         "interview_timing",
         "survey_name string, interview__id string, total_duration double, total_elapse double,"
         " time_changed double, clock_changes bigint, pause_count bigint, pause_duration double",
+        searched_by=["interview__id"],
     ),
     lambda events: interview_timing(ev.active_gaps(events)),
 )
@@ -102,7 +121,8 @@ ANSWER_ACTIVITY = HalfHourCounts(
     Table(
         "answer_activity",
         "survey_name string, responsible string, half_hour_start timestamp_ntz, n_answers bigint,"
-        " n_interviews bigint",
+        " n_interviews bigint, day int",
+        searched_by=["day", "responsible"],
     )
 )
 ALL = (LAST_ANSWERS, INTERVIEW_TIMING, ANSWER_ACTIVITY)

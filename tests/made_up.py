@@ -90,6 +90,7 @@ def answers(*interviews: str) -> dict[str, pd.DataFrame]:
     home = {"consent": "1", "income": "1250.29", "water": "2", "note": "late", "sssys_irnd": "0.5"}
     home |= {"assets__1": "1", "assets__2": "0", "assets__3": "", "assets__n4": "2"}
     home |= {"names__0": " Zoë ", "names__1": "##N/A##", "names__2": "Bo", "heads__0": "-999999999"}
+    home |= {"names__note": "no entry, since its suffix is no number"}
     spot = {
         "Latitude": "-999999999",
         "Longitude": "9.5",
@@ -206,3 +207,10 @@ def export_file(path: str, content: bytes, day: int = 1, password: str | None =
         "zip_password": password,
         "file_bytes": content,
     }
+
+
+def write_files(folder: Path, files: Mapping[str, bytes]) -> None:
+    """Put files into a folder, by their relative paths."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)

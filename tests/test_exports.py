@@ -2,9 +2,11 @@
 
 import hashlib
 import io
+import os
 import zipfile
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +18,7 @@ from fieldaudit.sources.archives import ZippedExports
 from fieldaudit.sources.microdata import SYSTEM_COLUMNS, prepare_answers
 from fieldaudit.sources.paradata import prepare_events
 from fieldaudit.sources.prepared import VERSIONS, PreparedStore
+from fieldaudit.sources.stata import stata_pieces
 from fieldaudit.sources.unzipped import UnzippedExports
 from tests import made_up
 from tests.made_up import answer_archive, event_archive, export_file
@@ -193,13 +196,46 @@ def test_unzipped_exports_are_read_in_blocks_and_give_the_same_tables(spark, tmp
 
 
 def test_rejects_account_for_every_event_line_that_is_left_out(spark, contents, versions):
+    newest = [version.paradata_path for version in versions if isinstance(version.paradata_path, str)]
     rejects = queries.export_rejects(spark, dirty_folder())
+    rejects = rejects.where(rejects.file_path.isin(newest))
     logs = [contents.get(version.paradata_path, {}).get("paradata.tab") for version in versions]
     lines = sum(len(log.splitlines()) - 1 for log in logs if log)
     kept = queries.archive_paradata(spark, dirty_folder()).count()
     assert rejects.where("member_path = 'paradata.tab'").count() == lines - kept > 0
 
 
+def test_rejects_cover_archives_that_newer_ones_replace(spark, tmp_path):
+    older = export_file("s/hh_1_Paradata_Approved.zip", b"damaged on purpose")
+    pq.write_table(made_up.table("export_files", [older, *pair("s/hh_1", "i1", day=2)]), tmp_path / "export_files.parquet")
+    rejects = queries.export_rejects(spark, str(tmp_path)).collect()
+    assert [(row.file_path, row.reason) for row in rejects] == [(older["file_path"], "unreadable")]
+
+
+def test_stata_numbers_get_the_shortest_numeral_of_their_storage_type():
+    columns = {"single": np.float32([0.29, 1e-7, np.nan]), "double": [0.1 + 0.2, 1e22, -2.0], "byte": np.int8([1, 2, 3])}
+    stream = io.BytesIO()
+    pd.DataFrame(columns | {"text": ["a", "", "é"]}).to_stata(stream, write_index=False, version=118)
+    (piece,) = stata_pieces(io.BytesIO(stream.getvalue()))
+    assert piece["rows"].to_pylist() == [
+        ["0.29", "0.30000000000000004", "1", "a"],
+        ["0.0000001", "1" + "0" * 22, "2", ""],
+        ["", "-2", "3", "é"],
+    ]
+
+
+def test_archives_too_large_for_one_value_are_streamed_or_left_unopened(spark, tmp_path):
+    large = made_up.zipped({"paradata.tab": made_up.event_log(made_up.events()), "photo.jpg": os.urandom(9000)})
+    exported = {"a+b é'/hh_1_Paradata_All.zip": large, "a+b é'/hh_1_Binary_All.zip": bytes(9000)}
+    exported |= {"cut/hh_1_Paradata_All.zip": large[:-30]}
+    exported |= {f"{survey}/hh_1_Tabular_All.zip": answer_archive("i1") for survey in ("a+b é'", "cut")}
+    made_up.write_files(tmp_path / "exports", exported)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 5000}):
+        source = ZippedExports.in_folder(spark, str(tmp_path / "exports"))
+        loaded = importing.import_exports(source, None, PreparedStore(spark, tmp_path / "store")).collect()
+    assert {row.survey_name: row.event_rows or row.status for row in loaded} == {"a+b é'": 15, "cut": "unreadable"}
+
+
 def test_bad_files_and_lines_are_set_aside(spark, tmp_path):
     # These lines and archives are corrupted on purpose.
     torn = [
@@ -247,8 +283,9 @@ def test_a_large_log_is_cut_into_pieces_of_whole_lines(spark):
     log = made_up.zipped({"paradata.tab": made_up.event_log(rows, ["torn on purpose"])})
     unpacked = archives.unpack(exports.catalog(files(spark, export_file("s/hh_1_Paradata_All.zip", log))))
     assert unpacked.count() == 3
-    assert pieces.events(unpacked).where("length(parameters) = 900").distinct().count() == len(rows)
-    assert [row.line_no for row in pieces.rejected_events(unpacked).collect()] == [len(rows) + 2]
+    lines = pieces.parse_events(unpacked)
+    assert pieces.valid(lines).where("length(parameters) = 900").distinct().count() == len(rows)
+    assert [row.line_no for row in pieces.invalid(lines).collect()] == [len(rows) + 2]
 
 
 def test_several_versions_must_be_chosen(spark):
@@ -262,6 +299,12 @@ def test_several_versions_must_be_chosen(spark):
         assert {row[:2] for row in exports.choose_versions(cataloged, selection).collect()} == expected
 
 
+def test_the_message_counts_the_undecided_surveys_that_it_cannot_name(spark):
+    versions = spark.range(26).selectExpr("string(id div 2) AS survey_name", "string(id) AS survey_version")
+    with pytest.raises(exports.VersionChoiceError, match="and 3 more$"):
+        exports.Selection().of(versions)
+
+
 def test_versions_are_reused_or_replaced_whole_and_a_stop_shows_nothing(spark, tmp_path, monkeypatch):
     store = PreparedStore(spark, tmp_path)
 

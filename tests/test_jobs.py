@@ -51,7 +51,8 @@ def test_settings_come_from_toml():
 
 
 @pytest.mark.parametrize(
-    "text", ["speed = 1", "features.gsp = true", "contamination.gps = 11", "excluded_scores = ['gps']"]
+    "text",
+    ["speed = 1", "features.gsp = true", "contamination.gps = 11", "excluded_scores = ['gps']", "gps_detector = 'x'"],
 )
 def test_wrong_settings_are_refused(text):
     with pytest.raises(SettingsError):
@@ -69,13 +70,11 @@ def test_export_folder_becomes_reports(spark, tmp_path, monkeypatch):
         "pilot/hh_2_STATA_All.zip": made_up.answer_archive("i3", stata=True),
         "unfinished/hh_1_Paradata_All.zip": made_up.event_archive("i4"),
     }
-    for name, content in files.items():
-        (tmp_path / "exports" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "exports" / name).write_bytes(content)
+    made_up.write_files(tmp_path / "exports", files)
     folders = {"exports": tmp_path / "exports", "output": tmp_path / "out"}
 
     assert run("score-exports", **folders) == 1
-    assert run("score-exports", **folders, surveys="unfinished") == 0
+    assert run("score-exports", **folders, surveys="unfinished") == 1
     assert not list(folders["output"].glob("*/*.csv"))
     assert run("score-exports", **folders, versions="all", feature_scores=[]) == 0
     risk, features = (pd.read_csv(path) for path in sorted(folders["output"].glob("*/*.csv")))
@@ -85,6 +84,20 @@ def test_export_folder_becomes_reports(spark, tmp_path, monkeypatch):
     assert skipped[["file_path", "reason"]].to_numpy().tolist() == [["unfinished/hh_1", "incomplete version"]]
 
 
+def test_one_surveys_folder_needs_no_subfolder_and_loading_nothing_is_a_failure(spark, tmp_path):
+    folder, store = tmp_path / "pilot", PreparedStore(spark, tmp_path / "store")
+    made_up.write_files(folder, {"hh_1_Paradata_All.zip": made_up.event_archive("i1")})
+    assert run("import-exports", exports=folder, store=store.path) == 1
+    made_up.write_files(folder, {"hh_1_Tabular_All.zip": made_up.answer_archive("i1")})
+    assert run("import-exports", exports=folder, store=store.path) == 0
+    assert [(row.survey_name, row.event_rows) for row in store.versions().collect()] == [("pilot", 15)]
+
+    outdated = tmp_path / "out" / "survey_name=pilot" / "unit_risk_score_feature_score.csv"
+    made_up.write_files(outdated.parent, {outdated.name: b"interview__id\ngone\n"})
+    assert run("score-store", store=store.path, output=tmp_path / "out") == 0
+    assert pd.read_csv(outdated).interview__id.tolist() == ["i1"]
+
+
 def test_refresh_replaces_only_the_versions_with_new_events(spark, tmp_path, tables):
     store = PreparedStore(spark, tmp_path / "store")
     run("refresh-tables", **tables, store=store.path, as_of="2024-04-01")
@@ -117,3 +130,7 @@ def test_rescoring_inserts_updates_and_removes_units(spark, tmp_path, tables):
     run("update-backlog", **tables, scores=store.path, store=backlog.path)
     statuses = {row.interview__id: row.status for row in backlog.entries().collect()}
     assert statuses == {"short": "closed", "whole": "open", "new": "open"}
+
+    (tmp_path / "refusals.toml").write_text('consent = { variable = "consent", answer = 2 }')
+    run("refresh-scores", **tables, store=store.path, settings=tmp_path / "refusals.toml")
+    assert stored_scores(store).collect() == []

@@ -1,8 +1,8 @@
 """The shapes of the physical plans, which decide whether the jobs hold up on large data."""
 
 import io
-import os
 import re
+import threading
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from fieldaudit.operators import groups, staging
 from fieldaudit.operators.histogram import with_quantiles
-from fieldaudit.queries import events, inputs
+from fieldaudit.queries import events, inputs, locations, scores
 from fieldaudit.queries.risk import unit_risk_score
 from fieldaudit.sources import exports
 from fieldaudit.sources.archives import ZippedExports
+from fieldaudit.sources.contents import ExportContents
+from fieldaudit.sources.tables import RawTables
 from tests import made_up
 from tests.support import TINY_BOUNDS, configured, data_folder
 
+# Steps run side by side, and all of them print to the one standard output.
+_PRINTING = threading.Lock()
+
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _PRINTING, redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
 
@@ -42,7 +47,7 @@ def staged_plans(monkeypatch) -> list[str]:
 
         return record
 
-    for name in ("checkpoint", "stage_table"):
+    for name in ("_store", "stage_table"):
         monkeypatch.setattr(staging, name, recording(getattr(staging, name)))
     return plans
 
@@ -53,6 +58,20 @@ def test_scoring_pairs_nothing_and_calls_python_only_in_batches(spark, staged_pl
     assert "SinglePartition" not in plans
     # One narrow scan looks for long interviews, and one does the work.
     assert plans.count("paradata.parquet]") == 2
+    assert len(staged_plans) <= 25
+
+
+@pytest.mark.parametrize("query", [scores.score_first_digit, scores.score_answer_duration, locations.gps_proximity])
+def test_single_scores_read_the_texts_of_the_log_once(spark, staged_plans, query):
+    plans = "\n".join([plan_of(query(spark, data_folder("sf0.001"))), *staged_plans])
+    assert plans.count("paradata.parquet]") == 2 and len(re.findall("ReadSchema:.*parameters", plans)) == 1
+
+
+def test_an_import_parses_each_kind_of_content_once(spark, staged_plans):
+    source = ZippedExports(RawTables(spark, data_folder("sf0.001")).read("export_files"))
+    contents = ExportContents.read(source, source.versions(source.catalog()), None, source.catalog())
+    plans = "\n".join([*map(plan_of, [*contents.tables, contents.rejects]), *staged_plans])
+    assert sorted(re.findall(r"Condition : .*content#\d+ = (\w+)", plans)) == ["answers", "document", "events"]
 
 
 def test_all_event_features_share_one_shuffle(spark, staged_plans):
@@ -74,12 +93,15 @@ def test_scans_read_only_the_columns_in_use(spark):
 
 def test_only_counted_and_small_facts_are_broadcast(spark):
     rows, facts = spark.range(1000), spark.range(20)
+    bulky = [F.array_repeat("id", 100), F.struct(F.array_repeat("id", 100)), F.repeat(F.lit("x"), 1000)]
     with configured(spark, {staging.BROADCAST_ROWS: 20}):
+        settings = spark.conf.getAll
         joins = [
             operators(plan_of(staging.attach(rows, side, ["id"])))
-            for side in (facts, spark.range(21), facts.withColumn("long", F.array_repeat("id", 100)))
+            for side in (facts, spark.range(21), *(facts.withColumn("bulk", column) for column in bulky))
         ]
-    assert ["BroadcastHashJoin" in join for join in joins] == [True, False, False]
+        assert spark.conf.getAll == settings
+    assert ["BroadcastHashJoin" in join for join in joins] == [True, False, False, False, False]
 
 
 def test_a_large_group_is_never_gathered_for_its_quantiles(spark, staged_plans):
@@ -96,14 +118,11 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_pa
     assert [frame.count() for frame in frames] == [3, 3]
 
 
-def test_archives_older_than_all_wanted_ones_are_not_opened(spark, tmp_path: Path):
-    for day, survey in enumerate(["old", "new"], 1):
-        path = tmp_path / survey / "hh_1_Paradata_All.zip"
-        path.parent.mkdir()
-        path.write_bytes(made_up.event_archive("i1"))
-        os.utime(path, (0, 86_400 * day))
+def test_archives_that_are_not_wanted_are_not_opened(spark, tmp_path: Path):
+    archive = made_up.event_archive("i1")
+    made_up.write_files(tmp_path, {f"{survey}/hh_1_Paradata_All.zip": archive for survey in ("wanted", "other")})
     source = ZippedExports.in_folder(spark, str(tmp_path))
-    versions = exports.choose_versions(exports.catalog(source.listing()), exports.Selection(surveys=["new"]))
-    wanted = exports.wanted_archives(versions, exports.EVENT_FORMAT)
-    (tmp_path / "old" / "hh_1_Paradata_All.zip").unlink()
-    assert [row.survey_name for row in source.pieces(wanted).collect()] == ["new"]
+    versions = exports.Selection(surveys=["wanted"]).of(source.versions(source.catalog()))
+    pieces = source.pieces(staging.lookup(exports.archives_of(versions, exports.EVENT_FORMAT)))
+    (tmp_path / "other" / "hh_1_Paradata_All.zip").unlink()
+    assert [row.survey_name for row in pieces.collect()] == ["wanted"]

@@ -125,12 +125,23 @@ def test_reports_survive_odd_names_and_are_replaced(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*/*.csv"))) == 3
 
 
-def test_a_huge_survey_gets_consecutive_report_files(spark, units, tmp_path):
-    with configured(spark, {staging.ROWS_PER_REPORT: 25}):
-        paths = reports.write_risk_reports(units, str(tmp_path))
-    parts = [pd.read_csv(path) for path in paths]
-    assert [len(part) for part in parts] == [25, 25, 12] and paths[2].endswith("/3_of_3_unit_risk_score.csv")
-    assert pd.concat(parts).unit_risk_score.is_monotonic_increasing
+def test_a_growing_survey_keeps_one_whole_report(spark, tmp_path):
+    bounds = {staging.ROWS_PER_TASK: 5000, staging.SMALL_TABLE_ROWS: 100, "spark.sql.files.maxRecordsPerFile": 1}
+    for size in (20, 25_000):
+        risk = spark.range(size).selectExpr(
+            "string(id) AS interview__id", "'s' AS survey_name", "'ana' AS responsible", "id * 7 % 100 AS unit_risk_score"
+        )
+        with configured(spark, bounds):
+            reports.write_risk_reports(risk, str(tmp_path))
+        (report,) = map(pd.read_csv, tmp_path.glob("*/*.csv"))
+        assert report.interview__id.nunique() == len(report) == size and report.unit_risk_score.is_monotonic_increasing
+
+
+def test_a_covered_survey_that_loses_all_units_gets_an_empty_report(spark, tmp_path):
+    risk = spark.createDataFrame([("i1", name, "ana", 1.0) for name in ("a", "b=é%", "c")], [*UNIT, "unit_risk_score"])
+    paths = reports.write_risk_reports(risk, str(tmp_path))
+    reports.write_risk_reports(risk.where("survey_name = 'a'"), str(tmp_path), risk.where("survey_name < 'c'"))
+    assert [len(pd.read_csv(path)) for path in paths] == [1, 0, 1]
 
 
 def test_feature_report_leaves_out_the_scores_that_a_survey_lacks(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldaudit import Settings
-from fieldaudit.keys import QUESTION, UNIT
+from fieldaudit.keys import ITEM, QUESTION, UNIT
 from fieldaudit.operators import staging
 from fieldaudit.plans import outcome_model, reviews
 from fieldaudit.plans.fieldwork import Fieldwork
@@ -17,6 +17,8 @@ from fieldaudit.queries import inputs
 from fieldaudit.queries import reviews as review_queries
 from fieldaudit.queries import risk as queries
 from fieldaudit.queries.exports import risk_report_from_exports
+from fieldaudit.queries.scores import item_score_table
+from fieldaudit.settings import SettingsError
 from fieldaudit.sources.tables import RawTables
 from tests import brute_force
 from tests.support import assert_same_rows, configured, data_folder, defined, frame
@@ -202,14 +204,51 @@ def test_backlog_and_lift_agree_with_the_review_log(spark, folder, known_risk):
         assert (curve.n_fake == found[curve.n_selected - 1]).all()
 
 
-def test_configured_run_scores_only_consenting_interviews(spark, folder):
+def test_configured_run_honours_each_of_its_settings(spark, folder, monkeypatch):
+    found, compute = [], Scores.of
+    monkeypatch.setattr(Scores, "of", lambda work: found.append(compute(work)) or found[0])
     risk = frame(queries.unit_risk_score_configured(spark, folder))
-    units = defined("unit_table", folder)
-    assert_same_rows(
-        risk[UNIT], units[units.interview__id.isin(defined("consent_filter", folder).interview__id)][UNIT]
-    )
     assert_risk_follows_from_its_factors(risk)
 
+    units, items = (defined(name, folder) for name in ("unit_table", "item_feature_table"))
+    consenting = defined("consent_filter", folder).interview__id
+    assert_same_rows(risk[UNIT], units[units.interview__id.isin(consenting)][UNIT])
+    assert not [name for name in found[0].units.columns if "gps" in name]
+    assert "s__answer_position" in found[0].interviewers.columns
+
+    def changed_shares(percent: int) -> np.ndarray:
+        def flags(changes: pd.Series) -> np.ndarray:
+            tails = brute_force.ecod(changes.to_numpy())
+            return (tails > np.sort(tails)[(len(tails) - 1) * (100 - percent) // 100]) * (len(tails) > 100)
+
+        kept = items[items.interview__id.isin(consenting)]
+        shares = kept.groupby(QUESTION).answer_changed.transform(flags).groupby(kept.interview__id).mean()
+        return shares.reindex(risk.interview__id, fill_value=0).to_numpy()
+
+    assert risk.s__answer_changed.to_numpy() == pytest.approx(changed_shares(12))
+    assert risk.s__answer_changed.to_numpy() != pytest.approx(changed_shares(10))
+
+
+def test_item_flags_add_up_to_the_scores_of_their_interviews(spark, folder, scores):
+    items, units = frame(item_score_table(spark, folder)), frame(scores.units).set_index("interview__id")
+    assert_same_rows(items[[*ITEM, "responsible"]], defined("item_table", folder)[[*ITEM, "responsible"]])
+    for name in items.filter(like="s__"):
+        rolled_up = items.groupby("interview__id")[name].agg("sum" if "gps" in name else "mean")
+        assert rolled_up.reindex(units.index).fillna(0).to_numpy() == pytest.approx(units[name].fillna(0).to_numpy())
+    assert len(items.filter(like="s__").columns) == 11 and items.s__gps_outlier.isna().any()
+    assert item_score_table(spark, folder, Settings(["answer_changed"])).columns[5:] == ["s__answer_changed"]
+
+
+def test_a_mistyped_exclusion_is_refused(scores):
+    with pytest.raises(SettingsError, match="s__first_digti"):
+        scores.risk(Settings(excluded_scores=["s__first_digit", "s__first_digti"]))
+
+
+def test_refresh_ends_with_the_scores_of_a_full_run(spark, folder, scores):
+    refreshed, columns = frame(queries.risk_score_refresh(spark, folder)), [*UNIT, "unit_risk_score"]
+    assert_same_rows(refreshed[columns], scores.risk(Settings()).select(*columns), UNIT)
+    assert (refreshed.is_new == refreshed.previous_score.isna()).all() and 0 < refreshed.is_new.mean() < 1
+
 
 def test_automatic_run_thresholds_durations_by_their_running_median(spark, folder):
     risk = frame(queries.unit_risk_score_auto_contamination(spark, folder))

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldaudit import Settings
 from fieldaudit.keys import ITEM
 from fieldaudit.operators import staging
 from fieldaudit.operators.neighbours import Neighbourhoods
+from fieldaudit.operators.reach import weights_in_reach
 from fieldaudit.operators.tiles import Tiling
 from fieldaudit.plans import locations
 from fieldaudit.queries import locations as queries
@@ -66,6 +68,29 @@ def test_outlier_factors_match_all_pairs(places, any_size):
         assert_same_rows(result.drop("weight"), expected.drop_duplicates(key), key)
 
 
+def test_boxes_in_a_dense_spot_settle_exactly_what_points_would():
+    random = np.random.default_rng(6)
+    columns = [random.normal(6371, 0.015, (3000, 2)), np.zeros(3000), random.choice([0.005, 0.02], 3000)]
+    places = np.column_stack([*columns, random.integers(1, 9, 3000)])
+    apart = np.linalg.norm(places[:, None, :3] - places[:, :3], axis=2)
+    reached = (apart <= places[:, 3:4] + places[:, 3]) * places[:, 4]
+    assert (sum(weights_in_reach(places)) == reached.sum(axis=1)).all()
+    forth, back = weights_in_reach(places[:1000], places[1000:])
+    assert (forth == reached[:1000, 1000:].sum(axis=1)).all() and (back == reached[1000:, :1000].sum(axis=1)).all()
+
+
+@pytest.mark.parametrize(("detector", "lof_from"), [("by_size", 10_000), ("lof", 0), ("cof", np.inf)])
+def test_the_detector_for_lone_locations_can_be_pinned(spark, fixes, monkeypatch, detector, lof_from):
+    def record(points, contamination, switch):
+        switches.append(switch)
+        return points.rows.withColumns(dict.fromkeys(["is_outlier", "is_extreme"], F.lit(False)))
+
+    switches = []
+    monkeypatch.setattr(locations, "with_local_outliers", record)
+    locations.location_checks(to_spark(spark, fixes), Settings(gps_detector=detector))
+    assert switches == [lof_from]
+
+
 def test_no_tile_exceeds_its_capacity(spark, places):
     with configured(spark, {staging.PLACES_PER_TILE: 25}):
         tiling = Tiling.of(places, ["g"], ["x", "y"], root=F.lit(0))

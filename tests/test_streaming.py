@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldaudit.plans.monitoring import daily_deliveries
-from fieldaudit.sources.exports import watch_export_folder
 from fieldaudit.streaming import live_tables
-from fieldaudit.streaming.event_log import EventLog, watch_events
+from fieldaudit.streaming.event_log import ARRIVALS, EventLog, watch_events
 from fieldaudit.streaming.export_inbox import ExportInbox
 from tests import made_up
+from tests.support import assert_same_rows
 
 
 class Outage:
@@ -20,6 +20,8 @@ class Outage:
     def update(self, *_) -> None:
         raise InterruptedError
 
+    merge = update
+
 
 def test_live_tables_follow_late_events_across_restarts(spark, tmp_path):
     story, doomed = made_up.events(), made_up.events("doomed")
@@ -55,6 +57,37 @@ def test_live_tables_follow_late_events_across_restarts(spark, tmp_path):
     assert [row[3:] for row in daily_deliveries(log.events()).collect()] == [(17, 2, 0, 0)]
 
 
+def test_a_file_that_is_a_month_older_than_the_newest_is_stored_once(spark, tmp_path):
+    log, arrivals = EventLog(spark, tmp_path / "log"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    for name, day in (("recent", 40), ("copied", 9)):
+        pq.write_table(made_up.table("paradata", made_up.events(name)), arrivals / f"{name}.parquet")
+        os.utime(arrivals / f"{name}.parquet", (0, 1_714_521_600 + 86_400 * day))
+        log.start(watch_events(spark, str(arrivals))).awaitTermination()
+    assert log.events().count() == 30
+
+
+def test_merging_bounds_the_files_of_a_batch_and_survives_a_stop(spark, tmp_path):
+    story = made_up.events()
+    questions = made_up.raw_tables(spark, tmp_path / "raw", story).questions()
+    at_once = EventLog(spark, tmp_path / "once", questions, live_tables.ALL)
+    at_once.absorb(made_up.dataframe(spark, "paradata", story))
+
+    log, files = EventLog(spark, tmp_path / "log", questions, live_tables.ALL, fan_in=2), []
+    for batch in range(4):
+        log.absorb(made_up.dataframe(spark, "paradata", story[batch::4]))
+        files.append(len(log.read(ARRIVALS).inputFiles()) + len(log.events().inputFiles()))
+    assert files[3] == files[0] < files[2] and len(log.loads()) == 1
+
+    for _ in range(2):
+        EventLog(spark, log.path, questions, live_tables.ALL).absorb(made_up.dataframe(spark, "paradata", story[:1]))
+    with pytest.raises(InterruptedError):
+        EventLog(spark, log.path, questions, [Outage()], fan_in=2).compact()
+    assert_same_rows(log.events(), at_once.events())
+    for table in live_tables.ALL:
+        assert_same_rows(table.read(log), table.read(at_once))
+
+
 def test_only_newer_archives_replace_a_version(spark, tmp_path):
     folder = tmp_path / "exports" / "marché 1"
     folder.mkdir(parents=True)
@@ -63,12 +96,13 @@ def test_only_newer_archives_replace_a_version(spark, tmp_path):
         (folder / name).write_bytes(content)
         os.utime(folder / name, (0, 1_714_521_600 + 3600 * hour))
         inbox = ExportInbox(spark, tmp_path / "store")
-        inbox.start(watch_export_folder(spark, str(folder.parent))).awaitTermination()
+        inbox.follow(str(folder.parent)).awaitTermination()
         (version,) = inbox.versions().collect()
         assert version.survey_name == folder.name
         return version.status, inbox.tables().events.count()
 
     assert deliver("hh_1_Paradata_All.zip", made_up.event_archive("i1", "i2"), 5) == ("incomplete", 0)
-    assert deliver("hh_1_Tabular_All.zip", made_up.answer_archive("i1", "i2"), 4) == ("loaded", 30)
+    assert deliver("hh_1_Tabular_All.zip", made_up.answer_archive("i1", "i2"), -24 * 31) == ("loaded", 30)
     assert deliver("hh_1_Paradata_Approved.zip", made_up.event_archive("i1"), 1) == ("loaded", 30)
+    assert deliver("hh_1_Paradata_All.zip", made_up.event_archive("i1", "i2", "i3"), 6) == ("loaded", 45)
     assert deliver("hh_1_STATA_All.zip", b"damaged on purpose", 9) == ("unreadable", 0)
