@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a folder of tables."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ from fieldaudit.llm.decontamination import mark_contamination
 from fieldaudit.llm.language_model import score_texts
 from fieldaudit.llm.mixing import Mixture, document_sizes
 from fieldaudit.llm.near_duplicates import near_duplicate_groups
-from fieldaudit.llm.token_counts import MergeTable, count_tokens
+from fieldaudit.llm.token_counts import count_tokens, read_merges
 from fieldaudit.llm.toxicity import ToxicityModel, score_toxicity
 from fieldaudit.llm.vector_search import search_neighbours
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
+# DuckDB SQL for all columns of the language model scores but the model's own.
+UNIGRAM_SCORES_SQL = Path(__file__).with_name("unigram_scores.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables."""
@@ -77,7 +82,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and BPE tokens, and whether it is too long for one context."""
-    counts = count_tokens(read_table(spark, folder, "documents"), MergeTable.read(VOCABULARY_FILE))
+    counts = count_tokens(read_table(spark, folder, "documents"), read_merges(VOCABULARY_FILE))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -8,15 +8,19 @@ leave with their number of symbols. There is no shuffle, and only the merge tabl
 import itertools
 import json
 import os
+import sys
+import unicodedata
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fieldaudit.llm import ragged
 from fieldaudit.llm.words import per_text, text_of
@@ -35,26 +39,25 @@ class MergeTable:
     pairs: pd.Index
     merged: np.ndarray
     special_strings: tuple[str, ...]
-
-    @classmethod
-    def read(cls, name: str, folder: str | None = None) -> "MergeTable":
-        """Read a JSON tokenizer file from a folder, by default the one named in ``TOKENIZER_DIR``."""
-        document = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
-        if not _is_plain_byte_level(document):
-            raise ValueError(f"{name} is not a byte-level BPE vocabulary without further text processing")
-        ids = document["model"]["vocab"]
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in document["model"]["merges"]]
-        left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).T
-        return cls(
-            np.array([ids[letter] for letter in _byte_letters()], np.int32),
-            pd.Index(_pair_keys(left, right)),
-            merged,
-            tuple(token["content"] for token in document["added_tokens"]),
-        )
+    unknown_letters: str
 
     def token_count(self, text: str | Column) -> Column:
         """The number of tokens in a text. A special string is one token, and none are added."""
-        return per_text(self._count_texts, "long", text, _CHUNK_BYTES)
+        return per_text(self.count_texts, "long", text, _CHUNK_BYTES)
+
+    def count_texts(self, texts: pa.Array) -> pa.Array:
+        """The token counts of a chunk of texts."""
+        longest_first = sorted(self.special_strings, key=len, reverse=True)
+        special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        parts = [special.split(text) for text in texts.to_pylist()]
+        found = map(regex.compile(self._pattern_for(texts)).findall, itertools.chain.from_iterable(parts))
+        pre_tokens = pa.array(found, pa.list_(pa.string()))
+
+        distinct = pre_tokens.flatten().dictionary_encode()
+        counts = self.surviving_symbols(*ragged.from_bytes(distinct.dictionary))
+        per_part = ragged.sums(counts[distinct.indices.to_numpy()], pre_tokens.offsets.to_numpy())
+        part_counts = np.array([len(own) for own in parts])
+        return pa.array(ragged.sums(per_part, ragged.bounds_of(part_counts)) + part_counts - 1)
 
     def surviving_symbols(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """How many symbols are left of each non-empty byte sequence when no pair can be merged."""
@@ -80,22 +83,33 @@ class MergeTable:
             ranks[changed] = self._ranks(symbols, changed)
         return survivors
 
+    def _pattern_for(self, texts: pa.Array) -> str:
+        """The pre-token pattern. Its form that treats unknown letters as signs is slow and rarely needed."""
+        unknown = f"[{self.unknown_letters}]"
+        if not self.unknown_letters or not pc.any(pc.match_substring_regex(texts, unknown)).as_py():
+            return _PRE_TOKEN
+        return "(?V1)" + regex.sub(r"\\p\{.\}", lambda name: f"[{name[0]}--{unknown}]", _PRE_TOKEN)
+
     def _ranks(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         found = self.pairs.get_indexer(_pair_keys(symbols[at], symbols.take(at + 1, mode="wrap")))
         return np.where(found < 0, len(self.pairs), found).astype(np.int32)
 
-    def _count_texts(self, texts: pa.Array) -> pa.Array:
-        longest_first = sorted(self.special_strings, key=len, reverse=True)
-        special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        parts = [special.split(text) for text in texts.to_pylist()]
-        found = map(regex.compile(_PRE_TOKEN).findall, itertools.chain.from_iterable(parts))
-        pre_tokens = pa.array(found, pa.list_(pa.string()))
 
-        distinct = pre_tokens.flatten().dictionary_encode()
-        counts = self.surviving_symbols(*ragged.from_bytes(distinct.dictionary))
-        per_part = ragged.sums(counts[distinct.indices.to_numpy()], pre_tokens.offsets.to_numpy())
-        part_counts = np.array([len(own) for own in parts])
-        return pa.array(ragged.sums(per_part, ragged.bounds_of(part_counts)) + part_counts - 1)
+def read_merges(name: str, folder: str | None = None) -> MergeTable:
+    """Read a JSON tokenizer file from a folder, by default the one named in ``TOKENIZER_DIR``."""
+    document = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+    if not _is_plain_byte_level(document):
+        raise ValueError(f"{name} is not a byte-level BPE vocabulary without further text processing")
+    ids = document["model"]["vocab"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in document["model"]["merges"]]
+    left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).T
+    return MergeTable(
+        np.array([ids[letter] for letter in _byte_letters()], np.int32),
+        pd.Index(_pair_keys(left, right)),
+        merged,
+        tuple(token["content"] for token in document["added_tokens"]),
+        _unknown_letters(),
+    )
 
 
 def count_tokens(documents: DataFrame, table: MergeTable) -> DataFrame:
@@ -128,6 +142,16 @@ def _byte_letters() -> list[str]:
     return [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(256))]
 
 
+def _unknown_letters() -> str:
+    """The ranges of letters and digits that are too new for the Unicode tables of the tokenizers library."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    recent = (c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn")
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    codes = np.array([ord(c) for c in recent if len(split(f"!{c}")) == 1])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+
+
 def _is_plain_byte_level(document: dict) -> bool:
     model, splitter = document["model"], document["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

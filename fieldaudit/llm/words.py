@@ -35,18 +35,18 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
-    _data: np.ndarray
+    _utf8: np.ndarray
     _text_starts: np.ndarray
     _edges: np.ndarray
 
     def stems(self) -> np.ndarray:
         """Each word's first four bytes as a number, which its inflections and compounds mostly share."""
         starts, lengths = self._edges[::2], self._edges[1::2] - self._edges[::2]
-        return (_eight_bytes_at(self._data)[starts] & _FIRST_BYTES[np.minimum(lengths, 4)]).view(np.int64)
+        return (_eight_bytes_at(self._utf8)[starts] & _FIRST_BYTES[np.minimum(lengths, 4)]).view(np.int64)
 
     def spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words at these indices start and end in their texts, in code points."""
-        continuations = np.flatnonzero((self._data & 0xC0) == 0x80)
+        continuations = np.flatnonzero((self._utf8 & 0xC0) == 0x80)
         origins = self._text_starts[np.searchsorted(self.bounds, words, "right") - 1]
         origin, start, end = (
             place - np.searchsorted(continuations, place)
@@ -86,18 +86,20 @@ def word_count(text: str | Column) -> Column:
 
 def split_at_whitespace(texts: pa.Array) -> Words:
     """Words between ASCII white space, with A to Z in lower case."""
-    return _words(*_folded(texts, _AT_WHITESPACE))
+    data, starts = _folded(texts, _AT_WHITESPACE)
+    return _words(data, starts, data != _SPACE)
 
 
 def split_at_punctuation(texts: pa.Array) -> Words:
     """Words between white space and punctuation, with all letters in lower case."""
     data, starts = _folded(pc.utf8_lower(texts), _AT_PUNCTUATION)
+    is_inside = data != _SPACE
     # The UTF-8 forms of the Latin-1 signs, of General Punctuation and of CJK Symbols and Punctuation.
     leads = np.flatnonzero((data == 0xC2) | (data == 0xE2) | (data == 0xE3))
     first_two = data[leads].astype(np.uint16) << 8 | data[leads + 1]
     for width, is_sign in ((2, data[leads] == 0xC2), (3, np.isin(first_two, [0xE280, 0xE281, 0xE380]))):
-        data[leads[is_sign, None] + np.arange(width)] = _SPACE
-    return _words(data, starts)
+        is_inside[leads[is_sign, None] + np.arange(width)] = False
+    return _words(data, starts, is_inside)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -130,8 +132,7 @@ def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
-def _words(data: np.ndarray, text_starts: np.ndarray) -> Words:
-    is_inside = data != _SPACE
+def _words(data: np.ndarray, text_starts: np.ndarray, is_inside: np.ndarray) -> Words:
     edges = np.flatnonzero(is_inside[1:] != is_inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
