@@ -78,9 +78,10 @@ class ExportContents:
         loaded = staging.hint_by_size(statuses.where(F.col("status") == LOADED), counted["loaded"])
         usable = unpacked.join(loaded, VERSION, "left_semi")
         own_lists = pieces.options(usable) if counted["workbooks"] else None
+        flattened = flatten_documents(pieces.documents(usable))
         nodes, event_lines, answer_lines = staging.in_parallel(
             versions.sparkSession,
-            lambda: staging.checkpoint(with_options(flatten_documents(pieces.documents(usable)), own_lists, categories)),
+            lambda: staging.checkpoint(with_options(flattened, own_lists, categories)),
             lambda: staging.stage_table(pieces.parse_events(usable), "event-lines"),
             lambda: staging.stage_table(pieces.parse_answers(usable), "answer-lines"),
         )

@@ -71,7 +71,8 @@ class UnzippedExports:
         """The pieces of at most ``count`` complete versions."""
         wanted = exports.archives_of(versions, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
         wanted = staging.hint_by_size(wanted.withColumnRenamed("file_path", "export"), 2 * count)
-        return _pieces(FilesInFolder(self.spark, self.folder), self._members().drop("survey_name").join(wanted, "export"))
+        members = self._members().drop("survey_name").join(wanted, "export")
+        return _pieces(FilesInFolder(self.spark, self.folder), members)
 
     def _members(self) -> DataFrame:
         members = _members(FilesInFolder(self.spark, self.folder).listing())

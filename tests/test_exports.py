@@ -207,15 +207,17 @@ def test_rejects_account_for_every_event_line_that_is_left_out(spark, contents,
 
 def test_rejects_cover_archives_that_newer_ones_replace(spark, tmp_path):
     older = export_file("s/hh_1_Paradata_Approved.zip", b"damaged on purpose")
-    pq.write_table(made_up.table("export_files", [older, *pair("s/hh_1", "i1", day=2)]), tmp_path / "export_files.parquet")
+    exported = made_up.table("export_files", [older, *pair("s/hh_1", "i1", day=2)])
+    pq.write_table(exported, tmp_path / "export_files.parquet")
     rejects = queries.export_rejects(spark, str(tmp_path)).collect()
     assert [(row.file_path, row.reason) for row in rejects] == [(older["file_path"], "unreadable")]
 
 
 def test_stata_numbers_get_the_shortest_numeral_of_their_storage_type():
-    columns = {"single": np.float32([0.29, 1e-7, np.nan]), "double": [0.1 + 0.2, 1e22, -2.0], "byte": np.int8([1, 2, 3])}
+    columns = {"narrow": np.float32([0.29, 1e-7, np.nan]), "wide": [0.1 + 0.2, 1e22, -2.0]}
+    columns |= {"code": np.int8([1, 2, 3]), "text": ["a", "", "é"]}
     stream = io.BytesIO()
-    pd.DataFrame(columns | {"text": ["a", "", "é"]}).to_stata(stream, write_index=False, version=118)
+    pd.DataFrame(columns).to_stata(stream, write_index=False, version=118)
     (piece,) = stata_pieces(io.BytesIO(stream.getvalue()))
     assert piece["rows"].to_pylist() == [
         ["0.29", "0.30000000000000004", "1", "a"],

@@ -128,9 +128,8 @@ def test_reports_survive_odd_names_and_are_replaced(spark, tmp_path):
 def test_a_growing_survey_keeps_one_whole_report(spark, tmp_path):
     bounds = {staging.ROWS_PER_TASK: 5000, staging.SMALL_TABLE_ROWS: 100, "spark.sql.files.maxRecordsPerFile": 1}
     for size in (20, 25_000):
-        risk = spark.range(size).selectExpr(
-            "string(id) AS interview__id", "'s' AS survey_name", "'ana' AS responsible", "id * 7 % 100 AS unit_risk_score"
-        )
+        risk = spark.range(size).selectExpr("string(id)", "'s'", "'ana'", "id * 7 % 100")
+        risk = risk.toDF(*UNIT, "unit_risk_score")
         with configured(spark, bounds):
             reports.write_risk_reports(risk, str(tmp_path))
         (report,) = map(pd.read_csv, tmp_path.glob("*/*.csv"))

@@ -60,7 +60,7 @@ def test_lines_are_mended_wherever_blocks_end(spark, any_size):
     lines = ["é\t😀", "", "x" * 50, "last"]
     content = "\r\n".join(["a\tb", *lines]).encode("utf-8-sig")
     files = {f"{size}{end}": (content + end, size) for size in (1, 3, 7, 999) for end in (b"", b"\n")}
-    blocks = [(name, at, data[at : at + size]) for name, (data, size) in files.items() for at in range(0, len(data), size)]
+    blocks = [(name, at, data[at : at + n]) for name, (data, n) in files.items() for at in range(0, len(data), n)]
     pieces = frame(line_pieces(spark.createDataFrame(blocks, "file_path string, byte_offset long, block_bytes binary")))
     assert set(map(tuple, pieces.header)) == {("a", "b")} and set(pieces.file_path) == set(files)
     for _, own in pieces.dropna().groupby("file_path"):
@@ -74,7 +74,8 @@ def test_blocks_import_like_the_same_files_in_archives(spark, folders, tmp_path)
         is_unpacked = "Questionnaire/content/document.json" in files
         unused = "Questionnaire/content.zip" if is_unpacked else "Questionnaire/content/"
         archive = made_up.zipped({name: data for name, data in files.items() if not name.startswith(unused)})
-        exported += [made_up.export_file(f"{survey}/{version}_{kind}_All.zip", archive) for kind in ("Paradata", "Tabular")]
+        for kind in ("Paradata", "Tabular"):
+            exported.append(made_up.export_file(f"{survey}/{version}_{kind}_All.zip", archive))
     store, source = PreparedStore(spark, tmp_path), ZippedExports(made_up.dataframe(spark, "export_files", exported))
     expected = importing.with_control_totals(importing.import_exports(source, None, store, EVERYTHING), store)
     result = frame(queries.unzipped_import(spark, dirty_folder()))
@@ -85,7 +86,7 @@ def test_blocks_import_like_the_same_files_in_archives(spark, folders, tmp_path)
 def test_every_usable_workbook_of_a_questionnaire_gives_its_list(spark, folders, tmp_path):
     expected, unusable = [], 0
     for version, files in folders.items():
-        content = {name.removeprefix("Questionnaire/content/"): data for name, data in files.items() if "content/" in name}
+        content = {name.partition("Questionnaire/content/")[2]: data for name, data in files.items()}
         try:
             if "document.json" not in content:
                 packed = zipfile.ZipFile(io.BytesIO(files.get("Questionnaire/content.zip", made_up.zipped({}))))
@@ -108,7 +109,8 @@ def test_one_surveys_real_folder_is_imported_with_its_own_option_lists(spark, tm
         zipfile.ZipFile(io.BytesIO(archive)).extractall(version)
     document = made_up.DOCUMENT.replace('"VariableName": "water"', '"VariableName": "water", "CategoriesId": "w"')
     options = workbook(HEADER + '<row><c r="AA2"><v>9</v></c></row>', SHARED)
-    made_up.write_files(version / "Questionnaire/content", {"document.json": document.encode(), "Categories/w.xlsx": options})
+    content = {"document.json": document.encode(), "Categories/w.xlsx": options}
+    made_up.write_files(version / "Questionnaire/content", content)
     store = PreparedStore(spark, tmp_path / "store")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.sources.binaryFile.maxLength": 1000}):
         (row,) = importing.import_exports(unzipped_source(spark, str(version.parent)), None, store).collect()
