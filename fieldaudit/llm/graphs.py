@@ -9,20 +9,25 @@ from fieldaudit.operators import staging
 def roots(parents: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of every ``node`` that has a ``parent``, in a graph without cycles.
 
-    Each step replaces a node's pointer by its pointer's pointer, which halves the way that is left.
+    Each step replaces a node's pointer by its pointer's pointer, which halves the way that is left. Nodes
+    that have arrived take no further steps, so a few deep trees don't slow down the shallow ones.
     """
-    first = parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    pointers, counted = staging.checkpoint_measured(first, moved=F.count("root"))
-    while counted["moved"]:
-        above = pointers.select(*staging.named(root=F.col("node"), next=F.col("root"), more=F.col("depth")))
-        jumped = pointers.join(staging.hint_by_size(above, counted["rows"]), "root", "left").select(
+    first = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived")
+    moving, counted = staging.checkpoint_measured(first, left=F.count("root"))
+    arrived, nodes = [moving.limit(0)], counted["rows"]
+    while counted["left"]:
+        everyone = staging.union([*arrived, moving])
+        above = everyone.selectExpr("struct(root, depth, arrived) AS next", "node AS root")
+        jumped = moving.join(staging.hint_by_size(above, nodes), "root", "left").select(
             "node",
-            F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
+            F.coalesce("next.root", "root").alias("root"),
+            (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
+            F.coalesce("next.arrived", F.lit(True)).alias("arrived"),
         )
-        pointers, counted = staging.checkpoint_measured(jumped, moved=F.count_if("moved"))
-    return pointers.select("node", "root", "depth")
+        jumped, counted = staging.checkpoint_measured(jumped, left=F.count_if(~F.col("arrived")))
+        moving = jumped.where(~F.col("arrived"))
+        arrived.append(jumped.where("arrived"))
+    return staging.union(arrived).drop("arrived")
 
 
 def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
