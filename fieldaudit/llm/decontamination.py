@@ -39,7 +39,7 @@ def find_overlaps(
 ) -> DataFrame:
     """Where the ``text`` of a ``doc_id`` overlaps the ``text`` of a benchmark's ``item_id``.
 
-    An overlap is the stretch of an alignment in which matches outnumber substitutions most, the first of
+    An overlap is the stretch of an alignment in which matches outnumber substitutions most, the longest of
     equal ones. It counts if ``min_words`` words match, or ``min_share`` of a shorter item. Returns both ids,
     ``start`` and ``end`` in code points, ``matched_words``, ``overlap_words`` and ``item_words`` for the
     best overlap of each item with each region of a document.

@@ -60,15 +60,19 @@ def test_query_matches_the_unigram_definition_and_beats_it_on_held_out_texts(spa
     assert (held_out.score > held_out.base_score).mean() > 0.9 and (scores.score < 0).all()
 
 
-def test_iterations_learn_word_order(spark):
-    def text(seed: int, kinds: str) -> str:
-        return " ".join(prose(seed + place, 1, 6, kind)[0] for place, kind in enumerate(kinds * 150))
-
-    texts = [text(1000 * seed, "ab") for seed in range(300)] + [text(-900, "ab"), text(-900, "aabb")[:899]]
-    rows, held_out = documents(spark, texts), F.col("doc_id") >= 300
-    scores = frame(score_texts(rows, held_out, states=2, iterations=0).where("held_out")).sort_values("doc_id")
-    trained = frame(score_texts(rows, held_out, states=2, iterations=6).where("held_out")).sort_values("doc_id")
-    assert trained.score.iloc[0] > scores.score.iloc[0]
+def test_reestimation_never_loses_likelihood_and_learns_word_order(model):
+    # Symbols 0 and 1 alternate with 2 and 3, which leaves one bit per symbol.
+    symbols, bounds = packed(np.random.default_rng(1).integers(2, size=(50, 60)) + np.tile([0, 2], 30))
+    likelihoods = []
+    for _ in range(150):
+        model = HiddenMarkovModel.from_counts(1e6 * model.expected_counts(symbols, bounds), np.ones(SYMBOLS))
+        likelihoods.append(model.log10_likelihoods(symbols, bounds).sum() / len(symbols))
+    assert min(np.diff(likelihoods)) > -1e-6 and likelihoods[-1] == pytest.approx(math.log10(0.5), abs=0.005)
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    rows = documents(spark, [" ".join(prose(seed, 300, 50, "ab"[seed % 2])) for seed in range(100)])
+    assert_same_rows(*(score_texts(rows.repartition(n), F.lit(False), iterations=2) for n in (1, 7)), tolerance=1e-5)
 
 
 def test_probabilities_of_all_words_add_up_however_few_are_broadcast(spark):
