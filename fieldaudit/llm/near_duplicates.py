@@ -4,8 +4,9 @@
 2. Every document is compared with one leader of its buckets. That joins most of a family of near copies,
    however large, with one comparison per member.
 3. In the buckets that still hold several components, all members of different components are compared.
-   Buckets are cut into blocks of bounded size, and a task gets two blocks of a bucket at most. Before
-   that, crowded buckets lose the members that provably share too little with any other component.
+   Buckets are cut into blocks of bounded size, and two blocks that meet in a task are a *tile*. The blocks
+   of a bucket's largest component never meet each other. Before that, crowded buckets lose the members
+   that provably share too little with any other component.
 
 A comparison looks at the signatures batch by batch and gives up once the posterior rules the pair out.
 Only the survivors' full sets are fetched and intersected. Pairs exist inside tasks alone, and no bucket
@@ -41,8 +42,9 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that a chain of near copies reaches, and that document is kept. A
     similarity exactly at the threshold links. Texts of any length are compared whole; null and wordless
-    ones link with nothing. Rows that share an id are one document and share its result. A row without an
-    id links with nothing, has no component and is kept. An empty table gives an empty result.
+    ones link with nothing. Repeated rows each get a row, and different texts under one id bridge the groups
+    of their near copies. A row without an id links with nothing, has no component and is kept. An empty
+    table gives an empty result.
 
     ``block_shingles`` is the size of a block and ``crowd_members`` that of a crowded bucket. They shape the
     work, not the result.
@@ -88,7 +90,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 class _Comparer:
     """The signatures and full sets of the documents that share a bucket."""
 
-    candidates: DataFrame
+    signatures: DataFrame
+    sets: DataFrame
     similarity: Similarity
     block_shingles: int
 
@@ -100,25 +103,21 @@ class _Comparer:
         signatures = originals.join(ids, "doc_id", "left_semi").select("doc_id", "n_shingles", "signature")
         sets = texts.join(ids, "doc_id", "left_semi").distinct()
         shingles = per_text(similarity.sets, "array<long>", "text").alias("shingles")
-        both = staging.union([signatures, sets.select("doc_id", shingles)])
-        return cls(staging.stage_table(both, "candidates"), similarity, block)
+        sets = staging.stage_table(sets.select("doc_id", shingles), "sets")
+        return cls(staging.stage_table(signatures, "signatures"), sets, similarity, block)
 
-    def sets(self) -> DataFrame:
-        return self.candidates.where(F.col("n_shingles").isNull()).select("doc_id", "shingles")
-
-    def links(self, seats: DataFrame) -> DataFrame:
-        """Confirmed links between components, from rows that seat a document on one side of a tile."""
-        signatures = self.candidates.where(F.col("n_shingles").isNotNull()).drop("shingles")
-        seats, measured = staging.checkpoint_measured(
-            staging.join_large(seats, signatures, ["doc_id"]), weight=F.sum(_weight())
+    def links(self, members: DataFrame) -> DataFrame:
+        """Confirmed links between components, from documents with ``seats`` on the sides of tiles."""
+        members, measured = staging.checkpoint_measured(
+            staging.join_large(members, self.signatures, ["doc_id"]), weight=F.sum(_weight() * F.size("seats"))
         )
         shards = math.ceil((measured["weight"] or 1) / (2 * self.block_shingles))
-        seats = seats.withColumn("shard", F.pmod("tile", F.lit(shards)))
+        seats = members.select("*", F.inline("seats")).drop("seats").withColumn("shard", F.pmod("tile", F.lit(shards)))
         similarity = self.similarity
         survivors = seats.groupBy("shard").applyInArrow(
             lambda rows: similarity.screen(rows), "shard long, doc_id long, component long, partners array<long>"
         )
-        with_sets = staging.join_large(survivors, self.sets(), ["doc_id"])
+        with_sets = staging.join_large(survivors, self.sets, ["doc_id"])
         return with_sets.groupBy("shard").applyInArrow(
             lambda rows: similarity.verify(rows), "left long, right long"
         )
@@ -163,26 +162,29 @@ def _beside_leaders(members: DataFrame, seniority: Column) -> DataFrame:
     rank = F.struct(seniority.alias("seniority"), "doc_id", "component")
     leaders = members.groupBy(*_BUCKET).agg(F.min(rank).alias("leader"))
     followers = (
-        staging.join_large(members, leaders, _BUCKET)
+        members.join(staging.lookup(leaders), _BUCKET)
         .where(F.col("component") != F.col("leader.component"))
         .groupBy("doc_id", "component")
         .agg(F.mode("leader", deterministic=True).alias("leader"))
     )
     both = F.array(F.struct("doc_id", "component"), F.col("leader").dropFields("seniority"))
-    tile = staging.named(tile=F.xxhash64("doc_id"), side=F.lit(0), band=F.lit(0))
-    return followers.select(*tile, F.inline(both))
+    seats = F.array(_seat(F.xxhash64("doc_id"), side=F.lit(0)))
+    return followers.select(seats.alias("seats"), F.lit(0).alias("band"), F.inline(both))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets with several components, and each such bucket's measures."""
     members = members.select(*_MEMBER)
-    buckets = members.groupBy(*_BUCKET).agg(
-        (F.min("component") < F.max("component")).alias("is_mixed"),
-        F.count("doc_id").alias("size"),
-        F.sum(_weight()).alias("weight"),
-        F.min("n_shingles").alias("smallest_set"),
+    parts = members.groupBy(*_BUCKET, "component").agg(
+        F.count("doc_id").alias("size"), F.sum(_weight()).alias("weight"), F.min("n_shingles").alias("smallest_set")
+    )
+    buckets = parts.groupBy(*_BUCKET).agg(
+        F.sum("size").alias("size"),
+        F.min("smallest_set").alias("smallest_set"),
+        F.max(F.struct("weight", "component")).alias("largest"),
+        (F.sum("weight") - F.max("weight")).alias("other_weight"),
     )
-    return staging.join_large(members, buckets.where("is_mixed").drop("is_mixed"), _BUCKET)
+    return members.join(staging.lookup(buckets.where(F.col("other_weight") > 0)), _BUCKET)
 
 
 def _without_loners(crowds: DataFrame, comparer: _Comparer) -> DataFrame:
@@ -191,10 +193,10 @@ def _without_loners(crowds: DataFrame, comparer: _Comparer) -> DataFrame:
     That partner holds all of a member's shingles that occur in other components, and as few more as the
     bucket's smallest set allows. A passage that many unrelated texts share is settled this way.
     """
-    documents = staging.join_large(crowds.select("doc_id", "component").distinct(), comparer.sets(), ["doc_id"])
+    documents = staging.join_large(crowds.select("doc_id", "component").distinct(), comparer.sets, ["doc_id"])
     holdings = documents.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     holders = holdings.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
-    common = staging.join_large(holdings, holders.where("is_common"), ["shingle"], "left_semi")
+    common = holdings.join(staging.lookup(holders.where("is_common")), "shingle", "left_semi")
     shared = F.least("count", "n_shingles")
     union = F.col("n_shingles") + F.greatest("smallest_set", shared) - shared
     counted = staging.join_large(crowds, common.groupBy("doc_id").count(), ["doc_id"])
@@ -202,13 +204,21 @@ def _without_loners(crowds: DataFrame, comparer: _Comparer) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """One tile for each block of a bucket, and one for each two of its blocks."""
-    blocks = F.ceil(F.col("weight") / block_shingles)
-    own, other = F.pmod(F.xxhash64("doc_id"), blocks), F.col("other")
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        F.xxhash64(*_BUCKET, F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-        "band",
-        "doc_id",
-        "component",
-    )
+    """One tile for each mixed block of a bucket, alone and with each other block.
+
+    The mixed blocks are numbered first. After them come those of the largest component.
+    """
+    mixed, pure = (F.ceil(F.col(weight) / block_shingles) for weight in ("other_weight", "largest.weight"))
+    is_of_largest, draw = F.col("component") == F.col("largest.component"), F.xxhash64("doc_id")
+    own = F.when(is_of_largest, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
+
+    def seat(other: Column) -> Column:
+        side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
+        return _seat(F.xxhash64(*_BUCKET, F.least(own, other), F.greatest(own, other)), side)
+
+    met = F.sequence(F.lit(0), F.when(is_of_largest, mixed).otherwise(mixed + pure) - 1)
+    return members.select(F.transform(met, seat).alias("seats"), "band", "doc_id", "component")
+
+
+def _seat(tile: Column, side: Column) -> Column:
+    return F.struct(tile.alias("tile"), side.alias("side"))
