@@ -23,6 +23,7 @@ class Histogram:
     bins: DataFrame
     by: Sequence[str]
     slices: int
+    most_bins: int
 
     @classmethod
     def of(cls, df: DataFrame, value: str | Column, by: Sequence[str], **per_bin: Column) -> Histogram:
@@ -35,7 +36,7 @@ class Histogram:
         counts = df.where(value.isNotNull()).groupBy(*by, value.alias("value")).agg(*aggregates)
         bins, measured = staging.checkpoint_measured(counts)
         slices = ordered.slices_needed(bins, by, measured["rows"])
-        return cls(bins, groups.SmallGroups(by) if slices == 1 else list(by), slices)
+        return cls(bins, groups.SmallGroups(by) if slices == 1 else list(by), slices, measured["rows"])
 
     def with_bins(self, bins: DataFrame) -> Histogram:
         """A histogram derived from this one, with no more bins in any group."""

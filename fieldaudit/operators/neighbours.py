@@ -34,10 +34,10 @@ class Neighbourhoods:
     size: int
 
     @classmethod
-    def of(cls, places: DataFrame, by: Sequence[str], k: int = NEIGHBOURS) -> Neighbourhoods:
+    def of(cls, places: DataFrame, by: Sequence[str], k: int = NEIGHBOURS, at_most: float = np.inf) -> Neighbourhoods:
         """Search each place's own tile, and then the tiles that its k-th distance there reaches."""
         place = [*by, *_AXES, "weight"]
-        tiling = tiles.Tiling.of(places.select(*place), by, _AXES, root=F.lit(0))
+        tiling = tiles.Tiling.of(places.select(*place), by, _AXES, F.lit(0), at_most)
         copied = tiling.places.columns
         schema = schema_of(tiling.places, copied, _NEAREST)
 
@@ -106,7 +106,7 @@ class Neighbourhoods:
 def connectivity_scores(histogram: Histogram, k: int = NEIGHBOURS) -> DataFrame:
     """The bins with their connectivity factor as ``score``, taking values as places on a line."""
     places = histogram.bins.withColumns({"x": F.col("value").cast("double"), "y": F.lit(0.0)})
-    scored = Neighbourhoods.of(places, histogram.by, k).connectivity_factor()
+    scored = Neighbourhoods.of(places, histogram.by, k, histogram.most_bins).connectivity_factor()
     return scored.select(*histogram.by, F.col("x").alias("value"), "weight", "score")
 
 

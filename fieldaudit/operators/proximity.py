@@ -23,11 +23,11 @@ _PACKED = [*_AXES_AND_REACH, "weight"]
 _REACH_BAND = 16.0
 
 
-def count_within_reach(points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+def count_within_reach(points: DataFrame, by: Sequence[str], name: str, at_most: float = np.inf) -> DataFrame:
     """Add the number of other points no farther than the two points' positive ``reach`` together."""
     place = [*_AXES_AND_REACH, *by]
     places = points.groupBy(*place).agg(F.count(F.lit(1)).alias("weight"))
-    tiling = tiles.Tiling.of(places, by, _AXES_AND_REACH, root=F.floor(F.log(_REACH_BAND, "reach")))
+    tiling = tiles.Tiling.of(places, by, _AXES_AND_REACH, F.floor(F.log(_REACH_BAND, "reach")), at_most)
 
     def weigh(tile: pa.Table, _: pa.Table) -> pa.Table:
         found = sum(weights_in_reach(matrix(tile, _PACKED)))

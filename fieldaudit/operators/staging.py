@@ -1,6 +1,7 @@
 """Intermediate results that outlive executors, and joins chosen by measured size."""
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -72,6 +73,11 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return df, vars(df)[_MEASURES]
 
 
+def known_rows(df: DataFrame) -> float:
+    """A checkpoint's number of rows, and infinity for any other frame."""
+    return vars(df).get(_MEASURES, {}).get("rows", math.inf)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write a wide frame as Parquet, so that each of its readers scans only its own columns."""
     spark = df.sparkSession

@@ -8,6 +8,7 @@ dropping the boxes that it can't reach, and then meets each remaining tile insid
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 @dataclass(frozen=True)
 class Tiling:
-    """``size`` places with their ``tile``, and for each level of the tree its boxes by ``parent``."""
+    """At most ``size`` places with their ``tile``, and for each level of the tree its boxes by ``parent``."""
 
     places: DataFrame
     levels: list[DataFrame]
@@ -41,13 +42,16 @@ class Tiling:
     size: int
 
     @classmethod
-    def of(cls, places: DataFrame, by: Sequence[str], axes: Sequence[str], root: Column) -> Tiling:
+    def of(
+        cls, places: DataFrame, by: Sequence[str], axes: Sequence[str], root: Column, at_most: float = math.inf
+    ) -> Tiling:
         """Tile distinct places that have a ``weight``. Places of different ``root`` stay apart.
 
-        When the places are few, each group is a single tile and there are no levels.
+        When the places are few, each group is a single tile and there are no levels. A caller who knows
+        how many there are ``at_most`` saves counting them.
         """
         capacity = staging.bound(places, staging.PLACES_PER_TILE)
-        places, counted = staging.checkpoint_measured(places)
+        places, counted = (places, {"rows": at_most}) if at_most <= capacity else staging.checkpoint_measured(places)
         if counted["rows"] <= capacity:
             return cls(places.withColumn("tile", F.lit("")), [], by, axes, counted["rows"])
 

@@ -95,7 +95,7 @@ def for_all_interviewers(units: DataFrame, scores: Sequence[DataFrame]) -> DataF
 
 
 def interviewer_scores(items: DataFrame, units: DataFrame, settings: Settings) -> DataFrame:
-    """Per interviewer: the pattern scores, ``pca_score`` and ``responsible_score``.
+    """Per interviewer: the pattern scores, ``pca_score`` and ``responsible_score``, ready to be joined.
 
     ``responsible_score`` is the interviewer's share of the survey's PCA scores, so it sums to 1.
     Where no score varies, all get the same.
@@ -113,7 +113,7 @@ def interviewer_scores(items: DataFrame, units: DataFrame, settings: Settings) -
         _count=F.count(F.lit(1)),
     )
     weight = F.coalesce(ratio(F.col("pca_score"), F.col("_sum")), 1 / F.col("_count"))
-    return summed.withColumn("responsible_score", weight).drop("_sum", "_count")
+    return staging.lookup(summed.withColumn("responsible_score", weight).drop("_sum", "_count"), interviewers)
 
 
 def _flag_low_entropy(

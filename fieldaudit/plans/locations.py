@@ -49,7 +49,8 @@ class Points(NamedTuple):
 def with_proximity(points: Points) -> DataFrame:
     """Add ``proximity_count``: the survey's other points that may be at the same spot."""
     reach = (SAME_SPOT_METRES / 2 + F.greatest("accuracy", F.lit(0.0))) / 1000
-    return proximity.count_within_reach(points.rows.withColumn("reach", reach), SURVEY, "proximity_count")
+    reaching = points.rows.withColumn("reach", reach)
+    return proximity.count_within_reach(reaching, SURVEY, "proximity_count", staging.known_rows(points.rows))
 
 
 def with_too_close(points: Points, metres: float = TOO_CLOSE_METRES) -> DataFrame:
@@ -84,7 +85,7 @@ def with_extremes(points: Points) -> DataFrame:
 def outlier_factors(points: Points, detector: str) -> DataFrame:
     """The points that aren't extreme, scored by ``cof`` or ``lof`` on ``x`` and ``y`` alone."""
     inside = staging.checkpoint(with_extremes(points).where(~F.col("is_extreme")))
-    scores = _FACTORS[detector](_neighbourhoods(inside, SURVEY))
+    scores = _FACTORS[detector](_neighbourhoods(inside, SURVEY, points))
     return staging.attach(inside, scores, ["x", "y", *SURVEY])
 
 
@@ -103,7 +104,7 @@ def with_local_outliers(
     if not names:
         return rows.withColumns({"local_score": F.lit(None).cast("double"), "is_outlier": F.lit(False)})
 
-    near = _neighbourhoods(rows.where(is_inside), [*SURVEY, "detector"])
+    near = _neighbourhoods(rows.where(is_inside), [*SURVEY, "detector"], points)
     place = ["x", "y", *near.by]
     steps = (partial(_FACTORS[name], near.where(detector == name)) for name in names)
     scores = staging.union(staging.in_parallel(rows.sparkSession, *steps))
@@ -144,5 +145,6 @@ def add_location_scores(units: DataFrame, scores: DataFrame) -> DataFrame:
     return staging.join_large(units, scores, INTERVIEW, "left").fillna(0, totals)
 
 
-def _neighbourhoods(rows: DataFrame, by: Sequence[str]) -> Neighbourhoods:
-    return Neighbourhoods.of(rows.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).alias("weight")), by)
+def _neighbourhoods(rows: DataFrame, by: Sequence[str], among: Points) -> Neighbourhoods:
+    places = rows.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).alias("weight"))
+    return Neighbourhoods.of(places, by, at_most=staging.known_rows(among.rows))

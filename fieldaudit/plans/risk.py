@@ -42,7 +42,7 @@ class Scores(NamedTuple):
             *staging.in_parallel(
                 items.sparkSession,
                 lambda: staging.checkpoint(unit_scores(work)),
-                lambda: staging.lookup(interviewer_scores(items, units, work.settings)),
+                lambda: interviewer_scores(items, units, work.settings),
             )
         )
 

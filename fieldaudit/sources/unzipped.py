@@ -121,7 +121,7 @@ def line_pieces(blocks: DataFrame) -> DataFrame:
         "lines",
     )
     is_header = F.col("first_row") == 0
-    header = F.split(F.regexp_replace("text", r"\A﻿", ""), "\t").alias("header")
+    header = F.split(F.regexp_replace("text", r"\A\uFEFF", ""), "\t").alias("header")
     lines = mended.withColumn("text", F.when(~is_header, F.col("text")))
     return staging.attach(lines, mended.where(is_header).select("file_path", header), file)
 
