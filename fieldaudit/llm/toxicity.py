@@ -182,9 +182,10 @@ def _total(label: str) -> Column:
 
 
 def _most_telling(counts: DataFrame, key: str, totals: dict[str, float], most: int) -> DataFrame:
-    """The rows that lean far to one label, and more surely so than luck explains among so many words.
+    """The rows that lean far to the toxic side, and more surely so than luck explains among so many words.
 
-    Weak leanings reflect the language and topic of the labelled texts, and would add up in long texts.
+    Weak leanings reflect the language and topic of the labelled texts, and would add up in long texts. So
+    would the mere absence of words that lean to the clean side.
     """
     both = F.col("toxic") + F.col("clean")
 
@@ -193,7 +194,6 @@ def _most_telling(counts: DataFrame, key: str, totals: dict[str, float], most: i
         return F.when(F.col(label) > 0, F.col(label) * F.log(F.col(label) / expected)).otherwise(0.0)
 
     evidence = gain("toxic") + gain("clean")
-    rates = [F.col(label) / totals[label] for label in _LABELS]
-    leans_far = F.greatest(*rates) >= _LEAST_RATE_RATIO * F.least(*rates)
+    leans_far = F.col("toxic") / totals["toxic"] >= _LEAST_RATE_RATIO * F.col("clean") / totals["clean"]
     telling = counts.where(leans_far & (evidence > math.log(totals["rows"] + 1)))
     return telling.orderBy(evidence.desc(), key).limit(most)

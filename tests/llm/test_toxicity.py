@@ -77,6 +77,13 @@ def test_a_bounded_sample_of_labels_is_enough(spark):
     assert drop_toxic(rows, ToxicityModel.fit(rows, labels, max_labelled=100)).count() == 675
 
 
+def test_a_language_without_toxic_labels_does_not_make_the_other_one_toxic(spark):
+    texts = [" ".join(prose(i, 40, 50, "ab"[i % 2]) + INSULTS * (i % 4 == 0)) for i in range(400)]
+    rows = documents(spark, [*texts, " ".join(prose(0, 5000, 50, "a"))])
+    labels = table(spark, [(i, int(i % 4 == 0)) for i in range(400)], LABELS)
+    assert drop_toxic(rows, ToxicityModel.fit(rows, labels)).count() == 301
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = data_folder("sf0.1")
     scores = frame(queries.toxicity_scores(spark, folder))
