@@ -45,8 +45,11 @@ class Store:
 
     def loads(self) -> Mapping[int, str]:
         """The label of each load in force, by ascending number."""
-        latest = self._count("_finished")
-        return dict(json.loads(self._folder.read_text(f"_finished/{latest:08}"))) if latest else {}
+        if latest := self._count("_finished"):
+            return dict(json.loads(self._folder.read_text(f"_finished/{latest:08}")))
+        # Stores from before loads could be merged have an empty file per load, with the label in its name.
+        markers = (name.rpartition("/")[2].split("-", 1) for name in self._folder.find("_finished/*-*"))
+        return {int(number): label for number, label in markers}
 
     @contextmanager
     def new_load(self, label: str, replacing: Collection[int] = ()) -> Iterator[int]:

@@ -5,8 +5,6 @@ of any size is read in parallel blocks. Built-in functions mend the lines that c
 same pieces that archives give, so the rest of the import doesn't know the difference.
 """
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,12 +25,6 @@ class VersionFolders:
 
     files: FilesInBlocks | FilesInFolder
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> VersionFolders:
-        """The versions in one survey's folder, or in a folder with a subfolder per survey."""
-        is_one_survey = bool(Folder(spark, folder).find("*/{paradata.tab,Questionnaire}"))
-        return cls(FilesInFolder(spark, folder, is_one_survey))
-
     def catalog(self) -> DataFrame:
         """Each file within a version folder, with its version and ``member_path``."""
         members = _members(self.files.listing()).withColumnRenamed("folder", "survey_version")
@@ -55,8 +47,7 @@ class VersionFolders:
 class UnzippedExports:
     """Exports that each lie in a folder named like their archive, within their survey's folder."""
 
-    spark: SparkSession
-    folder: str
+    files: FilesInFolder
 
     def catalog(self) -> DataFrame:
         """Each export as the archive that it was, as new as its newest file."""
@@ -72,18 +63,19 @@ class UnzippedExports:
         wanted = exports.archives_of(versions, exports.EVENT_FORMAT, exports.ANSWER_FORMAT)
         wanted = staging.hint_by_size(wanted.withColumnRenamed("file_path", "export"), 2 * count)
         members = self._members().drop("survey_name").join(wanted, "export")
-        return _pieces(FilesInFolder(self.spark, self.folder), members)
+        return _pieces(self.files, members)
 
     def _members(self) -> DataFrame:
-        members = _members(FilesInFolder(self.spark, self.folder).listing())
+        members = _members(self.files.listing())
         return members.withColumn("export", F.format_string("%s/%s.zip", "survey_name", "folder"))
 
 
 def unzipped_source(spark: SparkSession, folder: str) -> VersionFolders | UnzippedExports:
-    """The source that suits the way in which a folder's exports were unzipped."""
-    if Folder(spark, folder).find(f"*/*_{exports.EVENT_FORMAT}_*/paradata.tab"):
-        return UnzippedExports(spark, folder)
-    return VersionFolders.in_folder(spark, folder)
+    """The unzipped exports in one survey's folder, or in a folder with a subfolder per survey."""
+    find = Folder(spark, folder).find
+    files = FilesInFolder(spark, folder, is_one_survey=bool(find("*/Questionnaire")))
+    above = "" if files.is_one_survey else "*/"
+    return UnzippedExports(files) if find(f"{above}*_{exports.EVENT_FORMAT}_*/paradata.tab") else VersionFolders(files)
 
 
 def line_pieces(blocks: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class EventLog(Store):
         unseen = staging.join_large(paradata.dropDuplicates(EVENT), earlier, EVENT, "left_anti")
         if self._questions is not None:
             unseen = prepare_events(unseen, self._questions)
-        with self.new_load("events-0") as load:
+        with self.new_load("events") as load:
             self.write(self._table, load, unseen)
             fresh = self.read(self._table, [load]).drop(LOAD)
             staging.in_parallel(
@@ -102,7 +102,7 @@ class EventLog(Store):
     def compact(self) -> None:
         """Merge the loads of each size that has grown too many. A merged load is like one larger batch."""
         for tier in count():
-            tiers = {load: int(label.rpartition("-")[2]) for load, label in self.loads().items()}
+            tiers = {load: int(label.partition("-")[2] or 0) for load, label in self.loads().items()}
             if tier > max(tiers.values(), default=-1):
                 return
             if list(tiers.values()).count(tier) >= self._fan_in:

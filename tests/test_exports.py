@@ -19,7 +19,7 @@ from fieldaudit.sources.microdata import SYSTEM_COLUMNS, prepare_answers
 from fieldaudit.sources.paradata import prepare_events
 from fieldaudit.sources.prepared import VERSIONS, PreparedStore
 from fieldaudit.sources.stata import stata_pieces
-from fieldaudit.sources.unzipped import UnzippedExports
+from fieldaudit.sources.unzipped import unzipped_source
 from tests import made_up
 from tests.made_up import answer_archive, event_archive, export_file
 from tests.support import assert_same_rows, configured, defined, dirty_folder
@@ -189,7 +189,7 @@ def test_unzipped_exports_are_read_in_blocks_and_give_the_same_tables(spark, tmp
     from_archives, from_folders = (PreparedStore(spark, tmp_path / name) for name in ("first", "second"))
     importing.import_exports(ZippedExports(zipped), None, from_archives)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 700}):
-        importing.import_exports(UnzippedExports(spark, str(tmp_path / "exports")), None, from_folders)
+        importing.import_exports(unzipped_source(spark, str(tmp_path / "exports")), None, from_folders)
     for found, expected in zip(from_folders.tables(), from_archives.tables()):
         assert_same_rows(found, expected)
     assert [row.line_no for row in from_folders.rejects().collect()] == [32]

@@ -59,6 +59,14 @@ def test_wrong_settings_are_refused(text):
         Settings.from_toml(text)
 
 
+def test_loads_of_a_store_with_labelled_markers_stay_in_force(spark, tmp_path):
+    made_up.write_files(tmp_path, {"_started/00000001": b"", "_finished/00000001-as-of-x": b""})
+    store = Store(spark, tmp_path)
+    with store.new_load("next"):
+        assert store.loads() == {1: "as-of-x"}
+    assert store.loads() == {1: "as-of-x", 2: "next"}
+
+
 def test_export_folder_becomes_reports(spark, tmp_path, monkeypatch):
     # The password is made up for this test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "plum-tree")
