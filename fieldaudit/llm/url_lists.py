@@ -76,7 +76,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("url", "fetched_at")
         .agg(F.count("action").alias("n_active"), F.max(precedence).alias("entry"))
     )
-    return staging.join_large(captures, verdicts, ["url", "fetched_at"], "left").select(
+    return staging.attach(captures, verdicts, ["url", "fetched_at"]).select(
         *captures.columns,
         F.col("entry.action").eqNullSafe(BLOCK).alias("blocked"),
         F.coalesce("n_active", F.lit(0)).alias("n_active"),
