@@ -1,10 +1,12 @@
 """Rebuilding conversations from messages that quote each other, with built-in Spark functions only.
 
-Leading ``>`` marks give each line its quote level. The text of a level is cut into sentences, which are
-reduced to their letters and digits and hashed, as is the level's whole text. So rewrapped and shortened
-quotes still match. An as-of join takes every quoted passage to the latest earlier message that wrote it,
-which stays linear however many messages share a passage. Pointer doubling then follows the replies up to
-their roots, and a conversation is never gathered in one task.
+Leading ``>`` marks give each line its quote level. Passages are reduced to their letters and digits and
+hashed, so rewrapped quotes still match. An as-of join takes a quoted passage to the latest earlier message
+that wrote it, which stays linear however many messages share a passage.
+
+Most replies quote a message in full, and one hash on either side links those. The quotes of all others are
+traced level by level and sentence by sentence. Pointer doubling then follows the replies up to their
+roots, and a conversation is never gathered in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ from fieldaudit.operators import staging
 _ATTRIBUTION = r"(?md)^(?=.*+\s*+>)(?=.*:[ \t]*+$).*\b(?:wrote|writes|schrieb|a écrit|escribió)(?!\p{L}).*+\n"
 _QUOTE_MARKS = r"\A[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
+_QUOTED_TEXT = r"(?md)^[ \t]*+>.*+"
+_OUTSIDE_FIRST_LEVEL = r"(?md)^(?![ \t]*+>[ \t]*+(?!>)).*+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n\n"
 # Shorter sentences are too common to point at one message.
 _SHORTEST_SENTENCE = 16
@@ -27,8 +31,10 @@ _SHORTEST_SENTENCE = 16
 def link_conversations(messages: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Turn rows of ``message_id``, ``sent_at``, ``role`` and ``text`` into turns of conversations.
 
-    A message replies to the earlier one that wrote most of its shallowest traceable quote level, if that is
-    at least ``min_share`` of it; of equal ones, to the latest. Deeper levels thus bridge missing messages.
+    A message replies to the earlier one whose whole text is its first quote level. Failing that, it replies
+    to the one that wrote most of its shallowest traceable level, if that is at least ``min_share`` of it.
+    Of equal ones it replies to the latest. Deeper levels thus bridge missing messages.
+
     Returns ``conversation_id`` (the first message's id), ``position`` (from 1; by depth, time and id, so a
     reply follows what it answers), ``message_id``, ``parent_id``, ``quote_level``, ``depth``, ``role`` and
     the ``text`` without quotes and their introductions.
@@ -39,7 +45,7 @@ def link_conversations(messages: DataFrame, min_share: float = 0.2) -> DataFrame
     """
     body = F.regexp_replace(F.regexp_replace(text_of("text"), r"\r\n?", "\n"), _ATTRIBUTION, "")
     messages = messages.select(F.struct("sent_at", "message_id").alias("node"), "role", body.alias("body"))
-    parents = staging.checkpoint(_parents(staging.stage_table(_passages(messages), "passages"), min_share))
+    parents = _parents(messages, min_share)
     placed = staging.join_large(messages.select("node").distinct(), graphs.roots(parents), ["node"], "left")
     placed = placed.select("node", F.coalesce("root", "node").alias("root"), F.zeroifnull("depth").alias("depth"))
     numbered = with_running_total(placed, ["root"], ["depth", "node"], F.lit(1))
@@ -63,42 +69,75 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", "")
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """Each message's passages by ``level``: their hash as ``key``, and their ``share`` of the level's text."""
+def _parents(messages: DataFrame, min_share: float) -> DataFrame:
+    """The ``parent`` of each ``node`` that has one, and the ``quote_level`` that leads to it."""
+
+    def digest(without: str) -> Column:
+        return F.nullif(F.xxhash64(_normalised(F.regexp_replace("body", without, ""))), F.xxhash64(F.lit("")))
+
+    digests = staging.named(own=digest(_QUOTED_TEXT), quoted=digest(_OUTSIDE_FIRST_LEVEL))
+    has_quote = F.col("body").rlike(_QUOTED_TEXT).alias("has_quote")
+    outlines = staging.stage_table(messages.select("node", has_quote, *digests), "outlines")
+    quoted, own = (outlines.selectExpr("node", f"{name} AS key").dropna(subset="key") for name in ("quoted", "own"))
+    in_full = _with_authors(quoted, own).groupBy("node").agg(F.max("author").alias("parent"))
+    in_full = staging.stage_table(in_full.withColumn("quote_level", F.lit(1)), "replies")
+
+    untraced, counted = staging.checkpoint_measured(
+        staging.join_large(outlines.where("has_quote").select("node"), in_full, ["node"], "left_anti")
+    )
+    if not counted["rows"]:
+        return in_full
+    quotes = _passages(_quote_levels(messages.join(staging.lookup(untraced), "node", "left_semi")))
+    quotes = staging.stage_table(quotes, "quotes")
+    written = _passages(messages.select("node", F.regexp_replace("body", _QUOTED_TEXT, "").alias("content")))
+    written = written.join(staging.lookup(quotes.select("key").distinct()), "key", "left_semi")
+    return in_full.unionByName(staging.checkpoint(_main_authors(_with_authors(quotes, written), min_share)))
+
+
+def _quote_levels(messages: DataFrame) -> DataFrame:
+    """The ``content`` of each message's every quote ``level``."""
 
     def parsed(line: Column) -> Column:
         level = F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
         return F.struct(level.alias("level"), F.ltrim(line, F.lit(" \t>")).alias("content"))
 
+    # The lines of other levels become blank, and so end a sentence.
+    contents = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["content"]))
+    return (
+        messages.select("node", F.transform(F.split("body", "\n"), parsed).alias("lines"))
+        .withColumn("level", F.explode(F.array_remove(F.array_distinct("lines.level"), 0)))
+        .select("node", "level", F.array_join(contents, "\n", "").alias("content"))
+    )
+
+
+def _passages(texts: DataFrame) -> DataFrame:
+    """In place of each ``content``, its sentences and its whole: their hash as ``key``, and their ``share``."""
+
     def hashed(passage: Column) -> Column:
         share = F.octet_length(passage) / F.octet_length("whole")
         return F.struct(F.xxhash64(passage).alias("key"), share.cast("float").alias("share"))
 
-    # The lines of other levels become blank, and so end a sentence.
-    contents = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["content"]))
-    sentences = F.transform(F.split(F.array_join(contents, "\n", ""), _SENTENCE_BREAK), _normalised)
     telling = F.filter("sentences", lambda sentence: F.octet_length(sentence) >= _SHORTEST_SENTENCE)
     passages = F.array_remove(F.array_union(telling, F.array("whole")), "")
     return (
-        messages.select("node", F.transform(F.split("body", "\n"), parsed).alias("lines"))
-        .withColumn("level", F.explode(F.array_distinct("lines.level")))
-        .select("node", "level", sentences.alias("sentences"))
+        texts.withColumn("sentences", F.transform(F.split("content", _SENTENCE_BREAK), _normalised))
         .withColumn("whole", F.array_join("sentences", ""))
-        .select("node", "level", F.inline(F.transform(passages, hashed)))
+        .select(*texts.drop("content").columns, F.inline(F.transform(passages, hashed)))
     )
 
 
-def _parents(passages: DataFrame, min_share: float) -> DataFrame:
-    time, is_quoted = F.col("node").alias("time"), F.col("level") > 0
-    traced = with_latest_fact(
-        passages.where(is_quoted).select("key", time, "level", "share"),
-        passages.where(~is_quoted).select("key", time, F.col("node").alias("fact")),
-        same_time=False,
-    )
-    votes = traced.dropna(subset="fact").groupBy("time", "level", "fact").agg(F.sum("share").alias("share"))
-    best = F.max(F.struct((-F.col("level")).alias("nearness"), "share", "fact"))
+def _with_authors(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """The quoted passages that an earlier message wrote, with the latest such one as ``author``."""
+    facts = written.selectExpr("key", "node AS time", "node AS fact")
+    traced = with_latest_fact(quotes.withColumnRenamed("node", "time"), facts, same_time=False)
+    return traced.dropna(subset="fact").withColumnsRenamed({"time": "node", "fact": "author"})
+
+
+def _main_authors(traced: DataFrame, min_share: float) -> DataFrame:
+    votes = traced.groupBy("node", "level", "author").agg(F.sum("share").alias("share"))
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "share", "author"))
     return (
         votes.where(F.col("share") >= min_share)
-        .groupBy(F.col("time").alias("node"))
-        .agg(best["fact"].alias("parent"), (-best["nearness"]).alias("quote_level"))
+        .groupBy("node")
+        .agg(best["author"].alias("parent"), (-best["nearness"]).alias("quote_level"))
     )

@@ -38,6 +38,20 @@ def test_rewrapped_partial_and_nested_quotes_find_their_originals(spark):
     ]
 
 
+def test_a_message_quoted_in_full_wins_over_a_later_one_that_repeats_it(spark):
+    notice = "The kiln is closed on Monday. Please fetch your bowls before."
+    texts = [notice, f"{notice} The glazes have arrived as well.", f" > {notice}\n> > Older talk.\nWill do."]
+    turns = linked(spark, [*texts, "> Please fetch your bowls before.\nWhich ones?", "> ?!\nNothing to trace."])
+    assert [turns[i].parent_id for i in range(5)] == [None, None, 0, 1, None]
+
+
+def test_a_reply_between_the_lines_is_found_by_its_whole_text_and_by_each_part(spark):
+    between = "> Which clay?\nStoneware from the valley\n> How hot?\nAbout twelve hundred degrees"
+    whole = "> Stoneware from the valley\n>> How hot?\n> About twelve hundred degrees\nThanks."
+    turns = linked(spark, [between, whole, "> About twelve hundred degrees\nToo hot."])
+    assert [turns[i].parent_id for i in range(3)] == [None, 0, 0]
+
+
 def test_a_long_thread_and_a_very_common_opening_make_the_round_trip(spark):
     own = [" ".join(prose(i, 20)) for i in range(70)]
     thread = own[:1] + [f"{textwrap.indent(textwrap.fill(a, 30), '> ')}\n{b}" for a, b in zip(own, own[1:])]
