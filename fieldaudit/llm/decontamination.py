@@ -5,7 +5,8 @@ items are joined on their seeds, and each alignment that a seed suggests is veri
 punctuation never matter.
 
 The corpus is read once. A Bloom filter of bounded size discards almost all of its seeds on the spot, so
-only the regions around possible hits are stored and joined, and the benchmark may be of any size.
+only the regions around possible hits are stored and joined, and the benchmark may be of any size. An item
+gets only the words that it can lie over, so a text that holds a whole benchmark isn't copied for each item.
 """
 
 import functools
@@ -30,7 +31,7 @@ _MARGIN = 48
 # The filter has one long per seed, up to 2 ** 22 of them, and a seed sets the bits found at these shifts.
 _MOST_FILTER_BITS = 22
 _BIT_SHIFTS = (0, 6, 12, 18)
-_SEEDED = "words binary, seeds array<struct<seed: long, at: long>>"
+_SEEDED = "words array<long>, seeds array<struct<seed: long, at: long>>"
 _MEASURES = ["start", "end", "matched_words", "overlap_words", "item_words"]
 
 
@@ -55,7 +56,7 @@ def find_overlaps(
         seeds=F.sum(F.array_size("seeds")),
     )
     n_seeds = counted["seeds"] or 0
-    item_seeds = items.select("item", F.inline("seeds").alias("seed", "item_at"))
+    item_seeds = items.select("item", F.size("words").alias("length"), F.inline("seeds").alias("seed", "item_at"))
 
     texts, id_field = documents.select("doc_id", text_of("text").alias("text")), _field(documents, "doc_id")
     regions = texts.mapInArrow(
@@ -64,16 +65,22 @@ def find_overlaps(
     )
     regions = staging.stage_table(regions.withColumn("region", F.monotonically_increasing_id()), "regions")
 
+    shift = F.col("at") - F.col("item_at")
     alignments = (
         regions.select("region", F.inline("seeds"))
         .join(staging.hint_by_size(item_seeds, n_seeds), "seed")
         .groupBy("region", "item")
-        .agg(F.sort_array(F.collect_set(F.col("at") - F.col("item_at"))).alias("shifts"))
+        .agg(
+            F.sort_array(F.collect_set(shift)).alias("shifts"),
+            F.greatest(F.min(shift), F.lit(0)).alias("first"),
+            F.max(shift + F.col("length")).alias("beyond"),
+        )
     )
+    # These slices share the join's generated code. A lambda function beside them would copy whole regions.
+    covered = {name: F.expr(f"slice({name}, first + 1, beyond - first)") for name in ("words", "starts", "ends")}
+    excerpts = staging.join_large(alignments, regions.drop("seeds"), ["region"]).withColumns(covered)
     item_texts = items.select("item", "item_id", F.col("words").alias("item_text"))
-    aligned = staging.join_large(alignments, regions.drop("seeds"), ["region"]).join(
-        staging.hint_by_size(item_texts, counted["rows"] + n_seeds), "item"
-    )
+    aligned = excerpts.join(staging.hint_by_size(item_texts, counted["rows"] + n_seeds), "item")
     fields = [id_field, _field(items, "item_id"), *(f"{name} long" for name in _MEASURES)]
     return aligned.mapInArrow(functools.partial(_verify, min_words, min_share), ", ".join(fields))
 
@@ -123,8 +130,8 @@ def _seed_lists(seeds: np.ndarray, places: np.ndarray, origins: np.ndarray) -> p
 
 def _seeded_items(texts: pa.Array) -> pa.StructArray:
     words = split_at_punctuation(texts)
-    fields = [ragged.to_bytes(words.hashes, words.bounds), _seed_lists(*_seeds(words), words.bounds[:-1])]
-    return pa.StructArray.from_arrays(fields, ["words", "seeds"])
+    hashes = ragged.to_lists(words.hashes.view(np.int64), words.bounds)
+    return pa.StructArray.from_arrays([hashes, _seed_lists(*_seeds(words), words.bounds[:-1])], ["words", "seeds"])
 
 
 def _bloom_filter(item_seeds: DataFrame, n_seeds: int) -> np.ndarray:
@@ -162,7 +169,7 @@ def _regions(bloom_filter: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(text[opens]),
-                    "words": ragged.to_bytes(words.hashes[inside], bounds),
+                    "words": ragged.to_lists(words.hashes[inside].view(np.int64), bounds),
                     "seeds": _seed_lists(seeds, places, origins),
                     "starts": ragged.to_lists(starts, bounds),
                     "ends": ragged.to_lists(ends, bounds),
@@ -186,10 +193,11 @@ def _best_stretch(region: np.ndarray, item: np.ndarray, shift: int) -> tuple[int
 def _verify(min_words: int, min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (starts, bounds), (ends, _) = ragged.from_lists(batch["starts"]), ragged.from_lists(batch["ends"])
+        (words, _), (items, item_bounds) = ragged.from_lists(batch["words"]), ragged.from_lists(batch["item_text"])
         found = []
-        for row, shifts in enumerate(batch["shifts"].to_pylist()):
-            region, item = (np.frombuffer(batch[name][row].as_py(), np.uint64) for name in ("words", "item_text"))
-            stretches = (_best_stretch(region, item, shift) for shift in shifts)
+        for row, (shifts, skipped) in enumerate(zip(batch["shifts"].to_pylist(), batch["first"].to_pylist())):
+            region, item = words[bounds[row] : bounds[row + 1]], items[item_bounds[row] : item_bounds[row + 1]]
+            stretches = (_best_stretch(region, item, shift - skipped) for shift in shifts)
             matched, first, length = max(stretches, key=lambda stretch: stretch[0])
             if matched >= min(min_words, math.ceil(min_share * len(item) - 1e-9)):
                 first += bounds[row]

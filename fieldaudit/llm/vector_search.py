@@ -113,7 +113,7 @@ def _matrix(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _ranked(finds: DataFrame, k: int) -> DataFrame:
-    """Each query's best finds. Spark cuts every partition to ``k`` per query before it shuffles them."""
+    """Each query's best finds. A row that several curves found counts once."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     distinct = finds.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

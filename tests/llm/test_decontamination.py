@@ -64,3 +64,11 @@ def test_query_flags_the_documents_that_share_a_dozen_words_with_an_item(spark):
     expected = {i for i, text in zip(texts.doc_id, texts.text.fillna("")) if runs(text) & leaked}
     marked = frame(queries.benchmark_contamination(spark, dirty_folder()))
     assert len(marked) == len(texts) and expected and set(marked.doc_id[marked.contaminated]) == expected
+
+
+def test_every_item_is_found_at_its_place_in_a_text_that_holds_the_whole_benchmark(spark, any_size):
+    items = [" ".join(f"i{item:04}w{word:02}" for word in range(30)) for item in range(4_000)]
+    benchmark = table(spark, list(enumerate(items)), "item_id long, text string")
+    found = find_overlaps(documents(spark, [" ".join(items)]), benchmark).select("item_id", "start", "end")
+    step = len(items[0]) + 1
+    assert sorted(found.collect()) == [(item, item * step, (item + 1) * step - 1) for item in range(len(items))]
