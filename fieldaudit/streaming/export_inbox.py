@@ -17,20 +17,23 @@ _ARCHIVE_FIELDS = (
     "survey_name string, survey_version string, file_format string, file_path string,"
     " modified_at timestamp_ntz"
 )
-# The archives that were their version's newest when they came, and their unpacked contents.
-ARCHIVES = Table("archives", _ARCHIVE_FIELDS)
+# All versions' newest archives at the time of a load, with the load that holds each one's unpacked pieces.
+NEWEST_ARCHIVES = Table("newest_archives", f"{_ARCHIVE_FIELDS}, stored_in int")
 PIECES = Table("pieces", f"{_ARCHIVE_FIELDS}, {archives.PIECE_FIELDS}")
 # The followed folder's files at the time of a load.
 LISTING = Table("listing", "file_path string, modified_at timestamp_ntz")
+# Older stores have no list of the newest archives, only each load's own.
+_OWN_ARCHIVES = Table("archives", _ARCHIVE_FIELDS)
 
-_FROM_FOLDER = "folder"
+_FROM_FOLDER, _FROM_STREAM = "folder", "exports"
 
 
 class ExportInbox(PreparedStore):
     """A prepared store that is fed by a stream of export files.
 
     An archive is unpacked once, when it arrives. Its pieces are kept, because the other archive of
-    its version may come, or be replaced, much later. Passwords are never stored.
+    its version may come, or be replaced, much later. Passwords are never stored. A batch reads one list
+    of archives and the loads that hold its own versions' pieces, however many batches came before it.
     """
 
     def __init__(
@@ -60,14 +63,14 @@ class ExportInbox(PreparedStore):
     def absorb(self, files: DataFrame) -> None:
         """Take in one batch of files. One that is no newer than its stored peer changes nothing."""
         source = archives.ZippedExports(files, self._password)
-        with self.new_load("exports") as load:
+        with self.new_load(_FROM_STREAM) as load:
             self._take_in(source, staging.checkpoint(source.catalog()), load)
 
     def absorb_folder(self, folder: str) -> None:
         """Take in the folder's files whose path or modification time is new, however old that time is."""
         source = archives.ZippedExports.in_folder(self.spark, folder, self._password)
         cataloged = staging.checkpoint(source.catalog())
-        known = self.read(LISTING, [load for load, label in self.loads().items() if label == _FROM_FOLDER][-1:])
+        known = self.read(LISTING, self._last_load(_FROM_FOLDER))
         arrivals, counted = staging.checkpoint_measured(
             staging.join_large(cataloged, known, ["file_path", "modified_at"], "left_anti")
         )
@@ -76,27 +79,36 @@ class ExportInbox(PreparedStore):
                 self.write(LISTING, load, cataloged)
                 self._take_in(source, arrivals, load)
 
+    def newest_archives(self) -> DataFrame:
+        """Each version's newest archive of each format, with the ``load`` that unpacked it."""
+        listed = self.read(NEWEST_ARCHIVES, self._last_load(_FROM_FOLDER, _FROM_STREAM)).drop(LOAD)
+        return listed.withColumnRenamed("stored_in", LOAD) if listed.inputFiles() else self.read(_OWN_ARCHIVES)
+
+    def _last_load(self, *labels: str) -> list[int]:
+        return [load for load, label in self.loads().items() if label in labels][-1:]
+
     def _take_in(self, source: archives.ZippedExports, cataloged: DataFrame, load: int) -> None:
-        current = staging.lookup(self._archives_of_changed_versions(cataloged, load))
+        self.write(NEWEST_ARCHIVES, load, self._newest_with(cataloged, load).withColumnRenamed(LOAD, "stored_in"))
+        newest = self.read(NEWEST_ARCHIVES, [load]).drop(LOAD).withColumnRenamed("stored_in", LOAD)
+        has_changed = F.max(LOAD).over(Window.partitionBy(*VERSION)) == load
+        current = newest.withColumns({"_changed": has_changed, "reject_reason": F.lit(None).cast("string")})
+        current = staging.lookup(current.where("_changed").drop("_changed"))
         arrivals = current.where(F.col(LOAD) == load).drop(LOAD, "reject_reason")
-        self.write(ARCHIVES, load, arrivals)
         self.write(PIECES, load, source.pieces(arrivals))
         pieces = self.read(PIECES, loads_in(current)).join(current, ["file_path", LOAD], "left_semi")
         contents = ExportContents.of(exports.pair_archives(current), pieces, self._categories, cataloged)
         store_contents(self, load, contents)
 
-    def _archives_of_changed_versions(self, cataloged: DataFrame, load: int) -> DataFrame:
-        """The newest archive of each format, for the versions where that is a new arrival."""
+    def _newest_with(self, cataloged: DataFrame, load: int) -> DataFrame:
+        """The newest archives once a load's files are counted in."""
         accepted = cataloged.where(F.col("reject_reason").isNull()).withColumn(LOAD, F.lit(load))
-        known = self.read(ARCHIVES)
+        known = self.newest_archives()
         newest_first = Window.partitionBy(*VERSION, "file_format").orderBy(
             F.desc("modified_at"), F.desc("file_path"), LOAD
         )
         return (
-            staging.union([known, accepted.select(*known.columns, "reject_reason")])
+            staging.union([known, accepted.select(*known.columns)])
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
-            .withColumn("_latest_load", F.max(LOAD).over(Window.partitionBy(*VERSION)))
-            .where(F.col("_latest_load") == load)
-            .drop("_age", "_latest_load")
+            .drop("_age")
         )

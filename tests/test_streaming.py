@@ -99,6 +99,7 @@ def test_only_newer_archives_replace_a_version(spark, tmp_path):
         inbox.follow(str(folder.parent)).awaitTermination()
         (version,) = inbox.versions().collect()
         assert version.survey_name == folder.name
+        assert len(inbox.newest_archives().inputFiles()) == 1
         return version.status, inbox.tables().events.count()
 
     assert deliver("hh_1_Paradata_All.zip", made_up.event_archive("i1", "i2"), 5) == ("incomplete", 0)
