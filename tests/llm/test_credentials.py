@@ -25,7 +25,7 @@ def drawn(seed: int, alphabet: str, length: int) -> str:
 
 def by_patterns(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -46,7 +46,7 @@ def test_formats_from_the_corpus_find_secrets_without_their_keywords(spark):
     harmless = [drawn(i, alphabet, 20) for i in range(50) for alphabet in (string.digits, "aeiounrst", UPPER)]
     rows = documents(spark, teaching + bare + harmless)
     spans = [row.spans for row in sorted(find_secrets(rows, CredentialFormats.fit(labelled_examples(rows))).collect())]
-    assert spans == [[("assign", 9, 27)]] * 100 + [[("inferred", 2, 22)]] * 100 + [[]] * 150
+    assert spans == [[("assign", 0, 27)]] * 100 + [[("inferred", 2, 22)]] * 100 + [[]] * 150
 
 
 def test_own_examples_teach_a_format_that_no_pattern_knows(spark):
@@ -70,6 +70,16 @@ def test_patterns_and_redaction_on_odd_rows(spark):
     assert second.text.endswith("la [REDACTED]") and others == rows.collect()[2:]
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_learnt_and_redacted(spark):
+    secret = drawn(3, HEX, 24)
+    rows = documents(spark, [f"é Token = '{secret}'"])
+    examples = labelled_examples(rows)
+    formats = CredentialFormats.fit(examples)
+    assert find_secrets(rows, formats).first().spans == [("assign", 2, 35), ("hex", 11, 35)]
+    assert sorted(examples.collect()) == [("assign", secret), ("hex", secret)]
+    assert redact_secrets(rows, formats).first().text == "é Token = '[REDACTED]'"
+
+
 def test_query_digests_what_the_patterns_find(spark):
     texts = pq.read_table(f"{dirty_folder()}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     rows = sorted(queries.secret_spans(spark, dirty_folder()).collect())
