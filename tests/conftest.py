@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from fieldaudit.operators import staging
 from fieldaudit.session import build_session
 from tests.support import TINY_BOUNDS, configured
 
@@ -28,3 +29,30 @@ def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[No
     """Run a test twice: as it is, and with bounds so low that every group counts as large."""
     with configured(spark, TINY_BOUNDS if request.param == "large" else {}):
         yield
+
+
+@pytest.fixture
+def checkpoints(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, int]]:
+    """The schema and the number of rows of everything that is checkpointed during a test."""
+    shapes, store = [], staging._store
+
+    def record(df: DataFrame) -> DataFrame:
+        stored = store(df)
+        shapes.append((stored.schema.simpleString(), stored.count()))
+        return stored
+
+    monkeypatch.setattr(staging, "_store", record)
+    return shapes
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """Everything that is written as Parquet during a test, by path."""
+    frames, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        frames[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
