@@ -35,17 +35,19 @@ class FeatureMatrices:
         key = ["survey_name", *_ROW, "variable_name"]
         chosen = items if condition is None else items.where(condition)
         chosen = staging.stage_table(chosen.select(*key, *(F.col(f).cast("double") for f in features)), "items")
-        cells = chosen.unpivot(key, list(features), "feature_name", "cell").dropna(subset="cell")
+        filled = sum(chosen.agg(*map(F.count, features)).first())
+        # Whole items are brought together by row, so that their many more cells need no shuffle.
+        by_row = chosen.repartition(staging.partitions_for(chosen, filled), *_ROW, "survey_name")
+        cells = _cells(by_row, key, features)
         if not drop_columns:
             return cls(cells.withColumn("is_kept", F.lit(True)))
-        return cls(staging.attach(cells, cell_usability(cells, _COLUMN, min_cells), _COLUMN))
+        return cls(staging.attach(cells, cell_usability(_cells(chosen, key, features), _COLUMN, min_cells), _COLUMN))
 
     def rows(self) -> DataFrame:
         """Every row of every matrix, with its kept columns' ``variable_names`` and ``cell_values``."""
         kept = F.sort_array(F.collect_list(F.when(F.col("is_kept"), F.struct("variable_name", "cell"))))
-        return self.cells.groupBy(*_MATRIX, *_ROW).agg(
-            kept["variable_name"].alias("variable_names"), kept["cell"].alias("cell_values")
-        )
+        rows = self.cells.groupBy(*_ROW, *_MATRIX).agg(kept.alias("kept"))
+        return rows.selectExpr(*_MATRIX, *_ROW, "kept.variable_name AS variable_names", "kept.cell AS cell_values")
 
     def table(self, survey: str, feature: str) -> DataFrame:
         """One matrix with a column per kept question. Dropping columns drops no row."""
@@ -54,3 +56,9 @@ class FeatureMatrices:
         if not names:
             return cells.select(*_ROW).distinct()
         return cells.groupBy(*_ROW).pivot("variable_name", names).max("cell")
+
+
+def _cells(items: DataFrame, key: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row per item and feature that it has. Unlike ``unpivot``, this keeps the items' partitioning."""
+    cells = (F.struct(F.lit(name).alias("feature_name"), F.col(name).alias("cell")) for name in features)
+    return items.select(*key, F.inline(F.array(*cells))).dropna(subset="cell")

@@ -1,6 +1,7 @@
 """Where the test tables are, and how results are compared."""
 
 import os
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -39,6 +40,12 @@ def to_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
 
 
+def shuffles(df: DataFrame) -> list[str]:
+    """The keys and the number of partitions of each shuffle in a frame's plan, like ``"id, 8"``."""
+    plan = re.sub(r"#\d+L?| ASC NULLS \w+", "", df._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"Exchange \w+partitioning\((.*)\), [A-Z_]+", plan)
+
+
 def dirty_folder() -> str:
     """The copy of the middle-sized tables with extra nulls and repeats, where there is one."""
     return data_folder("odd") if Path(data_folder("odd")).is_dir() else data_folder("sf0.01")
