@@ -71,6 +71,11 @@ class Store:
             rows = staging.spread(rows, folders) if small_folders else rows.hint("rebalance", *folders)
         rows.write.parquet(self._path(table, load), partitionBy=folders)
 
+    def write_arranged(self, table: Table, load: int, rows: DataFrame) -> None:
+        """As :meth:`write`, without a shuffle, for rows whose partitions each belong to few folders already."""
+        rows = rows.select(*check_schema(rows, table.schema, table.name))
+        rows.write.parquet(self._path(table, load), partitionBy=list(table.divided_by))
+
     def write_sorted(self, table: Table, load: int, rows: DataFrame) -> None:
         """As :meth:`write`, in the order of the search key, so that a filter on it skips most of the files."""
         key = [*table.divided_by, *table.searched_by]

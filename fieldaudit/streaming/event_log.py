@@ -5,7 +5,7 @@ from functools import partial
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +29,10 @@ class LiveTable(Protocol):
     """A stored table that follows the event log."""
 
     def update(self, store: Store, load: int, earlier: DataFrame, fresh: DataFrame) -> None:
-        """Write what the ``fresh`` events change, given the ``earlier`` ones of their interviews."""
+        """Write what the ``fresh`` events change, given the ``earlier`` ones of their interviews.
+
+        Those are the load's :data:`ARRIVALS`. After a very large batch, ``earlier`` holds parts of others too.
+        """
 
     def merge(self, store: Store, load: int, replaced: Sequence[int]) -> None:
         """Write what the latest few loads hold as one load."""
@@ -85,17 +88,21 @@ class EventLog(Store):
         def of_batch(stored: DataFrame) -> DataFrame:
             return stored.where(may_belong).join(staging.lookup(interviews), INTERVIEW, "left_semi")
 
-        earlier = of_batch(self.read(self._table, loads_in(of_batch(self.read(ARRIVALS))))).drop(LOAD)
-        unseen = staging.join_large(paradata.dropDuplicates(EVENT), earlier, EVENT, "left_anti")
+        stored = self.read(self._table, loads_in(of_batch(self.read(ARRIVALS)))).drop(LOAD)
+        # Picking out very many interviews would cost more, in shuffles of its own, than it saves.
+        earlier = of_batch(stored) if staging.is_broadcast(interviews) else stored
+        unseen = _unseen(paradata, earlier)
         if self._questions is not None:
             unseen = prepare_events(unseen, self._questions)
         with self.new_load("events") as load:
-            self.write(self._table, load, unseen)
-            fresh = self.read(self._table, [load]).drop(LOAD)
             staging.in_parallel(
                 self.spark,
+                partial(self.write_arranged, self._table, load, unseen),
                 partial(self.write, ARRIVALS, load, interviews),
-                *(partial(table.update, self, load, earlier, fresh) for table in self._live_tables),
+            )
+            fresh = self.read(self._table, [load]).drop(LOAD)
+            staging.in_parallel(
+                self.spark, *(partial(table.update, self, load, earlier, fresh) for table in self._live_tables)
             )
         self.compact()
 
@@ -118,6 +125,14 @@ class EventLog(Store):
             )
 
 
+def _unseen(paradata: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events that aren't stored yet, each once, after one shuffle into ranges of surveys and interviews."""
+    rows = staging.union([paradata, stored.select(*EVENT).dropna().withColumn("_is_stored", F.lit(True))])
+    turn = F.row_number().over(Window.partitionBy(*EVENT).orderBy(F.desc_nulls_last("_is_stored")))
+    ranges = staging.into_ranges(rows, ["survey_name", "interview__id", "event_order"])
+    return ranges.withColumn("_turn", turn).where("_turn = 1 AND _is_stored IS NULL").select(*paradata.columns)
+
+
 def _is_among(interviews: DataFrame) -> Column:
     ids = (f"string(X'{(row.interview__id or '').encode().hex()}')" for row in interviews.collect())
     return F.expr(f"interview__id IN ({', '.join(ids) or 'NULL'})")

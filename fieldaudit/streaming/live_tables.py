@@ -30,7 +30,9 @@ class PerInterview:
 
     def update(self, store: Store, load: int, earlier: DataFrame, fresh: DataFrame) -> None:
         """Write the rows of the changed interviews."""
-        store.write(self.table, load, self.derive(ev.interviewing_events(fresh.unionByName(earlier))))
+        events = ev.interviewing_events(fresh.unionByName(earlier))
+        changed = store.read(ARRIVALS, [load]).drop(LOAD)
+        store.write(self.table, load, self.derive(join_large(events, changed, INTERVIEW)))
 
     def merge(self, store: Store, load: int, replaced: Sequence[int]) -> None:
         """Write the latest rows of the interviews that some loads changed."""
@@ -38,9 +40,13 @@ class PerInterview:
 
     def read(self, store: Store, loads: Sequence[int] | None = None) -> DataFrame:
         """Each interview's rows from the load that last changed it, which may be none."""
+        loads = list(store.loads() if loads is None else loads)
+        # Nothing can have replaced the last load's rows, so they are spared the join.
+        is_last = F.col(LOAD) == max(loads, default=0)
         latest = store.read(ARRIVALS, loads).groupBy(*INTERVIEW).agg(F.max(LOAD).alias(LOAD))
-        rows = store.read(self.table, loads)
-        return join_large(rows, latest, [*INTERVIEW, LOAD], "left_semi").select(*rows.columns).drop(LOAD)
+        rows = store.read(self.table, loads).dropna(subset=INTERVIEW)
+        older = rows.where(~is_last).join(lookup(latest.where(~is_last)), [*INTERVIEW, LOAD], "left_semi")
+        return rows.where(is_last).unionByName(older).drop(LOAD)
 
 
 @dataclass(frozen=True)
