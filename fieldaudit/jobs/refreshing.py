@@ -11,7 +11,7 @@ from fieldaudit.plans.fieldwork import Fieldwork
 from fieldaudit.plans.risk import Scores
 from fieldaudit.settings import Settings
 from fieldaudit.sources.microdata import prepare_answers
-from fieldaudit.sources.paradata import prepare_events
+from fieldaudit.sources.paradata import distinct_events, prepare_events
 from fieldaudit.sources.prepared import LOADED, PreparedStore, PreparedTables
 from fieldaudit.sources.questionnaire import question_lookup
 from fieldaudit.sources.store import LOAD, Store, Table
@@ -46,12 +46,15 @@ def refresh_prepared_tables(raw: RawTables, store: PreparedStore, reload: bool =
     def of_changed(df: DataFrame) -> DataFrame:
         return df.join(staging.hint_by_size(changed, counted["rows"]), VERSION, "left_semi")
 
+    def arranged(table: DataFrame) -> DataFrame:
+        return staging.into_ranges(table, [*VERSION, "interview__id"], growth=len(table.columns))
+
     nodes = staging.checkpoint(of_changed(raw.nodes()))
     questions = question_lookup(nodes)
-    events = prepare_events(of_changed(raw.paradata).distinct(), questions)
-    answers = prepare_answers([of_changed(table) for table in raw.wide], questions)
+    events = prepare_events(distinct_events(of_changed(raw.paradata)), questions)
+    answers = prepare_answers([arranged(of_changed(table)) for table in raw.wide], questions)
     with store.new_load("refresh") as load:
-        store.replace_versions(load, changed, PreparedTables(nodes, events, answers))
+        store.replace_versions(load, changed, PreparedTables(nodes, events, answers), are_arranged=True)
     return load
 
 
