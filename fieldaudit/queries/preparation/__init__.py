@@ -11,7 +11,7 @@ from fieldaudit.keys import VERSION
 from fieldaudit.operators import staging
 from fieldaudit.queries.inputs import BY_EVENT, BY_ITEM, output_folder
 from fieldaudit.sources import microdata, prepared
-from fieldaudit.sources.paradata import prepare_events
+from fieldaudit.sources.paradata import distinct_events, prepare_events
 from fieldaudit.sources.store import LOAD
 from fieldaudit.sources.tables import RawTables
 
@@ -67,7 +67,7 @@ def question_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def paradata_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct event with its parameters split, its local time and its question."""
     raw = RawTables(spark, folder)
-    distinct = raw.paradata.drop("received_at").distinct()
+    distinct = distinct_events(raw.paradata.drop("received_at"))
     return prepare_events(distinct, raw.questions(shared_options=False)).select(
         *BY_EVENT,
         "survey_version",
