@@ -46,6 +46,12 @@ def shuffles(df: DataFrame) -> list[str]:
     return re.findall(r"Exchange \w+partitioning\((.*)\), [A-Z_]+", plan)
 
 
+def shuffled_columns(df: DataFrame) -> list[list[str]]:
+    """The columns that go through each shuffle in a frame's plan, in their order."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \S+ (.*)", plan)]
+
+
 def dirty_folder() -> str:
     """The copy of the middle-sized tables with extra nulls and repeats, where there is one."""
     return data_folder("odd") if Path(data_folder("odd")).is_dir() else data_folder("sf0.01")
