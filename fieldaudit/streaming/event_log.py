@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldaudit.keys import EVENT, INTERVIEW, VERSION
 from fieldaudit.operators import staging
+from fieldaudit.operators.sieves import Sieve
 from fieldaudit.sources import prepared
 from fieldaudit.sources.paradata import prepare_events
 from fieldaudit.sources.store import LOAD, Store, Table, loads_in
@@ -84,13 +85,15 @@ class EventLog(Store):
         """Add one batch of raw events. Repeats, within the batch or of earlier ones, are dropped."""
         interviews, counted = staging.checkpoint_measured(paradata.select(*INTERVIEW).distinct())
         may_belong = _is_among(interviews) if counted["rows"] <= _IDS_IN_FILTER else F.lit(True)
+        # Picking out very many interviews exactly would cost more, in shuffles of its own, than it saves.
+        sieve = None if staging.is_broadcast(interviews) else Sieve.of(interviews)
 
         def of_batch(stored: DataFrame) -> DataFrame:
+            if sieve:
+                return sieve.passing(stored.where(may_belong).dropna(subset=INTERVIEW))
             return stored.where(may_belong).join(staging.lookup(interviews), INTERVIEW, "left_semi")
 
-        stored = self.read(self._table, loads_in(of_batch(self.read(ARRIVALS)))).drop(LOAD)
-        # Picking out very many interviews would cost more, in shuffles of its own, than it saves.
-        earlier = of_batch(stored) if staging.is_broadcast(interviews) else stored
+        earlier = of_batch(self.read(self._table, loads_in(of_batch(self.read(ARRIVALS)))).drop(LOAD))
         unseen = _unseen(paradata, earlier)
         if self._questions is not None:
             unseen = prepare_events(unseen, self._questions)

@@ -21,3 +21,18 @@ def test_events_are_stored_after_one_shuffle_and_other_interviews_keep_their_row
     assert log.events().count() == 30
     assert len(shuffles(written[f"{log.path}/{EVENTS.name}/load=2"])) == 1
     assert {row.interview__id for row in log.read(live_tables.LAST_ANSWERS.table, [2]).collect()} == {"i2"}
+
+
+def test_live_tables_are_spared_the_stored_events_of_other_interviews(spark, tmp_path):
+    handed = []
+
+    class Recorder:
+        def update(self, store, load, earlier, fresh) -> None:
+            handed.append({row.interview__id for row in earlier.collect()})
+
+    log = EventLog(spark, str(tmp_path), live_tables=[Recorder()])
+    with configured(spark, {staging.BROADCAST_ROWS: 20}):
+        for place, interviews in enumerate((300, 30)):
+            batch = [made_up.events(f"i{number}")[place] for number in range(interviews)]
+            log.absorb(made_up.dataframe(spark, "paradata", batch))
+    assert handed[1] >= {f"i{number}" for number in range(30)} and len(handed[1]) < 40
