@@ -69,18 +69,17 @@ class Store:
         rows = rows.select(*check_schema(rows, table.schema, table.name))
         if folders := list(table.divided_by):
             rows = staging.spread(rows, folders) if small_folders else rows.hint("rebalance", *folders)
-        rows.write.parquet(self._path(table, load), partitionBy=folders)
+        self._save(table, load, rows)
 
     def write_arranged(self, table: Table, load: int, rows: DataFrame) -> None:
         """As :meth:`write`, without a shuffle, for rows whose partitions each belong to few folders already."""
-        rows = rows.select(*check_schema(rows, table.schema, table.name))
-        rows.write.parquet(self._path(table, load), partitionBy=list(table.divided_by))
+        self._save(table, load, rows.select(*check_schema(rows, table.schema, table.name)))
 
     def write_sorted(self, table: Table, load: int, rows: DataFrame) -> None:
         """As :meth:`write`, in the order of the search key, so that a filter on it skips most of the files."""
         key = [*table.divided_by, *table.searched_by]
         rows = rows.select(*check_schema(rows, table.schema, table.name)).repartitionByRange(*key)
-        rows.sortWithinPartitions(*key).write.parquet(self._path(table, load), partitionBy=list(table.divided_by))
+        self._save(table, load, rows.sortWithinPartitions(*key))
 
     def read(self, table: Table, loads: Collection[int] | None = None) -> DataFrame:
         """A table's rows with their ``load``, from the given loads or from all that are in force."""
@@ -95,6 +94,9 @@ class Store:
         # A folder name can't tell empty text from null.
         return rows.fillna("", list(table.divided_by)) if table.divided_by else rows
 
+    def _save(self, table: Table, load: int, rows: DataFrame) -> None:
+        rows.write.parquet(self._path(table, load), partitionBy=list(table.divided_by), compression="zstd")
+
     def _count(self, markers: str) -> int:
         """The number of files in a folder that numbers them from 1, found without listing them."""
 
