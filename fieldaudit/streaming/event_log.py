@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldaudit.functions.numbers import word_and_bit
 from fieldaudit.keys import EVENT, INTERVIEW, VERSION
 from fieldaudit.operators import staging
 from fieldaudit.operators.sieves import Sieve
@@ -129,11 +130,20 @@ class EventLog(Store):
 
 
 def _unseen(paradata: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events that aren't stored yet, each once, after one shuffle into ranges of surveys and interviews."""
-    rows = staging.union([paradata, stored.select(*EVENT).dropna().withColumn("_is_stored", F.lit(True))])
-    turn = F.row_number().over(Window.partitionBy(*EVENT).orderBy(F.desc_nulls_last("_is_stored")))
-    ranges = staging.into_ranges(rows, ["survey_name", "interview__id", "event_order"])
-    return ranges.withColumn("_turn", turn).where("_turn = 1 AND _is_stored IS NULL").select(*paradata.columns)
+    """The events that aren't stored yet, each once, after one shuffle into ranges of surveys and interviews.
+
+    Stored events take part as single bits, in a row that goes ahead of each 64 consecutive orders.
+    """
+    order = F.col("event_order")
+    word, bit = word_and_bit(order)
+    seen = stored.dropna(subset=EVENT).groupBy(*INTERVIEW, word.alias("_word")).agg(F.bit_or(bit).alias("_seen"))
+    rows = staging.union([paradata.withColumn("_word", word), staging.checkpoint(seen)])
+    ranges = staging.into_ranges(rows, ["survey_name", "interview__id", "_word"])
+    in_order = Window.partitionBy(*INTERVIEW, "_word").orderBy(order.asc_nulls_first())
+    is_first = (F.row_number().over(in_order) == 1) | ~order.eqNullSafe(F.lag(order).over(in_order))
+    is_stored = F.coalesce(F.first("_seen").over(in_order).bitwiseAND(bit) != 0, F.lit(False))
+    is_unseen = F.col("_seen").isNull() & is_first & ~is_stored
+    return ranges.withColumn("_is_unseen", is_unseen).where("_is_unseen").select(*paradata.columns)
 
 
 def _is_among(interviews: DataFrame) -> Column:

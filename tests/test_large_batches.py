@@ -36,3 +36,15 @@ def test_live_tables_are_spared_the_stored_events_of_other_interviews(spark, tmp
             batch = [made_up.events(f"i{number}")[place] for number in range(interviews)]
             log.absorb(made_up.dataframe(spark, "paradata", batch))
     assert handed[1] >= {f"i{number}" for number in range(30)} and len(handed[1]) < 40
+
+
+def test_stored_events_meet_a_batch_as_bits(spark, tmp_path, monkeypatch):
+    log, event = EventLog(spark, str(tmp_path)), made_up.events()[1]
+    dealt, into_ranges = [], staging.into_ranges
+    monkeypatch.setattr(staging, "into_ranges", lambda df, key: dealt.append(df.count()) or into_ranges(df, key))
+    first = [*range(1, 128, 2), -1, 2**63 - 1]
+    second = [0, 0, 62, 63, 63, 64, 127, 128, -1, -64, -65, 2**63 - 1, -(2**63)]
+    for orders in (first, second):
+        log.absorb(made_up.dataframe(spark, "paradata", [event | {"event_order": order} for order in orders]))
+    assert sorted(row.event_order for row in log.events().collect()) == sorted({*first, *second})
+    assert dealt == [len(first), len(second) + 4]
