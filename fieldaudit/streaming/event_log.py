@@ -14,7 +14,7 @@ from fieldaudit.keys import EVENT, INTERVIEW, VERSION
 from fieldaudit.operators import staging
 from fieldaudit.operators.sieves import Sieve
 from fieldaudit.sources import prepared
-from fieldaudit.sources.paradata import prepare_events
+from fieldaudit.sources.paradata import prepare_events, steady_columns_first
 from fieldaudit.sources.store import LOAD, Store, Table, loads_in
 from fieldaudit.sources.tables import SCHEMAS
 from fieldaudit.streaming.batches import start_batches
@@ -138,7 +138,7 @@ def _unseen(paradata: DataFrame, stored: DataFrame) -> DataFrame:
     word, bit = word_and_bit(order)
     seen = stored.dropna(subset=EVENT).groupBy(*INTERVIEW, word.alias("_word")).agg(F.bit_or(bit).alias("_seen"))
     rows = staging.union([paradata.withColumn("_word", word), staging.checkpoint(seen)])
-    ranges = staging.into_ranges(rows, ["survey_name", "interview__id", "_word"])
+    ranges = staging.into_ranges(steady_columns_first(rows), ["survey_name", "interview__id", "_word"])
     in_order = Window.partitionBy(*INTERVIEW, "_word").orderBy(order.asc_nulls_first())
     is_first = (F.row_number().over(in_order) == 1) | ~order.eqNullSafe(F.lag(order).over(in_order))
     is_stored = F.coalesce(F.first("_seen").over(in_order).bitwiseAND(bit) != 0, F.lit(False))

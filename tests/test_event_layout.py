@@ -1,6 +1,7 @@
 """How events are laid out while they are shuffled. The interviews are made up for the tests."""
 
 from fieldaudit.plans import events as ev
+from fieldaudit.streaming.event_log import RAW_EVENTS, EventLog
 from tests import made_up
 from tests.support import shuffled_columns
 
@@ -13,3 +14,11 @@ def test_changing_columns_travel_together_and_return_to_their_places(spark, tmp_
     (columns,) = shuffled_columns(events)
     assert columns[-4:] == CHANGING
     assert events.columns == paradata.columns
+
+
+def test_a_streamed_batch_travels_in_the_same_layout(spark, tmp_path, written):
+    log = EventLog(spark, str(tmp_path))
+    log.absorb(made_up.dataframe(spark, "paradata", made_up.events()))
+    (columns,) = shuffled_columns(written[f"{log.path}/{RAW_EVENTS.name}/load=1"])
+    assert columns[-4:] == CHANGING
+    assert log.events().count() == 15
