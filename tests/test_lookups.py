@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from fieldaudit.operators import staging
-from tests.support import configured, shuffles
+from fieldaudit.operators import sieves, staging
+from tests.support import assert_same_rows, configured, shuffles
 
 
 def test_few_facts_about_a_large_table_are_broadcast(spark):
@@ -12,3 +12,13 @@ def test_few_facts_about_a_large_table_are_broadcast(spark):
         joined = staging.attach(rows, rows.groupBy("g").agg(F.max("id").alias("top")), ["g"], rows)
     assert shuffles(joined) == []
     assert sorted((row.id, row.top) for row in joined.collect()) == [(n, 98 + n % 2) for n in range(100)]
+
+
+def test_rows_without_facts_go_round_the_join(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key", "id")
+    facts = spark.range(60).selectExpr("nullif(id % 40, 0) AS key", "id AS fact")
+    joined, attach = [], staging.attach
+    monkeypatch.setattr(staging, "attach", lambda df, *rest: joined.append(df.count()) or attach(df, *rest))
+    with configured(spark, {staging.BROADCAST_ROWS: 20}):
+        assert_same_rows(sieves.attach_to_few(rows, facts, ["key"]), rows.join(facts, "key", "left"))
+    assert 78 <= sum(joined) < 200
