@@ -52,6 +52,19 @@ def shuffled_columns(df: DataFrame) -> list[list[str]]:
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \S+ (.*)", plan)]
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run a frame, and add up the uncompressed size of the rows in its shuffles."""
+
+    def size(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(size(node.children().apply(i)) for i in range(node.children().size()))
+
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = df.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return size(plan)
+
+
 def dirty_folder() -> str:
     """The copy of the middle-sized tables with extra nulls and repeats, where there is one."""
     return data_folder("odd") if Path(data_folder("odd")).is_dir() else data_folder("sf0.01")
